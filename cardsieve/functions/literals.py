@@ -4,6 +4,9 @@ from datetime import UTC, date, datetime
 
 Scalar = str | int | float | date | datetime | None
 
+# Spark would expand ${name} even inside a string, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def sql_literal(value: Scalar) -> str:
     """The value as a SQL literal. A datetime becomes a zoneless timestamp in UTC."""
@@ -11,7 +14,7 @@ def sql_literal(value: Scalar) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case float():
             return f"double('{float(value)!r}')"
         case datetime():

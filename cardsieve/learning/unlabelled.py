@@ -86,7 +86,9 @@ def _best_centres(
     rows: DataFrame, columns: Sequence[str], segments: int, starts: int
 ) -> list[np.ndarray]:
     vectors = rows.select(array_to_vector(F.array(*columns)).alias("features"))
-    models = (KMeans(k=segments, seed=seed, tol=0.01).fit(vectors) for seed in range(starts))
+    # Unlike the block solver, the row solver copes with fewer distinct points than centres.
+    learner = KMeans(k=segments, tol=0.01, solver="row")
+    models = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
     return list(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 

@@ -1,6 +1,6 @@
 """The four models: a staging view, the feature table, the fact table and the hourly report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import elapsed_hour
@@ -59,6 +59,14 @@ def restore_staging(warehouse: Warehouse) -> None:
         publish_staging(warehouse)
 
 
+def open_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+    """Open a warehouse with its tables, its staging view and the tier function ready for SQL."""
+    warehouse = Warehouse.open(spark, root, prefix)
+    restore_staging(warehouse)
+    DEFAULT_TIERS.register(spark)
+    return warehouse
+
+
 def build_features(warehouse: Warehouse) -> None:
     """Rebuild the feature table. This is the only step that shuffles transactions."""
     with temporary_results(warehouse.spark):

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import elapsed_hour
+from cardsieve.functions.clock import elapsed_hour, moment
 from cardsieve.functions.measures import decimals_as_doubles, total
 from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.operators.hourly import report_from_transactions

@@ -33,7 +33,7 @@ def compile_rule(rule: Row) -> Check:
             return checks.accepted_values(column, rule.accepted or ())
         case "unique", True:
             return checks.unique(column)
-    return Check(rule.check_name, column, measure="max(NULL)", passes="false")
+    return Check(rule.check_name, None, measure="max(NULL)", passes="false")
 
 
 def run_rules(table: DataFrame, rules: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ DECLARED_CHECKS = f"""
         SELECT column_name AS target_column, count(*) AS null_rows
         FROM {_CELLS} WHERE value IS NULL GROUP BY ALL)
     SELECT check_id,
-           CAST(CASE WHEN check_name = 'row_count' THEN (SELECT count(*) FROM raw_transactions)
+           CAST(CASE WHEN check_name = 'row_count' THEN all_rows
                 WHEN target_column IN {VALUE_COLUMNS} THEN CASE
                     WHEN check_name = 'not_null' THEN coalesce(null_rows, 0)
                     WHEN check_name = 'unique' THEN coalesce(bad_values, 0)
@@ -110,7 +110,8 @@ DECLARED_CHECKS = f"""
            CASE WHEN check_name = 'row_count'
                 THEN observed BETWEEN coalesce(min_value, 0) AND coalesce(max_value, observed)
                 ELSE coalesce(observed = 0, false) END AS passed
-    FROM check_rules LEFT JOIN offences USING (check_id) LEFT JOIN gaps USING (target_column)"""
+    FROM (SELECT *, (SELECT count(*) FROM raw_transactions) AS all_rows FROM check_rules)
+        LEFT JOIN offences USING (check_id) LEFT JOIN gaps USING (target_column)"""
 
 FAULTY_ROWS = f"""
     SELECT *, concat_ws(',',

@@ -175,8 +175,11 @@ def _replay(labelled: DataFrame, rules: Sequence[Row]) -> DataFrame:
         for rule in rules
     )
     level = RiskRule(*map(F.col, _THRESHOLDS)).level(F.col("velocity_1h"), F.col("amount"))
+    # An empty cell makes every rule report all of its levels, even when no row is labelled.
+    empty_cell = local_table(labelled.sparkSession, [(0,)], "transactions bigint")
     return (
-        cells.selectExpr("*", f"inline(array({candidates}))")
+        union_all([cells, empty_cell])
+        .selectExpr("*", f"inline(array({candidates}))")
         .withColumn("risk_score", F.explode(F.lit(list(RISK_LEVELS))))
         .groupBy("rule_id", "risk_score")
         .agg(

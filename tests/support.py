@@ -1,7 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,10 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardsieve.schema import COMPONENTS, CSV_NAMES, TABLE_SCHEMAS, VALUE_COLUMNS
+from cardsieve.sources.warehouse import Warehouse
 
 ORIGIN = datetime(2025, 3, 3)
 LOADED_AT = datetime(2025, 3, 10, 0, 15)
@@ -60,6 +65,35 @@ def write_tables(folder: Path, parts: int = 1, **tables: list[Mapping]) -> str:
     return str(folder)
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a new process would find it, with nothing left in the catalog."""
+    return Warehouse.open(warehouse.spark, warehouse.root, f"again_{uuid.uuid4().hex}_")
+
+
+class Outage(Exception):
+    """A failure that a test injects."""
+
+
+@contextmanager
+def failing_after(warehouse: Warehouse, writes: int) -> Iterator[None]:
+    """Raise :class:`Outage` as soon as so many writes to the warehouse have committed."""
+    done = itertools.count(1)
+
+    def counted(write: Callable) -> Callable:
+        def write_then_fail(*arguments):
+            result = write(*arguments)
+            if next(done) == writes:
+                raise Outage
+            return result
+
+        return write_then_fail
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("replace", "overwrite_partitions"):
+            patch.setattr(warehouse, method, counted(getattr(warehouse, method)))
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
