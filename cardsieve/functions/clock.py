@@ -3,20 +3,24 @@
 None of them depends on the session's time zone.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import sql_literal
+from cardsieve.functions.literals import is_one_of, sql_literal
 
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+HOURS_PER_DAY = 24
 
 # The moment, in UTC, from which the feed counts its seconds.
 DEFAULT_ORIGIN = datetime(2025, 3, 3)
 
+_MAX_PUSHED_RANGES = 50
+
 
 def elapsed_periods(seconds_per_period: int, time: str = "time_s") -> Column:
     """Whole periods since the origin, rounded down, so times before it are negative."""
@@ -33,6 +37,20 @@ def elapsed_day(time: str = "time_s") -> Column:
     return elapsed_periods(DAY, time).cast("int").alias("elapsed_day")
 
 
+def within_hours(hours: Sequence[int | None]) -> Column:
+    """True for a transaction in one of the elapsed hours; None stands for a missing time.
+
+    Runs of hours are also spelt as ranges of ``time_s``, with which Parquet can skip data.
+    """
+    known = {hour for hour in hours if hour is not None}
+    starts = sorted(hour for hour in known if hour - 1 not in known)
+    ends = sorted(hour + 1 for hour in known if hour + 1 not in known)
+    if len(starts) > _MAX_PUSHED_RANGES:
+        return F.expr(is_one_of(f"floor(time_s / {HOUR})", hours))
+    ranges = [f"time_s >= {a * HOUR}D AND time_s < {b * HOUR}D" for a, b in zip(starts, ends)]
+    return F.expr(" OR ".join([*ranges, "time_s IS NULL" if None in hours else "false"]))
+
+
 def moment(when: datetime | None = None) -> Column:
     """One fixed UTC timestamp for a whole job, the present one by default."""
     return F.expr(sql_literal(when or datetime.now(UTC)))

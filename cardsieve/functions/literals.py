@@ -1,5 +1,6 @@
 """Safe spelling of Python values and column names inside Spark SQL text."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 Scalar = str | int | float | date | datetime | None
@@ -30,3 +31,12 @@ def sql_literal(value: Scalar) -> str:
 def sql_name(column: str) -> str:
     """The column name as a quoted identifier."""
     return "`" + column.replace("`", "``") + "`"
+
+
+def is_one_of(expression: str, values: Sequence[Scalar]) -> str:
+    """A condition that an expression has one of the values, or is null if None is among them."""
+    listed = ", ".join(sql_literal(value) for value in values if value is not None)
+    conditions = [f"{expression} IN ({listed})" if listed else "false"]
+    if None in values:
+        conditions.append(f"{expression} IS NULL")
+    return f"({' OR '.join(conditions)})"

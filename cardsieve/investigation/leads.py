@@ -67,18 +67,21 @@ def charge_chains(transactions: DataFrame, gap_seconds: int = 60) -> DataFrame:
         )
     )
     charge = Window.partitionBy(*FEATURES).orderBy("slot")
-    breaks = F.col("first_time_s") - F.lag("last_time_s").over(charge) > gap_seconds
+    continues = F.col("first_time_s") - F.lag("last_time_s").over(charge) <= gap_seconds
+    # A second window shares the first one's shuffle; a grouping would need one of its own.
+    chain = Window.partitionBy(*FEATURES, "chain")
     return (
-        slots.withColumn("breaks", breaks)
-        .withColumn("chain", F.count_if("breaks").over(charge))
-        .groupBy(*FEATURES, "chain")
-        .agg(
-            F.min("first_time_s").alias("first_time_s"),
-            F.max("last_time_s").alias("last_time_s"),
-            F.sum("postings").alias("postings"),
-            F.sum("fraud_cases").alias("fraud_cases"),
+        slots.withColumn("opens", ~continues.eqNullSafe(True))
+        .withColumn("chain", F.count_if("opens").over(charge))
+        .select(
+            "opens",
+            "amount",
+            "first_time_s",
+            F.max("last_time_s").over(chain).alias("last_time_s"),
+            F.sum("postings").over(chain).alias("postings"),
+            F.sum("fraud_cases").over(chain).alias("fraud_cases"),
         )
-        .where("postings > 1")
-        .select("amount", "first_time_s", "last_time_s", "postings", "fraud_cases")
+        .where("opens AND postings > 1")
+        .drop("opens")
         .withColumn("surplus_amount", F.col("amount") * (F.col("postings") - 1))
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.clock import HOURS_PER_DAY
 from cardsieve.reports.traffic import dense_hours
 
-_HOURS_PER_DAY = 24
-_LEAST_HOURS = 3 * _HOURS_PER_DAY
+_LEAST_HOURS = 3 * HOURS_PER_DAY
 
 # A day's count is a one-off at this many times the others' mean, among at least so many days.
 _ONE_OFF_FACTOR = 5
@@ -20,14 +20,14 @@ def forecast_last_day(transactions: DataFrame) -> DataFrame:
     batch posting, is left out of that mean. Fewer than three days of hours give no forecast.
     """
     hourly, hours = dense_hours(transactions, F.count("*").alias("actual"))
-    held_out = F.col("transaction_hour") >= hours - _HOURS_PER_DAY
+    held_out = F.col("transaction_hour") >= hours - HOURS_PER_DAY
     past = F.when(~held_out, F.col("actual"))
     days, total, peak = F.count(past), F.sum(past), F.max(past)
     usual = F.try_divide(total - peak, days - 1)
     one_off = (days >= _DAYS_TO_TELL_A_ONE_OFF) & (peak > _ONE_OFF_FACTOR * (usual + 1))
     return (
         hourly.where(F.lit(hours >= _LEAST_HOURS))
-        .groupBy((F.col("transaction_hour") % _HOURS_PER_DAY).alias("hour_of_day"))
+        .groupBy((F.col("transaction_hour") % HOURS_PER_DAY).alias("hour_of_day"))
         .agg(
             F.max("transaction_hour").alias("transaction_hour"),
             F.max(F.when(held_out, F.col("actual"))).alias("actual"),

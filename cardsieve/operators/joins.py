@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import sql_literal, sql_name
+from cardsieve.functions.literals import is_one_of, sql_name
 from cardsieve.session import max_broadcast_rows, max_task_rows, shuffle_partitions
 from cardsieve.sources.scratch import materialize
 
@@ -51,8 +51,7 @@ def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     listed = [value for (value,) in values.take(limit + 1)]
     if len(listed) > limit:
         return join_null_safe(rows, values, [column], "left_semi")
-    matches = f"{sql_name(column)} IN ({', '.join(map(sql_literal, listed or [None]))})"
-    return rows.where(f"{matches} OR {sql_name(column)} IS NULL" if None in listed else matches)
+    return rows.where(is_one_of(sql_name(column), listed))
 
 
 def lookup_join(
@@ -69,8 +68,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(map(sql_name, keys))})"
-    hot = ", ".join(map(sql_literal, _hot_values(rows.selectExpr(key_hash)) or [None]))
-    ways = F.when(F.expr(f"{key_hash} IN ({hot})"), shuffle_partitions(spark)).otherwise(1)
+    is_hot = F.expr(is_one_of(key_hash, _hot_values(rows.selectExpr(key_hash))))
+    ways = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
     # The input partition is a salt that a retried task reproduces, even for identical rows.
     dealt = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

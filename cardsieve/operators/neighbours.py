@@ -21,7 +21,6 @@ from cardsieve.session import max_broadcast_rows, max_task_rows
 from cardsieve.sources.scratch import materialize
 
 _POINTS_PER_LOCAL_BOX = 128
-_PROBES_PER_BLOCK = 10_000
 _SAMPLES_PER_BOX = 32
 _MAX_DEPTH = 17
 
@@ -76,22 +75,26 @@ class Boxes:
 
 
 class _LocalSearch:
-    """The known rows of one task, boxed for searching."""
+    """The known rows of one task, in small boxes that are shrunk to fit their points."""
 
     def __init__(self, known: pd.DataFrame, axes: list[str], count: int) -> None:
         self.known, self.axes, self.count = known, axes, min(count, len(known))
-        self.points = known[axes].to_numpy()
+        self.points = np.ascontiguousarray(known[axes].to_numpy())
         self.boxes = Boxes.fit(self.points, len(known) / _POINTS_PER_LOCAL_BOX, count)
-        self.members = _indices_by(self.boxes.home(self.points))
+        homes = self.boxes.home(self.points)
+        self.members = _indices_by(homes)
+        self.extents = {
+            node: (self.points[rows].min(axis=0), self.points[rows].max(axis=0))
+            for level in range(self.boxes.depth + 1)
+            for node, rows in _indices_by(homes >> level).items()
+        }
 
     def matches(self, probes: pd.DataFrame, key: str, carried: list[str]) -> pd.DataFrame:
         """Each probe's key beside its nearest known rows, in rank order."""
-        points = probes[self.axes].to_numpy()
-        blocks = np.array_split(points, len(points) // _PROBES_PER_BLOCK + 1)
-        squares, rows = (np.concatenate(part) for part in zip(*map(self._nearest, blocks)))
+        rows, squares = self._nearest(np.ascontiguousarray(probes[self.axes].to_numpy()))
         return self.known[carried].iloc[rows.ravel()].assign(
             **{key: np.repeat(probes[key].to_numpy(), self.count)},
-            neighbour_rank=np.tile(np.arange(1, self.count + 1, dtype=np.int32), len(points)),
+            neighbour_rank=np.tile(np.arange(1, self.count + 1, dtype=np.int32), len(probes)),
             distance=np.sqrt(squares.ravel()),
         )
 
@@ -99,21 +102,35 @@ class _LocalSearch:
         # NaN sorts last, so every real neighbour displaces a vacant place.
         squares = np.full((len(probes), self.count), np.nan)
         rows = np.zeros((len(probes), self.count), dtype=int)
-
-        def search(index: np.ndarray, boxes: np.ndarray) -> None:
-            for box, visits in _indices_by(boxes).items():
-                who, members = index[visits], self.members[box]
-                offsets = probes[who, None] - self.points[members]
-                all_squares = np.hstack([squares[who], np.einsum("ijk,ijk->ij", offsets, offsets)])
-                all_rows = np.hstack([rows[who], np.tile(members, (len(who), 1))])
-                best = np.argsort(all_squares, axis=1)[:, : self.count]
-                squares[who] = np.take_along_axis(all_squares, best, axis=1)
-                rows[who] = np.take_along_axis(all_rows, best, axis=1)
-
-        if self.count:
-            search(np.arange(len(probes)), self.boxes.home(probes))
-            search(*self.boxes.others_within(probes, np.sqrt(squares[:, -1])))
-        return squares, rows
+        if not self.count:
+            return rows, squares
+
+        def search(box: int, who: np.ndarray) -> None:
+            members = self.members[box]
+            found = np.zeros((len(who), len(members)))
+            for probing, known in zip(probes[who].T, self.points[members].T):
+                found += (probing[:, None] - known) ** 2
+            closest = np.argpartition(found, self.count - 1, axis=1)[:, : self.count]
+            both_squares = np.hstack([squares[who], np.take_along_axis(found, closest, axis=1)])
+            both_rows = np.hstack([rows[who], members[closest]])
+            best = np.argsort(both_squares, axis=1)[:, : self.count]
+            squares[who] = np.take_along_axis(both_squares, best, axis=1)
+            rows[who] = np.take_along_axis(both_rows, best, axis=1)
+
+        homes = self.boxes.home(probes)
+        for box, who in _indices_by(homes).items():
+            search(box, who)
+        pending = [(1, np.arange(len(probes)))]
+        while pending:
+            node, who = pending.pop()
+            gaps = probes[who] - probes[who].clip(*self.extents[node])
+            who = who[(np.einsum("ij,ij->i", gaps, gaps) < squares[who, -1]) & (homes[who] != node)]
+            if len(who) and node in self.members:
+                least = _least_squares(probes[who], self.points[self.members[node]])
+                search(node, who[least < squares[who, -1]])
+            elif len(who):
+                pending += [(part, who) for part in (2 * node, 2 * node + 1) if part in self.extents]
+        return rows, squares
 
 
 def nearest_neighbours(
@@ -180,6 +197,13 @@ def _search_by_box(
     return first_per_group(found, [key], ["distance", *carried], count, "neighbour_rank")
 
 
+def _least_squares(probes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Just under each probe's least squared distance to the points, from one matrix product."""
+    probes, points = probes - points[0], points - points[0]
+    probe_norms, point_norms = ((1 - 1e-12) * (side**2).sum(axis=1) for side in (probes, points))
+    return probe_norms + (point_norms[:, None] - 2 * points @ probes.T).min(axis=0)
+
+
 def _indices_by(labels: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)

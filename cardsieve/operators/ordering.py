@@ -1,4 +1,4 @@
-"""Positions, running totals and look-backs that never need a whole group in one task.
+"""Running totals, look-backs and top rows that never need a whole group in one task.
 
 A window sorts each of its groups in a single task. Here the rows are range-partitioned into
 even slices instead, whatever group they are in. Each slice is worked on alone, and what came
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import broadcast_if_small, join_null_safe
-from cardsieve.session import max_task_rows
 from cardsieve.sources.scratch import materialize
 
 _SPANS_PER_BLOCK = 8
@@ -33,25 +32,19 @@ def first_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
-def with_position(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position, from 1, in its group. Tied rows are numbered consecutively."""
-    sizes = rows.groupBy(group).count()
-    if sizes.where(F.col("count") > max_task_rows(rows.sparkSession)).isEmpty():
-        position = F.row_number().over(Window.partitionBy(group).orderBy(*ascending(order)))
-        return rows.withColumn(name, position.cast("long"))
+def in_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Cut the rows into consecutive ranges of ``order``, numbered in column ``_slice``.
 
-    sliced = materialize(
-        _sliced(rows, [group, *order])
-        .sortWithinPartitions(*ascending([group, *order]))
-        .withColumn("_serial", F.monotonically_increasing_id())
-    )
-    spans = sliced.groupBy(group, "_slice").agg(
-        F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial")
+    The input partition is the last sort key, so that even a crowd of identical rows is divided.
+    Spark samples the range bounds anew for every action, hence callers store the result.
+    """
+    keys = ascending([*order, "_origin"])
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*([slices] if slices else []), *keys)
+        .sortWithinPartitions(*keys)
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
-    last_position = F.sum("_rows").over(Window.partitionBy(group).orderBy("_slice"))
-    shifts = spans.select(group, "_slice", (last_position - F.col("_last_serial")).alias("_shift"))
-    numbered = join_null_safe(sliced, broadcast_if_small(shifts), [group, "_slice"])
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def with_running(
@@ -66,7 +59,7 @@ def with_running(
     Every column ``x`` in ``sums`` gives ``x_so_far`` and the group's ``x_in_all``; every one in
     ``maxima`` gives ``x_so_far``. ``by`` may be empty.
     """
-    sliced = materialize(_sliced(rows, [*by, *order]))
+    sliced = materialize(in_slices(rows, [*by, *order]))
     per_slice = sliced.groupBy(*by, "_slice").agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
@@ -85,7 +78,8 @@ def with_running(
         .orderBy(*ascending(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = sliced.select(
+    one_task_per_slice = sliced.repartitionById(len(sliced.inputFiles()), "_slice")
+    local = one_task_per_slice.select(
         "*",
         *(F.sum(name).over(in_slice).alias(f"_local_{name}") for name in sums),
         *(F.max(name).over(in_slice).alias(f"_local_{name}") for name in maxima),
@@ -127,16 +121,3 @@ def with_overall(summary: DataFrame, **aggregates: Column) -> DataFrame:
         F.collect_list(F.struct(*summary.columns)).alias("_rows"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     ).select(F.inline("_rows"), *aggregates)
-
-
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut the rows into consecutive ranges of ``order``, numbered in column ``_slice``.
-
-    The input partition is the last sort key, so that even a crowd of identical rows is divided.
-    Spark samples the range bounds anew for every action, hence callers store the result.
-    """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*ascending([*order, "_origin"]))
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.components import connected_components
 from cardsieve.operators.joins import cogroup_in_tiles, lookup_join, union_all
-from cardsieve.operators.ordering import with_position
+from cardsieve.operators.positions import with_position
 from cardsieve.session import max_task_rows
 from cardsieve.sources.scratch import materialize
 
@@ -135,9 +135,10 @@ def _confirmed(pairs: DataFrame, cells: DataFrame, points: DataFrame, reach: Rea
     """
     involved = cells.join(pairs.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi")
     spots = lookup_join(points, materialize(involved.select("cell", "node")), ["cell"])
-    spots = materialize(spots.select("node", *reach).distinct())
+    draw = F.xxhash64(*reach).cast("double").alias("draw")
+    spots = materialize(spots.select("node", *reach).distinct().select("*", draw))
     chunks = materialize(
-        with_position(spots.withColumn("draw", F.xxhash64(*reach)), "node", ["draw"], "position")
+        with_position(spots, "node", ["draw"], "position")
         .groupBy("node", F.expr(f"(position - 1) div {_SPOTS_PER_CHUNK} AS chunk"))
         .agg(F.collect_list(F.struct(*reach)).alias("spots"))
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import elapsed_hour
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
-from cardsieve.operators.ordering import ascending, first_per_group, with_position
+from cardsieve.operators.ordering import ascending, first_per_group
+from cardsieve.operators.positions import with_position
 from cardsieve.schema import COMPONENTS
 
 # Rows that tie on these differ only in their components, so a result that shows no component

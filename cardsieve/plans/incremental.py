@@ -1,46 +1,70 @@
 """Keeping the gold tables current between full refreshes.
 
 A late transaction renumbers every later one of its hour, so the hour is the unit of work. Each
-batch is first filed in a log, by hour and batch. The hours it touches are then scored again from
-the log alone. No step reads what it writes, so an interrupted batch is mended by repeating it.
+batch is first filed in a log. The hours it touches are then scored again from the raw table and
+the log. No step reads what it writes, so an interrupted batch is mended by repeating it.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import elapsed_hour
+from cardsieve.functions.clock import HOURS_PER_DAY, elapsed_day, elapsed_hour, within_hours
+from cardsieve.functions.literals import is_one_of
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
 from cardsieve.operators.hourly import report_from_facts
 from cardsieve.operators.joins import union_all, where_in
-from cardsieve.operators.ordering import with_position
+from cardsieve.operators.positions import with_position
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.plans import models
-from cardsieve.sources.scratch import materialize, temporary_results
+from cardsieve.relations import RAW
+from cardsieve.sources.scratch import temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
-TRANSACTION_LOG = "raw.transaction_log"
+MERGED_TRANSACTIONS = "raw.merged_transactions"
 CURRENT_FACTS = "gold.current_fraud_mart"
 CURRENT_REPORT = "gold.current_reporting_mart"
 
 
-def file_by_hour(warehouse: Warehouse, log: str, batch: str | int, rows: DataFrame) -> DataFrame:
-    """File a batch in a log, replacing any earlier attempt, and return the hours it touches."""
-    filed = rows.select("*", elapsed_hour(), F.lit(str(batch)).alias("batch"))
-    clustered = filed.hint("rebalance", "transaction_hour")
-    warehouse.overwrite_partitions(log, clustered, ["transaction_hour", "batch"])
-    stored = warehouse.read(log).where(F.col("batch") == str(batch))
-    return materialize(stored.select("transaction_hour").distinct())
+@dataclass(frozen=True)
+class BatchLog:
+    """Transactions filed by day and batch, in time order, so that hours are cheap to read back."""
+
+    warehouse: Warehouse
+    relation: str
+
+    def file(self, batch: str, rows: DataFrame) -> list[int | None]:
+        """File a batch in place of any earlier attempt at it, and list the hours it touches."""
+        dated = rows.select("*", elapsed_day(), F.lit(batch).alias("batch"))
+        by = ["elapsed_day", "batch"]
+        in_time_order = dated.sortWithinPartitions(*by, "time_s")
+        self.warehouse.overwrite_partitions(self.relation, in_time_order, by)
+        filed = self.warehouse.read(self.relation).where(F.col("batch") == batch)
+        return [hour for (hour,) in filed.select(elapsed_hour()).distinct().collect()]
+
+    def read(self, hours: Sequence[int | None]) -> DataFrame:
+        """The rows of all batches that fall in the hours."""
+        days = list({None if hour is None else hour // HOURS_PER_DAY for hour in hours})
+        on_those_days = self.warehouse.read(self.relation).where(is_one_of("elapsed_day", days))
+        return on_those_days.where(within_hours(hours)).drop("elapsed_day", "batch")
+
+
+def start_marts(warehouse: Warehouse) -> None:
+    """Store the fact table, by hour, and the report of the raw load that batches will add to."""
+    _store_facts(warehouse, warehouse.read(RAW))
+    warehouse.replace(CURRENT_REPORT, report_from_facts(warehouse.read(CURRENT_FACTS)))
 
 
 def merge_batch(warehouse: Warehouse, batch: str, transactions: DataFrame) -> None:
     """Merge a named batch of raw rows into the current fact table and hourly report."""
-    with temporary_results(warehouse.spark):
-        hours = file_by_hour(warehouse, TRANSACTION_LOG, batch, transactions)
-        touched = where_in(warehouse.read(TRANSACTION_LOG), "transaction_hour", hours)
-        facts = models.to_facts(models.add_features(models.stage(touched)))
-        warehouse.overwrite_partitions(CURRENT_FACTS, facts, ["transaction_hour"])
-        rescored = where_in(warehouse.read(CURRENT_FACTS), "transaction_hour", hours)
-        warehouse.upsert(CURRENT_REPORT, report_from_facts(rescored), "transaction_hour")
+    log = BatchLog(warehouse, MERGED_TRANSACTIONS)
+    hours = log.file(batch, transactions)
+    loaded = warehouse.read(RAW).where(within_hours(hours))
+    _store_facts(warehouse, loaded.unionByName(log.read(hours)))
+    rescored = warehouse.read(CURRENT_FACTS).where(is_one_of("transaction_hour", hours))
+    warehouse.upsert(CURRENT_REPORT, report_from_facts(rescored), "transaction_hour")
 
 
 def risk_changes(published: DataFrame, late: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
@@ -63,3 +87,9 @@ def risk_changes(published: DataFrame, late: DataFrame, rule: RiskRule = DEFAULT
         )
         .agg(F.count("*").alias("transactions"), F.max(new - old).alias("max_shift"))
     )
+
+
+def _store_facts(warehouse: Warehouse, whole_hours: DataFrame) -> None:
+    with temporary_results(warehouse.spark):
+        facts = models.to_facts(models.add_features(models.stage(whole_hours)))
+        warehouse.overwrite_partitions(CURRENT_FACTS, facts, ["transaction_hour"])

@@ -8,7 +8,7 @@ from cardsieve.functions.measures import total
 from cardsieve.functions.risk import DEFAULT_RULE, DEFAULT_TIERS, RiskRule, SpendTiers
 from cardsieve.operators.hourly import report_from_facts
 from cardsieve.operators.joins import union_all
-from cardsieve.operators.ordering import with_position
+from cardsieve.operators.positions import with_position
 from cardsieve.operators.velocity import FULL_ORDER
 from cardsieve.relations import FACTS, FEATURE_TABLE, RAW, REPORT, STAGING
 from cardsieve.schema import KEY_COMPONENTS, STAGED_NAMES

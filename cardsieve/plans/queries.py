@@ -228,8 +228,8 @@ def database_load(
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold tables of the raw load, merge in the feed day by day, return the report."""
-    warehouse = Warehouse.scratch(spark)
-    incremental.merge_batch(warehouse, "initial", read_raw(spark, data_dir))
+    warehouse = _warehouse_over_raw(spark, data_dir)
+    incremental.start_marts(warehouse)
     sent_on = F.col("sent_at").cast("date").alias("sent_on")
     days = read_table(spark, data_dir, "transaction_feed").select(sent_on).distinct()
     messages = read_messages(spark, data_dir, "sent_at", *VALUE_COLUMNS)

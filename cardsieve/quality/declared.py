@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.literals import sql_name
@@ -39,11 +39,7 @@ def compile_rule(rule: Row) -> Check:
 def run_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per rule: ``check_id``, what it ``observed`` and whether it ``passed``."""
     reports = [
-        checks.evaluate(table, list(suite.values())).selectExpr(
-            f"array({', '.join(f'{check_id}L' for check_id in suite)})[check_index] AS check_id",
-            "observed",
-            "passed",
-        )
+        checks.evaluate(table, list(suite.values())).select(_check_id(suite), "observed", "passed")
         for suite in _suites(rules)
     ]
     none = local_table(table.sparkSession, [], "check_id bigint, observed double, passed boolean")
@@ -54,7 +50,11 @@ def offending_values(table: DataFrame, rules: DataFrame) -> DataFrame:
     """Each value that breaks a rule, with the number of rows that hold it. Null never offends."""
     columns = "check_id bigint, bad_value double, row_count bigint"
     none = local_table(table.sparkSession, [], columns)
-    return union_all([none, *(_offenders(table, suite) for suite in _suites(rules))])
+    about_values = rules.where(
+        F.col("check_name").isin("range", "accepted_values", "unique")
+        & F.col("target_column").isin(*VALUE_COLUMNS)
+    )
+    return union_all([none, *(_offenders(table, suite) for suite in _suites(about_values))])
 
 
 def _suites(rules: DataFrame) -> Iterator[dict[int, Check]]:
@@ -63,19 +63,17 @@ def _suites(rules: DataFrame) -> Iterator[dict[int, Check]]:
 
 
 def _offenders(table: DataFrame, suite: dict[int, Check]) -> DataFrame:
-    def suspect(check: Check) -> str:
-        value = sql_name(check.column) if check.column in table.columns else "NULL"
-        return f"IF({check.offends}, double({value}), NULL)"
-
-    suspects = ", ".join(
-        f"{check_id}L, {2 if check.per_value else 1}, {suspect(check)}"
-        for check_id, check in suite.items()
-    )
+    suspects = (f"IF({c.offends}, double({sql_name(c.column)}), NULL)" for c in suite.values())
+    least_rows = F.lit([2 if check.per_value else 1 for check in suite.values()])
     return (
-        table.selectExpr(f"stack({len(suite)}, {suspects}) AS (check_id, least_rows, bad_value)")
+        table.selectExpr(f"posexplode(array({', '.join(suspects)})) AS (check_index, bad_value)")
         .where("bad_value IS NOT NULL")
-        .groupBy("check_id", "least_rows", "bad_value")
+        .groupBy("check_index", "bad_value")
         .agg(F.count("*").alias("row_count"))
-        .where("row_count >= least_rows")
-        .drop("least_rows")
+        .where(F.col("row_count") >= F.get(least_rows, "check_index"))
+        .select(_check_id(suite), "bad_value", "row_count")
     )
+
+
+def _check_id(suite: dict[int, Check]) -> Column:
+    return F.get(F.lit(list(suite)), "check_index").cast("long").alias("check_id")

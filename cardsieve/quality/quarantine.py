@@ -8,7 +8,7 @@ from cardsieve.quality.preload import rejection_reason
 from cardsieve.schema import VALUE_COLUMNS
 from cardsieve.sources.extracts import conform
 from cardsieve.sources.landing import Landing
-from cardsieve.sources.scratch import materialize, temporary_results
+from cardsieve.sources.scratch import cached
 from cardsieve.sources.warehouse import Warehouse
 
 CLEAN_ROWS = "silver.clean_transactions"
@@ -26,8 +26,7 @@ def quarantine_rows(warehouse: Warehouse, transactions: DataFrame) -> None:
 
 def quarantine_lines(warehouse: Warehouse, landing: Landing) -> None:
     """Replace the tables of loaded and of rejected lines, parsing each line once."""
-    with temporary_results(warehouse.spark):
-        judged = materialize(judge_lines(landing))
+    with cached(judge_lines(landing)) as judged:
         warehouse.replace(LOADED_LINES, sound_lines(judged))
         warehouse.replace(REJECTED_LINES, rejected_lines(judged))
 

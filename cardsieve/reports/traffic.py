@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import MINUTE, elapsed_hour, elapsed_periods
+from cardsieve.functions.clock import HOURS_PER_DAY, MINUTE, elapsed_hour, elapsed_periods
 from cardsieve.functions.measures import fraud_cases, fraud_rate_pct, fraud_volume, is_labelled
 from cardsieve.operators.distribution import percentiles, value_counts
 from cardsieve.operators.hourly import report_from_transactions
@@ -11,7 +11,6 @@ from cardsieve.operators.joins import where_in
 from cardsieve.operators.ordering import with_lookback, with_overall, with_running
 from cardsieve.sources.scratch import materialize
 
-_HOURS_PER_DAY = 24
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
 
@@ -53,8 +52,8 @@ def dense_trend(transactions: DataFrame) -> DataFrame:
     )
 
     def over_the_last_day(window: WindowSpec) -> dict[str, Column]:
-        last_day = window.rangeBetween(1 - _HOURS_PER_DAY, 0)
-        day_before = window.rangeBetween(-_HOURS_PER_DAY, -_HOURS_PER_DAY)
+        last_day = window.rangeBetween(1 - HOURS_PER_DAY, 0)
+        day_before = window.rangeBetween(-HOURS_PER_DAY, -HOURS_PER_DAY)
         frauds, labelled = F.sum("fraud_cases").over(last_day), F.sum("labelled").over(last_day)
         then = F.sum("transactions").over(day_before)
         return {
@@ -63,7 +62,7 @@ def dense_trend(transactions: DataFrame) -> DataFrame:
         }
 
     cumulative = with_running(hourly, [], ["transaction_hour"], ["fraud_volume"])
-    return with_lookback(cumulative, "transaction_hour", _HOURS_PER_DAY, over_the_last_day).select(
+    return with_lookback(cumulative, "transaction_hour", HOURS_PER_DAY, over_the_last_day).select(
         "transaction_hour",
         "transactions",
         "fraud_cases",
@@ -86,7 +85,7 @@ def daily_rhythm(transactions: DataFrame) -> DataFrame:
         transactions.where("time_s >= 0")
         .groupBy(elapsed_hour())
         .agg(*(value.alias(name) for name, value in sums.items()))
-        .groupBy((F.col("transaction_hour") % _HOURS_PER_DAY).alias("hour_of_day"))
+        .groupBy((F.col("transaction_hour") % HOURS_PER_DAY).alias("hour_of_day"))
         .agg(F.count("*").alias("active_days"), *(F.sum(name).alias(name) for name in sums))
     )
     overall = F.try_divide(F.sum("fraud_cases") * 100, F.sum("labelled"))

@@ -18,13 +18,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them as a table and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``, but later readers can prune columns and Spark
-    knows the true size. ``reader`` is the session to read in, if not that of ``rows``.
+    knows the true size.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     if (made := _materialized.get()) is not None:
@@ -49,6 +49,16 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block reads several times. Their lineage stays, so a lost part is redone."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

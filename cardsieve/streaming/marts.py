@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.risk import DEFAULT_RULE, DEFAULT_TIERS
+from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.learning import scorecard
 from cardsieve.operators.hourly import merge_summaries, report_from_summaries, summarise_hours
-from cardsieve.operators.joins import join_null_safe, where_in
+from cardsieve.operators.joins import join_null_safe
 from cardsieve.operators.velocity import SHORT_ORDER, with_risk
-from cardsieve.plans.incremental import file_by_hour
+from cardsieve.plans.incremental import BatchLog
 from cardsieve.schema import COMPONENTS, KEY_FEATURES
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
@@ -29,11 +29,11 @@ def maintain_facts(
 ) -> StreamingQuery:
     """Keep a risk-scored row per message. Each batch rescores just the hours it touches."""
     values = (*SHORT_ORDER, *COMPONENTS)
+    log = BatchLog(warehouse, _MESSAGE_LOG)
 
     def store(messages: DataFrame, batch: int) -> None:
-        hours = file_by_hour(warehouse, _MESSAGE_LOG, batch, messages)
-        touched = where_in(warehouse.read(_MESSAGE_LOG), _HOUR, hours)
-        facts = with_risk(touched, (*values, "message_id"), DEFAULT_RULE).select(
+        touched_hours = log.file(str(batch), messages)
+        facts = with_risk(log.read(touched_hours), (*values, "message_id")).select(
             "message_id", "time_s", "amount", _HOUR, DEFAULT_TIERS.of(), "velocity_1h", "risk_score"
         )
         warehouse.overwrite_partitions(LIVE_FACTS, facts, [_HOUR])

@@ -4,6 +4,7 @@ Spark replays a micro-batch that did not finish, under the same number. Every jo
 either to a partition of that number or by upserting final values, and a replay changes nothing.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.sources.scratch import materialize, temporary_results
+from cardsieve.sources.scratch import cached, temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
 # State has one small entry per id ever seen, so it belongs on disk rather than on the heap.
@@ -49,16 +50,15 @@ def start(
 ) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint in the warehouse folder.
 
-    ``store`` gets each batch's new or changed rows and its number. The rows are written out
-    first, so that it can read them often, and with adaptive execution, without running the
-    stateful part again. The job triggers at the interval ``every``, such as ``"1 minute"``; by
-    default it takes what has arrived and ends.
+    ``store`` gets each batch's new or changed rows, cached, and its number. The job triggers at
+    the interval ``every``, such as ``"1 minute"``; by default it takes what has arrived and ends.
     """
     spark = warehouse.spark
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        with temporary_results(spark):
-            store(materialize(batch, spark), number)
+        with cached(_in_session(batch, spark)) as rows, temporary_results(spark):
+            rows.count()  # State is committed only by reading every partition to its end.
+            store(rows, number)
 
     writer = (
         stream.writeStream.queryName(f"{warehouse.prefix}{name}")
@@ -79,6 +79,15 @@ def append_once(
     warehouse.overwrite_partitions(relation, numbered, [*by, "batch"])
 
 
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A batch comes in the stream's copy of the session, where adaptive execution is off."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return rows
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open; a query copies them as it starts."""
