@@ -201,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_train, house)
     stream = command(_stream, house, tables)
     stream.add_argument("job", choices=[*_FEED_JOBS, "ingest-lines", "verdicts"])
-    stream.add_argument("--every", help="trigger interval, such as '1 minute'; else catch up and end")
+    stream.add_argument("--every", help="interval, such as '1 minute'; else catch up and end")
     command(_sql, house, output).add_argument("statement")
     command(_run, tables, output).add_argument("query", choices=_queries(), metavar="query")
     command(_list)

@@ -95,7 +95,7 @@ class FeatureStore:
         latest = self._valid_on_days(today, today).drop("valid_on")
         return self.warehouse.replace(SERVING_FEATURES, latest)
 
-    def training_set(self, messages: DataFrame, version: int) -> DataFrame:
+    def as_served(self, messages: DataFrame, version: int) -> DataFrame:
         """Each message with the features that were being served on its day, null if none were."""
         rows = messages.withColumn("valid_on", elapsed_day())
         first_day, last_day = rows.agg(F.min("valid_on"), F.max("valid_on")).first()
@@ -108,12 +108,13 @@ class FeatureStore:
     def _valid_on_days(self, first_day: int, last_day: int) -> DataFrame:
         """For each day, version and amount, the newest earlier values that have not expired."""
         lifetimes = ", ".join(f"{v.number}, {v.ttl_days}" for v in self.versions)
+        expiry = F.expr(f"as_of_day + map({lifetimes})[feature_version]")
         longest = max(version.ttl_days for version in self.versions)
         newest = F.max(F.struct("as_of_day", "expires_after_day", *FEATURE_NAMES))
         return (
             self.warehouse.read(OFFLINE_FEATURES)
             .where(F.col("as_of_day").between(first_day - longest, last_day - 1))
-            .withColumn("expires_after_day", F.expr(f"as_of_day + map({lifetimes})[feature_version]"))
+            .withColumn("expires_after_day", expiry)
             .withColumn("valid_on", F.expr("explode(sequence(as_of_day + 1, expires_after_day))"))
             .where(F.col("valid_on").between(first_day, last_day))
             .groupBy("feature_version", "amount", "valid_on")

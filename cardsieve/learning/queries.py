@@ -111,10 +111,10 @@ def feature_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.serve(last_day + 1)
 
 
-def feature_training_set(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
+def feature_store_lookup(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """Each message with the stored features of its amount as they were served on its day."""
     store, _ = _filled_store(spark, data_dir)
-    return store.training_set(read_messages(spark, data_dir, *SHORT_ORDER), version)
+    return store.as_served(read_messages(spark, data_dir, *SHORT_ORDER), version)
 
 
 def _filled_store(spark: SparkSession, data_dir: str) -> tuple[FeatureStore, int]:

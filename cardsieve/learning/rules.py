@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.faults import has_null
@@ -48,17 +48,10 @@ def extreme_patterns(
         F.count_if(is_fraud()).alias("frauds"), F.count("*").alias("total")
     )
 
-    members = f"filter(sequence(0, {len(names) - 1}), bit -> getbit({{}}, bit) = 1)"
-    sets = sets.selectExpr("frauds", "total", "0L AS subset", members.format("extremes") + " AS has")
-    for size in range(longest):
-        higher = f"filter(has, bit -> bit_count(subset) = {size} AND shiftleft(1L, bit) > subset)"
-        grown = f"transform({higher}, bit -> subset + shiftleft(1L, bit))"
-        sets = sets.withColumn("subset", F.expr(f"explode(array_append({grown}, subset))"))
-
-    pattern = F.transform(F.expr(members.format("subset")), lambda bit: F.lit(names)[bit])
+    pattern = F.transform(_set_bits("subset"), lambda bit: F.get(F.lit(names), bit))
     precision = F.col("fraud_rows") / F.col("all_rows")
     return (
-        sets.where("subset > 0")
+        _with_subsets(sets, "extremes", longest)
         .groupBy("subset")
         .agg(F.sum("frauds").alias("fraud_rows"), F.sum("total").alias("all_rows"))
         .where(f"fraud_rows >= 2 AND 100 * fraud_rows >= {least_percent * census.frauds}")
@@ -158,6 +151,20 @@ def _extreme_bit(scale: Scale, low_bit: int, deviations: float) -> str:
     )
 
 
+def _set_bits(mask: str) -> Column:
+    return F.expr(f"filter(sequence(0, 62), bit -> getbit({mask}, bit) = 1)")
+
+
+def _with_subsets(rows: DataFrame, mask: str, longest: int) -> DataFrame:
+    """One row per ``subset`` of one to ``longest`` of a mask's bits, grown from the lowest up."""
+    rows = rows.withColumns({"bits": _set_bits(mask), "subset": F.lit(0).cast("long")})
+    for size in range(longest):
+        higher = f"filter(bits, bit -> bit_count(subset) = {size} AND shiftleft(1L, bit) > subset)"
+        grown = f"transform({higher}, bit -> subset + shiftleft(1L, bit))"
+        rows = rows.withColumn("subset", F.expr(f"explode(array_append({grown}, subset))"))
+    return rows.where("subset > 0")
+
+
 def _candidates(
     histogram: Sequence[Row], features: Sequence[str], fraud_worth: int
 ) -> Iterator[ThresholdRule]:

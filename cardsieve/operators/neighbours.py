@@ -129,7 +129,8 @@ class _LocalSearch:
                 least = _least_squares(probes[who], self.points[self.members[node]])
                 search(node, who[least < squares[who, -1]])
             elif len(who):
-                pending += [(part, who) for part in (2 * node, 2 * node + 1) if part in self.extents]
+                halves = (2 * node, 2 * node + 1)
+                pending += [(half, who) for half in halves if half in self.extents]
         return rows, squares
 
 

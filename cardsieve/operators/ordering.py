@@ -59,6 +59,11 @@ def with_running(
     Every column ``x`` in ``sums`` gives ``x_so_far`` and the group's ``x_in_all``; every one in
     ``maxima`` gives ``x_so_far``. ``by`` may be empty.
     """
+    if not by:
+        # Spark warns of any window without a group, even the one over the slices' totals below.
+        as_one_group = rows.withColumn("_group", F.lit(0))
+        return with_running(as_one_group, ["_group"], order, sums, maxima).drop("_group")
+
     sliced = materialize(in_slices(rows, [*by, *order]))
     per_slice = sliced.groupBy(*by, "_slice").agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)

@@ -21,53 +21,65 @@ from cardsieve.session import max_task_rows, shuffle_partitions
 from cardsieve.sources.scratch import materialize
 
 _SAMPLES_PER_BAND = 100
+_LEAST_BANDS = 8
+# About half a gigabyte of whole transactions, so that a band is sorted in memory.
+_MOST_ROWS_PER_BAND = 2_000_000
 
 
 def with_position(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 1, in its group. Tied rows are numbered consecutively.
 
-    ``order`` ascends with nulls last, and begins with a column of doubles.
+    ``order`` ascends with nulls last, and begins with a column of doubles. If every group is
+    small enough for one task, this is a plain window.
     """
+    spark = rows.sparkSession
     total, largest = rows.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
-    if not total or largest <= max_task_rows(rows.sparkSession):
+    if not total or largest <= max_task_rows(spark):
         return rows.withColumn(name, _row_number([group], order))
 
     lead, band = order[0], [group, "_band"]
-    quantiles = _sampled_quantiles(rows, lead, total)
-    crowded = [value for value, times in Counter(quantiles).items() if times > 1]
-    just_above = [np.nextafter(value, np.inf) for value in crowded if value is not None]
-    cuts = sorted({cut for cut in (*quantiles, *just_above) if cut is not None and np.isfinite(cut)})
+    bands = max(_LEAST_BANDS, shuffle_partitions(spark), total // _MOST_ROWS_PER_BAND)
+    cuts, crowds = _choose_cuts(rows.select(lead), total, bands)
     banded = _with_band(rows, lead, cuts)
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("_band")) - F.col("count")
+    sizes = banded.groupBy(*band).count()
+    offsets = broadcast_if_small(sizes.select(*band, before.alias("_before")))
 
-    in_crowd = is_one_of(sql_name(lead), crowded)
+    in_crowd = is_one_of(sql_name(lead), list(crowds))
     numbered = (
         banded.where(f"{in_crowd} IS NOT TRUE")
-        .repartitionById(len(cuts) + 2, "_band")
+        .repartitionById(len(cuts) + 3, "_band")
         .withColumn("_number", _row_number(band, order))
+        .transform(join_null_safe, offsets, band)
     )
-    if crowded:
-        crowds = _number_by_slices(banded.where(in_crowd), band, order)
-        numbered = numbered.unionByName(crowds)
-
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_band"))
-    offsets = banded.groupBy(*band).count().select(*band, (so_far - F.col("count")).alias("_before"))
-    placed = join_null_safe(numbered, broadcast_if_small(offsets), band)
-    return placed.select(*rows.columns, (F.col("_before") + F.col("_number")).alias(name))
+    if crowds:
+        slices = max(sum(crowds.values()), shuffle_partitions(spark))
+        sliced = in_slices(banded.where(in_crowd), [*band, *order], slices)
+        numbered = numbered.unionByName(_number_slices(sliced, band, offsets))
+    return numbered.select(*rows.columns, (F.col("_before") + F.col("_number")).alias(name))
 
 
 def _row_number(groups: Sequence[str], order: Sequence[str]) -> Column:
     return F.row_number().over(Window.partitionBy(*groups).orderBy(*ascending(order))).cast("long")
 
 
-def _sampled_quantiles(rows: DataFrame, column: str, total: int) -> list[float | None]:
-    """Evenly spaced values of the column, one per shuffle partition. They only steer the work."""
-    bands = max(shuffle_partitions(rows.sparkSession), 8)
-    sample = rows.select(column).sample(min(1.0, bands * _SAMPLES_PER_BAND / total), seed=0)
-    values = sample.toArrow().sort_by(column)[column]
-    return values.take(np.arange(1, bands + 1) * (len(values) - 1) // bands).to_pylist()
+def _choose_cuts(
+    values: DataFrame, total: int, bands: int
+) -> tuple[list[float], dict[float | None, int]]:
+    """Where bands begin, and the values that would fill several bands alone, with how many.
+
+    Both come from a sample of bounded size. They steer the work and never affect the result.
+    """
+    sample = values.sample(min(1.0, bands * _SAMPLES_PER_BAND / total), seed=0).toArrow()[0].sort()
+    quantiles = sample.take(np.arange(1, bands + 1) * (len(sample) - 1) // bands).to_pylist()
+    crowds = {value: times for value, times in Counter(quantiles).items() if times > 1}
+    just_above = [np.nextafter(value, np.inf) for value in crowds if value is not None]
+    cuts = {cut for cut in (*quantiles, *just_above) if cut is not None and np.isfinite(cut)}
+    return sorted(cuts), crowds
 
 
 def _with_band(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_band``: how many cuts are at or below the value. NaN and null get the last two."""
     # Adding zero turns -0.0 into 0.0, which the bucketizer, unlike a sort, would tell apart.
     splits = [-np.inf, *(cut + 0.0 for cut in cuts), np.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_lead", outputCol="_at", handleInvalid="keep")
@@ -75,12 +87,12 @@ def _with_band(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     return bucketed.selectExpr(*rows.columns, f"coalesce(int(_at), {len(splits)}) AS _band")
 
 
-def _number_by_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    slices = in_slices(rows, [*groups, *order], shuffle_partitions(rows.sparkSession))
-    stored = materialize(slices.withColumn("_serial", F.monotonically_increasing_id()))
-    span = [*groups, "_slice"]
-    spans = stored.groupBy(*span).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    last_number = F.sum("rows").over(Window.partitionBy(*groups).orderBy("_slice"))
-    shifts = spans.select(*span, (last_number - F.col("last")).alias("_shift"))
-    shifted = join_null_safe(stored, broadcast_if_small(shifts), span)
-    return shifted.selectExpr(*rows.columns, "_serial + _shift AS _number")
+def _number_slices(sliced: DataFrame, band: Sequence[str], offsets: DataFrame) -> DataFrame:
+    """Give the rows of sorted slices a serial ``_number``, and what to add to it, ``_before``."""
+    stored = materialize(sliced.withColumn("_number", F.monotonically_increasing_id()))
+    span = [*band, "_slice"]
+    spans = stored.groupBy(*span).agg(F.count("*").alias("_rows"), F.max("_number").alias("_last"))
+    through_slice = F.sum("_rows").over(Window.partitionBy(*band).orderBy("_slice"))
+    shift = F.col("_before") + through_slice - F.col("_last")
+    shifts = join_null_safe(spans, offsets, band).select(*span, shift.alias("_before"))
+    return join_null_safe(stored, broadcast_if_small(shifts), span).drop("_slice")

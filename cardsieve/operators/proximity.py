@@ -116,7 +116,8 @@ def _adjacent_cells(cells: DataFrame, reach: Reach) -> DataFrame:
         for axis, width in reach.items()
     )
     corner = ", ".join(
-        _block_index(f"greatest(a.min_{axis}, b.min_{axis})", width) for axis, width in reach.items()
+        _block_index(f"greatest(a.min_{axis}, b.min_{axis})", width)
+        for axis, width in reach.items()
     )
     open_axes = " + ".join(
         f"int(greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis}) > {width}D)"

@@ -47,9 +47,8 @@ def merge_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:
     and neither the order of batches nor a repeated batch matters.
     """
     with temporary_results(warehouse.spark):
-        winners = materialize(
-            decisive(reviews).groupBy("message_id").agg(F.max(ranked_verdict("remark")).alias("new"))
-        )
+        winner = F.max(ranked_verdict("remark")).alias("new")
+        winners = materialize(decisive(reviews).groupBy("message_id").agg(winner))
         stored = warehouse.read(LABELLED_MESSAGES)
         changes = stored.join(winners, "message_id").where("review IS NULL OR new > review")
         merged = (

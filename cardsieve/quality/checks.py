@@ -69,9 +69,9 @@ def fraud_rate_below(column: str, ceiling_pct: float = FRAUD_RATE_CEILING_PCT) -
 
 
 def evaluate(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``check_index``, ``check_name``, ``column_name``, ``observed``, ``passed``.
+    """One row per check, whether or not another fails.
 
-    Every check is evaluated, whether or not another fails.
+    The columns are ``check_index``, ``check_name``, ``column_name``, ``observed`` and ``passed``.
     """
     by_source: dict[str | None, dict[int, Check]] = {}
     for index, check in enumerate(checks):
@@ -126,7 +126,8 @@ class ChecksFailed(Exception):
             f"observed {failure.observed}"
             for failure in report.failures
         )
-        super().__init__(f"{len(report.failures)} of {len(report.results)} checks failed: {details}")
+        tally = f"{len(report.failures)} of {len(report.results)}"
+        super().__init__(f"{tally} checks failed: {details}")
         self.report = report
 
 

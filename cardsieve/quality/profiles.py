@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import DAY, elapsed_day, elapsed_hour
 from cardsieve.functions.faults import has_bad_label, has_negative, has_null
 from cardsieve.functions.measures import rounded_percent, total
-from cardsieve.operators.distribution import feature_values, value_counts, with_ranks
+from cardsieve.operators.distribution import value_counts, with_ranks
+from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.quality.checks import FRAUD_RATE_CEILING_PCT
 from cardsieve.schema import FEATURES, VALUE_COLUMNS
 
@@ -69,45 +70,47 @@ def score_hours(transactions: DataFrame) -> DataFrame:
     )
 
 
-def population_stability(
-    transactions: DataFrame, features: Sequence[str] = FEATURES
-) -> DataFrame:
+def population_stability(transactions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The population stability index of each feature on each day, against day 0.
 
     The bins are the exact deciles of day 0. Every bin starts with half a value, so that an empty
     one has a share whose logarithm exists.
     """
-    first_day = transactions.where(f"time_s >= 0 AND time_s < {DAY}")
-    cuts = [f"cut_{k}" for k in range(1, _DRIFT_BINS)]
-    deciles = (
-        with_ranks(value_counts(feature_values(first_day, features), ["feature"]), ["feature"])
-        .groupBy("feature")
-        .agg(
-            *(
-                F.expr(f"min(IF({_DRIFT_BINS} * rows_so_far >= {k} * rows_in_all, value, NULL))")
-                for k in range(1, _DRIFT_BINS)
-            )
-        )
-        .toDF("feature", *cuts)
-    )
 
-    days = transactions.where("time_s >= 0").select(elapsed_day(), *features)
+    def values(when: str) -> DataFrame:
+        # Features go by number here: joining every value on a name is several times slower.
+        numbered = F.posexplode(F.array(*features)).alias("feature", "value")
+        return transactions.where(when).select(elapsed_day(), numbered).where("value IS NOT NULL")
+
+    cuts = _deciles(values(f"time_s >= 0 AND time_s < {DAY}"))
+    branches = " ".join(f"WHEN value <= cut_{k} THEN {k}" for k in range(1, _DRIFT_BINS))
     shares = ", ".join(
-        f"(count_if(bin = {k}) + 0.5D) / (count(*) + {_DRIFT_BINS} * 0.5D)"
-        for k in range(_DRIFT_BINS)
+        f"(sum(IF(bin = {k}, `count`, 0)) + 0.5D) / (sum(`count`) + {_DRIFT_BINS} * 0.5D)"
+        for k in range(1, _DRIFT_BINS + 1)
     )
     daily = (
-        feature_values(days, features, ["elapsed_day"])
-        .join(F.broadcast(deciles), "feature")  # one row per feature
-        .withColumn("bin", F.expr(" + ".join(f"int({cut} < value)" for cut in cuts)))
+        values("time_s >= 0")
+        .join(broadcast_if_small(cuts), "feature")
+        .groupBy("feature", "elapsed_day", F.expr(f"CASE {branches} ELSE {_DRIFT_BINS} END AS bin"))
+        .count()
         .groupBy("feature", "elapsed_day")
-        .agg(F.count("*").alias("value_count"), F.expr(f"array({shares}) AS shares"))
+        .agg(F.sum("count").alias("value_count"), F.expr(f"array({shares}) AS shares"))
     )
     baseline = F.first("shares").over(Window.partitionBy("feature").orderBy("elapsed_day"))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.ln(now / then))
     psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    name = F.get(F.lit(list(features)), "feature")
     return (
         daily.withColumn("baseline", baseline)
         .where("elapsed_day > 0")
-        .select("feature", "elapsed_day", "value_count", psi.alias("psi"))
+        .select(name.alias("feature"), "elapsed_day", "value_count", psi.alias("psi"))
+    )
+
+
+def _deciles(values: DataFrame) -> DataFrame:
+    """Per feature, ``cut_k``: the least value with k tenths of the rows at or below it."""
+    cuts = (
+        F.expr(f"min(IF({_DRIFT_BINS} * rows_so_far >= {k} * rows_in_all, value, NULL)) AS cut_{k}")
+        for k in range(1, _DRIFT_BINS)
     )
+    return with_ranks(value_counts(values, ["feature"]), ["feature"]).groupBy("feature").agg(*cuts)

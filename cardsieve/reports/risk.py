@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import elapsed_day
 from cardsieve.functions.literals import sql_literal
 from cardsieve.functions.measures import (
+    decimals_as_doubles,
     fine_money,
     fraud_cases,
     fraud_volume,
@@ -61,6 +62,7 @@ def rollup(transactions: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     The cube is taken over the finest totals, not over the transactions, which it would multiply.
     """
     dimensions = ("elapsed_day", "amount_bucket", "risk_score")
+    measures = ("transactions", "fraud_cases", "volume", "fraud_volume")
     signed_amount = fine_money(F.col("amount") * F.col("weight"))
     return (
         risk_tally(transactions, rule=rule)
@@ -75,12 +77,10 @@ def rollup(transactions: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("fraud_cases").alias("fraud_cases"),
-            F.sum("volume").cast("double").alias("volume"),
-            F.sum("fraud_volume").cast("double").alias("fraud_volume"),
+            *(F.sum(name).alias(name) for name in measures),
         )
-        .select("rollup_level", *dimensions, "transactions", "fraud_cases", "volume", "fraud_volume")
+        .select("rollup_level", *dimensions, *measures)
+        .transform(decimals_as_doubles)
     )
 
 
@@ -90,7 +90,8 @@ def record_reasons(
     """Store why each transaction has its level, and return the reasons totalled by hour."""
     with temporary_results(warehouse.spark):
         reason = rule.reason(F.col("velocity_1h"), F.col("amount"))
-        audit = warehouse.replace(RISK_AUDIT, with_risk(transactions, rule=rule).select("*", reason))
+        explained = with_risk(transactions, rule=rule).select("*", reason)
+        audit = warehouse.replace(RISK_AUDIT, explained)
     return audit.groupBy("transaction_hour", "reason", "risk_score").agg(
         F.count("*").alias("transactions"), fraud_cases(), total("amount").alias("volume")
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import elapsed_day, elapsed_hour
+from cardsieve.functions.clock import HOURS_PER_DAY, elapsed_day, elapsed_hour
 from cardsieve.functions.measures import is_labelled
 from cardsieve.schema import FEATURES, VALUE_COLUMNS
 
@@ -58,7 +58,8 @@ def sketch_hours(transactions: DataFrame) -> DataFrame:
 
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct amounts and transactions per hour, per day and in all, from the sketches alone."""
-    periods = "stack(3, 'hour', transaction_hour, 'day', int(floor(transaction_hour / 24)), 'all', 0)"
+    day = f"int(floor(transaction_hour / {HOURS_PER_DAY}))"
+    periods = f"stack(3, 'hour', transaction_hour, 'day', {day}, 'all', 0)"
     return (
         sketches.selectExpr("*", f"{periods} AS (grain, period_index)")
         .groupBy("grain", "period_index")

@@ -81,6 +81,9 @@ class Warehouse:
         name = self.name(relation)
         if not self.exists(relation):
             self._create_table(relation, location, schema)
+        elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            # Dropping a managed table would delete its files, which are not this library's.
+            raise ValueError(f"{name} is taken by a view or managed table; use another prefix")
         elif self.read(relation).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
         else:

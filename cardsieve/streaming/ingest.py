@@ -34,7 +34,9 @@ def ingest_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
     return start("ingest_feed", messages, warehouse, store, every)
 
 
-def ingest_lines(landing: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_lines(
+    landing: Landing, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Parse a stream of lines under their files' headers, and keep load totals per file.
 
     The list of files is read when the job starts, so a file must be listed by then.

@@ -26,7 +26,9 @@ _STATE_DEFAULTS = {
 }
 
 
-def first_deliveries(stream: DataFrame, columns: Sequence[str], key: str = "message_id") -> DataFrame:
+def first_deliveries(
+    stream: DataFrame, columns: Sequence[str], key: str = "message_id"
+) -> DataFrame:
     """The key and columns of each id's first delivery, however long after it a copy comes.
 
     A watermark would bound the state, but only by dropping late rows. Copies are thinned out

@@ -10,7 +10,7 @@ from cardsieve.schema import COMPONENTS, CSV_NAMES, KEY_COMPONENTS, TABLE_SCHEMA
 from tests.support import HEADER, LOADED_AT, ORIGIN, csv_line, message, transaction
 
 AMOUNTS = [0.0, -0.0, -5.25, 1.0, 1.005, 9.99, 10.0, 100.0, 200.0, 200.01, 500.0, 500.01, 1000.0]
-NOT_NUMBERS = ["inf", "1e999", "0x1F", "4.5d", "1_000", "١٢", "\t1", "1 2", '" 1"', ".", "e5", "--1"]
+NOT_NUMBERS = 'inf|1e999|0x1F|4.5d|1_000|١٢|\t1|1 2|" 1"|.|e5|--1'.split("|")
 HOT_SECOND = 7200.0
 
 
@@ -150,9 +150,10 @@ def _landing(rng: random.Random) -> dict[str, list[dict]]:
         ("it's,a \\ ${header}", ["it's,a \\ ${header}", "1", "1,2,3"]),
         ("", ["1"]),
     ]
+    # Ids first run against time, and the last files all share one run time.
     files = [
-        (100 - number if number < 6 else number, "extract.csv", LOADED_AT + timedelta(min(number, 7)), header)
-        for number, (header, _) in enumerate(extracts)
+        (100 - n if n < 6 else n, "extract.csv", LOADED_AT + timedelta(min(n, 7)), header)
+        for n, (header, _) in enumerate(extracts)
     ]
     lines = [(file[0], text) for file, (_, texts) in zip(files, extracts) for text in texts]
     lines += [(999, csv_line()), (999, "")]

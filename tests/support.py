@@ -99,7 +99,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create(name)
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -70,7 +70,7 @@ def test_model_suite_reports_every_fault_and_undoes_nothing(spark, warehouse):
 def test_more_declared_rules_than_fit_one_scan(spark):
     table = frame(spark, "raw_transactions", [transaction(amount=100)])
     rule = {"check_name": "range", "target_column": "amount"}
-    rules = frame(spark, "check_rules", [rule | {"check_id": n, "max_value": n} for n in range(200)])
+    rules = frame(spark, "check_rules", [dict(rule, check_id=n, max_value=n) for n in range(200)])
     outcomes = declared.run_rules(table, rules).collect()
     assert_same_rows(outcomes, [(n, n < 100, n >= 100) for n in range(200)])
     offenders = declared.offending_values(table, rules).collect()

@@ -171,9 +171,10 @@ def test_walk_forward(spark, data_dir):
             by_model = auc(newton_fit(past)[1](test), test.class_label)
             by_rule = auc(test.risk_score.map(["LOW", "MEDIUM", "HIGH"].index), test.class_label)
             sizes = (len(past), len(test), test.class_label.sum())
-            expected.append((day, *sizes, pytest.approx(by_model, abs=0.002), pytest.approx(by_rule)))
-    assert expected
-    assert sorted(map(tuple, queries.walk_forward_validation(spark, data_dir).collect())) == expected
+            aucs = (pytest.approx(by_model, abs=0.002), pytest.approx(by_rule))
+            expected.append((day, *sizes, *aucs))
+    found = queries.walk_forward_validation(spark, data_dir).collect()
+    assert expected and sorted(map(tuple, found)) == expected
 
 
 @pytest.mark.usefixtures("either_limits")

@@ -18,7 +18,7 @@ AXES = list(KEY_COMPONENTS)
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
-    """A dense crowd, a loose cloud, a chain of links exactly at the limit, copies and near misses."""
+    """A dense crowd, a loose cloud, a chain of links at the limit, copies and near misses."""
     rng = random.Random(3)
 
     def cloud(count, time_s, seconds, spread, fraud_share):
@@ -46,9 +46,8 @@ def crowded_dir(tmp_path_factory):
         rows += [{"time_s": time_s, "v1": 0.06248, "v2": 0.06248}] * bridged
     ids = rng.sample(range(2**60, 2**60 + 10_000), len(rows))
     feed = [message(message_id, **row) for message_id, row in zip(ids, rows)]
-    return write_tables(
-        tmp_path_factory.mktemp("crowded"), 3, transaction_feed=feed + feed[:50], raw_transactions=feed
-    )
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_tables(folder, 3, transaction_feed=feed + feed[:50], raw_transactions=feed)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "crowded_dir", "empty_dir"])

@@ -80,13 +80,16 @@ def test_report_without_the_fact_table(boundary_rows):
 def test_money_is_exact_and_halves_go_away_from_zero(spark):
     rows = [transaction(0, -1.0), transaction(1, -1.01), *[transaction(3600, 0.1)] * 3]
     report = report_from_transactions(frame(spark, "raw_transactions", rows))
-    assert sorted(report.select("avg_transaction_amount", "total_transaction_volume").collect()) == [
+    money = report.select("avg_transaction_amount", "total_transaction_volume")
+    assert sorted(money.collect()) == [
         (Decimal("-1.01"), Decimal("-2.01")),
         (Decimal("0.10"), Decimal("0.30")),
     ]
 
 
-@pytest.mark.parametrize("rule", [RiskRule(3, 100, 7, 900), RiskRule(0, 0, 0, 0), RiskRule(40, 9, 2)])
+@pytest.mark.parametrize(
+    "rule", [RiskRule(3, 100, 7, 900), RiskRule(0, 0, 0, 0), RiskRule(40, 9, 2, 200)]
+)
 def test_shortcuts_agree_with_numbering_every_row(spark, awkward_dir, rule):
     raw = read_raw(spark, awkward_dir)
     facts = models.to_facts(models.add_features(models.stage(raw)), rule)

@@ -56,6 +56,14 @@ def test_attached_files_survive_a_replacement(spark, warehouse, tmp_path):
     assert spark.read.parquet(str(tmp_path / "given")).count() == 4
 
 
+def test_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    warehouse.replace("gold.other", spark.range(1))
+    spark.range(4).write.saveAsTable(warehouse.name(TABLE))
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.attach(TABLE, warehouse.current_snapshot("gold.other"), spark.range(0).schema)
+    assert warehouse.read(TABLE).count() == 4
+
+
 def test_partitions_are_overwritten_one_by_one(warehouse, pairs):
     warehouse.overwrite_partitions(TABLE, pairs((1, 1), (2, 2), (3, None)), ["k"])
     warehouse = reopened(warehouse)
@@ -104,7 +112,8 @@ def test_database_gives_back_exactly_what_was_loaded(spark, awkward_dir):
     database, raw = Database.embedded(spark), read_raw(spark, awkward_dir)
 
     def definition():
-        return database.query(spark, "SELECT tableid FROM sys.systables WHERE tablename = 'T'").first()
+        lookup = "SELECT tableid FROM sys.systables WHERE tablename = 'T'"
+        return database.query(spark, lookup).first()
 
     database.replace_table("t", raw.limit(5))
     first_definition = definition()

@@ -64,7 +64,8 @@ def feed_in_steps(spark, warehouse, tmp_path):
     folder.mkdir()
 
     def step(job, relation, messages):
-        pq.write_table(arrow_table(FEED, messages), folder / f"{len(list(folder.iterdir()))}.parquet")
+        delivery = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(FEED, messages), delivery)
         job(stream_table(spark, str(tmp_path), FEED), warehouse).awaitTermination()
         return sorted(warehouse.read(relation).collect())
 
