@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.faults import has_null
 from cardsieve.functions.measures import is_fraud, total
+from cardsieve.operators.hops import hops_from_sources
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.neighbours import nearest_neighbours
-from cardsieve.operators.proximity import Reach, chain_components, hops_from_sources
+from cardsieve.operators.proximity import chain_components
+from cardsieve.operators.reach import Reach
 from cardsieve.schema import KEY_COMPONENTS
 from cardsieve.sources.scratch import materialize
 

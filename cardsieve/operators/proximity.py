@@ -1,31 +1,25 @@
 """Chains of nearby points, without ever listing the pairs inside a crowd.
 
-Two points are linked when they differ by at most the *reach* on every axis. All points in one
-cell of a grid of that size are linked to each other, so a cell stands for all of them however
-many there are. Cells are compared only inside blocks, which are a few cells wide on every axis.
+All points in one cell of a grid as fine as the reach are linked to each other, so a cell stands
+for all of them however many there are. Cells are compared only inside blocks, and the number of
+cells in a block has a bound that does not depend on the data.
 """
 
-from collections.abc import Mapping
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.components import connected_components
-from cardsieve.operators.joins import cogroup_in_tiles, lookup_join, union_all
+from cardsieve.operators.joins import lookup_join, union_all
 from cardsieve.operators.positions import with_position
+from cardsieve.operators.reach import Reach, block_at, in_blocks, spread
 from cardsieve.session import max_task_rows
 from cardsieve.sources.scratch import materialize
 
-Reach = Mapping[str, float]
-
-# Wider blocks copy fewer cells over their borders; narrower ones compare fewer cells.
-_CELLS_PER_BLOCK = 6
-_ROUNDING_MARGIN = 1 + 1e-9
+_CELLS_IN_A_CROWDED_BLOCK = 2000
+_SEEDS_PER_CROWDED_BLOCK = 16
 _SPOTS_PER_CHUNK = 256
-_DIRECT_COMPARISONS = 50_000
 
 
 def chain_components(points: DataFrame, key: str, reach: Reach) -> DataFrame:
@@ -39,10 +33,11 @@ def chain_components(points: DataFrame, key: str, reach: Reach) -> DataFrame:
         points.groupBy("cell").agg(
             F.min(key).alias("node"),
             F.count("*").alias("points"),
+            *(F.min_by(axis, key).alias(axis) for axis in reach),
             *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in reach for end in ("min", "max")),
         )
     )
-    pairs = materialize(_adjacent_cells(cells, reach))
+    pairs = materialize(_candidate_edges(cells, reach))
     edges = pairs.where("certain")
     if not (doubtful := pairs.where("NOT certain")).isEmpty():
         edges = union_all([edges, _confirmed(doubtful.select("a", "b"), cells, points, reach)])
@@ -54,78 +49,68 @@ def chain_components(points: DataFrame, key: str, reach: Reach) -> DataFrame:
     return lookup_join(points, materialize(linked), ["cell"]).drop("cell")
 
 
-def hops_from_sources(points: DataFrame, key: str, reach: Reach) -> DataFrame:
-    """Each other point's fewest links to a source: its ``key``, ``hops`` and ``source_id``.
+def _candidate_edges(cells: DataFrame, reach: Reach) -> DataFrame:
+    """Enough pairs of cells ``a`` and ``b`` to connect all chains, and if a link is ``certain``.
+
+    A cell is copied only into the blocks it reaches upwards. Two cells then meet in the block that
+    holds their higher corner.
+    """
+    placed = in_blocks(cells.drop("cell", "points"), reach, "min_{axis}", "max_{axis} + {reach}")
+    limit = min(_CELLS_IN_A_CROWDED_BLOCK, max_task_rows(cells.sparkSession))
+    crowded = materialize(placed.groupBy("block").count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return _adjacent(placed.selectExpr("*", "node AS clump", "false AS in_largest"), reach)
+
+    clumps = materialize(_clumps(placed.join(crowded, "block", "left_semi"), reach))
+    alone = placed.join(crowded, "block", "left_anti")
+    clumped = clumps.unionByName(alone.selectExpr("*", "node AS clump", "false AS in_largest"))
+    within = clumps.where("node <> clump").selectExpr("node AS a", "clump AS b", "true AS certain")
+    return within.unionByName(_adjacent(clumped, reach))
+
+
+def _clumps(placed: DataFrame, reach: Reach) -> DataFrame:
+    """Join up most cells of each block, by searching from a few seeds over one point per cell.
 
-    The points carry ``is_source``, their ``component`` and its ``component_size``. Of equally
-    near sources the one with the smallest key counts. A small component is searched in one task;
-    larger ones are searched together by the whole cluster, one hop at a time.
+    This only saves work: whatever it leaves apart is still compared afterwards.
     """
     axes, widths = list(reach), np.array(list(reach.values()))
 
-    def search_component(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values(axes[0])
-        place, source = members[axes].to_numpy(), members[key].to_numpy().copy()
-        along = members[axes[0]].to_numpy()
-        hops = np.where(members["is_source"], 0, -1).astype(np.int32)
-        front = np.flatnonzero(hops == 0)
-        while len(front):
-            front = front[np.argsort(source[front])]
-            span = [along[front].min() - 2 * widths[0], along[front].max() + 2 * widths[0]]
-            start, stop = along.searchsorted(span[0]), along.searchsorted(span[1], "right")
-            waiting = start + np.flatnonzero(hops[start:stop] < 0)
-            via = _first_linked(place[waiting], place[front], widths)
-            reached, parents = waiting[via >= 0], front[via[via >= 0]]
-            hops[reached], source[reached] = hops[parents] + 1, source[parents]
-            front = reached
-        return members[[key]].assign(hops=hops, source_id=source)[hops > 0]
-
-    is_small = F.col("component_size") <= max_task_rows(points.sparkSession)
-    small = points.where(is_small).select("component", key, "is_source", *axes)
-    large = points.where(~is_small).select(key, "is_source", *axes)
-    schema = f"{key} long, hops int, source_id long"
-    searched = small.groupBy("component").applyInPandas(search_component, schema)
-    return union_all([searched, *_spread_hop_by_hop(large, key, reach)])
-
-
-def _in_blocks(rows: DataFrame, reach: Reach, low: str, high: str) -> DataFrame:
-    """Copy each row into every ``block`` between two corners, given as templates over an axis."""
-    placed = rows
-    for axis, width in reach.items():
-        ends = (end.format(axis=axis, reach=f"{width * _ROUNDING_MARGIN}D") for end in (low, high))
-        blocks = ", ".join(_block_index(end, width) for end in ends)
-        placed = placed.selectExpr("*", f"explode(sequence({blocks})) AS block_{axis}")
-    block = ", ".join(f"block_{axis}" for axis in reach)
-    return placed.selectExpr(*rows.columns, f"xxhash64({block}) AS block")
-
-
-def _block_index(position: str, width: float) -> str:
-    return f"floor(({position}) / {width * _CELLS_PER_BLOCK}D)"
-
-
-def _adjacent_cells(cells: DataFrame, reach: Reach) -> DataFrame:
-    """Pairs of cells whose bounding boxes are within reach, and whether a link is ``certain``.
-
-    A cell is copied only into the blocks it reaches upwards, and a pair counts in the one block
-    that holds its higher corner. If at most one axis can keep points of the two cells apart, the
-    two that face each other on that axis are linked.
+    def grow(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values([axes[0], "node"])
+        places, clump = cells[axes].to_numpy(), cells["node"].to_numpy().copy()
+        free, draws = np.arange(len(cells)), np.random.default_rng(0)
+        for _ in range(_SEEDS_PER_CROWDED_BLOCK):
+            if len(free):
+                hops, seed = spread(places[free], draws.integers(len(free), size=1), widths)
+                clump[free[hops >= 0]] = clump[free[seed[0]]]
+                free = free[hops < 0]
+        return cells.assign(clump=clump, in_largest=clump == pd.Series(clump).mode()[0])
+
+    schema = placed.selectExpr("*", "node AS clump", "false AS in_largest").schema.toNullable()
+    return placed.groupBy("block").applyInPandas(grow, schema)
+
+
+def _adjacent(placed: DataFrame, reach: Reach) -> DataFrame:
+    """Pairs of cells from different clumps whose bounding boxes are within reach.
+
+    If at most one axis can keep points of the two cells apart, the two that face each other on
+    that axis are certain to be linked.
     """
-    placed = _in_blocks(cells.drop("cell", "points"), reach, "min_{axis}", "max_{axis} + {reach}")
     near = " AND ".join(
         f"a.min_{axis} - b.max_{axis} <= {width}D AND b.min_{axis} - a.max_{axis} <= {width}D"
         for axis, width in reach.items()
     )
-    corner = ", ".join(
-        _block_index(f"greatest(a.min_{axis}, b.min_{axis})", width)
-        for axis, width in reach.items()
-    )
     open_axes = " + ".join(
         f"int(greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis}) > {width}D)"
         for axis, width in reach.items()
     )
-    meets = f"a.block = b.block AND a.node < b.node AND {near} AND a.block = xxhash64({corner})"
+    meets = (
+        f"a.block = b.block AND (a.clump < b.clump OR b.in_largest) AND {near} "
+        f"AND a.block = {block_at('greatest(a.min_{axis}, b.min_{axis})', reach)}"
+    )
     # The file size of the cells says nothing about their copies, so this must not be broadcast.
-    pairs = placed.alias("a").join(placed.alias("b").hint("merge"), F.expr(meets))
+    left, right = placed.where("NOT in_largest").alias("a"), placed.alias("b").hint("merge")
+    pairs = left.join(right, F.expr(meets))
     return pairs.selectExpr("a.node AS a", "b.node AS b", f"{open_axes} <= 1 AS certain")
 
 
@@ -156,54 +141,3 @@ def _confirmed(pairs: DataFrame, cells: DataFrame, points: DataFrame, reach: Rea
     settled = materialize(linked(pairs, chunks.where("chunk = 0")))
     unsettled = pairs.join(settled, ["a", "b"], "left_anti")
     return settled.unionByName(linked(unsettled, chunks).distinct())
-
-
-def _spread_hop_by_hop(points: DataFrame, key: str, reach: Reach) -> list[DataFrame]:
-    """The points that each further hop reaches, found block by block."""
-    axes, widths = list(reach), np.array(list(reach.values()))
-
-    def reach_out(waiting: pd.DataFrame, front: pd.DataFrame) -> pd.DataFrame:
-        front = front.sort_values("source_id")
-        via = _first_linked(waiting[axes].to_numpy(), front[axes].to_numpy(), widths)
-        sources = front["source_id"].to_numpy()[via[via >= 0]]
-        return waiting.loc[via >= 0, [key, *axes]].assign(source_id=sources)
-
-    waiting = _in_blocks(points.where("NOT is_source"), reach, "{axis}", "{axis}")
-    front = points.where("is_source").withColumn("source_id", F.col(key))
-    schema = ", ".join([f"{key} long", *(f"{axis} double" for axis in axes), "source_id long"])
-    smallest_source = F.min("source_id").alias("source_id")
-    levels = []
-    for hops in count(1):
-        if front.isEmpty():
-            break
-        spots = front.groupBy(*axes).agg(smallest_source)
-        around = materialize(_in_blocks(spots, reach, "{axis} - {reach}", "{axis} + {reach}"))
-        reached = cogroup_in_tiles(waiting, around, "block", reach_out, schema)
-        front = materialize(reached.groupBy(key, *axes).agg(smallest_source))
-        levels.append(front.select(key, F.lit(hops).alias("hops"), "source_id"))
-        waiting = materialize(waiting.join(front, key, "left_anti"))
-    return levels
-
-
-def _first_linked(targets: np.ndarray, others: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """For each target, the index of the first of ``others`` that it is linked to, or -1.
-
-    The targets are halved until few others matter to a part: those out of reach of its bounding
-    box drop out, and so do all after the first that reaches the whole box.
-    """
-    first = np.full(len(targets), -1)
-    parts = [(np.arange(len(targets)), np.arange(len(others)))] if len(targets) else []
-    while parts:
-        part, nearby = parts.pop()
-        low, high = targets[part].min(axis=0), targets[part].max(axis=0)
-        nearby = nearby[(np.maximum(others[nearby] - high, low - others[nearby]) <= reach).all(1)]
-        reaches_all = (np.maximum(others[nearby] - low, high - others[nearby]) <= reach).all(1)
-        if reaches_all.any():
-            nearby = nearby[: reaches_all.argmax() + 1]
-        if len(nearby) > 1 and len(part) * len(nearby) > _DIRECT_COMPARISONS:
-            part = part[np.argsort(targets[part, ((high - low) / reach).argmax()])]
-            parts += [(half, nearby) for half in np.array_split(part, 2)]
-        elif len(nearby):
-            linked = (np.abs(targets[part, None] - others[nearby]) <= reach).all(axis=2)
-            first[part] = np.where(linked.any(axis=1), nearby[linked.argmax(axis=1)], -1)
-    return first
