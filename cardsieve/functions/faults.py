@@ -13,6 +13,11 @@ def has_null(columns: Iterable[str] = VALUE_COLUMNS) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
+def null_count(columns: Iterable[str] = VALUE_COLUMNS) -> Column:
+    """How many of the columns are missing."""
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
+
+
 def has_negative(columns: Iterable[str] = ("time_s", "amount")) -> Column:
     """True when any of the columns is below zero."""
     return F.expr(" OR ".join(f"({name} < 0) IS TRUE" for name in columns))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import elapsed_hour, moment
+from cardsieve.functions.faults import null_count
 from cardsieve.functions.measures import decimals_as_doubles, total
 from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.operators.hourly import report_from_transactions
@@ -213,7 +214,6 @@ def database_load(
     database.replace_table(table, raw)
     shares = [part / database.connections for part in range(1, database.connections)]
     slices = range_slices('"time_s"', raw.approxQuantile("time_s", shares, 0.01))
-    null_cells = " + ".join(f"int({name} IS NULL)" for name in RAW_SCHEMA.names)
     return (
         database.query(spark, f"SELECT * FROM {table}", slices)
         .groupBy(elapsed_hour())
@@ -221,7 +221,7 @@ def database_load(
             F.count("*").alias("row_count"),
             F.sum("class_label").alias("label_sum"),
             F.sum("amount").alias("amount_sum"),
-            F.sum(F.expr(null_cells)).alias("null_cells"),
+            F.sum(null_count(RAW_SCHEMA.names)).alias("null_cells"),
         )
     )
 

@@ -38,7 +38,11 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each extract that miss values, and how many. It warns and never fails."""
-    return preload.missing_value_counts(Landing.read(spark, data_dir).parsed_lines())
+    landing = Landing.read(spark, data_dir)
+    counts = preload.missing_value_counts(landing.parsed_lines(), ("file_id",))
+    return counts.join(landing.headers(), "file_id").selectExpr(
+        "file_id", "column_position", "header[column_position - 1] AS column_name", "null_count"
+    )
 
 
 def raw_suite(

@@ -10,7 +10,7 @@ from cardsieve.quality.quarantine import judge_lines, rejected_lines, sound_line
 from cardsieve.schema import VALUE_COLUMNS
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.runtime import append_once, first_deliveries, start
+from cardsieve.streaming.runtime import append_once, first_deliveries, fold_once, start
 
 FEED_MESSAGES = "raw.feed_messages"
 FEED_QUARANTINE = "raw.feed_quarantine"
@@ -18,8 +18,6 @@ LANDED_ROWS = "raw.landed_rows"
 LANDED_QUARANTINE = "raw.landed_quarantine"
 LANDED_TOTALS = "raw.landed_totals"
 
-_TOTALS_BY_BATCH = "raw.landed_totals_by_batch"
-
 
 def ingest_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each message once: to the raw layer if it is sound, else to the quarantine."""
@@ -49,12 +47,13 @@ def ingest_lines(
         "volume": total(F.when(sound, F.col("amount"))),
     }
 
+    def add_up(partial: DataFrame) -> DataFrame:
+        return partial.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in totals))
+
     def store(judged: DataFrame, batch: int) -> None:
         append_once(warehouse, LANDED_ROWS, sound_lines(judged), batch)
         append_once(warehouse, LANDED_QUARANTINE, rejected_lines(judged), batch)
         added = judged.groupBy("file_id").agg(*(sum_.alias(name) for name, sum_ in totals.items()))
-        append_once(warehouse, _TOTALS_BY_BATCH, added, batch)
-        by_file = warehouse.read(_TOTALS_BY_BATCH).groupBy("file_id")
-        warehouse.replace(LANDED_TOTALS, by_file.agg(*(F.sum(name).alias(name) for name in totals)))
+        fold_once(warehouse, LANDED_TOTALS, added, batch, add_up)
 
     return start("ingest_lines", judge_lines(landing), warehouse, store, every)

@@ -1,19 +1,16 @@
 """The gold tables, kept current from the live feed and restated when messages come late."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.learning import scorecard
 from cardsieve.operators.hourly import merge_summaries, report_from_summaries, summarise_hours
-from cardsieve.operators.joins import join_null_safe
 from cardsieve.operators.velocity import SHORT_ORDER, with_risk
 from cardsieve.plans.incremental import BatchLog
 from cardsieve.schema import COMPONENTS, KEY_FEATURES
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.runtime import append_once, first_deliveries, start
+from cardsieve.streaming.runtime import append_once, first_deliveries, fold_once, start
 
 LIVE_FACTS = "gold.live_fraud_mart"
 LIVE_REPORT = "gold.live_reporting_mart"
@@ -44,21 +41,11 @@ def maintain_facts(
 def maintain_report(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the hourly report. It needs a fixed-size summary per hour, never the old messages.
-
-    Each summary notes the last batch folded into it, so that a replay is not added twice.
-    """
+    """Keep the hourly report. It needs a fixed-size summary per hour, never the old messages."""
 
     def store(messages: DataFrame, batch: int) -> None:
-        this_batch = F.lit(batch).cast("long").alias("last_batch")
-        added = materialize(summarise_hours(messages))
-        warehouse.create_if_absent(_HOUR_SUMMARIES, added.select("*", this_batch).schema)
-        stored = warehouse.read(_HOUR_SUMMARIES)
-        if stored.where(F.col("last_batch") == batch).isEmpty():
-            before = join_null_safe(stored, added, [_HOUR], "left_semi").drop("last_batch")
-            merged = merge_summaries(before.unionByName(added)).select("*", this_batch)
-            stored = warehouse.upsert(_HOUR_SUMMARIES, merged, _HOUR)
-        changed = stored.where(F.col("last_batch") == batch)
+        added = summarise_hours(messages)
+        changed = fold_once(warehouse, _HOUR_SUMMARIES, added, batch, merge_summaries)
         warehouse.upsert(LIVE_REPORT, report_from_summaries(changed), _HOUR)
 
     return start("maintain_report", first_deliveries(feed, SHORT_ORDER), warehouse, store, every)

@@ -29,7 +29,7 @@ from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.quality.checks import FRAUD_RATE_CEILING_PCT
 from cardsieve.schema import VALUE_COLUMNS
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.runtime import append_once, first_deliveries, start
+from cardsieve.streaming.runtime import append_once, first_deliveries, fold_once, start
 
 OPEN_ALERTS = "gold.open_fraud_alerts"
 FEED_QUALITY = "gold.feed_quality"
@@ -37,7 +37,6 @@ LATE_MESSAGES = "silver.late_messages"
 HOUR_CLOSINGS = "gold.hour_closings"
 FRAUD_BURSTS = "gold.fraud_bursts"
 
-_CLOSINGS_BY_BATCH = "silver.hour_closings_by_batch"
 _FRAUD_SLOTS = "silver.fraud_slots"
 
 
@@ -130,16 +129,19 @@ def close_hours(
         "late_fraud_cases": F.count_if(late & is_fraud()),
     }
 
+    def add_up(partial: DataFrame) -> DataFrame:
+        return partial.groupBy("transaction_hour").agg(
+            *(F.sum(name).alias(name) for name in sums),
+            F.max("max_late_seconds").alias("max_late_seconds"),
+        )
+
     def store(arrived: DataFrame, batch: int) -> None:
         append_once(warehouse, LATE_MESSAGES, arrived.where(late), batch)
         added = arrived.groupBy("transaction_hour").agg(
             *(sum_.alias(name) for name, sum_ in sums.items()),
-            F.max("late_seconds").alias("late_seconds"),
+            F.max("late_seconds").alias("max_late_seconds"),
         )
-        append_once(warehouse, _CLOSINGS_BY_BATCH, added, batch)
-        by_hour = warehouse.read(_CLOSINGS_BY_BATCH).groupBy("transaction_hour")
-        latest = F.max("late_seconds").alias("max_late_seconds")
-        warehouse.replace(HOUR_CLOSINGS, by_hour.agg(*(F.sum(n).alias(n) for n in sums), latest))
+        fold_once(warehouse, HOUR_CLOSINGS, added, batch, add_up)
 
     return start("close_hours", messages, warehouse, store, every)
 

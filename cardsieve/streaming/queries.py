@@ -37,7 +37,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "landing_files")
     landing = Landing(files, stream_table(spark, data_dir, "landing_lines"))
     ingest.ingest_lines(landing, warehouse).awaitTermination()
-    return warehouse.read(ingest.LANDED_TOTALS)
+    return warehouse.read(ingest.LANDED_TOTALS).drop("last_batch")
 
 
 def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_late_rows(
 ) -> DataFrame:
     """What each hour held when it closed, and what came later."""
     job = partial(monitors.close_hours, origin=origin)
-    return _caught_up(spark, data_dir, job).read(monitors.HOUR_CLOSINGS)
+    return _caught_up(spark, data_dir, job).read(monitors.HOUR_CLOSINGS).drop("last_batch")
 
 
 def stream_fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: dropping redeliveries, checkpoints and replay-safe writes.
 
 Spark replays a micro-batch that did not finish, under the same number. Every job therefore writes
-either to a partition of that number or by upserting final values, and a replay changes nothing.
+under that number or upserts final values, and a replay changes nothing.
 """
 
 import uuid
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.sources.scratch import cached, temporary_results
+from cardsieve.operators.joins import join_null_safe
+from cardsieve.sources.scratch import cached, materialize, temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
 # State has one small entry per id ever seen, so it belongs on disk rather than on the heap.
@@ -81,6 +82,30 @@ def append_once(
     warehouse.overwrite_partitions(relation, numbered, [*by, "batch"])
 
 
+def fold_once(
+    warehouse: Warehouse,
+    relation: str,
+    added: DataFrame,
+    batch: int,
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Fold a micro-batch's summaries into the running ones, and return those that changed.
+
+    Summaries are keyed by their first column, and ``merge`` turns those of a key into one. Each
+    notes its ``last_batch``, by which a replay is recognised and not added twice.
+    """
+    key, this_batch = added.columns[0], F.lit(batch).cast("long").alias("last_batch")
+    changed = F.col("last_batch") == batch
+    warehouse.create_if_absent(relation, added.select("*", this_batch).schema)
+    stored = warehouse.read(relation)
+    if stored.where(changed).isEmpty():
+        added = materialize(added)
+        before = join_null_safe(stored, added, [key], "left_semi").drop("last_batch")
+        merged = merge(before.unionByName(added))
+        stored = warehouse.upsert(relation, merged.select("*", this_batch), key)
+    return stored.where(changed)
+
+
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """A batch comes in the stream's copy of the session, where adaptive execution is off."""
     view = f"batch_{uuid.uuid4().hex}"
