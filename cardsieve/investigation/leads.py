@@ -1,14 +1,15 @@
-"""Leads from single transactions: the hourly work queue and charges that were posted again."""
+"""Leads from single transactions: the work queue, its backlog, and charges posted again."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import elapsed_hour, elapsed_periods
-from cardsieve.functions.measures import fraud_cases
+from cardsieve.functions.measures import fine_money, fraud_cases
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
 from cardsieve.operators.joins import broadcast_if_small, join_null_safe
-from cardsieve.operators.ordering import ascending, first_per_group
-from cardsieve.operators.velocity import FULL_ORDER, SHORT_ORDER
+from cardsieve.operators.ordering import ascending, first_per_group, with_running
+from cardsieve.operators.velocity import FULL_ORDER, SHORT_ORDER, with_risk
+from cardsieve.plans.labels import decisive
 from cardsieve.schema import FEATURES
 from cardsieve.sources.scratch import materialize
 
@@ -50,6 +51,35 @@ def largest_high_risk(
     return queue.select(_HOUR, "queue_position", "velocity_1h", *shown)
 
 
+def open_cases(messages: DataFrame, reviews: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
+    """The HIGH-risk messages awaiting a verdict, at the end of each clock hour that changes them.
+
+    A case opens when its message is sent and closes with its first decisive verdict.
+    """
+    scored = with_risk(materialize(messages), (*SHORT_ORDER, "message_id", "sent_at"), rule)
+    verdicts = decisive(reviews).groupBy("message_id").agg(F.min("reviewed_at").alias("decided_at"))
+    closed_at = "IF(decided_at < sent_at, sent_at, decided_at)"
+    changes = (
+        scored.where("risk_score = 'HIGH'")
+        .join(verdicts, "message_id", "left")
+        .selectExpr("amount", f"stack(2, sent_at, 1, {closed_at}, -1) AS (changed_at, step)")
+        .groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"))
+        .agg(
+            F.count_if(F.col("step") > 0).alias("opened"),
+            F.count_if(F.col("step") < 0).alias("closed"),
+            F.sum("step").alias("cases"),
+            F.sum(fine_money(F.col("amount") * F.col("step"))).alias("volume"),
+        )
+    )
+    return with_running(changes, [], ["hour_start"], ["cases", "volume"]).selectExpr(
+        "hour_start",
+        "opened",
+        "closed",
+        "cases_so_far AS open_cases",
+        "double(volume_so_far) AS open_volume",
+    )
+
+
 def charge_chains(transactions: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Runs of the same charge, each posting at most ``gap_seconds`` after the one before.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.investigation import leads, lookalikes
+from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.schema import KEY_COMPONENTS, KEY_FEATURES
-from cardsieve.sources.tables import read_messages, read_raw
+from cardsieve.sources.tables import read_messages, read_raw, read_table
 
 
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,12 @@ def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.largest_high_risk(read_raw(spark, data_dir))
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether investigators keep up: HIGH-risk messages opened, closed and still open, by hour."""
+    messages = read_messages(spark, data_dir, "sent_at", *SHORT_ORDER)
+    return leads.open_cases(messages, read_table(spark, data_dir, "label_reviews"))
+
+
 def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same charge posted several times in quick succession: double billing, or a replay."""
     return leads.charge_chains(read_raw(spark, data_dir))

@@ -14,6 +14,7 @@ from cardsieve.learning import (
 )
 from cardsieve.learning.feature_store import FeatureStore, knowledge_ledger
 from cardsieve.operators.velocity import SHORT_ORDER
+from cardsieve.schema import KEY_FEATURES
 from cardsieve.sources.scratch import materialize, temporary_results
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 from cardsieve.sources.warehouse import Warehouse
@@ -71,6 +72,13 @@ def fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.save(Warehouse.scratch(spark), scorecard.SCORECARD, model).drop("position")
 
 
+def scorecard_cutoffs(spark: SparkSession, data_dir: str, review_cost: float = 5) -> DataFrame:
+    """What each probability cut-off of the scorecard would cost on the feed, to choose one."""
+    model = scorecard.fit_scorecard(read_raw(spark, data_dir))
+    messages = read_messages(spark, data_dir, *KEY_FEATURES, "class_label")
+    return validation.cutoff_costs(messages, model, review_cost)
+
+
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on all features, then score the feed with the saved model."""
     warehouse = Warehouse.scratch(spark)

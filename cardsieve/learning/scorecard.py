@@ -107,12 +107,14 @@ def load(warehouse: Warehouse, relation: str) -> Scorecard | None:
     )
 
 
-def explain_scores(messages: DataFrame, model: Scorecard | None) -> DataFrame:
+def explain_scores(
+    messages: DataFrame, model: Scorecard | None, keep: Sequence[str] = ("message_id",)
+) -> DataFrame:
     """Each message's probability and its make-up; one that misses a feature is not ``scored``."""
     scored = ~has_null(scale.feature for scale in model.scales) if model else F.lit(False)
     model = model or Scorecard((), (), 0.0, 0)
     return messages.select(
-        "message_id",
+        *keep,
         scored.alias("scored"),
         F.when(scored, model.intercept).alias("base_score"),
         F.when(scored, model.contributions().cast("array<double>")).alias("contributions"),

@@ -1,4 +1,4 @@
-"""Whether a score deserves trust: walk-forward tests, and calibration against observed fraud."""
+"""Whether a score deserves trust: walk-forward tests, calibration, and what cut-offs cost."""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +10,9 @@ from pyspark.util import inheritable_thread_target
 
 from cardsieve.functions.clock import DAY, elapsed_day
 from cardsieve.functions.faults import has_null
-from cardsieve.functions.measures import fraud_cases, is_fraud, is_labelled, total
+from cardsieve.functions.measures import fraud_cases, fraud_volume, is_fraud, is_labelled, total
 from cardsieve.functions.risk import RISK_LEVELS
-from cardsieve.learning.scorecard import Scorecard, fit_scorecard
+from cardsieve.learning.scorecard import Scorecard, explain_scores, fit_scorecard
 from cardsieve.operators.distribution import feature_values, label_counts, separation
 from cardsieve.operators.joins import union_all
 from cardsieve.operators.velocity import FULL_ORDER, risk_tally
@@ -82,6 +82,28 @@ def calibrate(transactions: DataFrame, features: Sequence[str] = ("v14", "v17"))
     return union_all(learner.fit(rows).transform(rows) for rows in per_feature).drop("fraud_share")
 
 
+def cutoff_costs(messages: DataFrame, model: Scorecard | None, review_cost: float = 5) -> DataFrame:
+    """What it costs to review every message scored at or above each whole percent, 0 to 100.
+
+    A review costs ``review_cost`` and a missed fraud its amount. Only labelled messages count;
+    one that cannot be scored is reviewed only when all are.
+    """
+    scored = explain_scores(messages.where(is_labelled()), model, keep=("amount", "class_label"))
+    percent = F.floor(F.zeroifnull("fraud_probability") * 100).alias("percent")
+    bands = scored.groupBy(percent).agg(F.count("*").alias("rows"), fraud_cases(), fraud_volume())
+    reviewed = F.col("percent") >= F.col("cutoff_pct")
+    return (
+        bands.selectExpr("*", "explode(sequence(0, 100)) AS cutoff_pct")
+        .groupBy("cutoff_pct")
+        .agg(
+            total(F.when(reviewed, F.col("rows"))).alias("reviews"),
+            total(F.when(reviewed, F.col("fraud_cases"))).alias("frauds_caught"),
+            total(F.when(~reviewed, F.col("fraud_volume"))).alias("missed_volume"),
+        )
+        .withColumn("cost", F.col("reviews") * review_cost + F.col("missed_volume"))
+    )
+
+
 def _folds(usable: DataFrame) -> list[tuple[int, int, int, int]]:
     """Day, earlier rows, rows and frauds of each day that has both labels in it and before it."""
     days = usable.groupBy("test_day").agg(F.count("*"), fraud_cases()).orderBy("test_day")

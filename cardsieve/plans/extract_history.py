@@ -18,7 +18,7 @@ from cardsieve.operators.ordering import with_running
 from cardsieve.quality.checks import FRAUD_RATE_CEILING_PCT
 from cardsieve.quality.preload import judge_files
 from cardsieve.schema import FEATURES, VALUE_COLUMNS
-from cardsieve.sources.journal import Journal
+from cardsieve.sources.journal import TIME_IN_NAMES, Journal
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.scratch import materialize, temporary_results
 from cardsieve.sources.warehouse import Warehouse
@@ -131,8 +131,7 @@ class LabelHistory:
 
     def merge(self, file_id: int, run_at: datetime, lines: DataFrame) -> None:
         """Merge the parsed lines of an extract, unless the history has already got that far."""
-        latest = self._journal.find("latest")
-        if latest and (run_at, file_id) <= (datetime.fromisoformat(latest["at"]), latest["file"]):
+        if any(merged >= (run_at, file_id) for merged in self._merged()):
             return
         with temporary_results(self.warehouse.spark):
             matched = materialize(self._match(lines))
@@ -150,7 +149,12 @@ class LabelHistory:
             # Closed versions go first: until the open ones are swapped, a rerun finds them again.
             self.warehouse.overwrite_partitions(CLOSED_VERSIONS, closed, ["closed_by"])
             self.warehouse.replace(OPEN_VERSIONS, still_open.toDF(*version))
-        self._journal.record("latest", {"at": run_at.isoformat(), "file": file_id})
+        self._journal.record(f"{run_at:{TIME_IN_NAMES}}_{file_id}", {})
+
+    def _merged(self) -> Iterator[tuple[datetime, int]]:
+        for step in self._journal.steps():
+            run_at, file_id = step.split("_")
+            yield datetime.strptime(run_at, TIME_IN_NAMES), int(file_id)
 
     def _match(self, lines: DataFrame) -> DataFrame:
         """Each transaction's open version beside its state in the extract, in one aggregation."""

@@ -1,16 +1,17 @@
 """Checks that users declare as rows of a rules table, instead of in code."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.literals import sql_name
+from cardsieve.operators.distribution import feature_values, percentiles, value_counts
 from cardsieve.operators.joins import union_all
 from cardsieve.quality import checks
 from cardsieve.quality.checks import Check
-from cardsieve.schema import VALUE_COLUMNS
+from cardsieve.schema import FEATURES, VALUE_COLUMNS
 from cardsieve.sources.tables import local_table
 
 FAILURE_VALUES = "silver.check_failure_values"
@@ -57,6 +58,25 @@ def offending_values(table: DataFrame, rules: DataFrame) -> DataFrame:
     return union_all([none, *(_offenders(table, suite) for suite in _suites(about_values))])
 
 
+def suggest_ranges(
+    table: DataFrame, columns: Sequence[str] = FEATURES, tail: float = 0.001, margin: float = 0.5
+) -> DataFrame:
+    """A range rule for each column that has values, as rows for the rules table.
+
+    The range holds all but ``tail`` of the values at either end, so a few wild ones cannot stretch
+    it, and is then widened on both sides by ``margin`` times its width.
+    """
+    counts = value_counts(feature_values(table, columns), ["feature"])
+    slack = (F.col("high") - F.col("low")) * margin
+    return percentiles(counts, ["feature"], {"low": tail, "high": 1 - tail}).select(
+        F.array_position(F.lit(list(columns)), F.col("feature")).alias("check_id"),
+        F.lit("range").alias("check_name"),
+        F.col("feature").alias("target_column"),
+        (F.col("low") - slack).alias("min_value"),
+        (F.col("high") + slack).alias("max_value"),
+    )
+
+
 def _suites(rules: DataFrame) -> Iterator[dict[int, Check]]:
     for chunk in batched(rules.toLocalIterator(), _RULES_PER_SCAN):
         yield {rule.check_id: compile_rule(rule) for rule in chunk}

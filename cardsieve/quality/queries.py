@@ -7,9 +7,10 @@ from cardsieve.functions.measures import fraud_rate_pct
 from cardsieve.operators.hourly import report_from_transactions
 from cardsieve.quality import checks, declared, preload, profiles, quarantine, suites
 from cardsieve.quality.checks import Check
-from cardsieve.schema import VALUE_COLUMNS
+from cardsieve.schema import FEATURES, VALUE_COLUMNS
 from cardsieve.sources.landing import Landing
-from cardsieve.sources.tables import read_raw, read_table
+from cardsieve.sources.scratch import materialize
+from cardsieve.sources.tables import read_messages, read_raw, read_table
 from cardsieve.sources.warehouse import Warehouse
 
 
@@ -109,6 +110,13 @@ def check_failure_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace(declared.FAILURE_VALUES, offenders)
 
 
+def learned_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range checks learned from the raw load, and how many feed messages each would object to."""
+    rules = materialize(declared.suggest_ranges(read_raw(spark, data_dir)))
+    outcomes = declared.run_rules(read_messages(spark, data_dir, *FEATURES), rules)
+    return rules.join(outcomes, "check_id")
+
+
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw table into clean rows and a quarantine, and return the quarantine."""
     warehouse = Warehouse.scratch(spark)

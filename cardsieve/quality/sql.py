@@ -8,6 +8,7 @@ from cardsieve.sources.sql import (
     BAD_LABEL,
     HEADERS,
     IS_MISSING,
+    MESSAGES,
     PARSED_LINES,
     VALUES,
 )
@@ -113,6 +114,19 @@ DECLARED_CHECKS = f"""
     FROM (SELECT *, (SELECT count(*) FROM raw_transactions) AS all_rows FROM check_rules)
         LEFT JOIN offences USING (check_id) LEFT JOIN gaps USING (target_column)"""
 
+LEARNED_RANGES = f"""
+    WITH usual AS (
+        SELECT column_name, quantile_cont(value, 0.001) AS low, quantile_cont(value, 0.999) AS high
+        FROM {_CELLS} WHERE value IS NOT NULL AND column_name IN {FEATURES} GROUP BY column_name),
+    sent AS (UNPIVOT {MESSAGES} ON {", ".join(FEATURES)} INTO NAME column_name VALUE value)
+    SELECT CAST(list_position({list(FEATURES)}, column_name) AS BIGINT) AS check_id,
+           'range' AS check_name, column_name AS target_column,
+           low - (high - low) / 2 AS min_value, high + (high - low) / 2 AS max_value,
+           CAST(count(*) FILTER (value < low - (high - low) / 2 OR value > high + (high - low) / 2)
+               AS DOUBLE) AS observed,
+           observed = 0 AS passed
+    FROM usual LEFT JOIN sent USING (column_name) GROUP BY column_name, low, high"""
+
 FAULTY_ROWS = f"""
     SELECT *, concat_ws(',',
         CASE WHEN time_s IS NULL THEN 'null_time' WHEN time_s < 0 THEN 'negative_time' END,

@@ -7,6 +7,8 @@ from typing import Any
 from cardsieve.sources import files
 from cardsieve.sources.warehouse import Warehouse
 
+TIME_IN_NAMES = "%Y%m%dT%H%M%S.%f"
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -28,5 +30,14 @@ class Journal:
         except json.JSONDecodeError:
             return None
 
+    def steps(self) -> list[str]:
+        """The steps that got as far as leaving a note."""
+        notes = files.children(self.warehouse.spark, self._folder)
+        return [name.removesuffix(".json") for name in notes]
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.root}/journal/{self.job}"
+
     def _path(self, step: str) -> str:
-        return f"{self.warehouse.root}/journal/{self.job}/{step}.json"
+        return f"{self._folder}/{step}.json"

@@ -13,6 +13,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,9 +37,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
-        system, location = files.locate(spark, root)
         self.spark = spark
-        self.root = system.makeQualified(location).toString()
+        self.root = files.qualified(spark, root)
         self.prefix = prefix
         self._own_snapshots: dict[str, list[str]] = defaultdict(list)
 
@@ -47,6 +47,7 @@ class Warehouse:
         """Open a warehouse folder and register the tables that the catalog does not know yet."""
         warehouse = cls(spark, root, prefix)
         for layer in LAYERS:
+            warehouse._require_own_layer(layer)
             for table in files.children(spark, f"{warehouse.root}/{layer}"):
                 if not warehouse.exists(f"{layer}.{table}"):
                     warehouse._register_stored(f"{layer}.{table}")
@@ -76,9 +77,7 @@ class Warehouse:
 
     def attach(self, relation: str, location: str, schema: T.StructType) -> None:
         """Make existing Parquet files the contents of a table, without copying them."""
-        system, path = files.locate(self.spark, location)
-        location = system.makeQualified(path).toString()
-        name = self.name(relation)
+        name, location = self.name(relation), files.qualified(self.spark, location)
         if not self.exists(relation):
             self._create_table(relation, location, schema)
         elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -158,6 +157,13 @@ class Warehouse:
             system, location = files.locate(self.spark, written.pop(0))
             system.delete(location, True)
 
+    def _require_own_layer(self, layer: str) -> None:
+        catalog, name = self.spark.catalog, self.name(layer)
+        if catalog.databaseExists(name):
+            location = unquote(catalog.getDatabase(name).locationUri)
+            if location != f"{self.root}/{layer}":
+                raise ValueError(f"the schema {name} belongs to {location}; use another prefix")
+
     def _create_layer(self, relation: str) -> None:
         layer = relation.split(".")[0]
         if layer not in LAYERS:

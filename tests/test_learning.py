@@ -146,6 +146,20 @@ def test_scorecard_is_the_exact_minimiser(spark, data_dir, labelled):
     assert list(found.training_rows) == [len(rows)] * 9
 
 
+def test_cutoff_costs(spark, data_dir):
+    model = scorecard.fit_scorecard(read_raw(spark, data_dir))
+    messages = read_pandas(data_dir, "transaction_feed").query("class_label in (0, 1)")
+    terms = ((messages[s.feature] - s.mean) / s.stddev for s in model.scales)
+    log_odds = model.intercept + sum(weight * term for weight, term in zip(model.weights, terms))
+    percent, fraud = (100 / (1 + np.exp(-log_odds))).fillna(0), messages.class_label == 1
+    expected = []
+    for cutoff in range(101):
+        seen = percent >= cutoff
+        missed = messages.amount[fraud & ~seen].sum()
+        expected.append((cutoff, seen.sum(), (fraud & seen).sum(), missed, 5 * seen.sum() + missed))
+    assert_same_rows(queries.scorecard_cutoffs(spark, data_dir).collect(), expected)
+
+
 def test_saved_model_loads_unchanged_and_ignores_a_constant_feature(spark, warehouse, awkward_dir):
     model = scorecard.fit_classifier(read_raw(spark, awkward_dir))
     scorecard.save(warehouse, scorecard.CLASSIFIER, model)
@@ -278,6 +292,7 @@ def test_history_with_one_label_and_no_spread(spark, tmp_path):
         queries.greedy_rule_list,
         queries.fraud_tree_rules,
         queries.fraud_scorecard,
+        queries.scorecard_cutoffs,
         queries.fraud_classifier,
         queries.walk_forward_validation,
         queries.risk_calibration,

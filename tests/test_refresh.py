@@ -94,6 +94,14 @@ def test_failing_step_gets_two_retries(warehouse, job, monkeypatch, failures):
     assert waits == [7, 7] and warehouse.read(FACTS).count() == 30
 
 
+def test_corrected_file_is_checked_afresh(job):
+    path, sound = Path(job.input_path), Path(job.input_path).read_text()
+    path.write_text(f"{sound},surplus")
+    assert replace(job).run().outcome == "malformed"
+    path.write_text(sound)
+    assert replace(job).run().outcome == "success"
+
+
 def test_run_does_not_resume_on_the_load_of_another(job, extract):
     with pytest.raises(RefreshStopped):
         replace(job, stop_after="raw_checks").run()

@@ -37,6 +37,13 @@ def test_replacement_may_change_the_columns_and_read_the_old_rows(spark, tmp_pat
     warehouse.replace(TABLE, spark.range(2))
     widened = warehouse.replace(TABLE, warehouse.read(TABLE).withColumn("twice", F.col("id") * 2))
     assert sorted(widened.collect()) == [(0, 0), (1, 2)]
+    assert Warehouse.open(spark, warehouse.root, warehouse.prefix).read(TABLE).count() == 2
+
+
+def test_two_warehouses_cannot_share_their_layer_names(spark, warehouse, tmp_path):
+    warehouse.replace(TABLE, spark.range(1))
+    with pytest.raises(ValueError, match="another prefix"):
+        Warehouse.open(spark, str(tmp_path), warehouse.prefix)
 
 
 def test_only_a_jobs_own_old_snapshots_are_retired(spark, warehouse):
