@@ -143,6 +143,12 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(_warehouse(options).spark.sql(options.statement), options)
 
 
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the snapshot folders that no table needs any more. Nothing is deleted."""
+    for folder in _warehouse(options).superseded_snapshots():
+        print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = _queries()[options.query]
@@ -203,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_FEED_JOBS, "ingest-lines", "verdicts"])
     stream.add_argument("--every", help="interval, such as '1 minute'; else catch up and end")
     command(_sql, house, output).add_argument("statement")
+    command(_obsolete, house)
     command(_run, tables, output).add_argument("query", choices=_queries(), metavar="query")
     command(_list)
     return parser

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import elapsed_hour, elapsed_periods
 from cardsieve.functions.measures import fine_money, fraud_cases
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
-from cardsieve.operators.joins import broadcast_if_small, join_null_safe
+from cardsieve.operators.joins import broadcast_if_small, join_null_safe, lookup_join
 from cardsieve.operators.ordering import ascending, first_per_group, with_running
 from cardsieve.operators.velocity import FULL_ORDER, SHORT_ORDER, with_risk
 from cardsieve.plans.labels import decisive
@@ -83,11 +83,15 @@ def open_cases(messages: DataFrame, reviews: DataFrame, rule: RiskRule = DEFAULT
 def charge_chains(transactions: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Runs of the same charge, each posting at most ``gap_seconds`` after the one before.
 
-    Postings within one slot of that length always belong together, so they are totalled first;
-    a charge then brings at most one row per slot into its window, however often it was posted.
+    Most charges occur once, and counting their hashes rules those out; the rest are compared in
+    full. Postings within one slot of the gap's length always belong together and are totalled
+    first, so a charge brings at most one row per slot into its window, however often it came.
     """
+    postings = transactions.where("time_s IS NOT NULL AND amount > 0")
+    hashed = postings.withColumn("hash", F.xxhash64(*FEATURES))
+    recurring = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     slots = (
-        transactions.where("time_s IS NOT NULL AND amount > 0")
+        lookup_join(hashed, recurring, ["hash"])
         .groupBy(*FEATURES, elapsed_periods(gap_seconds).alias("slot"))
         .agg(
             F.min("time_s").alias("first_time_s"),

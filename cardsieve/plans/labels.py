@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import DAY, elapsed_day, moment, seconds_between
 from cardsieve.functions.measures import fraud_cases, fraud_volume, is_labelled
 from cardsieve.operators.joins import lookup_join, where_in
+from cardsieve.sources.journal import Journal
 from cardsieve.sources.scratch import materialize, temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
 LABELLED_MESSAGES = "silver.labelled_messages"
+_PENDING_DAYS = "silver.labelled_messages_pending"
 
 AGES_IN_DAYS = (0, 1, 2, 3, 7, 14)
 
@@ -46,6 +48,7 @@ def merge_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:
     A stored message remembers its winning review, so an older verdict that arrives later loses,
     and neither the order of batches nor a repeated batch matters.
     """
+    _apply_pending(warehouse)
     with temporary_results(warehouse.spark):
         winner = F.max(ranked_verdict("remark")).alias("new")
         winners = materialize(decisive(reviews).groupBy("message_id").agg(winner))
@@ -56,7 +59,8 @@ def merge_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:
             .join(winners, "message_id", "left")
             .withColumn("review", F.greatest("review", "new"))
         )
-        warehouse.overwrite_partitions(LABELLED_MESSAGES, merged, ["sent_on"])
+        warehouse.replace(_PENDING_DAYS, merged.drop("new"))
+    _apply_pending(warehouse)
 
 
 def current_labels(warehouse: Warehouse) -> DataFrame:
@@ -107,3 +111,17 @@ def fraud_by_age(
         .agg(F.count_if(is_labelled()).alias("labelled"), fraud_cases(), fraud_volume())
         .withColumn("fraud_rate_pct", F.try_divide(F.col("fraud_cases") * 100, "labelled"))
     )
+
+
+def _apply_pending(warehouse: Warehouse) -> None:
+    """Put merged days in place, unless that is done.
+
+    A failure while partitions are swapped can lose them, and they were the merge's own input. So
+    merged days are stored apart first, and the next merge finishes an interrupted swap.
+    """
+    journal = Journal(warehouse, "merge_reviews")
+    pending = warehouse.current_snapshot(_PENDING_DAYS)
+    if pending and journal.find("applied") != {"snapshot": pending}:
+        days = warehouse.spark.read.parquet(pending)
+        warehouse.overwrite_partitions(LABELLED_MESSAGES, days, ["sent_on"])
+        journal.record("applied", {"snapshot": pending})

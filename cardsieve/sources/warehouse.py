@@ -48,9 +48,9 @@ class Warehouse:
         warehouse = cls(spark, root, prefix)
         for layer in LAYERS:
             warehouse._require_own_layer(layer)
-            for table in files.children(spark, f"{warehouse.root}/{layer}"):
-                if not warehouse.exists(f"{layer}.{table}"):
-                    warehouse._register_stored(f"{layer}.{table}")
+        for relation in warehouse._stored_relations():
+            if not warehouse.exists(relation):
+                warehouse._register_stored(relation)
         return warehouse
 
     @classmethod
@@ -141,6 +141,18 @@ class Warehouse:
         newest_first = reversed(self._snapshots(relation))
         return next((s for s in newest_first if files.exists(self.spark, f"{s}/_SUCCESS")), None)
 
+    def superseded_snapshots(self) -> list[str]:
+        """The folders that later replacements have made obsolete, for an operator to expire."""
+        current = {table: self.current_snapshot(table) or "" for table in self._stored_relations()}
+        return [old for table in current for old in self._snapshots(table) if old < current[table]]
+
+    def _stored_relations(self) -> list[str]:
+        return [
+            f"{layer}.{table}"
+            for layer in LAYERS
+            for table in files.children(self.spark, f"{self.root}/{layer}")
+        ]
+
     def _folder(self, relation: str) -> str:
         return f"{self.root}/{relation.replace('.', '/')}"
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.joins import join_null_safe
+from cardsieve.session import redelivery_horizon
 from cardsieve.sources.scratch import cached, materialize, temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
-# State has one small entry per id ever seen, so it belongs on disk rather than on the heap.
+# State has one small entry per message, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,10 +31,11 @@ _STATE_DEFAULTS = {
 def first_deliveries(
     stream: DataFrame, columns: Sequence[str], key: str = "message_id"
 ) -> DataFrame:
-    """The key and columns of each id's first delivery, however long after it a copy comes.
+    """The key and columns of each id's first delivery.
 
-    A watermark would bound the state, but only by dropping late rows. Copies are thinned out
-    inside each task first, so a message that is resent endlessly cannot swamp one partition.
+    Copies are thinned out inside each task first, so a message that is resent endlessly cannot
+    swamp one partition. If the session sets a redelivery horizon, ids are forgotten after it.
+    That watermark runs on arrival time, so a message is never dropped for being late.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +43,15 @@ def first_deliveries(
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
     rows = stream.select(key, *columns)
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    if not (horizon := redelivery_horizon(stream.sparkSession)):
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", horizon)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("arrived_at")
+    )
 
 
 def start(

@@ -67,6 +67,7 @@ def _transactions(rng: random.Random, count: int) -> list[dict]:
         for pause in (60, 120, 180.5)
         if row["time_s"] is not None
     ]
+    rows += [transaction(500.0, 3.0, v26=zero, v27=0.1) for zero in (0.0, -0.0)]
     rng.shuffle(rows)
     return rows
 

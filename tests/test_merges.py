@@ -1,5 +1,8 @@
 """Incremental merges end in the same tables however they are split, repeated or interrupted."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tests.support import (
     failing_after,
     frame,
     message,
+    reopened,
     run_sql,
     transaction,
 )
@@ -69,6 +73,20 @@ def test_reviews_may_come_in_any_order_and_twice(spark, warehouse, awkward_dir):
     assert_matches_sql(labels.current_labels(warehouse), sql.REVIEWED_LABELS, awkward_dir)
 
 
+def test_next_merge_finishes_an_interrupted_one(spark, warehouse, awkward_dir):
+    labels.store_messages(warehouse, read_messages(spark, awkward_dir, "sent_at", *SHORT_ORDER))
+    first, second = labels.in_periods(read_table(spark, awkward_dir, "label_reviews"), 2)
+    with failing_after(warehouse, 1), pytest.raises(Outage):
+        labels.merge_reviews(warehouse, first)
+    # The worst moment to die: the old partitions are gone and the new ones not yet in place.
+    for lost in warehouse.read(labels.LABELLED_MESSAGES).inputFiles():
+        Path(urlparse(lost).path).unlink()
+
+    warehouse = reopened(warehouse)
+    labels.merge_reviews(warehouse, second)
+    assert_matches_sql(labels.current_labels(warehouse), sql.REVIEWED_LABELS, awkward_dir)
+
+
 def test_review_rewrites_only_the_day_of_its_message(spark, warehouse):
     messages = frame(spark, "transaction_feed", [message(1, 0), message(2, 90000)])
     labels.store_messages(warehouse, messages)

@@ -53,6 +53,7 @@ def test_only_a_jobs_own_old_snapshots_are_retired(spark, warehouse):
         later_job.replace(TABLE, spark.range(size))
     folder = Path(urlparse(warehouse.root).path, "gold", "numbers")
     assert sorted(path.name[-1] for path in folder.glob("snapshot-*")) == ["1", "4", "5", "6"]
+    assert [path[-1] for path in later_job.superseded_snapshots()] == ["1", "4", "5"]
 
 
 def test_attached_files_survive_a_replacement(spark, warehouse, tmp_path):

@@ -1,6 +1,7 @@
 """Each stream gets shuffled input in several batches, with a stop and a crash on the way."""
 
 import shutil
+import time
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from cardsieve.functions.measures import decimals_as_doubles
 from cardsieve.learning import scorecard
 from cardsieve.quality.sql import JUDGED_LINES, REJECTED_LINES
 from cardsieve.schema import KEY_FEATURES
+from cardsieve.session import REDELIVERY_HORIZON
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.sql import MESSAGES
 from cardsieve.sources.tables import read_raw, read_table, stream_table
@@ -72,6 +74,14 @@ def feed_in_steps(spark, warehouse, tmp_path):
     return step
 
 
+@pytest.fixture
+def horizon(spark, request):
+    if request.param:
+        spark.conf.set(REDELIVERY_HORIZON, request.param)
+    yield
+    spark.conf.unset(REDELIVERY_HORIZON)
+
+
 def assert_stored(warehouse, relation, statement, data_dir):
     columns = run_sql(statement, data_dir).schema.names
     stored = decimals_as_doubles(warehouse.read(relation)).select(columns)
@@ -89,6 +99,8 @@ def assert_stored(warehouse, relation, statement, data_dir):
     ],
     ids=["facts", "report", "alerts", "quality", "bursts"],
 )
+@pytest.mark.parametrize("horizon", [None, "1 day"], indirect=True)
+@pytest.mark.usefixtures("horizon")
 def test_stored_table_equals_the_batch_answer(rough_ride, awkward_dir, job, relation, statement):
     assert_stored(rough_ride(job, FEED), relation, statement, awkward_dir)
 
@@ -162,6 +174,23 @@ def test_alert_is_withdrawn_when_the_rate_falls_below_the_ceiling(feed_in_steps)
     assert alerts(message(20)) == []
 
 
+@pytest.mark.parametrize("horizon", ["1 second"], indirect=True)
+@pytest.mark.usefixtures("horizon")
+def test_redelivery_horizon_bounds_the_state_and_drops_no_late_message(
+    spark, warehouse, feed_in_steps
+):
+    def count(*messages):
+        rows = feed_in_steps(monitors.monitor_quality, monitors.FEED_QUALITY, messages)
+        return sum(row.messages for row in rows)
+
+    assert count(message(1, 900_000), message(1, 900_000), message(2, 900_000)) == 2
+    time.sleep(2)
+    assert count(message(3, 0)) == 3
+    state = spark.read.format("statestore").option("operatorId", 1)
+    remembered = state.load(f"{warehouse.root}/checkpoints/monitor_quality").select("key.*")
+    assert remembered.collect() == [(3,)]
+
+
 def test_late_fraud_joins_two_bursts(feed_in_steps):
     def bursts(*times):
         frauds = [message(int(time), time, class_label=1) for time in times]
