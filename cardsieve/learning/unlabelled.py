@@ -13,6 +13,7 @@ from cardsieve.functions.faults import has_null
 from cardsieve.functions.measures import fraud_cases
 from cardsieve.operators.moments import pair_moments
 from cardsieve.schema import COMPONENTS
+from cardsieve.sources.scratch import cached
 from cardsieve.sources.tables import local_table
 
 # A direction in which the history never varies is given this share of the widest variance.
@@ -85,10 +86,10 @@ def segment(
 def _best_centres(
     rows: DataFrame, columns: Sequence[str], segments: int, starts: int
 ) -> list[np.ndarray]:
-    vectors = rows.select(array_to_vector(F.array(*columns)).alias("features"))
     # Unlike the block solver, the row solver copes with fewer distinct points than centres.
     learner = KMeans(k=segments, tol=0.01, solver="row")
-    models = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
+    with cached(rows.select(array_to_vector(F.array(*columns)).alias("features"))) as vectors:
+        models = [learner.setSeed(seed).fit(vectors) for seed in range(starts)]
     return list(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsieve.functions.literals import sql_name
 from cardsieve.operators.joins import broadcast_if_small, join_null_safe
 from cardsieve.sources.scratch import materialize
 
@@ -64,38 +65,29 @@ def with_running(
         as_one_group = rows.withColumn("_group", F.lit(0))
         return with_running(as_one_group, ["_group"], order, sums, maxima).drop("_group")
 
+    span = [*by, "_slice"]
+    aggregates = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+
+    def over(window: WindowSpec, prefix: str) -> list[Column]:
+        return [value.over(window).alias(f"{prefix}_{name}") for name, value in aggregates.items()]
+
     sliced = materialize(in_slices(rows, [*by, *order]))
-    per_slice = sliced.groupBy(*by, "_slice").agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
+    in_slice = Window.partitionBy(*span).orderBy(*ascending(order))
+    within = sliced.repartitionById(len(sliced.inputFiles()), "_slice").select(
+        "*", *over(in_slice.rowsBetween(Window.unboundedPreceding, 0), "_within")
     )
     group = Window.partitionBy(*by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_slice.select(
-        *by,
-        "_slice",
+    totals = sliced.groupBy(*span).agg(*(value.alias(name) for name, value in aggregates.items()))
+    before = totals.select(
+        *span,
+        *over(group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1), "_before"),
         *(F.sum(name).over(group).alias(f"{name}_in_all") for name in sums),
-        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums),
-        *(F.max(name).over(earlier).alias(f"_carried_{name}") for name in maxima),
-    )
-
-    in_slice = (
-        Window.partitionBy(*by, "_slice")
-        .orderBy(*ascending(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    one_task_per_slice = sliced.repartitionById(len(sliced.inputFiles()), "_slice")
-    local = one_task_per_slice.select(
-        "*",
-        *(F.sum(name).over(in_slice).alias(f"_local_{name}") for name in sums),
-        *(F.max(name).over(in_slice).alias(f"_local_{name}") for name in maxima),
     )
-    so_far = {
-        name: F.expr(f"coalesce(_carried_{name}, 0) + coalesce(_local_{name}, 0)") for name in sums
-    } | {name: F.greatest(f"_carried_{name}", f"_local_{name}") for name in maxima}
-    return join_null_safe(local, broadcast_if_small(carried), [*by, "_slice"]).select(
-        *rows.columns,
-        *(value.alias(f"{name}_so_far") for name, value in so_far.items()),
-        *(f"{name}_in_all" for name in sums),
+    return join_null_safe(within, broadcast_if_small(before), span).selectExpr(
+        *map(sql_name, rows.columns),
+        *(f"zeroifnull(_before_{x}) + zeroifnull(_within_{x}) AS {x}_so_far" for x in sums),
+        *(f"greatest(_before_{x}, _within_{x}) AS {x}_so_far" for x in maxima),
+        *(f"{x}_in_all" for x in sums),
     )
 
 

@@ -29,8 +29,8 @@ _MOST_ROWS_PER_BAND = 2_000_000
 def with_position(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 1, in its group. Tied rows are numbered consecutively.
 
-    ``order`` ascends with nulls last, and begins with a column of doubles. If every group is
-    small enough for one task, this is a plain window.
+    ``order`` ascends with nulls last, and begins with a column of doubles. The rows are read
+    more than once, so they must not change. If every group fits one task, this is a plain window.
     """
     spark = rows.sparkSession
     total, largest = rows.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()

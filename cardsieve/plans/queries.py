@@ -174,10 +174,10 @@ def fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and fraud cases per risk level, asked of the fact table in SQL."""
+    facts = _warehouse_with_facts(spark, data_dir).name(FACTS)
     return spark.sql(
         "SELECT risk_score, count(*) AS transactions, sum(is_fraud) AS fraud_cases "
-        "FROM IDENTIFIER(:facts) GROUP BY ALL ORDER BY ALL",
-        {"facts": _warehouse_with_facts(spark, data_dir).name(FACTS)},
+        f"FROM {facts} GROUP BY ALL ORDER BY risk_score"
     )
 
 

@@ -12,28 +12,42 @@ from cardsieve.operators.distribution import value_counts, with_ranks
 from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.quality.checks import FRAUD_RATE_CEILING_PCT
 from cardsieve.schema import FEATURES, VALUE_COLUMNS
+from cardsieve.sources.scratch import materialize
+from cardsieve.sources.tables import local_table
 
 _DRIFT_BINS = 10
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """Exact counts, range, mean and spread of each numeric column, from one scan."""
-    cells = rows.unpivot([], list(columns), "column_name", "value").withColumn("cell", F.lit(1))
-    # One placeholder per column, which no aggregate counts, keeps an empty table's profile whole.
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return (
-        cells.unionByName(names, allowMissingColumns=True)
+    """Exact counts, range, mean and spread of each numeric column.
+
+    The table is scanned once, into counts per value. The spread is summed around the mean in a
+    second pass over those counts, which loses no precision.
+    """
+    cells = rows.unpivot([], list(columns), "column_name", "value")
+    counts = materialize(value_counts(cells, ["column_name"]))
+    value, times = F.col("value"), F.col("rows")
+    present = total(F.when(value.isNotNull(), times))
+    means = counts.groupBy("column_name").agg(
+        F.try_divide(F.sum(value * times), present).alias("mean_value")
+    )
+    variance = F.try_divide(F.sum(times * (value - F.col("mean_value")) ** 2), present - 1)
+    profile = (
+        counts.join(broadcast_if_small(means), "column_name")
         .groupBy("column_name")
         .agg(
-            (F.count("cell") - F.count("value")).alias("null_count"),
-            F.count("value").alias("value_count"),
-            F.count_distinct("value").alias("distinct_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("stddev_value"),
+            (F.sum(times) - present).alias("null_count"),
+            present.alias("value_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.max("mean_value").alias("mean_value"),
+            F.sqrt(variance).alias("stddev_value"),
         )
     )
+    names = local_table(rows.sparkSession, zip(columns), "column_name string")
+    every_column = names.join(profile, "column_name", "left")
+    return every_column.fillna(0, ["null_count", "value_count", "distinct_count"])
 
 
 def count_copies(transactions: DataFrame) -> DataFrame:
