@@ -1,5 +1,7 @@
 """Label predicates, and the aggregates for money and fraud that the reports share."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +34,7 @@ def fraud_volume() -> Column:
 
 def money(amount: str = "amount") -> Column:
     """The amount as a six-place decimal, so that totals do not depend on the order of adding."""
-    return F.col(amount).cast("decimal(24,6)")
+    return F.col(amount).cast("decimal(38,6)")
 
 
 def fine_money(amount: Column) -> Column:
@@ -40,6 +42,13 @@ def fine_money(amount: Column) -> Column:
     return amount.cast("decimal(38,15)")
 
 
+def rounded_mean(volume: Column, count: Column) -> Column:
+    """An exact sum of :func:`money` over a count, to two places, halves away from zero."""
+    # Cut off at thousandths first; a quotient that Spark had already rounded could tip over a half.
+    divisible = volume - F.try_mod(volume, count * F.lit(Decimal("0.001")))
+    return F.round(F.try_divide(divisible, count), 2)
+
+
 def rounded_percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole`` to four places, halves away from zero."""
     return F.round(F.try_divide(part * 100, whole), 4)

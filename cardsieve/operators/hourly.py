@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import elapsed_hour
-from cardsieve.functions.measures import is_fraud, money, rounded_percent
+from cardsieve.functions.measures import is_fraud, money, rounded_mean, rounded_percent
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
 from cardsieve.operators.joins import union_all
 from cardsieve.operators.velocity import opening_rows
@@ -88,7 +88,7 @@ def _totals() -> list[Column]:
         F.col("transactions").alias("total_transactions"),
         F.col("label_sum").alias("total_fraud_transactions"),
         rounded_percent(F.col("label_sum"), F.col("labels")).alias("fraud_rate_pct"),
-        F.round(F.try_divide("volume", "amounts"), 2).alias("avg_transaction_amount"),
+        rounded_mean(F.col("volume"), F.col("amounts")).alias("avg_transaction_amount"),
         F.round("volume", 2).alias("total_transaction_volume"),
         F.round("fraud_volume", 2).alias("total_fraud_volume"),
     ]

@@ -1,8 +1,8 @@
 """Keeping the gold tables current between full refreshes.
 
 A late transaction renumbers every later one of its hour, so the hour is the unit of work. Each
-batch is first filed in a log. The hours it touches are then scored again from the raw table and
-the log. No step reads what it writes, so an interrupted batch is mended by repeating it.
+batch is first filed in a log. The hours it touches are then scored again from the log alone.
+No step reads what it writes, so an interrupted batch is mended by repeating it.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,6 @@ from cardsieve.operators.joins import union_all, where_in
 from cardsieve.operators.positions import with_position
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.plans import models
-from cardsieve.relations import RAW
 from cardsieve.sources.scratch import temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
@@ -51,18 +50,16 @@ class BatchLog:
         return on_those_days.where(within_hours(hours)).drop("elapsed_day", "batch")
 
 
-def start_marts(warehouse: Warehouse) -> None:
-    """Store the fact table, by hour, and the report of the raw load that batches will add to."""
-    _store_facts(warehouse, warehouse.read(RAW))
-    warehouse.replace(CURRENT_REPORT, report_from_facts(warehouse.read(CURRENT_FACTS)))
-
-
 def merge_batch(warehouse: Warehouse, batch: str, transactions: DataFrame) -> None:
-    """Merge a named batch of raw rows into the current fact table and hourly report."""
+    """Merge a named batch of raw rows into the current fact table and hourly report.
+
+    The first batch, usually a whole load, creates the tables.
+    """
     log = BatchLog(warehouse, MERGED_TRANSACTIONS)
     hours = log.file(batch, transactions)
-    loaded = warehouse.read(RAW).where(within_hours(hours))
-    _store_facts(warehouse, loaded.unionByName(log.read(hours)))
+    with temporary_results(warehouse.spark):
+        facts = models.to_facts(models.add_features(models.stage(log.read(hours))))
+        warehouse.overwrite_partitions(CURRENT_FACTS, facts, ["transaction_hour"])
     rescored = warehouse.read(CURRENT_FACTS).where(is_one_of("transaction_hour", hours))
     warehouse.upsert(CURRENT_REPORT, report_from_facts(rescored), "transaction_hour")
 
@@ -87,9 +84,3 @@ def risk_changes(published: DataFrame, late: DataFrame, rule: RiskRule = DEFAULT
         )
         .agg(F.count("*").alias("transactions"), F.max(new - old).alias("max_shift"))
     )
-
-
-def _store_facts(warehouse: Warehouse, whole_hours: DataFrame) -> None:
-    with temporary_results(warehouse.spark):
-        facts = models.to_facts(models.add_features(models.stage(whole_hours)))
-        warehouse.overwrite_partitions(CURRENT_FACTS, facts, ["transaction_hour"])

@@ -10,7 +10,6 @@ from cardsieve.functions.measures import decimals_as_doubles
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.plans import incremental, labels, sql
 from cardsieve.plans.extract_history import LabelHistory, ParsedExtracts
-from cardsieve.relations import RAW
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 from tests.support import (
@@ -33,8 +32,7 @@ def rewritten(before, after):
 
 def test_batches_end_in_a_full_rebuild(spark, warehouse, awkward_dir):
     raw = read_raw(spark, awkward_dir)
-    warehouse.replace(RAW, raw.where("v2 < -1"))
-    incremental.start_marts(warehouse)
+    incremental.merge_batch(warehouse, "initial", raw.where("v2 < -1"))
     first, second = raw.where("v2 >= -1 AND v2 < 0"), raw.where("v2 >= 0")
     incremental.merge_batch(warehouse, "first", first)
     for writes in (1, 2):
@@ -56,8 +54,7 @@ def test_batch_leaves_untouched_hours_alone(spark, warehouse):
         incremental.merge_batch(warehouse, batch, rows)
         return warehouse.read(incremental.CURRENT_FACTS).inputFiles()
 
-    warehouse.replace(RAW, frame(spark, "raw_transactions", [transaction(7200)]))
-    incremental.start_marts(warehouse)
+    merge("initial", 7200)
     assert rewritten(merge("a", 5, 3605, None), merge("b", 3600)) == {"transaction_hour=1"}
     scattered = range(1, 120, 2)
     files = merge("c"), merge("d", *(3600 * hour for hour in scattered))

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.functions.measures import decimals_as_doubles
+from cardsieve.functions.measures import decimals_as_doubles, rounded_mean
 from cardsieve.functions.risk import RiskRule, SpendTiers
 from cardsieve.operators.hourly import (
     merge_summaries,
@@ -87,6 +87,15 @@ def test_money_is_exact_and_halves_go_away_from_zero(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "volume, mean",
+    [("1004999999999.99", "1.00"), ("1005000000000", "1.01"), ("-1004999999999.99", "-1.00")],
+)
+def test_mean_of_a_trillion_rows_is_rounded_only_once(spark, volume, mean):
+    found = rounded_mean(F.lit(volume).cast("decimal(38,6)"), F.lit(10**12))
+    assert spark.range(1).select(found).first()[0] == Decimal(mean)
+
+
 @pytest.mark.parametrize(
     "rule", [RiskRule(3, 100, 7, 900), RiskRule(0, 0, 0, 0), RiskRule(40, 9, 2, 200)]
 )

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import within_hours
 from cardsieve.operators.hourly import report_from_transactions
 from cardsieve.operators.joins import broadcast_if_small, cogroup_in_tiles, lookup_join
 from cardsieve.operators.ordering import ascending, with_running
 from cardsieve.operators.positions import with_position
 from cardsieve.plans import models
+from cardsieve.plans.incremental import BatchLog
 from cardsieve.quality.queries import raw_suite
 from cardsieve.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS
 from cardsieve.sources.extracts import conform
@@ -119,6 +119,9 @@ def test_lines_are_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_dir):
     assert not re.search(r"\bExchange|Python", plan)
 
 
-def test_touched_hours_reach_the_parquet_scan(spark, sample_dir):
-    plan = plan_of(read_raw(spark, sample_dir).where(within_hours([3, 4])))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_s,10800", plan)
+def test_rescoring_reads_only_the_touched_days_and_times(spark, warehouse, sample_dir):
+    log = BatchLog(warehouse, "raw.log")
+    log.file("initial", read_raw(spark, sample_dir))
+    plan = plan_of(log.read([27, 28]))
+    assert re.search(r"PartitionFilters: .*elapsed_day#\d+ = 1", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_s,97200", plan)
