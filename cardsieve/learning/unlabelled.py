@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.faults import has_null
@@ -56,26 +56,14 @@ def segment(
     it may leave behind: centres that have not settled, or that no row belongs to.
     """
     rows = transactions.where(~has_null(columns)).select(*columns, "class_label")
-    centres = [] if rows.isEmpty() else _best_centres(rows, columns, segments, starts)
     found = []
-    while centres:
-        assigned = _assign(rows, columns, np.array(centres))
-        found = sorted(_measure(assigned, columns).collect())
-        centres = [centres[row.segment] for row in found]
-        # Clipping makes the mean of equal points exactly that point.
-        means = [np.clip(row.avg, row.min, row.max) for row in found]
-        error = sum(row.error for row in found)
-        gain = sum(r.size * ((m - c) ** 2).sum() for r, m, c in zip(found, means, centres))
-        if len(found) < segments and error > 0:
-            means.append(np.array(assigned.orderBy(F.desc("error")).select(*columns).first()))
-        elif gain <= _SETTLED_SHARE * error:
-            break
-        centres = means
+    if not rows.isEmpty():
+        found = _settle(rows, columns, _best_centres(rows, columns, segments, starts), segments)
     return local_table(
         transactions.sparkSession,
         [
-            (number, centre, row.size, row.fraud_cases, row.error)
-            for number, (centre, row) in enumerate(zip(centres, found), start=1)
+            (number, centre, figures.size, figures.fraud_cases, figures.error)
+            for number, (centre, figures) in enumerate(found, start=1)
         ],
         "segment_id int, centre array<double>, transactions bigint, fraud_cases bigint, "
         "squared_error double",
@@ -92,6 +80,27 @@ def _best_centres(
     return list(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 
+def _settle(
+    rows: DataFrame, columns: Sequence[str], centres: list[np.ndarray], wanted: int
+) -> list[tuple[np.ndarray, Row]]:
+    """Each centre with its figures, once another step would gain too little or nothing at all."""
+    error = np.inf
+    while True:
+        assigned = _assign(rows, columns, np.array(centres))
+        found = sorted(_measure(assigned, columns).collect())
+        centres = [centres[row.segment] for row in found]
+        # Clipping makes the mean of equal points exactly that point.
+        means = [np.clip(row.avg, row.min, row.max) for row in found]
+        gain = sum(r.size * ((m - c) ** 2).sum() for r, m, c in zip(found, means, centres))
+        before, error = error, sum(row.error for row in found)
+        settled, enough = gain <= _SETTLED_SHARE * error, len(found) == wanted or error == 0
+        if (settled and enough) or error >= before:
+            return list(zip(centres, found))
+        if settled:
+            means.append(np.array(assigned.orderBy(F.desc("error")).select(*columns).first()))
+        centres = means
+
+
 def _assign(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add each row's nearest centre, the first on a tie, and its squared distance to it."""
 

@@ -1,4 +1,7 @@
-"""Setting faulty rows and lines aside, so that the sound ones need not wait for a new delivery."""
+"""Setting faulty rows and lines aside, so that the sound ones need not wait for a new delivery.
+
+Faults are few and scattered, so they are rebalanced; else every task would leave a tiny file.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +23,7 @@ REJECTED_LINES = "raw.rejected_lines"
 def quarantine_rows(warehouse: Warehouse, transactions: DataFrame) -> None:
     """Replace the clean table and the quarantine, which together hold exactly the input."""
     warehouse.replace(CLEAN_ROWS, transactions.where(~is_faulty()))
-    faulty = transactions.where(is_faulty())
-    warehouse.replace(QUARANTINED_ROWS, faulty.withColumn("reasons", fault_reasons()))
+    warehouse.replace(QUARANTINED_ROWS, faulty_rows(transactions))
 
 
 def quarantine_lines(warehouse: Warehouse, landing: Landing) -> None:
@@ -31,6 +33,11 @@ def quarantine_lines(warehouse: Warehouse, landing: Landing) -> None:
         warehouse.replace(REJECTED_LINES, rejected_lines(judged))
 
 
+def faulty_rows(transactions: DataFrame) -> DataFrame:
+    """The rows that have a fault, with all their ``reasons``."""
+    return transactions.where(is_faulty()).withColumn("reasons", fault_reasons()).hint("rebalance")
+
+
 def judge_lines(landing: Landing) -> DataFrame:
     """Every non-blank line with its values and, if it is rejected, the reason and its text."""
     judged = landing.parsed_lines(keep_unlisted=True).select("*", rejection_reason())
@@ -52,4 +59,5 @@ def sound_lines(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The other lines, verbatim, each with the first reason against it."""
-    return judged.where("reason IS NOT NULL").select("line_id", "file_id", "reason", "line_text")
+    rejected = judged.where("reason IS NOT NULL")
+    return rejected.select("line_id", "file_id", "reason", "line_text").hint("rebalance")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.faults import fault_reasons, is_faulty
+from cardsieve.functions.faults import is_faulty
 from cardsieve.functions.measures import is_fraud, total
-from cardsieve.quality.quarantine import judge_lines, rejected_lines, sound_lines
+from cardsieve.quality.quarantine import faulty_rows, judge_lines, rejected_lines, sound_lines
 from cardsieve.schema import VALUE_COLUMNS
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.warehouse import Warehouse
@@ -25,8 +25,7 @@ def ingest_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
     def store(messages: DataFrame, batch: int) -> None:
         stamped = messages.withColumn("ingested_at", F.col("sent_at"))
         append_once(warehouse, FEED_MESSAGES, stamped.where(~is_faulty()), batch)
-        faulty = stamped.where(is_faulty()).withColumn("reasons", fault_reasons())
-        append_once(warehouse, FEED_QUARANTINE, faulty, batch)
+        append_once(warehouse, FEED_QUARANTINE, faulty_rows(stamped), batch)
 
     messages = first_deliveries(feed, ("sent_at", *VALUE_COLUMNS))
     return start("ingest_feed", messages, warehouse, store, every)

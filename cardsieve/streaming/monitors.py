@@ -136,7 +136,7 @@ def close_hours(
         )
 
     def store(arrived: DataFrame, batch: int) -> None:
-        append_once(warehouse, LATE_MESSAGES, arrived.where(late), batch)
+        append_once(warehouse, LATE_MESSAGES, arrived.where(late).hint("rebalance"), batch)
         added = arrived.groupBy("transaction_hour").agg(
             *(sum_.alias(name) for name, sum_ in sums.items()),
             F.max("late_seconds").alias("max_late_seconds"),

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cardsieve.learning import queries, scorecard
+from cardsieve.learning import queries, scorecard, unlabelled
 from cardsieve.operators.sql import SCORED_RAW
 from cardsieve.schema import COMPONENTS, FEATURES, KEY_COMPONENTS, KEY_FEATURES
 from cardsieve.sources.tables import read_raw
@@ -252,6 +252,14 @@ def test_fewer_distinct_points_than_segments(spark, tmp_path):
     assert [(row.transactions, row.squared_error) for row in found.collect()] == [(7, 0)] * 3
 
 
+def test_poor_and_unused_centres_are_mended(spark, tmp_path, monkeypatch):
+    far_off = [np.full(28, 1000.0 * n) for n in range(8)]
+    monkeypatch.setattr(unlabelled, "_best_centres", lambda *_: far_off)
+    rows = [transaction(v1=10.0 * (n % 8), v2=n // 8) for n in range(16)]
+    found = queries.transaction_segments(spark, write_tables(tmp_path, raw_transactions=rows))
+    assert [(row.transactions, row.squared_error) for row in found.collect()] == [(2, 0.5)] * 8
+
+
 def test_forecast_is_no_worse_than_the_same_hours_mean(spark, sample_dir):
     times = read_pandas(sample_dir, "raw_transactions").time_s
     counts = np.bincount((times[times >= 0] // 3600).astype(int))
