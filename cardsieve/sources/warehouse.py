@@ -143,8 +143,14 @@ class Warehouse:
 
     def superseded_snapshots(self) -> list[str]:
         """The folders that later replacements have made obsolete, for an operator to expire."""
-        current = {table: self.current_snapshot(table) or "" for table in self._stored_relations()}
-        return [old for table in current for old in self._snapshots(table) if old < current[table]]
+        superseded = []
+        for relation in filter(self.exists, self._stored_relations()):
+            # Ask the catalog: a job may have died between writing a snapshot and publishing it.
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)}").collect()
+            published = {row.col_name: row.data_type for row in details}["Location"]
+            if published in (snapshots := self._snapshots(relation)):
+                superseded += snapshots[: snapshots.index(published)]
+        return superseded
 
     def _stored_relations(self) -> list[str]:
         return [

@@ -127,6 +127,7 @@ def test_commands_exit_by_the_verdict(spark, warehouse, extract, tmp_path, monke
 
     assert run("refresh", extract([csv_line(class_label=1)]), "--min-rows", "1") == 1
     assert run("check-models") == 1
+    assert run("obsolete") == 0
     statement = f"SELECT amount_bucket(total_fraud_volume) FROM {warehouse.name(REPORT)}"
     assert run("sql", statement, "--output", str(tmp_path / "answer")) == 0
     assert spark.read.parquet(str(tmp_path / "answer")).collect() == [("micro",)]

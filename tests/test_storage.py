@@ -56,6 +56,12 @@ def test_only_a_jobs_own_old_snapshots_are_retired(spark, warehouse):
     assert [path[-1] for path in later_job.superseded_snapshots()] == ["1", "4", "5"]
 
 
+def test_published_snapshot_is_not_superseded_by_an_unpublished_one(spark, warehouse):
+    warehouse.replace(TABLE, spark.range(1))
+    reopened(warehouse).replace(TABLE, spark.range(2))
+    assert warehouse.superseded_snapshots() == []
+
+
 def test_attached_files_survive_a_replacement(spark, warehouse, tmp_path):
     spark.range(4).write.parquet(str(tmp_path / "given"))
     warehouse.attach(TABLE, str(tmp_path / "given"), spark.range(0).schema)
