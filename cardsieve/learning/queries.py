@@ -130,7 +130,7 @@ def _filled_store(spark: SparkSession, data_dir: str) -> tuple[FeatureStore, int
     store = FeatureStore(Warehouse.scratch(spark))
     messages = read_messages(spark, data_dir, "sent_at", *SHORT_ORDER)
     reviews = read_table(spark, data_dir, "label_reviews")
-    with temporary_results(spark):
+    with temporary_results():
         ledger = materialize(knowledge_ledger(read_raw(spark, data_dir), messages, reviews))
         last_day = ledger.agg(F.max("elapsed_day")).first()[0] or 0
         store.publish(ledger, last_day, last_day)

@@ -86,7 +86,7 @@ def greedy_rules(
     ]
     grid = transactions.where(is_labelled()).groupBy(*steps)
     chosen: list[ThresholdRule] = []
-    with temporary_results(transactions.sparkSession):
+    with temporary_results():
         remaining = materialize(grid.agg(fraud_cases(), F.count_if(~is_fraud()).alias("legit")))
         while len(chosen) < most_rules:
             values = feature_values(remaining, features, ["fraud_cases", "legit"])

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.joins import salted_join
 from cardsieve.session import max_task_rows
 from cardsieve.sources.scratch import materialize
 
@@ -30,18 +30,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         for end in ("a", "b"):
-            joined = lookup_join(edges, leaders.withColumnRenamed("node", end), [end])
+            joined = salted_join(edges, leaders.withColumnRenamed("node", end), [end])
             edges = joined.withColumn(end, F.col("leader")).drop("leader")
         between = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(between.distinct())
 
     labels = materialize(edges.coalesce(1).mapInPandas(_finish, "node long, component long"))
     for leaders in reversed(contractions):
-        led = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        led = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = materialize(led.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: merge the sets at both ends of the edges ``a``-``b``.
+
+    ``root`` gives each position the least position of its set; the result replaces it.
+    """
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr(
         "explode(array(a, b)) AS node",
@@ -53,10 +65,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ends = np.concatenate([np.empty((0, 2), dtype=np.int64), *(b.to_numpy() for b in batches)])
     nodes, numbered = np.unique(ends, return_inverse=True)
-    a, b = numbered.reshape(ends.shape).T
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), *numbered.reshape(ends.shape).T)
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -1,17 +1,19 @@
 """Joins that check a side's size before broadcasting it, and split hot keys when they cannot."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsieve.functions.literals import is_one_of, sql_name
 from cardsieve.session import max_broadcast_rows, max_task_rows, shuffle_partitions
 from cardsieve.sources.scratch import materialize
 
 _MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DatetimeType)
 _MAX_LISTED_VALUES = 10_000
 _MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 50
@@ -22,14 +24,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a stored or cheap table is within the broadcast limits, in rows and in bytes."""
+    return _within_limits(rows, rows.agg(*_size(rows)).first().asDict())
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows marked for broadcast if they are within the limit, else as they are, to shuffle."""
-    spark = rows.sparkSession
-    limit = max_broadcast_rows(spark)
-    fetched = rows.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit or fetched.nbytes > _MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(spark.createDataFrame(fetched, rows.schema))
+    """The rows, stored and measured in one go, and marked for broadcast if within the limits."""
+    size = Observation()
+    stored = materialize(rows.observe(size, *_size(rows)))
+    return F.broadcast(stored) if _within_limits(rows, size.get) else stored
 
 
 def join_null_safe(
@@ -59,14 +63,23 @@ def lookup_join(
 ) -> DataFrame:
     """Attach narrow per-key facts to rows whose keys may be badly skewed (inner or left join).
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over all
-    reducers, and only the lookup rows of those keys are copied to meet them. The lookup is
-    counted first, so pass one that is stored or cheap.
+    A small lookup is broadcast, any other takes :func:`salted_join`. The lookup is measured
+    first, so pass one that is stored or cheap.
     """
-    spark = rows.sparkSession
-    if lookup.count() <= max_broadcast_rows(spark):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled inner or left join in which the rows of a hot key are dealt over all reducers.
 
+    Only the lookup rows of those keys are copied to meet them. The keys are sampled first, so
+    pass rows that are stored or cheap.
+    """
+    spark = rows.sparkSession
     key_hash = f"xxhash64({', '.join(map(sql_name, keys))})"
     is_hot = F.expr(is_one_of(key_hash, _hot_values(rows.selectExpr(key_hash))))
     ways = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
@@ -109,6 +122,22 @@ def cogroup_in_tiles(
     return lefts.cogroup(rights).applyInPandas(compare, schema)
 
 
+def _size(rows: DataFrame) -> list[Column]:
+    """Aggregates for the number of ``rows`` and about the ``bytes`` that they take in memory."""
+    varying = [
+        f"zeroifnull(octet_length(string({sql_name(field.name)})))"
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    width = " + ".join([f"{8 * len(rows.columns)}L", *varying])
+    return [F.count("*").alias("rows"), F.expr(f"zeroifnull(sum({width})) AS bytes")]
+
+
+def _within_limits(rows: DataFrame, size: Mapping[str, int]) -> bool:
+    most_rows = max_broadcast_rows(rows.sparkSession)
+    return size["rows"] <= most_rows and size["bytes"] <= _MAX_BROADCAST_BYTES
+
+
 def _hot_values(values: DataFrame) -> list[int]:
     """The values that a sample shows to be too frequent for one task.
 

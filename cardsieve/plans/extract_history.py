@@ -133,7 +133,7 @@ class LabelHistory:
         """Merge the parsed lines of an extract, unless the history has already got that far."""
         if any(merged >= (run_at, file_id) for merged in self._merged()):
             return
-        with temporary_results(self.warehouse.spark):
+        with temporary_results():
             matched = materialize(self._match(lines))
             stands = F.col("is_fraud").eqNullSafe(F.col("label_now"))
             version = [*_IDENTITY, "first_line_id", "is_fraud", "valid_from"]

@@ -57,7 +57,7 @@ def merge_batch(warehouse: Warehouse, batch: str, transactions: DataFrame) -> No
     """
     log = BatchLog(warehouse, MERGED_TRANSACTIONS)
     hours = log.file(batch, transactions)
-    with temporary_results(warehouse.spark):
+    with temporary_results():
         facts = models.to_facts(models.add_features(models.stage(log.read(hours))))
         warehouse.overwrite_partitions(CURRENT_FACTS, facts, ["transaction_hour"])
     rescored = warehouse.read(CURRENT_FACTS).where(is_one_of("transaction_hour", hours))

@@ -49,7 +49,7 @@ def merge_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:
     and neither the order of batches nor a repeated batch matters.
     """
     _apply_pending(warehouse)
-    with temporary_results(warehouse.spark):
+    with temporary_results():
         winner = F.max(ranked_verdict("remark")).alias("new")
         winners = materialize(decisive(reviews).groupBy("message_id").agg(winner))
         stored = warehouse.read(LABELLED_MESSAGES)

@@ -69,7 +69,7 @@ def open_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehous
 
 def build_features(warehouse: Warehouse) -> None:
     """Rebuild the feature table. This is the only step that shuffles transactions."""
-    with temporary_results(warehouse.spark):
+    with temporary_results():
         warehouse.replace(FEATURE_TABLE, add_features(warehouse.read(STAGING)))
 
 

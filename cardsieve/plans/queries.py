@@ -310,7 +310,7 @@ def _warehouse_over_raw(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _warehouse_with_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    with temporary_results(spark):
+    with temporary_results():
         features = models.add_features(models.stage(read_raw(spark, data_dir)))
         warehouse.replace(FACTS, models.to_facts(features))
     return warehouse

@@ -88,7 +88,7 @@ def record_reasons(
     warehouse: Warehouse, transactions: DataFrame, rule: RiskRule = DEFAULT_RULE
 ) -> DataFrame:
     """Store why each transaction has its level, and return the reasons totalled by hour."""
-    with temporary_results(warehouse.spark):
+    with temporary_results():
         reason = rule.reason(F.col("velocity_1h"), F.col("amount"))
         explained = with_risk(transactions, rule=rule).select("*", reason)
         audit = warehouse.replace(RISK_AUDIT, explained)

@@ -1,11 +1,24 @@
 """Session defaults, and the limits that the library reads from the session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MAX_TASK_ROWS = "spark.cardsieve.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.cardsieve.maxBroadcastRows"
 REDELIVERY_HORIZON = "spark.cardsieve.redeliveryHorizon"
 
+# Streaming state that grows with the data belongs on disk, under one memory limit per executor.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def session_builder(app_name: str = "cardsieve") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for; master and sizes are the caller's."""
@@ -21,6 +34,19 @@ def session_builder(app_name: str = "cardsieve") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, fill in those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def max_task_rows(spark: SparkSession) -> int:
     """The largest group that one task may work on; larger groups are split."""
     return int(spark.conf.get(MAX_TASK_ROWS, "100000"))

@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.session import defaults
 from cardsieve.sources import files
 
-_materialized: ContextVar[list[str] | None] = ContextVar("materialized", default=None)
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -18,37 +23,57 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """A new scratch path that the enclosing :func:`temporary_results` block, if any, frees."""
+    path = scratch_path(spark, purpose)
+    _temporary.get([]).append((spark, path))
+    return path
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, write them as a table and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``, but later readers can prune columns and Spark
     knows the true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    if (made := _materialized.get()) is not None:
-        made.append(path)
+    path = temporary_path(spark, "rows")
+    with defaults(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
+def temporary_results() -> Iterator[None]:
     """Free what :func:`materialize` wrote inside the block, once the block ends.
 
     Use it around work that stores its result elsewhere and hands out no lazy DataFrame.
     """
-    made: list[str] = []
-    token = _materialized.set(made)
+    made: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(made)
     try:
         yield
     finally:
-        _materialized.reset(token)
-        for path in made:
+        _temporary.reset(token)
+        for spark, path in made:
             system, location = files.locate(spark, path)
             system.delete(location, True)
 
 
+def stores_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step store its result, and then free the intermediate results that led to it."""
+
+    @wraps(step)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _temporary.get([])
+        with temporary_results():
+            result = materialize(step(*arguments, **options))
+            outer.append(_temporary.get().pop())
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times. Their lineage stays, so a lost part is redone."""

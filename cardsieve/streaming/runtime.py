@@ -69,7 +69,7 @@ def start(
     spark = warehouse.spark
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        with cached(_in_session(batch, spark)) as rows, temporary_results(spark):
+        with cached(_in_session(batch, spark)) as rows, temporary_results():
             rows.count()  # State is committed only by reading every partition to its end.
             store(rows, number)
 

@@ -107,7 +107,7 @@ def test_note_that_was_cut_short_counts_as_unfinished(warehouse):
 
 def test_intermediate_results_live_in_the_shared_folder_until_freed(spark):
     kept = materialize(spark.range(3))
-    with temporary_results(spark):
+    with temporary_results():
         (path, *_) = materialize(spark.range(3)).inputFiles()
         assert Path(urlparse(path).path).exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
