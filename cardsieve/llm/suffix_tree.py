@@ -21,10 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.text import (
+    SLICE_BYTES,
     Columns,
     Words,
     bounds_of,
@@ -33,11 +34,14 @@ from cardsieve.llm.text import (
     ids_and_texts,
     map_slices,
 )
-from cardsieve.sources.scratch import materialize
+from cardsieve.session import defaults
+from cardsieve.sources.scratch import materialize, temporary_path, temporary_results
 
 _END = np.uint64(1)
-_COUNTING_BYTES = 8 << 20
-_COUNTS_AT_ONCE = 1 << 19
+_GAINS = "key long, at_root boolean, count long, gain double"
+_COUNTS_AT_ONCE = 1 << 18
+# Counting fills the executors' heaps, so little text may wait beside them.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -94,46 +98,49 @@ def fit_suffix_tree(
     Kullback-Leibler divergence is estimated leave-one-out, since sparse counts always look
     divergent otherwise. At most ``2 * max_depth / min_share`` contexts are ever held in memory.
     """
-    texts = ids_and_texts(documents).select("text")
-    candidates = _frequent_contexts(texts, max_depth, min_share)
-    counts = materialize(_count_next_tokens(texts, candidates))
-
-    entries = counts.select(F.inline("after"))
-    tokens, distinct = _per_node(entries, candidates, F.sum("count"), F.count("*"))
-    candidates = replace(candidates, tokens=tokens, distinct_tokens=distinct)
-    retained = tokens >= max(min_share * tokens[0], 1)
-    retained &= _divergence_sums(counts, candidates) >= min_divergence * tokens
-    retained[0] = True
-    for _ in range(max_depth):
-        retained[candidates.parents[retained]] = True
+    spark, texts = documents.sparkSession, ids_and_texts(documents).select("text")
+    path = temporary_path(spark, "gains")
+    with temporary_results(), defaults(spark, _SMALL_BATCHES):
+        candidates = _frequent_contexts(texts, max_depth, min_share)
+        counts = materialize(_count_next_tokens(texts, candidates))
+
+        entries = counts.select(F.inline("after"))
+        tokens, distinct = _per_node(entries, candidates, F.sum("count"), F.count("*"))
+        candidates = replace(candidates, tokens=tokens, distinct_tokens=distinct)
+        retained = tokens >= max(min_share * tokens[0], 1)
+        retained &= _divergence_sums(counts, candidates) >= min_divergence * tokens
+        retained[0] = True
+        for _ in range(max_depth):
+            retained[candidates.parents[retained]] = True
+        _gains(counts, candidates, retained).write.parquet(path, compression="zstd")
 
     nodes = (candidates.keys, candidates.parent_keys, candidates.depths, tokens, distinct)
     contexts = Contexts(*(values[retained] for values in nodes))
-    return SuffixTree(contexts, materialize(_gains(counts, candidates, retained)))
+    return SuffixTree(contexts, spark.read.schema(_GAINS).parquet(path))
 
 
 def score_documents(
-    documents: DataFrame, tree: SuffixTree, local_share: float = 1e-6
+    documents: DataFrame, tree: SuffixTree, local_entries: int = 1_500_000
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known`` from training, and two log10 probabilities.
 
-    ``score`` is the tree's and ``base_score`` that of its root alone. Entries that make up
-    ``local_share`` of the training tokens, at most ``1 / local_share`` per depth, are looked up
-    inside the tasks. So the join gets only the rarer ones, and none of the hot keys.
+    ``score`` is the tree's and ``base_score`` that of its root alone. The most frequent entries, at
+    most ``local_entries`` of 16 bytes each, are looked up inside the tasks. The join gets all the
+    others, and so none of the hot keys; the scores do not depend on that split.
 
     Whole texts of any length are scored, a null or blank one as the end mark alone. Rows that
     share an id, null included, add up to one result. Other columns are ignored, and no rows give
     no rows. A tree that has seen nothing scores everything as zero.
     """
     contexts = tree.contexts
-    is_common = F.col("count") >= local_share * tree.train_tokens
+    is_common = F.col("count") > _highest_count_beyond(tree.gains, local_entries)
     common = tree.gains.where(is_common).select("key", "gain").toArrow()
-    common_keys, common_gains = pd.Index(common["key"].to_numpy()), common["gain"].to_numpy()
+    common_keys, gains = pd.Index(common["key"].to_numpy()), np.append(common["gain"], 0)
+    escapes = np.log10(contexts.escapes)
 
     def look_up(batch: pa.RecordBatch) -> Iterator[Columns]:
         vocabulary, index, lengths = _tokens(batch["text"])
         tokens, owners = vocabulary[index], np.repeat(np.arange(len(batch)), lengths)
-        gains, escapes = np.append(common_gains, 0), np.log10(contexts.escapes)
         sums, rare_owners, rare_keys = [], [], []
         for at, nodes in contexts.paths(tokens):
             keys = combine(contexts.keys[nodes], tokens[at]).view(np.int64)
@@ -243,7 +250,7 @@ def _count_next_tokens(texts: DataFrame, contexts: Contexts) -> DataFrame:
             yield {"token": vocabulary[token].view(np.int64), "node": node, "count": counts}
 
     return (
-        map_slices(texts, count, "token long, node long, count long", size=_COUNTING_BYTES)
+        map_slices(texts, count, "token long, node long, count long")
         .groupBy("token", "node")
         .agg(F.sum("count").alias("count"))
         .repartition("token")
@@ -252,7 +259,7 @@ def _count_next_tokens(texts: DataFrame, contexts: Contexts) -> DataFrame:
     )
 
 
-def _per_node(rows: DataFrame, contexts: Contexts, *aggregates) -> list[np.ndarray]:
+def _per_node(rows: DataFrame, contexts: Contexts, *aggregates: Column) -> list[np.ndarray]:
     totals = rows.groupBy("node").agg(*aggregates).toArrow().to_pandas().set_index("node")
     totals = totals.reindex(range(len(contexts.keys)), fill_value=0)
     return [totals[name].to_numpy() for name in totals]
@@ -301,5 +308,13 @@ def _gains(counts: DataFrame, contexts: Contexts, retained: np.ndarray) -> DataF
             "gain": np.log10(1 + count / prior),
         }
 
-    schema = "key long, at_root boolean, count long, gain double"
-    return map_slices(counts, weigh, schema, "after", _COUNTS_AT_ONCE)
+    return map_slices(counts, weigh, _GAINS, "after", _COUNTS_AT_ONCE)
+
+
+def _highest_count_beyond(gains: DataFrame, entries: int) -> int:
+    """A count that at most so many entries exceed, from a histogram with eight bins an octave."""
+    bins = gains.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
+    for _, highest, size in sorted(bins.collect(), reverse=True):
+        if (entries := entries - size) < 0:
+            return highest
+    return 0
