@@ -96,7 +96,9 @@ def fit_suffix_tree(
     A context of up to ``max_depth`` tokens is retained, with its suffixes, if it precedes at least
     ``min_share`` of all tokens and diverges from its parent by ``min_divergence`` nats. The
     Kullback-Leibler divergence is estimated leave-one-out, since sparse counts always look
-    divergent otherwise. At most ``2 * max_depth / min_share`` contexts are ever held in memory.
+    divergent otherwise, and its sum is docked by the log of the corpus size, which the luckiest of
+    so many contexts gains by chance. At most ``2 * max_depth / min_share`` contexts are ever held
+    in memory.
     """
     spark, texts = documents.sparkSession, ids_and_texts(documents).select("text")
     path = temporary_path(spark, "gains")
@@ -108,7 +110,8 @@ def fit_suffix_tree(
         tokens, distinct = _per_node(entries, candidates, F.sum("count"), F.count("*"))
         candidates = replace(candidates, tokens=tokens, distinct_tokens=distinct)
         retained = tokens >= max(min_share * tokens[0], 1)
-        retained &= _divergence_sums(counts, candidates) >= min_divergence * tokens
+        beyond_chance = _divergence_sums(counts, candidates) - np.log1p(tokens[0])
+        retained &= beyond_chance >= min_divergence * tokens
         retained[0] = True
         for _ in range(max_depth):
             retained[candidates.parents[retained]] = True
