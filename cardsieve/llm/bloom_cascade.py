@@ -42,7 +42,8 @@ class BloomFilter:
 
     def passes(self, digests: pa.StructArray) -> np.ndarray:
         """Whether each digest may be in the level."""
-        return np.all([self.words[bit >> 6] >> (bit & 63) & 1 for bit in self.bits(digests)], axis=0)
+        are_set = [self.words[bit >> 6] >> (bit & 63) & 1 for bit in self.bits(digests)]
+        return np.all(are_set, axis=0)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ segmented, by :mod:`cardsieve.llm.viterbi`, and their ids are then gathered for
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -39,10 +40,9 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     with equal scores, the one that ends in the longer piece wins. Other columns pass through, nulls
     included, but an earlier ``ids`` is replaced. Repeated rows stay, and no rows give no rows.
     """
-    segmenter = Segmenter(model)
     rows = documents.drop("ids").withColumn("text", whole_text())
     result = rows.drop("text").withColumn("ids", F.lit(None).cast("array<int>"))
-    return _convert(rows, "text", result, lambda texts: encode_texts(texts, segmenter))
+    return _convert(rows, "text", result, partial(encode_texts, segmenter=Segmenter(model)))
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -54,7 +54,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     rows = encoded.drop("text")
     result = rows.withColumn("text", F.lit(None).cast("string"))
-    return _convert(rows, "ids", result, lambda ids: decode_ids(ids, model))
+    return _convert(rows, "ids", result, partial(decode_ids, model=model))
 
 
 def encode_texts(texts: pa.Array, segmenter: Segmenter) -> pa.ListArray:
@@ -90,12 +90,15 @@ def _convert(
     rows: DataFrame, source: str, result: DataFrame, kernel: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
     """Rows with the columns of ``result``, the last of which ``kernel`` makes from ``source``."""
+    # Columns travel under their positions, because mapInArrow cannot take a name with a dot.
+    position = {name: f"column_{number}" for number, name in enumerate(rows.columns)}
     *passed, target = result.columns
 
     def convert(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield {name: batch[name] for name in passed} | {target: kernel(batch[source])}
+        columns = {name: batch[position[name]] for name in passed}
+        yield columns | {target: kernel(batch[position[source]])}
 
-    return map_slices(rows, convert, result.schema, source)
+    return map_slices(rows.toDF(*position.values()), convert, result.schema, position[source])
 
 
 def _encode_words(words: pa.BinaryArray, segmenter: Segmenter) -> pa.ListArray:

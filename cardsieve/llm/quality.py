@@ -194,7 +194,8 @@ def _shape_hashes(words: pa.Array) -> np.ndarray:
 
 def _recency(index: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Per word, the bit length of the distance to its last occurrence in the text; 0 if none."""
-    word, position = np.divmod(np.sort((index.astype(np.int64) << 32) + np.arange(len(index))), 1 << 32)
+    by_word = np.sort((index.astype(np.int64) << 32) + np.arange(len(index)))
+    word, position = np.divmod(by_word, 1 << 32)
     again = (word[1:] == word[:-1]) & (text[position[1:]] == text[position[:-1]])
     recency = np.zeros(len(index), np.int64)
     recency[position[1:][again]] = np.frexp(np.diff(position)[again])[1]

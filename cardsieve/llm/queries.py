@@ -147,7 +147,7 @@ def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, its chance of being better than junk, and whether it stays."""
+    """Each document's expected grade, its chance of being no junk, and whether it stays."""
     documents = read_corpus(spark, data_dir, "documents")
     return grade_documents(documents, corpus_quality_model(spark, data_dir), SOUND_BUT_TOXIC)
 

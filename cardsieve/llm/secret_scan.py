@@ -92,8 +92,8 @@ def fit_scanner(samples: DataFrame, order: int = 1, backoff: float = 0.15) -> Se
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         transitions, owner = _transitions(batch["text"], order)
-        classes = batch["class"].to_numpy()[owner]
-        cells, counts = np.unique(classes * _SYMBOLS ** (order + 1) + transitions, return_counts=True)
+        transitions += batch["class"].to_numpy()[owner] * _SYMBOLS ** (order + 1)
+        cells, counts = np.unique(transitions, return_counts=True)
         yield {"cell": cells, "count": counts}
 
     labelled = samples.selectExpr("sample AS text", "bigint(is_random) AS class").dropna()

@@ -93,14 +93,15 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, part_size: int) -> Da
     trees = forests.selectExpr(
         "shard", "part AS tree_part", "explode(sequence(part, parts - 1)) AS probe_part", "forest"
     )
-    probes = forests.selectExpr(
-        "shard", "explode(sequence(0L, part)) AS tree_part", "part AS probe_part", "forest AS probes"
+    probes = forests.withColumnRenamed("forest", "probes").selectExpr(
+        "shard", "explode(sequence(0L, part)) AS tree_part", "part AS probe_part", "probes"
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for forest, probing in zip(batch["forest"], batch["probes"]):
-                yield pa.record_batch(list(_search(forest, probing, masks, max_distance)), ["a", "b"])
+                a, b = _search(forest, probing, masks, max_distance)
+                yield pa.record_batch({"a": a, "b": b})
 
     meeting, ways = ["shard", "tree_part", "probe_part"], shuffle_partitions(nodes.sparkSession)
     met = trees.repartition(ways, *meeting).join(probes.hint("merge"), meeting)

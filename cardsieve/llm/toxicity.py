@@ -87,7 +87,8 @@ def fit_toxicity(
         if model.toxic.levels[-1].empty:
             return replace(model, intercept=-np.inf)
         set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
-        trial = score_toxicity(sample.where(set_aside), _fit_models(sample.where(~set_aside), order))
+        rehearsal = _fit_models(sample.where(~set_aside), order)
+        trial = score_toxicity(sample.where(set_aside), rehearsal)
         outcomes = trial.join(sample, "doc_id").where("n_words > 0").select("log_ratio", "label")
         ratios, truth = (column.to_numpy() for column in outcomes.toArrow().sort_by("log_ratio"))
     slope, intercept = _logistic_curve(ratios, truth == 1)
@@ -185,7 +186,8 @@ def _expression_counts(texts: DataFrame, among: pd.Index | None = None) -> DataF
     def occurrences(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = _words(batch["text"])
         hashes, (text, position) = words.hashes(), spread(words.per_text)
-        for before, at in (np.zeros_like(hashes), position >= 0), (np.roll(hashes, 1), position > 0):
+        alone, paired = (np.zeros_like(hashes), position >= 0), (np.roll(hashes, 1), position > 0)
+        for before, at in (alone, paired):
             keys = combine(before, hashes)
             if among is not None:
                 at &= among.get_indexer(keys.view(np.int64)) >= 0

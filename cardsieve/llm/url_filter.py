@@ -92,7 +92,7 @@ def _listed(rules: DataFrame, blocked_domains: DataFrame | None) -> DataFrame:
 
 
 def _fitting(most_labels: int, path_lengths: list[int]) -> Column:
-    """All entries that would fit ``host`` and ``path`` and have a size that is listed, best first."""
+    """All entries of a listed size that would fit ``host`` and ``path``, best first."""
     labels = F.split("host", r"\.")
     counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(most_labels, 1))))
     hosts = F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))

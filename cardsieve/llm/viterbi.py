@@ -37,11 +37,12 @@ class Segmenter:
         last = np.full((length + 1, count), self.model.unknown_id)
         back = np.zeros((length + 1, count), np.int16)
         for end in range(1, length + 1):
-            pieces = lattice[:end, end - 1]
-            starts = end - 1 - np.arange(len(pieces))
-            totals = best[starts] + self._step_scores(last[starts], pieces)
+            pieces = lattice[:end, end - 1][::-1]  # The longest comes first, and so wins a tie.
+            sizes = np.arange(len(pieces), 0, -1)
+            totals = best[end - sizes] + self._step_scores(last[end - sizes], pieces)
             winner = totals.argmax(axis=0)
-            best[end], last[end], back[end] = totals[winner, rows], pieces[winner, rows], winner + 1
+            best[end], last[end] = totals[winner, rows], pieces[winner, rows]
+            back[end] = sizes[winner]
 
         chosen, ends = np.full(words.shape, NO_PIECE), np.full(count, length)
         while len(rows):

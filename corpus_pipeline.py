@@ -27,8 +27,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model of the corpus in ``sf_dir`` takes for junk.
 
-    Only the whole text decides, a null one as empty, so repeated rows share their fate. A tie stays,
-    and so does everything if there are no labels. All columns pass; no rows give no rows.
+    Only the whole text decides, a null one as empty, so repeated rows share their fate. A tie
+    stays, and so does everything if there are no labels. All columns pass; no rows give no rows.
     """
     model = queries.corpus_quality_model(spark, sf_dir)
     return drop_low_quality(docs, model, queries.SOUND_BUT_TOXIC)
@@ -89,8 +89,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _output_of(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the last stage stores; once it has, its input is freed."""
     *earlier, (_, stage) = stages
-    docs = _output_of(earlier, spark, sf_dir) if earlier else read_corpus(spark, sf_dir, "documents")
-    return stage(spark, docs, sf_dir)
+    if not earlier:
+        return stage(spark, read_corpus(spark, sf_dir, "documents"), sf_dir)
+    return stage(spark, _output_of(earlier, spark, sf_dir), sf_dir)
 
 
 def main() -> None:
