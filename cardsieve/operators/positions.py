@@ -75,7 +75,8 @@ def _choose_cuts(
     crowds = {value: times for value, times in Counter(quantiles).items() if times > 1}
     just_above = [np.nextafter(value, np.inf) for value in crowds if value is not None]
     cuts = {cut for cut in (*quantiles, *just_above) if cut is not None and np.isfinite(cut)}
-    return sorted(cuts), crowds
+    # Even if only nulls were sampled, the few numbers need a cut to be banded by.
+    return sorted(cuts) or [0.0], crowds
 
 
 def _with_band(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
