@@ -5,6 +5,8 @@ None of them depends on the session's time zone.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,18 +39,19 @@ def elapsed_day(time: str = "time_s") -> Column:
     return elapsed_periods(DAY, time).cast("int").alias("elapsed_day")
 
 
-def within_hours(hours: Sequence[int | None]) -> Column:
-    """True for a transaction in one of the elapsed hours; None stands for a missing time.
+def within_periods(periods: Sequence[int | None], seconds: int) -> Column:
+    """True for a transaction in one of the elapsed periods; None stands for a missing time.
 
-    Runs of hours are also spelt as ranges of ``time_s``, with which Parquet can skip data.
+    The periods are also spelt as a few ranges of ``time_s``, with which Parquet can skip data.
+    The ranges leave out the widest gaps.
     """
-    known = {hour for hour in hours if hour is not None}
-    starts = sorted(hour for hour in known if hour - 1 not in known)
-    ends = sorted(hour + 1 for hour in known if hour + 1 not in known)
-    if len(starts) > _MAX_PUSHED_RANGES:
-        return F.expr(is_one_of(f"floor(time_s / {HOUR})", hours))
-    ranges = [f"time_s >= {a * HOUR}D AND time_s < {b * HOUR}D" for a, b in zip(starts, ends)]
-    return F.expr(" OR ".join([*ranges, "time_s IS NULL" if None in hours else "false"]))
+    known = sorted({period for period in periods if period is not None})
+    gaps = [(before + 1, after) for before, after in pairwise(known) if after > before + 1]
+    widest = nlargest(_MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted(chain([known[0], known[-1] + 1], *widest)) if known else []
+    ranges = [f"time_s >= {a * seconds}D AND time_s < {b * seconds}D" for a, b in batched(edges, 2)]
+    in_ranges = " OR ".join([*ranges, "time_s IS NULL" if None in periods else "false"])
+    return F.expr(f"({in_ranges}) AND {is_one_of(f'floor(time_s / {seconds})', periods)}")
 
 
 def moment(when: datetime | None = None) -> Column:

@@ -12,6 +12,8 @@ from cardsieve.functions.literals import is_one_of, sql_name
 from cardsieve.session import max_broadcast_rows, max_task_rows, shuffle_partitions
 from cardsieve.sources.scratch import materialize
 
+TILE = ("_left", "_right")
+
 _MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DatetimeType)
 _MAX_LISTED_VALUES = 10_000
@@ -51,13 +53,18 @@ def where_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     A short list of values becomes a filter, which prunes partitions; a long one a semi-join.
     """
     values = wanted.select(column).distinct()
-    limit = min(_MAX_LISTED_VALUES, max_broadcast_rows(rows.sparkSession))
-    listed = [value for (value,) in values.take(limit + 1)]
-    if len(listed) > limit:
+    if (listed := short_list(values)) is None:
         return join_null_safe(rows, values, [column], "left_semi")
     return rows.where(is_one_of(sql_name(column), listed))
 
 
+def short_list(values: DataFrame) -> list | None:
+    """The values of the only column, or None if they are too many to spell out in a filter."""
+    limit = min(_MAX_LISTED_VALUES, max_broadcast_rows(values.sparkSession))
+    listed = [value for (value,) in values.take(limit + 1)]
+    return listed if len(listed) <= limit else None
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -89,19 +96,13 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def cogroup_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Run ``compare`` on the two sides of every shared key, in pieces of bounded size.
+def in_tiles(left: DataFrame, right: DataFrame, key: str, limit: int) -> list[DataFrame]:
+    """Both sides dealt into tiles, named by ``key`` and ``TILE``, of about ``limit`` rows a side.
 
     A key with too many rows is cut into chunks on either side, and every left chunk meets every
-    right chunk once; the caller combines the answers. Rows must be distinct within their side.
+    right chunk in one tile. Rows must be distinct within their side.
     """
-    limit = max_task_rows(left.sparkSession)
+    ways = shuffle_partitions(left.sparkSession)
 
     def chunk_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(key).agg(F.ceil(F.count("*") / limit).alias(name))
@@ -109,16 +110,27 @@ def cogroup_in_tiles(
     grid = materialize(chunk_counts(left, "_lefts").join(chunk_counts(right, "_rights"), key))
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup_join(rows, grid, [key]).select(
+        copies = lookup_join(rows, grid, [key]).select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
+        # Naming the columns anew lets both sides come from one table.
+        return copies.toDF(*copies.columns).repartition(ways, key, *TILE)
 
-    tile = (key, "_left", "_right")
-    ways = shuffle_partitions(left.sparkSession)
-    lefts = tiles(left, "_left", "_right").repartition(ways, *tile).groupBy(*tile)
-    rights = tiles(right, "_right", "_left").repartition(ways, *tile).groupBy(*tile)
+    return [tiles(left, *TILE), tiles(right, *reversed(TILE))]
+
+
+def cogroup_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on both sides of each tile of every shared key; the caller combines them."""
+    sides = in_tiles(left, right, key, max_task_rows(left.sparkSession))
+    lefts, rights = (side.groupBy(key, *TILE) for side in sides)
     return lefts.cogroup(rights).applyInPandas(compare, schema)
 
 

@@ -1,67 +1,90 @@
 """Keeping the gold tables current between full refreshes.
 
 A late transaction renumbers every later one of its hour, so the hour is the unit of work. Each
-batch is first filed in a log. The hours it touches are then scored again from the log alone.
-No step reads what it writes, so an interrupted batch is mended by repeating it.
+batch is first filed in a log. The hours it touches are then scored again from the feature table,
+which holds the load that the gold tables were built from, and from the log. No step reads what it
+writes, so an interrupted batch is mended by repeating it.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import HOURS_PER_DAY, elapsed_day, elapsed_hour, within_hours
-from cardsieve.functions.literals import is_one_of
+from cardsieve.functions.clock import DAY, HOUR, elapsed_day, elapsed_hour
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
 from cardsieve.operators.hourly import report_from_facts
 from cardsieve.operators.joins import union_all, where_in
+from cardsieve.operators.periods import where_in_periods
 from cardsieve.operators.positions import with_position
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.plans import models
-from cardsieve.sources.scratch import temporary_results
+from cardsieve.relations import FACTS, FEATURE_TABLE, REPORT
+from cardsieve.schema import RAW_SCHEMA, STAGED_NAMES
+from cardsieve.sources.scratch import materialize, temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
 MERGED_TRANSACTIONS = "raw.merged_transactions"
-CURRENT_FACTS = "gold.current_fraud_mart"
-CURRENT_REPORT = "gold.current_reporting_mart"
+
+_HOUR = "transaction_hour"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Transactions filed by day and batch, in time order, so that hours are cheap to read back."""
+    """Transactions filed by day and batch, in time order, so that periods are cheap to read back.
+
+    A log sees only the batches of its own ``generation``.
+    """
 
     warehouse: Warehouse
     relation: str
+    generation: int = 0
 
-    def file(self, batch: str, rows: DataFrame) -> list[int | None]:
-        """File a batch in place of any earlier attempt at it, and list the hours it touches."""
-        dated = rows.select("*", elapsed_day(), F.lit(batch).alias("batch"))
-        by = ["elapsed_day", "batch"]
+    def file(self, batch: str, rows: DataFrame) -> DataFrame:
+        """File a batch in place of any earlier attempt at it, and return its stored rows."""
+        labels = {"generation": F.lit(self.generation), "batch": F.lit(batch)}
+        dated = rows.select("*", elapsed_day()).withColumns(labels)
+        by = ["generation", "elapsed_day", "batch"]
         in_time_order = dated.sortWithinPartitions(*by, "time_s")
         self.warehouse.overwrite_partitions(self.relation, in_time_order, by)
-        filed = self.warehouse.read(self.relation).where(F.col("batch") == batch)
-        return [hour for (hour,) in filed.select(elapsed_hour()).distinct().collect()]
+        return self._filed().where(F.col("batch") == batch).drop("elapsed_day", "batch")
 
-    def read(self, hours: Sequence[int | None]) -> DataFrame:
-        """The rows of all batches that fall in the hours."""
-        days = list({None if hour is None else hour // HOURS_PER_DAY for hour in hours})
-        on_those_days = self.warehouse.read(self.relation).where(is_one_of("elapsed_day", days))
-        return on_those_days.where(within_hours(hours)).drop("elapsed_day", "batch")
+    def read(self, periods: DataFrame, seconds: int = HOUR) -> DataFrame:
+        """The rows of all batches in the elapsed periods that the one column lists."""
+        days = periods.toDF("period").selectExpr(f"floor(period / {DAY // seconds}) elapsed_day")
+        on_those_days = where_in(self._filed(), "elapsed_day", days)
+        return where_in_periods(on_those_days, periods, seconds).drop("elapsed_day", "batch")
+
+    def _filed(self) -> DataFrame:
+        own = self.warehouse.read(self.relation).where(F.col("generation") == self.generation)
+        return own.drop("generation")
 
 
 def merge_batch(warehouse: Warehouse, batch: str, transactions: DataFrame) -> None:
-    """Merge a named batch of raw rows into the current fact table and hourly report.
+    """Merge a named batch of raw rows into the built fact table and hourly report.
 
-    The first batch, usually a whole load, creates the tables.
+    The first merge after a build files the fact table by hour, so that later ones rewrite only
+    their hours. The next build starts from its own load, and with it a new log.
     """
-    log = BatchLog(warehouse, MERGED_TRANSACTIONS)
-    hours = log.file(batch, transactions)
+    log = BatchLog(warehouse, MERGED_TRANSACTIONS, generation=warehouse.split(FACTS, _HOUR))
+    filed = log.file(batch, transactions.to(RAW_SCHEMA))
     with temporary_results():
-        facts = models.to_facts(models.add_features(models.stage(log.read(hours))))
-        warehouse.overwrite_partitions(CURRENT_FACTS, facts, ["transaction_hour"])
-    rescored = warehouse.read(CURRENT_FACTS).where(is_one_of("transaction_hour", hours))
-    warehouse.upsert(CURRENT_REPORT, report_from_facts(rescored), "transaction_hour")
+        hours = materialize(filed.select(elapsed_hour()).distinct())
+        loaded = where_in(warehouse.read(FEATURE_TABLE), _HOUR, hours)
+        staged = loaded.select(*STAGED_NAMES.values()).unionByName(models.stage(log.read(hours)))
+        warehouse.overwrite_parts(FACTS, models.to_facts(models.add_features(staged)), _HOUR)
+        rescored = where_in(warehouse.read(FACTS), _HOUR, hours)
+        warehouse.upsert(REPORT, report_from_facts(rescored), _HOUR)
+
+
+def merge_feed(warehouse: Warehouse, feed: DataFrame, since: date = date.min) -> None:
+    """Merge each message of the feed once, in one batch per day of sending from ``since`` on."""
+    sent_on = F.col("sent_at").cast("date").alias("sent_on")
+    days = feed.select(sent_on).distinct().orderBy("sent_on")
+    for day in (day for (day,) in days.toLocalIterator() if day >= since):
+        messages = feed.where(sent_on == day).distinct().withColumnRenamed("sent_at", "ingested_at")
+        merge_batch(warehouse, day.isoformat(), messages)
 
 
 def risk_changes(published: DataFrame, late: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
@@ -70,15 +93,14 @@ def risk_changes(published: DataFrame, late: DataFrame, rule: RiskRule = DEFAULT
     On a full tie the published rows keep their order and stay ahead of the late ones.
     """
     late = late.select(*SHORT_ORDER, elapsed_hour())
-    exposed = where_in(published.select(*SHORT_ORDER, elapsed_hour()), "transaction_hour", late)
-    before = with_position(exposed, "transaction_hour", SHORT_ORDER, "old")
-    together = union_all([before, late])
-    after = with_position(together, "transaction_hour", [*SHORT_ORDER, "old"], "new")
+    exposed = where_in_periods(published, late.select(_HOUR), HOUR)
+    before = with_position(exposed.select(*SHORT_ORDER, elapsed_hour()), _HOUR, SHORT_ORDER, "old")
+    after = with_position(union_all([before, late]), _HOUR, [*SHORT_ORDER, "old"], "new")
     old, new, amount = F.col("old"), F.col("new"), F.col("amount")
     return (
         after.where(new > old)
         .groupBy(
-            "transaction_hour",
+            _HOUR,
             rule.level(old, amount).alias("old_risk"),
             rule.level(new, amount).alias("new_risk"),
         )

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import HOURS_PER_DAY, MINUTE, elapsed_hour, elapsed_periods
+from cardsieve.functions.clock import HOUR, HOURS_PER_DAY, MINUTE, elapsed_hour, elapsed_periods
 from cardsieve.functions.measures import fraud_cases, fraud_rate_pct, fraud_volume, is_labelled
 from cardsieve.operators.distribution import percentiles, value_counts
 from cardsieve.operators.hourly import report_from_transactions
-from cardsieve.operators.joins import where_in
 from cardsieve.operators.ordering import with_lookback, with_overall, with_running
+from cardsieve.operators.periods import where_in_periods
 from cardsieve.sources.scratch import materialize
 
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
@@ -26,9 +26,9 @@ def fraud_rate_by(transactions: DataFrame, *keys: Column) -> DataFrame:
 def earliest_hours(transactions: DataFrame, hours: int = 10) -> DataFrame:
     """The full report for the earliest hours that have rows; only those hours are scored."""
     in_order = F.asc_nulls_last("transaction_hour")
-    rows = transactions.select("*", elapsed_hour())
-    earliest = rows.select("transaction_hour").distinct().orderBy(in_order).limit(hours)
-    return report_from_transactions(where_in(rows, "transaction_hour", earliest)).orderBy(in_order)
+    earliest = transactions.select(elapsed_hour()).distinct().orderBy(in_order).limit(hours)
+    rows = where_in_periods(transactions, earliest, HOUR)
+    return report_from_transactions(rows).orderBy(in_order)
 
 
 def dense_hours(transactions: DataFrame, *counts: Column) -> tuple[DataFrame, int]:
@@ -130,7 +130,7 @@ def find_spikes(
         )
     )
     top_amounts = (
-        where_in(timed.where("amount IS NOT NULL"), minute, spikes)
+        where_in_periods(timed.where("amount IS NOT NULL"), spikes.select(minute), MINUTE)
         .groupBy(minute, "amount")
         .count()
         .groupBy(minute)

@@ -24,10 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is absent."""
+    return sorted(sizes(spark, folder))
+
+
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file inside a folder, by name; none if the folder is absent."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location) if system.exists(location) else []
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -6,6 +6,8 @@ that folder only once the write has committed::
 
     <root>/<layer>/<table>/snapshot-00000007/    tables that are replaced as a whole
     <root>/<layer>/<table>/partitions/<key>=.../ tables that are rewritten partition by partition
+
+The relations of the daily refresh are registered with their descriptions and column defaults.
 """
 
 import json
@@ -15,10 +17,12 @@ from collections.abc import Sequence
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsieve.functions.literals import sql_literal
+from cardsieve.descriptions import COLUMN_DEFAULTS, COLUMN_DESCRIPTIONS, RELATION_DESCRIPTIONS
+from cardsieve.functions.literals import sql_literal, sql_name
 from cardsieve.sources import files
 from cardsieve.sources.scratch import scratch_path
 
@@ -26,6 +30,7 @@ LAYERS = ("raw", "silver", "gold")
 
 _SNAPSHOT = "snapshot-"
 _PARTITIONS = "partitions"
+_SPLIT_SCHEMA = "_split_schema.json"
 _OWN_SNAPSHOTS_KEPT = 3
 
 
@@ -73,7 +78,10 @@ class Warehouse:
     def publish_view(self, relation: str, query: str) -> None:
         """Publish a query as a live view, which holds no copy of the data."""
         self._create_layer(relation)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(relation)} AS {query}")
+        names = self.spark.sql(query).columns
+        columns = ", ".join(f"{sql_name(name)} {_comment(relation, name)}" for name in names)
+        view = f"{self.name(relation)} ({columns}) {_comment(relation)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def attach(self, relation: str, location: str, schema: T.StructType) -> None:
         """Make existing Parquet files the contents of a table, without copying them."""
@@ -104,15 +112,29 @@ class Warehouse:
 
     def replace(self, relation: str, rows: DataFrame) -> DataFrame:
         """Swap in new contents for a table, all or nothing, and return the stored rows."""
-        earlier = self._snapshots(relation)
-        number = int(earlier[-1].rsplit("-", 1)[1]) + 1 if earlier else 1
-        snapshot = f"{self._folder(relation)}/{_SNAPSHOT}{number:08d}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(snapshot)
-        self.attach(relation, snapshot, rows.schema)
-        self._retire_own_snapshots(relation, snapshot)
+        self._write_snapshot(relation, rows.write, rows.schema)
         return self.read(relation)
 
+    def split(self, relation: str, key: str) -> int:
+        """Have a table's files in one folder per value of ``key``, and give the snapshot's number.
+
+        The rows are copied once; nothing more happens until the table is next replaced. Its
+        columns stay as they are, and :meth:`overwrite_parts` can then replace single folders.
+        """
+        snapshot = self.current_snapshot(relation)
+        if not snapshot or not files.exists(self.spark, f"{snapshot}/{_SPLIT_SCHEMA}"):
+            rows = self.read(relation)
+            snapshot = self._write_snapshot(relation, _by_part(rows, key), rows.schema)
+            files.write_text(self.spark, f"{snapshot}/{_SPLIT_SCHEMA}", rows.schema.json())
+        return _number_of(snapshot)
+
+    def overwrite_parts(self, relation: str, rows: DataFrame, key: str) -> None:
+        """Replace just the rows that have one of the ``key`` values of ``rows``."""
+        self.split(relation, key)
+        writer = _by_part(rows, key).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.current_snapshot(relation), mode="overwrite")
+        self.spark.catalog.refreshTable(self.name(relation))
+
     def upsert(
         self, relation: str, changes: DataFrame, key: str, keep: Column | None = None
     ) -> DataFrame:
@@ -136,6 +158,10 @@ class Warehouse:
         in_table_order = rows.select(*self.read(relation).columns)
         in_table_order.write.insertInto(self.name(relation), overwrite=True)
 
+    def append(self, relation: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        rows.select(*self.read(relation).columns).write.insertInto(self.name(relation))
+
     def current_snapshot(self, relation: str) -> str | None:
         """The folder of the latest committed replacement of a table, if there is one."""
         newest_first = reversed(self._snapshots(relation))
@@ -167,6 +193,14 @@ class Warehouse:
         names = files.children(self.spark, folder)
         return [f"{folder}/{name}" for name in names if name.startswith(_SNAPSHOT)]
 
+    def _write_snapshot(self, relation: str, writer: DataFrameWriter, schema: T.StructType) -> str:
+        number = max(map(_number_of, self._snapshots(relation)), default=0) + 1
+        snapshot = f"{self._folder(relation)}/{_SNAPSHOT}{number:08d}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(snapshot)
+        self.attach(relation, snapshot, schema)
+        self._retire_own_snapshots(relation, snapshot)
+        return snapshot
+
     def _retire_own_snapshots(self, relation: str, newest: str) -> None:
         """Stop a long-running job from piling up snapshots. Those of other runs are left alone."""
         written = self._own_snapshots[relation]
@@ -193,13 +227,14 @@ class Warehouse:
         self, relation: str, location: str, schema: T.StructType, partition_by: Sequence[str] = ()
     ) -> None:
         self._create_layer(relation)
-        layout = ""
+        layout = "OPTIONS (recursiveFileLookup 'true')"
         if partition_by:
             keys = ", ".join(partition_by)
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({keys})"
+        columns = ", ".join(_declaration(relation, field) for field in schema.toNullable())
         self.spark.sql(
-            f"CREATE TABLE {self.name(relation)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {layout} LOCATION {sql_literal(location)}"
+            f"CREATE TABLE {self.name(relation)} ({columns}) USING parquet {layout} "
+            f"{_comment(relation)} LOCATION {sql_literal(location)}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name(relation))
@@ -209,9 +244,36 @@ class Warehouse:
 
     def _register_stored(self, relation: str) -> None:
         if snapshot := self.current_snapshot(relation):
-            self.attach(relation, snapshot, self.spark.read.parquet(snapshot).schema)
+            self.attach(relation, snapshot, self._schema_of(snapshot))
         elif files.exists(self.spark, self._definition_file(relation)):
             definition = json.loads(files.read_text(self.spark, self._definition_file(relation)))
             schema = T.StructType.fromJson(definition["schema"])
             location = f"{self._folder(relation)}/{_PARTITIONS}"
             self._create_table(relation, location, schema, definition["partition_by"])
+
+    def _schema_of(self, snapshot: str) -> T.StructType:
+        if files.exists(self.spark, noted := f"{snapshot}/{_SPLIT_SCHEMA}"):
+            return T.StructType.fromJson(json.loads(files.read_text(self.spark, noted)))
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(snapshot).schema
+
+
+def _number_of(snapshot: str) -> int:
+    return int(snapshot.rsplit("-", 1)[1])
+
+
+def _by_part(rows: DataFrame, key: str) -> DataFrameWriter:
+    return rows.withColumn("part", F.col(key)).write.partitionBy("part")
+
+
+def _comment(relation: str, column: str | None = None) -> str:
+    text = RELATION_DESCRIPTIONS.get(relation)
+    if text and column:
+        text = COLUMN_DESCRIPTIONS.get(column)
+    return f"COMMENT {sql_literal(text)}" if text else ""
+
+
+def _declaration(relation: str, field: T.StructField) -> str:
+    """A column's own type, default and comment, not those of the column it was selected from."""
+    typed = f"{sql_name(field.name)} {field.dataType.simpleString()}"
+    default = COLUMN_DEFAULTS.get((relation, field.name))
+    return f"{typed} {f'DEFAULT {default}' if default else ''} {_comment(relation, field.name)}"

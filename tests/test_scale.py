@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from cardsieve.operators.hourly import report_from_transactions
 from cardsieve.operators.joins import broadcast_if_small, cogroup_in_tiles, lookup_join
 from cardsieve.operators.ordering import ascending, with_running
+from cardsieve.operators.periods import where_in_periods
 from cardsieve.operators.positions import with_position
 from cardsieve.plans import models
-from cardsieve.plans.incremental import BatchLog
+from cardsieve.plans.incremental import BatchLog, risk_changes
 from cardsieve.quality.queries import raw_suite
-from cardsieve.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS
+from cardsieve.reports.traffic import earliest_hours, find_spikes
+from cardsieve.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, defaults
 from cardsieve.sources.extracts import conform
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import read_raw
@@ -23,7 +25,8 @@ ROWS = 24_000
 
 
 def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with defaults(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def largest_share(rows):
@@ -47,8 +50,19 @@ def numbers(spark):
         ("CASE id % 6 WHEN 0 THEN 0D WHEN 3 THEN -0D ELSE id % 997 - 500 END", "-id"),
         ("IF(id % 3 = 0, 50.5, id % 997)", "0"),
         ("7", "0"),
+        ("double(NULL)", "id"),
+        ("IF(id % 500 = 0, id, NULL)", "id % 7"),
+    ],
+    ids=[
+        "hot group",
+        "hot value",
+        "hot null",
+        "both zeros",
+        "hot copies",
+        "only copies",
+        "only nulls",
+        "nearly only nulls",
     ],
-    ids=["hot group", "hot value", "hot null", "both zeros", "hot copies", "only copies"],
 )
 def test_positions_are_exact_and_no_task_gets_a_hot_group(numbers, time, tie):
     rows = numbers.selectExpr(f"double({time}) AS t", f"{tie} AS tie", f"floor({time}) AS g")
@@ -81,6 +95,8 @@ def test_lookup_join_deals_out_a_hot_key(spark, numbers, hot_key):
 def test_only_a_table_within_the_limit_is_broadcast(spark, numbers):
     assert "Broadcast" in plan_of(numbers.join(broadcast_if_small(spark.range(4)), "id"))
     assert "Broadcast" not in plan_of(numbers.join(broadcast_if_small(spark.range(5)), "id"))
+    wide = spark.range(4).selectExpr("id", "repeat(string(id), 20000000) AS text")
+    assert "Broadcast" not in plan_of(lookup_join(numbers, wide, ["id"]))
 
 
 @pytest.mark.usefixtures("tight_limits")
@@ -122,6 +138,25 @@ def test_lines_are_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_dir):
 def test_rescoring_reads_only_the_touched_days_and_times(spark, warehouse, sample_dir):
     log = BatchLog(warehouse, "raw.log")
     log.file("initial", read_raw(spark, sample_dir))
-    plan = plan_of(log.read([27, 28]))
+    plan = plan_of(log.read(spark.range(27, 29)))
     assert re.search(r"PartitionFilters: .*elapsed_day#\d+ = 1", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_s,97200", plan)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [earliest_hours, find_spikes, lambda raw: risk_changes(raw, raw.where("time_s < 7200"))],
+    ids=["first hours", "spikes", "risk changes"],
+)
+def test_time_ranges_reach_the_scan(spark, sample_dir, report):
+    scans = re.findall(r"FileScan parquet \[time_s.*", plan_of(report(read_raw(spark, sample_dir))))
+    assert scans and all(re.search(r"PushedFilters: .*LessThan\(time_s", scan) for scan in scans)
+
+
+@pytest.mark.usefixtures("either_limits")
+def test_scattered_periods_select_just_their_rows(spark, numbers):
+    rows = numbers.selectExpr("nullif(id * 3D - 600, 33) AS time_s")
+    minutes = spark.range(-4, 900, 7).selectExpr("nullif(id, 3)")
+    wanted = "time_s IS NULL OR pmod(floor(time_s / 60), 7) = 3 AND time_s < 54000"
+    expected = rows.where(f"({wanted}) AND NOT floor(time_s / 60) <=> 3")
+    assert_same_rows(where_in_periods(rows, minutes, 60).collect(), expected.collect())
