@@ -1,64 +1,132 @@
-"""Shortest chains of links from a set of sources, without listing the links."""
+"""Shortest chains of links from a set of sources, without listing the links.
 
-from itertools import count
+A point's label is its (hops, source), and a link offers its other end that label with one more hop.
+A small component settles in one task. A large one is cut into chunks, which each settle on their
+own and then offer their changed points to the chunks nearby. One pass over the cluster thus crosses
+a whole chunk, however many hops that is.
+"""
+
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import cogroup_in_tiles, union_all
-from cardsieve.operators.reach import Reach, first_linked, in_blocks, spread
+from cardsieve.operators.joins import cogroup_in_tiles, lookup_join
+from cardsieve.operators.reach import (
+    UNREACHED,
+    Reach,
+    bounding_box,
+    boxes_near,
+    in_blocks,
+    in_chunks,
+    open_axes,
+    relax,
+)
 from cardsieve.session import max_task_rows
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.scratch import materialize, temporary_path, temporary_results
+
+_LABELS = "point long, hops int, source_id long"
 
 
 def hops_from_sources(points: DataFrame, key: str, reach: Reach) -> DataFrame:
     """Each other point's fewest links to a source: its ``key``, ``hops`` and ``source_id``.
 
     The points carry ``is_source``, their ``component``, which has a source, and its
-    ``component_size``. Of equally near sources the one with the smallest key counts. A small
-    component is searched in one task; larger ones by the whole cluster, one hop at a time.
+    ``component_size``. Of equally near sources the one with the smallest key counts.
     """
-    axes, widths = list(reach), np.array(list(reach.values()))
+    labelled = points.selectExpr(
+        "component",
+        "component_size",
+        f"{key} AS point",
+        f"IF(is_source, 0, {UNREACHED}) AS hops",
+        f"{key} AS source_id",
+        *reach,
+    )
 
     def search_component(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values(axes[0], ignore_index=True)
-        sources = members[members["is_source"]].sort_values(key).index.to_numpy()
-        hops, nearest = spread(members[axes].to_numpy(), sources, widths)
-        found = members[[key]].assign(hops=hops, source_id=members[key].to_numpy()[nearest])
-        return found[hops > 0]
+        return _improved(members[members["hops"] > 0], members[members["hops"] == 0], reach)
 
     is_small = F.col("component_size") <= max_task_rows(points.sparkSession)
-    small = points.where(is_small).select("component", key, "is_source", *axes)
-    large = points.where(~is_small).select(key, "is_source", *axes)
-    schema = f"{key} long, hops int, source_id long"
-    searched = small.groupBy("component").applyInPandas(search_component, schema)
-    return union_all([searched, *_hop_by_hop(large, key, reach)])
-
-
-def _hop_by_hop(points: DataFrame, key: str, reach: Reach) -> list[DataFrame]:
-    """The points that each further hop reaches, found block by block."""
-    axes, widths = list(reach), np.array(list(reach.values()))
-
-    def reach_out(waiting: pd.DataFrame, front: pd.DataFrame) -> pd.DataFrame:
-        front = front.sort_values("source_id")
-        via = first_linked(waiting[axes].to_numpy(), front[axes].to_numpy(), widths)
-        sources = front["source_id"].to_numpy()[via[via >= 0]]
-        return waiting.loc[via >= 0, [key, *axes]].assign(source_id=sources)
-
-    waiting = in_blocks(points.where("NOT is_source"), reach, "{axis}", "{axis}")
-    front = points.where("is_source").withColumn("source_id", F.col(key))
-    schema = ", ".join([f"{key} long", *(f"{axis} double" for axis in axes), "source_id long"])
-    smallest_source = F.min("source_id").alias("source_id")
-    levels = []
-    for hops in count(1):
-        if front.isEmpty() or waiting.isEmpty():
-            break
-        spots = front.groupBy(*axes).agg(smallest_source)
-        around = materialize(in_blocks(spots, reach, "{axis} - {reach}", "{axis} + {reach}"))
-        reached = cogroup_in_tiles(waiting, around, "block", reach_out, schema)
-        front = materialize(reached.groupBy(key, *axes).agg(smallest_source))
-        levels.append(front.select(key, F.lit(hops).alias("hops"), "source_id"))
-        waiting = materialize(waiting.join(front, key, "left_anti"))
-    return levels
+    found = labelled.where(is_small).groupBy("component").applyInPandas(search_component, _LABELS)
+    if not (large := labelled.where(~is_small)).isEmpty():
+        found = found.union(_chunk_by_chunk(large, reach).where("hops > 0").select(*found.columns))
+    return found.withColumnRenamed("point", key)
+
+
+def _improved(points: pd.DataFrame, offers: pd.DataFrame, reach: Reach) -> pd.DataFrame:
+    """The points whose labels the offering ones lower, directly or through other points."""
+    axes = list(reach)
+    both = pd.concat([points.assign(offers=False), offers.assign(offers=True)], join="inner")
+    both = both.sort_values(axes[0])
+    hops, sources = both["hops"].to_numpy(copy=True), both["source_id"].to_numpy(copy=True)
+    widths = np.array(list(reach.values()))
+    relax(both[axes].to_numpy(), hops, sources, np.flatnonzero(both["offers"]), widths)
+    lowered = ~both["offers"] & ((hops != both["hops"]) | (sources != both["source_id"]))
+    return both[["point"]].assign(hops=hops, source_id=sources)[lowered.to_numpy()]
+
+
+def _chunk_by_chunk(points: DataFrame, reach: Reach) -> DataFrame:
+    """All points with their final labels. Two folders take turns at holding them."""
+    spark = points.sparkSession
+    points = materialize(in_chunks(points, "component", reach).selectExpr("*", "hops = 0 changed"))
+    neighbours = materialize(_neighbouring_chunks(points, reach))
+
+    def settle(receiving: pd.DataFrame, offering: pd.DataFrame) -> pd.DataFrame:
+        return _improved(receiving, offering, reach)
+
+    for folder in cycle([temporary_path(spark, "labels") for _ in range(2)]):
+        with temporary_results():
+            if (offers := materialize(_offers(points, neighbours, reach))).isEmpty():
+                return points
+            lowered = cogroup_in_tiles(points, offers, "chunk", settle, _LABELS)
+            lowest = lowered.groupBy("point").agg(F.expr("min(struct(hops, source_id)) AS new"))
+            labels = {name: F.coalesce(f"new.{name}", name) for name in ("hops", "source_id")}
+            updated = points.join(lowest, "point", "left").withColumns(labels)
+            updated = updated.withColumn("changed", F.isnotnull("new")).drop("new")
+            updated.write.parquet(folder, mode="overwrite")
+            points = spark.read.schema(updated.schema).parquet(folder)
+
+
+def _neighbouring_chunks(points: DataFrame, reach: Reach) -> DataFrame:
+    """Each ``chunk`` with every ``receiver`` in reach, its box, and if all their points link."""
+    boxes = points.groupBy("component", "chunk").agg(*bounding_box(reach))
+    leading = dict([next(iter(reach.items()))])
+    placed = in_blocks(boxes, leading, "min_{axis}", "max_{axis} + {reach}")
+    return (
+        placed.alias("a")
+        .join(placed.alias("b"), ["component", "block"])
+        .where(boxes_near(reach))
+        .selectExpr(
+            "a.chunk",
+            "b.chunk AS receiver",
+            f"{open_axes(reach)} = 0 AS covers",
+            *(f"b.{end}_{axis}" for axis in reach for end in ("min", "max")),
+        )
+        .distinct()
+    )
+
+
+def _offers(points: DataFrame, neighbours: DataFrame, reach: Reach) -> DataFrame:
+    """The changed points, once for each ``chunk`` in which they might lower a label.
+
+    An offer must beat the chunk's worst label, and match any offer that reaches all of the chunk.
+    A point's own chunk has already settled on it, unless the point is a source.
+    """
+    offer = "struct(hops + 1 AS hops, source_id)"
+    changed = points.where("changed")
+    best = changed.groupBy("chunk").agg(F.expr(f"min({offer}) AS best"))
+    worst = points.groupBy(F.expr("chunk receiver")).agg(F.expr("max((hops, source_id)) AS worst"))
+    assured = F.min(F.when(F.col("covers"), F.col("best"))).over(Window.partitionBy("receiver"))
+    routes = neighbours.join(best, "chunk").join(worst, "receiver").where("best < worst")
+    routes = routes.withColumn("ceiling", F.least(assured, "worst")).where("best <= ceiling")
+    at_border = " AND ".join(
+        f"min_{axis} - {axis} <= {width}D AND {axis} - max_{axis} <= {width}D"
+        for axis, width in reach.items()
+    )
+    return (
+        lookup_join(changed, materialize(routes), ["chunk"])
+        .where(f"(hops = 0 OR receiver <> chunk) AND {offer} <= ceiling AND {at_border}")
+        .selectExpr("receiver AS chunk", "point", "hops", "source_id", *reach)
+    )

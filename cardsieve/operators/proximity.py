@@ -2,7 +2,8 @@
 
 All points in one cell of a grid as fine as the reach are linked to each other, so a cell stands
 for all of them however many there are. Cells are compared only inside blocks, and the number of
-cells in a block has a bound that does not depend on the data.
+cells in a block has a bound that does not depend on the data. No task holds a whole crowded block
+or a whole crowded cell.
 """
 
 import numpy as np
@@ -11,15 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.components import connected_components
-from cardsieve.operators.joins import lookup_join, union_all
-from cardsieve.operators.positions import with_position
-from cardsieve.operators.reach import Reach, block_at, in_blocks, spread
+from cardsieve.operators.joins import TILE, cogroup_in_tiles, in_tiles, lookup_join, union_all
+from cardsieve.operators.ordering import first_per_group
+from cardsieve.operators.reach import (
+    UNREACHED,
+    Reach,
+    block_at,
+    bounding_box,
+    boxes_near,
+    first_linked,
+    in_blocks,
+    in_chunks,
+    open_axes,
+    relax,
+)
 from cardsieve.session import max_task_rows
 from cardsieve.sources.scratch import materialize
 
 _CELLS_IN_A_CROWDED_BLOCK = 2000
-_SEEDS_PER_CROWDED_BLOCK = 16
-_SPOTS_PER_CHUNK = 256
+_CELLS_PER_TILE = 10_000
+_SEEDS_PER_PART = 16
+_SAMPLED_SPOTS = 256
 
 
 def chain_components(points: DataFrame, key: str, reach: Reach) -> DataFrame:
@@ -34,7 +47,7 @@ def chain_components(points: DataFrame, key: str, reach: Reach) -> DataFrame:
             F.min(key).alias("node"),
             F.count("*").alias("points"),
             *(F.min_by(axis, key).alias(axis) for axis in reach),
-            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in reach for end in ("min", "max")),
+            *bounding_box(reach),
         )
     )
     pairs = materialize(_candidate_edges(cells, reach))
@@ -59,85 +72,121 @@ def _candidate_edges(cells: DataFrame, reach: Reach) -> DataFrame:
     limit = min(_CELLS_IN_A_CROWDED_BLOCK, max_task_rows(cells.sparkSession))
     crowded = materialize(placed.groupBy("block").count().where(F.col("count") > limit))
     if crowded.isEmpty():
-        return _adjacent(placed.selectExpr("*", "node AS clump", "false AS in_largest"), reach)
+        return _adjacent(placed, placed, ["block"], "a.node < b.node", reach)
 
-    clumps = materialize(_clumps(placed.join(crowded, "block", "left_semi"), reach))
-    alone = placed.join(crowded, "block", "left_anti")
-    clumped = clumps.unionByName(alone.selectExpr("*", "node AS clump", "false AS in_largest"))
-    within = clumps.where("node <> clump").selectExpr("node AS a", "clump AS b", "true AS certain")
-    return within.unionByName(_adjacent(clumped, reach))
+    roomy = placed.join(crowded, "block", "left_anti")
+    in_crowds = _crowd_edges(lookup_join(placed, crowded, ["block"]), reach)
+    return _adjacent(roomy, roomy, ["block"], "a.node < b.node", reach).unionByName(in_crowds)
 
 
-def _clumps(placed: DataFrame, reach: Reach) -> DataFrame:
+def _crowd_edges(placed: DataFrame, reach: Reach) -> DataFrame:
+    """The edges of crowded blocks. Only cells outside a block's largest clump need comparing."""
+    clumps = connected_components(_evident_links(placed, reach)).toDF("node", "clump")
+    clumped = placed.join(clumps, "node", "left").withColumn("clump", F.coalesce("clump", "node"))
+    clumped = materialize(clumped)
+    sizes = clumped.groupBy("block", "clump").count()
+    largest = sizes.groupBy("block").agg(F.max_by("clump", "count").alias("largest"))
+    clumped = lookup_join(clumped, materialize(largest), ["block"])
+
+    limit = min(_CELLS_PER_TILE, max_task_rows(placed.sparkSession))
+    sides = in_tiles(clumped.where("clump <> largest"), clumped, "block", limit)
+    across = _adjacent(*sides, ["block", *TILE], "a.clump < b.clump OR b.clump = b.largest", reach)
+    return across.union(clumps.where("node <> clump").withColumn("certain", F.lit(True)))
+
+
+def _evident_links(placed: DataFrame, reach: Reach) -> DataFrame:
     """Join up most cells of each block, by searching from a few seeds over one point per cell.
 
-    This only saves work: whatever it leaves apart is still compared afterwards.
+    A block of ``count`` cells is searched in random parts, which overlap so that their clumps
+    meet. This only saves work: whatever it leaves apart is still compared afterwards.
     """
     axes, widths = list(reach), np.array(list(reach.values()))
 
     def grow(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values([axes[0], "node"])
-        places, clump = cells[axes].to_numpy(), cells["node"].to_numpy().copy()
-        free, draws = np.arange(len(cells)), np.random.default_rng(0)
-        for _ in range(_SEEDS_PER_CROWDED_BLOCK):
-            if len(free):
-                hops, seed = spread(places[free], draws.integers(len(free), size=1), widths)
-                clump[free[hops >= 0]] = clump[free[seed[0]]]
-                free = free[hops < 0]
-        return cells.assign(clump=clump, in_largest=clump == pd.Series(clump).mode()[0])
-
-    schema = placed.selectExpr("*", "node AS clump", "false AS in_largest").schema.toNullable()
-    return placed.groupBy("block").applyInPandas(grow, schema)
-
-
-def _adjacent(placed: DataFrame, reach: Reach) -> DataFrame:
-    """Pairs of cells from different clumps whose bounding boxes are within reach.
+        places, nodes = cells[axes].to_numpy(), cells["node"].to_numpy()
+        hops, seed_of = np.full(len(cells), UNREACHED), nodes.copy()
+        draws = np.random.default_rng(0)
+        for _ in range(_SEEDS_PER_PART):
+            if len(free := np.flatnonzero(hops == UNREACHED)):
+                seed = draws.choice(free, 1)
+                hops[hops < UNREACHED] = hops[seed] = 0
+                relax(places, hops, seed_of, seed, widths)
+        return pd.DataFrame({"a": nodes, "b": seed_of})[nodes != seed_of]
+
+    parts = f"ceil(2 * count / {max_task_rows(placed.sparkSession)})"
+    twice = f"array(pmod(xxhash64(1, node), {parts}), pmod(xxhash64(2, node), {parts}))"
+    dealt = placed.selectExpr("block", f"explode(array_distinct({twice})) AS part", "node", *axes)
+    return dealt.groupBy("block", "part").applyInPandas(grow, "a long, b long").distinct()
+
+
+def _adjacent(
+    left: DataFrame, right: DataFrame, keys: list[str], wanted: str, reach: Reach
+) -> DataFrame:
+    """The ``wanted`` pairs of cells with equal keys whose bounding boxes are within reach.
 
     If at most one axis can keep points of the two cells apart, the two that face each other on
     that axis are certain to be linked.
     """
-    near = " AND ".join(
-        f"a.min_{axis} - b.max_{axis} <= {width}D AND b.min_{axis} - a.max_{axis} <= {width}D"
-        for axis, width in reach.items()
-    )
-    open_axes = " + ".join(
-        f"int(greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis}) > {width}D)"
-        for axis, width in reach.items()
-    )
-    meets = (
-        f"a.block = b.block AND (a.clump < b.clump OR b.in_largest) AND {near} "
-        f"AND a.block = {block_at('greatest(a.min_{axis}, b.min_{axis})', reach)}"
-    )
+    corner = block_at("greatest(a.min_{axis}, b.min_{axis})", reach)
+    same = [f"a.{key} = b.{key}" for key in keys]
+    meets = " AND ".join([*same, f"({wanted})", boxes_near(reach), f"a.block = {corner}"])
     # The file size of the cells says nothing about their copies, so this must not be broadcast.
-    left, right = placed.where("NOT in_largest").alias("a"), placed.alias("b").hint("merge")
-    pairs = left.join(right, F.expr(meets))
-    return pairs.selectExpr("a.node AS a", "b.node AS b", f"{open_axes} <= 1 AS certain")
+    pairs = left.alias("a").join(right.alias("b").hint("merge"), F.expr(meets))
+    return pairs.selectExpr("a.node AS a", "b.node AS b", f"{open_axes(reach)} <= 1 AS certain")
 
 
 def _confirmed(pairs: DataFrame, cells: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of cells in which some two points are linked.
 
-    One random chunk of each cell settles nearly every pair; the rest get all of their chunks.
+    A small sample of each cell settles nearly every pair. The rest are searched in full.
     """
-    involved = cells.join(pairs.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi")
+    involved = cells.join(_ends(pairs), "node", "left_semi")
     spots = lookup_join(points, materialize(involved.select("cell", "node")), ["cell"])
-    draw = F.xxhash64(*reach).cast("double").alias("draw")
-    spots = materialize(spots.select("node", *reach).distinct().select("*", draw))
-    chunks = materialize(
-        with_position(spots, "node", ["draw"], "position")
-        .groupBy("node", F.expr(f"(position - 1) div {_SPOTS_PER_CHUNK} AS chunk"))
+    spots = materialize(spots.select("node", *reach).distinct())
+    samples = materialize(
+        first_per_group(spots, ["node"], [F.xxhash64(*reach)], _SAMPLED_SPOTS, "draw")
+        .groupBy("node")
         .agg(F.collect_list(F.struct(*reach)).alias("spots"))
     )
     near = " AND ".join(f"abs(p.{axis} - q.{axis}) <= {width}D" for axis, width in reach.items())
-
-    def linked(candidates: DataFrame, evidence: DataFrame) -> DataFrame:
-        return (
-            candidates.join(evidence.selectExpr("node AS a", "spots AS a_spots"), "a")
-            .join(evidence.selectExpr("node AS b", "spots AS b_spots"), "b")
-            .where(f"exists(a_spots, p -> exists(b_spots, q -> {near}))")
-            .select("a", "b")
+    tried = materialize(
+        pairs.join(samples.toDF("a", "a_spots"), "a")
+        .join(samples.toDF("b", "b_spots"), "b")
+        .selectExpr(
+            "a",
+            "b",
+            f"exists(a_spots, p -> exists(b_spots, q -> {near})) AS linked",
+            f"greatest(size(a_spots), size(b_spots)) < {_SAMPLED_SPOTS} AS complete",
         )
+    )
+    settled = tried.where("linked").select("a", "b")
+    if (unsettled := tried.where("NOT linked AND NOT complete").select("a", "b")).isEmpty():
+        return settled
+    spots = spots.join(_ends(unsettled), "node", "left_semi")
+    return settled.union(_searched(unsettled, spots, reach))
+
+
+def _searched(pairs: DataFrame, spots: DataFrame, reach: Reach) -> DataFrame:
+    """The linked pairs of large cells, by a box search in those of their chunks that are near."""
+    axes, widths = list(reach), np.array(list(reach.values()))
+    spots = materialize(in_chunks(spots, "node", reach))
+    boxes = spots.groupBy("node", "chunk").agg(*bounding_box(reach))
+    meetings = materialize(
+        pairs.toDF("one", "other")
+        .join(boxes.alias("a"), F.expr("a.node = one"))
+        .join(boxes.alias("b"), F.expr(f"b.node = other AND {boxes_near(reach)}"))
+        .selectExpr("array(a.chunk, b.chunk) AS meeting")
+    )
+
+    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        via = first_linked(left[axes].to_numpy(), right[axes].to_numpy(), widths)
+        return pd.DataFrame({"a": left["node"], "b": right["node"].iloc[0]})[via >= 0].head(1)
+
+    sides = (meetings.selectExpr("meeting", f"meeting[{side}] AS chunk") for side in (0, 1))
+    left, right = (lookup_join(spots, side, ["chunk"]) for side in sides)
+    return cogroup_in_tiles(left, right, "meeting", search, "a long, b long").distinct()
+
 
-    settled = materialize(linked(pairs, chunks.where("chunk = 0")))
-    unsettled = pairs.join(settled, ["a", "b"], "left_anti")
-    return settled.unionByName(linked(unsettled, chunks).distinct())
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(a, b)) AS node")

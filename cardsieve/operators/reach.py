@@ -7,10 +7,16 @@ blocks a few reaches wide, and a row is copied into each block that it can reach
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardsieve.operators.positions import with_position
+from cardsieve.session import max_task_rows
 
 Reach = Mapping[str, float]
 
+UNREACHED = 2**31 - 1
+
 # Wider blocks copy fewer rows over their borders; narrower ones compare fewer rows.
 _REACHES_PER_BLOCK = 6
 _ROUNDING_MARGIN = 1 + 1e-9
@@ -35,11 +41,39 @@ def block_at(corner: str, reach: Reach) -> str:
     return f"xxhash64({', '.join(_block_index(corner, *axis) for axis in reach.items())})"
 
 
+def in_chunks(points: DataFrame, group: str, reach: Reach) -> DataFrame:
+    """Cut each group, in the order of the axes, into ``chunk``s of which a task can hold two."""
+    size = (max_task_rows(points.sparkSession) + 1) // 2
+    numbered = with_position(points, group, list(reach), "position")
+    return numbered.selectExpr(*points.columns, f"array({group}, (position - 1) div {size}) chunk")
+
+
+def bounding_box(reach: Reach) -> list[Column]:
+    """The aggregates ``min_<axis>`` and ``max_<axis>``."""
+    return [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in reach for end in ("min", "max")]
+
+
+def boxes_near(reach: Reach) -> str:
+    """SQL for whether the bounding boxes ``a`` and ``b`` are within reach of each other."""
+    return " AND ".join(
+        f"a.min_{axis} - b.max_{axis} <= {width}D AND b.min_{axis} - a.max_{axis} <= {width}D"
+        for axis, width in reach.items()
+    )
+
+
+def open_axes(reach: Reach) -> str:
+    """SQL for the number of axes that can keep a point of box ``a`` from one of box ``b``."""
+    return " + ".join(
+        f"int(greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis}) > {width}D)"
+        for axis, width in reach.items()
+    )
+
+
 def first_linked(targets: np.ndarray, others: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """For each target, the index of the first of ``others`` that it is linked to, or -1.
 
     A set of targets tries the first few others within reach of its bounding box. Those still
-    without a link are halved, which shrinks their boxes, and carry on with the rest.
+    without a link are halved along an axis that can part them from the rest, and carry on.
     """
     first = np.full(len(targets), -1)
     pending = [(np.arange(len(targets)), np.arange(len(others)))]
@@ -55,33 +89,40 @@ def first_linked(targets: np.ndarray, others: np.ndarray, widths: np.ndarray) ->
             linked &= np.abs(here[:, None] - there) <= width
         if (found := linked.any(axis=1)).any():
             first[part[found]] = tried[linked[found].argmax(axis=1)]
-        left = part[~found][np.argsort(targets[part[~found], ((high - low) / widths).argmax()])]
-        pending += [(half, nearby) for half in np.array_split(left, 2)]
+        if len(nearby):
+            farthest = np.maximum(others[nearby].max(0) - low, high - others[nearby].min(0))
+            axis = ((farthest > widths) * (high - low) / widths).argmax()
+            left = part[~found][np.argsort(targets[part[~found], axis])]
+            pending += [(half, nearby) for half in np.array_split(left, 2)]
     return first
 
 
-def spread(
-    places: np.ndarray, sources: np.ndarray, widths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Breadth-first search over places that are sorted on their first axis.
+def relax(
+    places: np.ndarray, hops: np.ndarray, sources: np.ndarray, seeds: np.ndarray, widths: np.ndarray
+) -> None:
+    """Lower each place's (``hops``, ``sources``), in place, to the least that any chain offers.
 
-    Returns each place's fewest links to a source, -1 if there is no way, and the index of the
-    earliest listed source at that distance.
+    The places are sorted on their first axis. The search is breadth-first from the ``seeds``, each
+    of which joins in at its own number of hops.
     """
     along = places[:, 0].copy()
-    hops, origin = np.full(len(places), -1, dtype=np.int32), np.zeros(len(places), dtype=int)
-    hops[sources], origin[sources] = 0, np.arange(len(sources))
-    front = sources
-    while len(front):
-        front = front[np.argsort(origin[front], kind="stable")]
+    seeds = seeds[np.argsort(hops[seeds])]
+    joins_at, front = hops[seeds], seeds[:0]
+    while len(front) or len(seeds):
+        level = hops[front[0]] if len(front) else joins_at[0]
+        joining, seeds = np.split(seeds, [joins_at.searchsorted(level, "right")])
+        joins_at = joins_at[len(joining) :]
+        if not len(front := np.append(front, joining[hops[joining] == level])):
+            continue
+        front = front[np.argsort(sources[front])]
         start = along.searchsorted(along[front].min() - 2 * widths[0])
         stop = along.searchsorted(along[front].max() + 2 * widths[0], "right")
-        waiting = start + np.flatnonzero(hops[start:stop] < 0)
+        waiting = start + np.flatnonzero(hops[start:stop] > level)
         via = first_linked(places[waiting], places[front], widths)
-        reached, parents = waiting[via >= 0], front[via[via >= 0]]
-        hops[reached], origin[reached] = hops[parents] + 1, origin[parents]
-        front = reached
-    return hops, sources[origin]
+        reached, offered = waiting[via >= 0], sources[front[via[via >= 0]]]
+        lower = (hops[reached] > level + 1) | (offered < sources[reached])
+        front = reached[lower]
+        hops[front], sources[front] = level + 1, offered[lower]
 
 
 def _block_index(corner: str, axis: str, width: float) -> str:

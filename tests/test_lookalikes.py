@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,10 @@ import pytest
 from cardsieve.investigation import queries
 from cardsieve.investigation.lookalikes import LOOKALIKE_REACH
 from cardsieve.operators.components import connected_components
+from cardsieve.operators.joins import cogroup_in_tiles
+from cardsieve.operators.proximity import chain_components
 from cardsieve.schema import KEY_COMPONENTS
+from cardsieve.session import MAX_TASK_ROWS, defaults
 from cardsieve.sources.tables import local_table
 from tests.support import assert_same_rows, message, read_pandas, transaction, write_tables
 
@@ -96,10 +100,24 @@ def test_hops(spark, data_dir):
     assert_same_rows(queries.suspicion_hops(spark, data_dir).collect(), expected)
 
 
-def test_long_chain(spark, tmp_path):
+@pytest.mark.parametrize("task_rows, most_passes", [(2000, 0), (1000, 4)])
+def test_long_chain(spark, tmp_path, monkeypatch, task_rows, most_passes):
+    passes = Mock(wraps=cogroup_in_tiles)
+    monkeypatch.setattr("cardsieve.operators.hops.cogroup_in_tiles", passes)
     chain = [message(n, 600.0 * n, class_label=int(n == 0)) for n in range(2000)]
-    hops = queries.suspicion_hops(spark, write_tables(tmp_path, transaction_feed=chain))
+    with defaults(spark, {MAX_TASK_ROWS: str(task_rows)}):
+        hops = queries.suspicion_hops(spark, write_tables(tmp_path, transaction_feed=chain))
     assert_same_rows(hops.collect(), [(n, n, 0, 1.0) for n in range(1, 2000)])
+    assert passes.call_count <= most_passes
+
+
+def test_two_large_cells_that_nearly_touch(spark):
+    along, side = "(id div 2) * 1.2e-6 - 0.03", "id % 2 * 0.0635D"
+    points = spark.range(100_000).selectExpr(
+        "id", "rand(1) * 200 AS t", f"{side} + ({along}) AS x", f"{side} - ({along}) AS y"
+    )
+    found = chain_components(points, "id", {"t": 600.0, "x": 0.0625, "y": 0.0625})
+    assert sorted(found.groupBy("component").count().collect()) == [(0, 50_000), (1, 50_000)]
 
 
 @pytest.mark.usefixtures("either_limits")

@@ -116,7 +116,8 @@ def test_models_shuffle_the_transactions_once(spark, sample_dir):
         facts = models.to_facts(models.add_features(models.stage(read_raw(spark, sample_dir))))
     finally:
         spark.conf.unset(MAX_TASK_ROWS)
-    assert len(re.findall(r"\bExchange", plan_of(facts))) == plan_of(facts).count("FileScan") == 1
+    plan = plan_of(facts)
+    assert len(re.findall(r"\bExchange", plan)) == plan.count("raw_transactions.parquet") == 1
 
 
 def test_report_reads_three_columns_and_shuffles_only_summaries(spark, sample_dir):
