@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 MAX_TASK_ROWS = "spark.cardsieve.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.cardsieve.maxBroadcastRows"
-REDELIVERY_HORIZON = "spark.cardsieve.redeliveryHorizon"
 
 # Streaming state that grows with the data belongs on disk, under one memory limit per executor.
 DISK_STATE = {
@@ -57,11 +56,6 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
-def redelivery_horizon(spark: SparkSession) -> str | None:
-    """How long a stream remembers an id after it arrived, such as "7 days"; None is for ever."""
-    return spark.conf.get(REDELIVERY_HORIZON, None)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the cluster has been configured to split a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from cardsieve.quality.quarantine import faulty_rows, judge_lines, rejected_line
 from cardsieve.schema import VALUE_COLUMNS
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.runtime import append_once, first_deliveries, fold_once, start
+from cardsieve.streaming.runtime import add_up, append_once, fold_once, start, start_on_messages
 
 FEED_MESSAGES = "raw.feed_messages"
 FEED_QUARANTINE = "raw.feed_quarantine"
@@ -27,8 +27,7 @@ def ingest_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
         append_once(warehouse, FEED_MESSAGES, stamped.where(~is_faulty()), batch)
         append_once(warehouse, FEED_QUARANTINE, faulty_rows(stamped), batch)
 
-    messages = first_deliveries(feed, ("sent_at", *VALUE_COLUMNS))
-    return start("ingest_feed", messages, warehouse, store, every)
+    return start_on_messages("ingest_feed", feed, VALUE_COLUMNS, warehouse, store, every)
 
 
 def ingest_lines(
@@ -46,9 +45,6 @@ def ingest_lines(
         "volume": total(F.when(sound, F.col("amount"))),
     }
 
-    def add_up(partial: DataFrame) -> DataFrame:
-        return partial.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in totals))
-
     def store(judged: DataFrame, batch: int) -> None:
         append_once(warehouse, LANDED_ROWS, sound_lines(judged), batch)
         append_once(warehouse, LANDED_QUARANTINE, rejected_lines(judged), batch)

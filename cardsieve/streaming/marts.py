@@ -1,41 +1,30 @@
 """The gold tables, kept current from the live feed and restated when messages come late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.learning import scorecard
 from cardsieve.operators.hourly import merge_summaries, report_from_summaries, summarise_hours
-from cardsieve.operators.velocity import SHORT_ORDER, with_risk
-from cardsieve.plans.incremental import BatchLog
-from cardsieve.schema import COMPONENTS, KEY_FEATURES
+from cardsieve.operators.velocity import SHORT_ORDER
+from cardsieve.schema import KEY_FEATURES, VALUE_COLUMNS
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.runtime import append_once, first_deliveries, fold_once, start
+from cardsieve.streaming.facts import merge_messages
+from cardsieve.streaming.runtime import append_once, fold_once, start_on_messages
 
-LIVE_FACTS = "gold.live_fraud_mart"
 LIVE_REPORT = "gold.live_reporting_mart"
 LIVE_SCORES = "gold.live_model_scores"
 
-_MESSAGE_LOG = "raw.message_log"
 _HOUR_SUMMARIES = "silver.live_hour_summaries"
-_HOUR = "transaction_hour"
 
 
 def maintain_facts(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a risk-scored row per message. Each batch rescores just the hours it touches."""
-    values = (*SHORT_ORDER, *COMPONENTS)
-    log = BatchLog(warehouse, _MESSAGE_LOG)
-
-    def store(messages: DataFrame, batch: int) -> None:
-        touched_hours = log.file(str(batch), messages)
-        facts = with_risk(log.read(touched_hours), (*values, "message_id")).select(
-            "message_id", "time_s", "amount", _HOUR, DEFAULT_TIERS.of(), "velocity_1h", "risk_score"
-        )
-        warehouse.overwrite_partitions(LIVE_FACTS, facts, [_HOUR])
-
-    return start("maintain_facts", first_deliveries(feed, values), warehouse, store, every)
+    """Keep a risk-scored row per message. Each batch rewrites just what it displaces."""
+    store = partial(merge_messages, warehouse)
+    return start_on_messages("maintain_facts", feed, VALUE_COLUMNS, warehouse, store, every)
 
 
 def maintain_report(
@@ -46,9 +35,9 @@ def maintain_report(
     def store(messages: DataFrame, batch: int) -> None:
         added = summarise_hours(messages)
         changed = fold_once(warehouse, _HOUR_SUMMARIES, added, batch, merge_summaries)
-        warehouse.upsert(LIVE_REPORT, report_from_summaries(changed), _HOUR)
+        warehouse.upsert(LIVE_REPORT, report_from_summaries(changed), "transaction_hour")
 
-    return start("maintain_report", first_deliveries(feed, SHORT_ORDER), warehouse, store, every)
+    return start_on_messages("maintain_report", feed, SHORT_ORDER, warehouse, store, every)
 
 
 def score_with_model(
@@ -57,8 +46,7 @@ def score_with_model(
     """Append each message's explained score, under the scorecard saved when the job starts."""
     model = scorecard.load(warehouse, scorecard.SCORECARD)
 
-    def store(scores: DataFrame, batch: int) -> None:
-        append_once(warehouse, LIVE_SCORES, scores, batch)
+    def store(messages: DataFrame, batch: int) -> None:
+        append_once(warehouse, LIVE_SCORES, scorecard.explain_scores(messages, model), batch)
 
-    scores = scorecard.explain_scores(first_deliveries(feed, KEY_FEATURES), model)
-    return start("score_with_model", scores, warehouse, store, every)
+    return start_on_messages("score_with_model", feed, KEY_FEATURES, warehouse, store, every)

@@ -1,6 +1,7 @@
 """Watching the live feed: its fraud rate, its faults, its lateness and its bursts of fraud."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -23,13 +24,19 @@ from cardsieve.functions.measures import (
     rounded_percent,
     total,
 )
-from cardsieve.operators.joins import union_all
 from cardsieve.operators.ordering import with_lookback, with_running
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.quality.checks import FRAUD_RATE_CEILING_PCT
 from cardsieve.schema import VALUE_COLUMNS
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.runtime import append_once, first_deliveries, fold_once, start
+from cardsieve.streaming.runtime import (
+    add_up,
+    append_once,
+    first_deliveries,
+    fold_once,
+    start,
+    start_on_messages,
+)
 
 OPEN_ALERTS = "gold.open_fraud_alerts"
 FEED_QUALITY = "gold.feed_quality"
@@ -37,7 +44,9 @@ LATE_MESSAGES = "silver.late_messages"
 HOUR_CLOSINGS = "gold.hour_closings"
 FRAUD_BURSTS = "gold.fraud_bursts"
 
+_FRAUD_WINDOWS = "silver.fraud_windows"
 _FRAUD_SLOTS = "silver.fraud_slots"
+_PERIOD_COUNTS = "silver.feed_period_counts"
 
 
 def alert_on_fraud_rate(
@@ -50,24 +59,25 @@ def alert_on_fraud_rate(
     """Keep an alert open for each sliding hour at or above the ceiling, and withdraw the others."""
     when = F.timestamp_seconds(F.floor("time_s"))
     rate = rounded_percent(F.col("fraud_cases"), F.col("transactions"))
-    windows = (
-        first_deliveries(feed.where(is_labelled() & (F.col("time_s") >= 0)), SHORT_ORDER)
-        .groupBy(F.window(when, "1 hour", f"{slide_seconds} seconds"))
-        .agg(F.count("*").alias("transactions"), fraud_cases(), fraud_volume())
-        .select(
-            F.unix_seconds("window.start").alias("window_start_s"),
+
+    def store(messages: DataFrame, batch: int) -> None:
+        added = (
+            messages.withColumn("window", F.window(when, "1 hour", f"{slide_seconds} seconds"))
+            .groupBy(F.unix_seconds("window.start").alias("window_start_s"))
+            .agg(F.count("*").alias("transactions"), fraud_cases(), fraud_volume())
+        )
+        changed = fold_once(warehouse, _FRAUD_WINDOWS, added, batch, add_up).select(
+            "window_start_s",
             "transactions",
             "fraud_cases",
             rate.alias("fraud_rate_pct"),
             "fraud_volume",
         )
-    )
-
-    def store(changed: DataFrame, _: int) -> None:
         alerting = F.col("fraud_rate_pct") >= ceiling_pct
         warehouse.upsert(OPEN_ALERTS, changed, "window_start_s", keep=alerting)
 
-    return start("alert_on_fraud_rate", windows, warehouse, store, every)
+    counted = feed.where(is_labelled() & (F.col("time_s") >= 0))
+    return start_on_messages("alert_on_fraud_rate", counted, SHORT_ORDER, warehouse, store, every)
 
 
 def monitor_quality(
@@ -79,30 +89,25 @@ def monitor_quality(
         "negative_messages": has_negative(),
         "bad_label_messages": has_bad_label(),
     }
-    flagged = feed.withColumns(faults).drop(*VALUE_COLUMNS)
-    # Every delivery enters once without its id, and every first delivery once more with it.
-    entries = union_all([first_deliveries(flagged, ("sent_at", *faults)), feed.select("sent_at")])
-    messages = F.count("message_id")
-    periods = (
-        entries.groupBy(F.window("sent_at", period))
-        .agg(
-            messages.alias("messages"),
-            (F.count("*") - 2 * messages).alias("redeliveries"),
-            *(F.count_if(name).alias(name) for name in faults),
+    window_start = F.window("sent_at", period)["start"].alias("window_start")
+
+    def store(deliveries: DataFrame, batch: int) -> None:
+        new = first_deliveries(warehouse, "monitor_quality", deliveries, batch)
+        counts = new.groupBy(window_start).agg(
+            F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in faults)
         )
-        .selectExpr(
-            "window.start AS window_start",
+        added = deliveries.groupBy(window_start).count().join(counts, "window_start", "left")
+        changed = fold_once(warehouse, _PERIOD_COUNTS, added, batch, add_up).selectExpr(
+            "window_start",
             "messages",
-            "redeliveries",
+            "count - messages AS redeliveries",
             *faults,
             f"{' + '.join(faults)} = 0 AS passed",
         )
-    )
-
-    def store(changed: DataFrame, _: int) -> None:
         warehouse.upsert(FEED_QUALITY, changed, "window_start")
 
-    return start("monitor_quality", periods, warehouse, store, every)
+    flagged = feed.withColumns(faults).drop(*VALUE_COLUMNS)
+    return start("monitor_quality", flagged, warehouse, store, every)
 
 
 def close_hours(
@@ -115,11 +120,6 @@ def close_hours(
     """Set aside messages sent after their hour closed, and report what the closed figures miss."""
     closes = (F.col("transaction_hour").cast("long") + 1) * HOUR + grace_seconds
     overdue = seconds_between(moment(origin), F.col("sent_at")) - closes
-    messages = (
-        first_deliveries(feed.where("time_s >= 0"), ("sent_at", *SHORT_ORDER))
-        .select("*", elapsed_hour())
-        .withColumn("late_seconds", F.when(overdue > 0, overdue.cast("double")))
-    )
     late = F.col("late_seconds").isNotNull()
     sums = {
         "on_time_count": F.count_if(~late),
@@ -129,21 +129,18 @@ def close_hours(
         "late_fraud_cases": F.count_if(late & is_fraud()),
     }
 
-    def add_up(partial: DataFrame) -> DataFrame:
-        return partial.groupBy("transaction_hour").agg(
-            *(F.sum(name).alias(name) for name in sums),
-            F.max("max_late_seconds").alias("max_late_seconds"),
-        )
-
-    def store(arrived: DataFrame, batch: int) -> None:
+    def store(messages: DataFrame, batch: int) -> None:
+        arrived = messages.select("*", elapsed_hour())
+        arrived = arrived.withColumn("late_seconds", F.when(overdue > 0, overdue.cast("double")))
         append_once(warehouse, LATE_MESSAGES, arrived.where(late).hint("rebalance"), batch)
         added = arrived.groupBy("transaction_hour").agg(
             *(sum_.alias(name) for name, sum_ in sums.items()),
             F.max("late_seconds").alias("max_late_seconds"),
         )
-        fold_once(warehouse, HOUR_CLOSINGS, added, batch, add_up)
+        fold_once(warehouse, HOUR_CLOSINGS, added, batch, partial(add_up, max_late_seconds=F.max))
 
-    return start("close_hours", messages, warehouse, store, every)
+    timed = feed.where("time_s >= 0")
+    return start_on_messages("close_hours", timed, SHORT_ORDER, warehouse, store, every)
 
 
 def track_bursts(
@@ -154,21 +151,21 @@ def track_bursts(
     A session window over the whole feed would have one key, and so one task. The stream totals
     slots of the gap's length instead; a slot never spans two bursts, so slots chain into them.
     """
-    frauds = first_deliveries(feed.where(is_fraud() & (F.col("time_s") >= 0)), SHORT_ORDER)
-    slots = frauds.groupBy(elapsed_periods(gap_seconds).alias("slot")).agg(
-        F.min("time_s").alias("first_time_s"),
-        F.max("time_s").alias("last_time_s"),
-        fraud_cases(),
-        fraud_volume(),
-    )
+    merge = partial(add_up, first_time_s=F.min, last_time_s=F.max)
 
     def opens_burst(window: WindowSpec) -> dict[str, Column]:
         pause = F.col("first_time_s") - F.max("last_time_s").over(window.rangeBetween(-1, -1))
         return {"bursts": F.when(pause <= gap_seconds, 0).otherwise(1)}
 
-    def store(changed: DataFrame, _: int) -> None:
-        stored = warehouse.upsert(_FRAUD_SLOTS, changed, "slot")
-        marked = with_lookback(stored, "slot", 1, opens_burst)
+    def store(frauds: DataFrame, batch: int) -> None:
+        added = frauds.groupBy(elapsed_periods(gap_seconds).alias("slot")).agg(
+            F.min("time_s").alias("first_time_s"),
+            F.max("time_s").alias("last_time_s"),
+            fraud_cases(),
+            fraud_volume(),
+        )
+        fold_once(warehouse, _FRAUD_SLOTS, added, batch, merge)
+        marked = with_lookback(warehouse.read(_FRAUD_SLOTS), "slot", 1, opens_burst)
         bursts = with_running(marked, [], ["slot"], ["bursts"]).groupBy("bursts_so_far")
         totals = bursts.agg(
             F.min("first_time_s").alias("first_time_s"),
@@ -178,4 +175,5 @@ def track_bursts(
         )
         warehouse.replace(FRAUD_BURSTS, totals.drop("bursts_so_far"))
 
-    return start("track_bursts", slots, warehouse, store, every)
+    timed_frauds = feed.where(is_fraud() & (F.col("time_s") >= 0))
+    return start_on_messages("track_bursts", timed_frauds, SHORT_ORDER, warehouse, store, every)

@@ -19,6 +19,7 @@ from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import read_raw, read_table, stream_table
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming import ingest, marts, monitors, verdicts
+from cardsieve.streaming.facts import LIVE_FACTS
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk-scored fact table of the feed, revised as late messages arrive."""
-    facts = _caught_up(spark, data_dir, marts.maintain_facts).read(marts.LIVE_FACTS)
+    facts = _caught_up(spark, data_dir, marts.maintain_facts).read(LIVE_FACTS)
     scores = ("transaction_hour", "amount_bucket", "velocity_1h", "risk_score")
     return facts.select("message_id", "time_s", "amount", *scores)
 

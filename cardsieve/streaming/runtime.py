@@ -1,87 +1,84 @@
 """What all streaming jobs share: dropping redeliveries, checkpoints and replay-safe writes.
 
 Spark replays a micro-batch that did not finish, under the same number. Every job therefore writes
-under that number or upserts final values, and a replay changes nothing.
+under that number or upserts final values, and a replay changes nothing. What a job must remember,
+it keeps in warehouse tables, so executors hold no state that grows with the feed.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.operators.joins import join_null_safe
-from cardsieve.session import redelivery_horizon
+from cardsieve.operators.joins import join_null_safe, where_in
 from cardsieve.sources.scratch import cached, materialize, temporary_results
 from cardsieve.sources.warehouse import Warehouse
 
-# State has one small entry per message, so it belongs on disk rather than on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+Store = Callable[[DataFrame, int], None]
 
 
-def first_deliveries(
-    stream: DataFrame, columns: Sequence[str], key: str = "message_id"
-) -> DataFrame:
-    """The key and columns of each id's first delivery.
+def start(
+    name: str, stream: DataFrame, warehouse: Warehouse, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Start a job, or resume it from its checkpoint in the warehouse folder.
 
-    Copies are thinned out inside each task first, so a message that is resent endlessly cannot
-    swamp one partition. If the session sets a redelivery horizon, ids are forgotten after it.
-    That watermark runs on arrival time, so a message is never dropped for being late.
+    ``store`` gets each batch's rows, cached, and its number. The job triggers at the interval
+    ``every``, such as ``"1 minute"``; by default it takes what has arrived and ends.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with cached(_in_session(batch, warehouse.spark)) as rows, temporary_results():
+            store(rows, number)
 
-    rows = stream.select(key, *columns)
-    thinned = rows.mapInArrow(thin_out, rows.schema)
-    if not (horizon := redelivery_horizon(stream.sparkSession)):
-        return thinned.dropDuplicates([key])
     return (
-        thinned.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", horizon)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("arrived_at")
+        stream.writeStream.queryName(f"{warehouse.prefix}{name}")
+        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .foreachBatch(store_batch)
+        .start()
     )
 
 
-def start(
+def start_on_messages(
     name: str,
-    stream: DataFrame,
+    feed: DataFrame,
+    columns: Sequence[str],
     warehouse: Warehouse,
-    store: Callable[[DataFrame, int], None],
+    store: Store,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a job, or resume it from its checkpoint in the warehouse folder.
+    """As :func:`start`, but ``store`` gets each message once: its id, sending time and columns."""
 
-    ``store`` gets each batch's new or changed rows, cached, and its number. The job triggers at
-    the interval ``every``, such as ``"1 minute"``; by default it takes what has arrived and ends.
-    """
-    spark = warehouse.spark
+    def store_new(deliveries: DataFrame, batch: int) -> None:
+        store(first_deliveries(warehouse, name, deliveries, batch), batch)
 
-    def store_batch(batch: DataFrame, number: int) -> None:
-        with cached(_in_session(batch, spark)) as rows, temporary_results():
-            rows.count()  # State is committed only by reading every partition to its end.
-            store(rows, number)
+    return start(name, feed.select("message_id", "sent_at", *columns), warehouse, store_new, every)
 
-    writer = (
-        stream.writeStream.queryName(f"{warehouse.prefix}{name}")
-        .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(store_batch)
-    )
-    with _state_defaults(spark):
-        return writer.start()
+
+def first_deliveries(
+    warehouse: Warehouse,
+    job: str,
+    deliveries: DataFrame,
+    batch: int,
+    key: str = "message_id",
+    time: str = "sent_at",
+) -> DataFrame:
+    """One row for each id of a micro-batch that no earlier batch of the job had, however long ago.
+
+    A redelivery equals its original, in ``time`` too. So the ids are filed by that day, and a batch
+    looks only at its own days. Copies within it fold inside each task before they are shuffled.
+    """
+    seen, day = f"raw.{job}_{key}s", F.col(time).cast("date").alias("day")
+    new = deliveries.distinct()
+    if warehouse.exists(seen):
+        earlier = warehouse.read(seen).where(F.col("batch") < batch)
+        earlier = where_in(earlier, "day", deliveries.select(day))
+        new = new.join(earlier.join(deliveries, key, "left_semi"), key, "left_anti")
+    new = materialize(new)
+    append_once(warehouse, seen, new.select(key, day), batch, by=["day"])
+    return new
 
 
 def append_once(
@@ -116,23 +113,16 @@ def fold_once(
     return stored.where(changed)
 
 
+def add_up(summaries: DataFrame, **otherwise: Callable[[str], Column]) -> DataFrame:
+    """Merge summaries by their first column: with sums, or the aggregate named for a column."""
+    key, *measures = summaries.columns
+    return summaries.groupBy(key).agg(*(otherwise.get(x, F.sum)(x).alias(x) for x in measures))
+
+
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """A batch comes in the stream's copy of the session, where adaptive execution is off."""
+    """A batch comes in the stream's copy of the session, whose settings differ."""
     view = f"batch_{uuid.uuid4().hex}"
     batch.createGlobalTempView(view)
     rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     spark.catalog.dropGlobalTempView(view)
     return rows
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

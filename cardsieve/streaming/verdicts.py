@@ -11,6 +11,7 @@ from cardsieve.streaming.runtime import append_once, first_deliveries, start
 
 REVIEW_MATCHES = "gold.review_matches"
 
+_JOB = "match_reviews"
 _SEEN_MESSAGES = "silver.matchable_messages"
 _SEEN_REVIEWS = "silver.matchable_reviews"
 
@@ -27,8 +28,8 @@ def match_reviews(
     named = reviews.where("message_id IS NOT NULL")
     arrivals = union_all(
         [
-            first_deliveries(feed, ("sent_at", "amount", "class_label")),
-            first_deliveries(named, ("message_id", "reviewed_at", "verdict"), key="review_id"),
+            feed.select("message_id", "sent_at", "amount", "class_label"),
+            named.select("review_id", "message_id", "reviewed_at", "verdict"),
         ]
     )
 
@@ -37,12 +38,14 @@ def match_reviews(
         return where_in(warehouse.read(relation), "dated", dates)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        new_messages = arrived.where("review_id IS NULL").selectExpr(
+        sent = arrived.where("review_id IS NULL").selectExpr(
             "message_id", "sent_at", "amount", "class_label", "date(sent_at) AS dated"
         )
-        new_reviews = arrived.where("review_id IS NOT NULL").selectExpr(
+        reviewed = arrived.where("review_id IS NOT NULL").selectExpr(
             "review_id", "message_id", "reviewed_at", "verdict", "date(reviewed_at) AS dated"
         )
+        new_messages = first_deliveries(warehouse, _JOB, sent, batch)
+        new_reviews = first_deliveries(warehouse, _JOB, reviewed, batch, "review_id", "reviewed_at")
         append_once(warehouse, _SEEN_MESSAGES, new_messages, batch, by=["dated"])
         append_once(warehouse, _SEEN_REVIEWS, new_reviews, batch, by=["dated"])
         waiting = filed_near(_SEEN_REVIEWS, new_messages, 1).where(F.col("batch") < batch)
@@ -52,7 +55,7 @@ def match_reviews(
         ]
         append_once(warehouse, REVIEW_MATCHES, union_all(matches), batch)
 
-    return start("match_reviews", arrivals, warehouse, store, every)
+    return start(_JOB, arrivals, warehouse, store, every)
 
 
 def _matches(reviews: DataFrame, messages: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def failing_after(warehouse: Warehouse, writes: int) -> Iterator[None]:
         return write_then_fail
 
     with pytest.MonkeyPatch.context() as patch:
-        for method in ("replace", "overwrite_partitions"):
+        for method in ("replace", "overwrite_partitions", "overwrite_parts"):
             patch.setattr(warehouse, method, counted(getattr(warehouse, method)))
         yield
 

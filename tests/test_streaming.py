@@ -1,7 +1,6 @@
 """Each stream gets shuffled input in several batches, with a stop and a crash on the way."""
 
 import shutil
-import time
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +12,10 @@ from cardsieve.functions.measures import decimals_as_doubles
 from cardsieve.learning import scorecard
 from cardsieve.quality.sql import JUDGED_LINES, REJECTED_LINES
 from cardsieve.schema import KEY_FEATURES
-from cardsieve.session import REDELIVERY_HORIZON
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.sql import MESSAGES
 from cardsieve.sources.tables import read_raw, read_table, stream_table
-from cardsieve.streaming import ingest, marts, monitors, queries, sql, verdicts
+from cardsieve.streaming import facts, ingest, marts, monitors, queries, sql, verdicts
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -33,7 +31,7 @@ FEED = "transaction_feed"
 
 @pytest.fixture
 def rough_ride(spark, warehouse, awkward_dir, tmp_path):
-    """Run a job as its input arrives part by part; the second batch crashes after one write."""
+    """Run a job as its input arrives part by part; the second batch crashes between writes."""
 
     def run(job, *tables):
         def deliver(part):
@@ -49,8 +47,10 @@ def rough_ride(spark, warehouse, awkward_dir, tmp_path):
         deliver(2)
         catch_up(warehouse)
         deliver(0)
-        with failing_after(warehouse, 1), pytest.raises(StreamingQueryException, match="Outage"):
-            catch_up(warehouse)
+        for writes in (1, 2):
+            crash = pytest.raises(StreamingQueryException, match="Outage")
+            with failing_after(warehouse, writes), crash:
+                catch_up(warehouse)
         deliver(1)
         restarted = reopened(warehouse)
         catch_up(restarted)
@@ -74,14 +74,6 @@ def feed_in_steps(spark, warehouse, tmp_path):
     return step
 
 
-@pytest.fixture
-def horizon(spark, request):
-    if request.param:
-        spark.conf.set(REDELIVERY_HORIZON, request.param)
-    yield
-    spark.conf.unset(REDELIVERY_HORIZON)
-
-
 def assert_stored(warehouse, relation, statement, data_dir):
     columns = run_sql(statement, data_dir).schema.names
     stored = decimals_as_doubles(warehouse.read(relation)).select(columns)
@@ -91,7 +83,7 @@ def assert_stored(warehouse, relation, statement, data_dir):
 @pytest.mark.parametrize(
     "job, relation, statement",
     [
-        (marts.maintain_facts, marts.LIVE_FACTS, sql.SCORED_MESSAGES),
+        (marts.maintain_facts, facts.LIVE_FACTS, sql.SCORED_MESSAGES),
         (marts.maintain_report, marts.LIVE_REPORT, sql.FEED_REPORT),
         (monitors.alert_on_fraud_rate, monitors.OPEN_ALERTS, sql.ALERTING_WINDOWS),
         (monitors.monitor_quality, monitors.FEED_QUALITY, sql.FAULTS_BY_PERIOD),
@@ -99,8 +91,6 @@ def assert_stored(warehouse, relation, statement, data_dir):
     ],
     ids=["facts", "report", "alerts", "quality", "bursts"],
 )
-@pytest.mark.parametrize("horizon", [None, "1 day"], indirect=True)
-@pytest.mark.usefixtures("horizon")
 def test_stored_table_equals_the_batch_answer(rough_ride, awkward_dir, job, relation, statement):
     assert_stored(rough_ride(job, FEED), relation, statement, awkward_dir)
 
@@ -174,21 +164,61 @@ def test_alert_is_withdrawn_when_the_rate_falls_below_the_ceiling(feed_in_steps)
     assert alerts(message(20)) == []
 
 
-@pytest.mark.parametrize("horizon", ["1 second"], indirect=True)
-@pytest.mark.usefixtures("horizon")
-def test_redelivery_horizon_bounds_the_state_and_drops_no_late_message(
-    spark, warehouse, feed_in_steps
-):
-    def count(*messages):
-        rows = feed_in_steps(monitors.monitor_quality, monitors.FEED_QUALITY, messages)
-        return sum(row.messages for row in rows)
-
-    assert count(message(1, 900_000), message(1, 900_000), message(2, 900_000)) == 2
-    time.sleep(2)
-    assert count(message(3, 0)) == 3
-    state = spark.read.format("statestore").option("operatorId", 1)
-    remembered = state.load(f"{warehouse.root}/checkpoints/monitor_quality").select("key.*")
-    assert remembered.collect() == [(3,)]
+def test_redelivery_counts_once_however_late_and_needs_no_state(spark, warehouse, feed_in_steps):
+    jobs = []
+
+    def job(*arguments):
+        jobs.append(ingest.ingest_feed(*arguments))
+        return jobs[-1]
+
+    first, a_year_later = message(1), message(2, 365 * 86400)
+    for deliveries in ([first, first], [a_year_later], [first]):
+        stored = feed_in_steps(job, ingest.FEED_MESSAGES, deliveries)
+    assert [row.message_id for row in stored] == [1, 2]
+    assert jobs[-1].lastProgress["stateOperators"] == []
+    assert "MapInArrow" not in jobs[-1]._jsq.explainInternal(False)
+
+
+def test_batch_rewrites_only_the_slots_from_its_earliest_message_on(warehouse, feed_in_steps):
+    times = [100, 1000, 1900, 2800, 3700, -5, None]
+
+    def deliver(*messages):
+        rows = feed_in_steps(marts.maintain_facts, facts.LIVE_FACTS, messages)
+        return rows, set(warehouse.read(facts.LIVE_FACTS).inputFiles())
+
+    _, before = deliver(*(message(n, time) for n, time in enumerate(times)))
+    for n, (time, slots) in enumerate({3000: [3], 1850: [2, 3], -2000: [-3, -1]}.items(), 7):
+        rows, after = deliver(message(n, time))
+        assert {path.split("/")[-2] for path in before ^ after} == {f"slot={s}" for s in slots}
+        before = after
+    assert [row.velocity_1h for row in rows] == [1, 2, 4, 5, 1, 2, 1, 6, 3, 1]
+
+    with failing_after(warehouse, 4), pytest.raises(StreamingQueryException, match="Outage"):
+        deliver(message(10, 950))
+    assert [row.velocity_1h for row in deliver()[0]] == [1, 3, 5, 6, 1, 2, 1, 7, 4, 1, 2]
+
+
+def test_components_are_fetched_only_where_a_new_message_ties(feed_in_steps, monkeypatch):
+    fetched, with_tie_breaks = [], facts.with_tie_breaks
+
+    def watched(*arguments):
+        rows = with_tie_breaks(*arguments)
+        fetched.append(sorted(row.message_id for row in rows.collect() if row.components))
+        return rows
+
+    monkeypatch.setattr(facts, "with_tie_breaks", watched)
+    stored = [message(1, 10, v9=None), message(2, 10), message(3, 20), message(4, 30)]
+    for messages in (stored, [message(5, 5), message(6, 20, v28=0.0)]):
+        rows = feed_in_steps(marts.maintain_facts, facts.LIVE_FACTS, messages)
+    assert fetched == [[1, 2], [3, 6]]
+    assert [row.velocity_1h for row in rows] == [3, 2, 5, 6, 1, 4]
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_batch_that_touches_only_a_large_null_hour(feed_in_steps):
+    for messages in ([message(n, None, n) for n in range(2, 61)], [message(1, None, 1)]):
+        rows = feed_in_steps(marts.maintain_facts, facts.LIVE_FACTS, messages)
+    assert [row.velocity_1h for row in rows] == list(range(1, 61))
 
 
 def test_late_fraud_joins_two_bursts(feed_in_steps):
