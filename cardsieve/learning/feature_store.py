@@ -29,15 +29,21 @@ FEATURE_NAMES = ("transactions", "labelled", "fraud_cases", "fraud_share")
 class FeatureVersion:
     """One definition of the features. A changed definition gets a new number, never new values.
 
-    Values cover the last ``window_days`` days and may be served for ``ttl_days`` days.
+    Values cover the last ``window_days`` days and may be served for ``ttl_days`` days. Without a
+    window they cover all time, so every verdict counts however late it comes; such values are
+    published on the days on which something is learned about their amount.
     """
 
     number: int
-    window_days: int
+    window_days: int | None
     ttl_days: int
 
 
-VERSIONS = (FeatureVersion(1, window_days=1, ttl_days=3), FeatureVersion(2, 7, ttl_days=2))
+VERSIONS = (
+    FeatureVersion(1, window_days=1, ttl_days=3),
+    FeatureVersion(2, window_days=7, ttl_days=2),
+    FeatureVersion(3, window_days=None, ttl_days=90),
+)
 
 
 def knowledge_ledger(
@@ -77,6 +83,20 @@ def knowledge_ledger(
     )
 
 
+def ledger_days(ledger: DataFrame, longest_silence: int = 30) -> tuple[int, int]:
+    """The last day on which anything counts, and the day that the data takes for the present.
+
+    The present is the last day of the activity around the busiest day. What is dated beyond a
+    longer silence than ``longest_silence`` days is taken for a wrong clock, and does not move it.
+    """
+    entries = dict(ledger.groupBy(_counts_from()).count().collect()) or {0: 0}
+    present = max(sorted(entries), key=entries.get)
+    for day in sorted(entries):
+        if present < day <= present + longest_silence:
+            present = day
+    return max(entries), present
+
+
 @dataclass(frozen=True)
 class FeatureStore:
     """The offline history, partitioned by version and day, and the serving table made from it."""
@@ -110,13 +130,14 @@ class FeatureStore:
         lifetimes = ", ".join(f"{v.number}, {v.ttl_days}" for v in self.versions)
         expiry = F.expr(f"as_of_day + map({lifetimes})[feature_version]")
         longest = max(version.ttl_days for version in self.versions)
+        days = f"greatest(as_of_day + 1, {first_day}), least(expires_after_day, {last_day})"
         newest = F.max(F.struct("as_of_day", "expires_after_day", *FEATURE_NAMES))
         return (
             self.warehouse.read(OFFLINE_FEATURES)
             .where(F.col("as_of_day").between(first_day - longest, last_day - 1))
             .withColumn("expires_after_day", expiry)
-            .withColumn("valid_on", F.expr("explode(sequence(as_of_day + 1, expires_after_day))"))
-            .where(F.col("valid_on").between(first_day, last_day))
+            .where(F.col("expires_after_day") >= first_day)
+            .withColumn("valid_on", F.expr(f"explode(sequence({days}))"))
             .groupBy("feature_version", "amount", "valid_on")
             .agg(newest.alias("newest"))
             .select("feature_version", "amount", "valid_on", "newest.*")
@@ -144,14 +165,29 @@ def _entries(
     )
 
 
+def _counts_from() -> Column:
+    """The first day on which an entry has both happened and become known."""
+    return F.greatest("elapsed_day", "known_day").alias("as_of_day")
+
+
 def _snapshots(ledger: DataFrame, version: FeatureVersion, first: int, last: int) -> DataFrame:
-    in_window = F.sequence("elapsed_day", F.col("elapsed_day") + version.window_days - 1)
+    counts = FEATURE_NAMES[:-1]
+    sums = [F.sum(name).alias(name) for name in counts]
+    if version.window_days is None:
+        so_far = Window.partitionBy("amount").orderBy("as_of_day")
+        daily = ledger.groupBy("amount", _counts_from()).agg(*sums)
+        totals = daily.withColumns({name: F.sum(name).over(so_far) for name in counts})
+    else:
+        in_window = F.sequence("elapsed_day", F.col("elapsed_day") + version.window_days - 1)
+        totals = (
+            ledger.where(F.col("elapsed_day").between(first - version.window_days + 1, last))
+            .withColumn("as_of_day", F.explode(in_window))
+            .where("as_of_day >= known_day")
+            .groupBy("amount", "as_of_day")
+            .agg(*sums)
+        )
     return (
-        ledger.where(F.col("elapsed_day").between(first - version.window_days + 1, last))
-        .withColumn("as_of_day", F.explode(in_window))
-        .where(F.col("as_of_day").between(F.greatest("known_day", F.lit(first)), last))
-        .groupBy("amount", "as_of_day")
-        .agg(*(F.sum(name).alias(name) for name in FEATURE_NAMES[:-1]))
+        totals.where(F.col("as_of_day").between(first, last))
         .withColumn("fraud_share", F.try_divide("fraud_cases", "labelled"))
         .withColumn("feature_version", F.lit(version.number))
     )

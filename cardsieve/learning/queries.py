@@ -1,7 +1,6 @@
 """The features, statistics and models, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.learning import (
     forecast,
@@ -12,25 +11,28 @@ from cardsieve.learning import (
     unlabelled,
     validation,
 )
-from cardsieve.learning.feature_store import FeatureStore, knowledge_ledger
+from cardsieve.learning.feature_store import FeatureStore, knowledge_ledger, ledger_days
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.schema import KEY_FEATURES
-from cardsieve.sources.scratch import materialize, temporary_results
+from cardsieve.sources.scratch import materialize, stores_result, temporary_results
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 from cardsieve.sources.warehouse import Warehouse
 
 
+@stores_result
 def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk from a true trailing one-hour count, instead of one that starts again every hour."""
     return signals.rolling_risk(read_raw(spark, data_dir))
 
 
+@stores_result
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity and fraud signals for each message, drawn only from what happened before it."""
     messages = read_messages(spark, data_dir, *SHORT_ORDER)
     return signals.signals_before(messages, read_raw(spark, data_dir))
 
 
+@stores_result
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates fraud, to test the choice of key components."""
     return statistics.separation_by_feature(read_raw(spark, data_dir))
@@ -41,6 +43,7 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlations(read_raw(spark, data_dir))
 
 
+@stores_result
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme values per feature, by a measure they cannot distort, and how many are fraud."""
     return statistics.outliers(read_raw(spark, data_dir))
@@ -87,11 +90,13 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.classify(warehouse, read_table(spark, data_dir, "transaction_feed"))
 
 
+@stores_result
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard, retrained daily on the past, against the hand-written rule on the next day."""
     return validation.walk_forward(read_raw(spark, data_dir))
 
 
+@stores_result
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two strongest fraud signals as monotone lookup tables of fraud probability."""
     return validation.calibrate(read_raw(spark, data_dir))
@@ -113,12 +118,18 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_last_day(read_raw(spark, data_dir))
 
 
-def feature_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the latest day's price-point features, backfill the rest, and serve them."""
-    store, last_day = _filled_store(spark, data_dir)
-    return store.serve(last_day + 1)
+def feature_store_publish(
+    spark: SparkSession, data_dir: str, serving_day: int | None = None
+) -> DataFrame:
+    """Publish the price-point features of every day, and serve those that have not expired.
 
+    The serving day defaults to the one after the data's present; see ``ledger_days``.
+    """
+    store, present = _filled_store(spark, data_dir)
+    return store.serve(present + 1 if serving_day is None else serving_day)
 
+
+@stores_result
 def feature_store_lookup(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """Each message with the stored features of its amount as they were served on its day."""
     store, _ = _filled_store(spark, data_dir)
@@ -126,13 +137,13 @@ def feature_store_lookup(spark: SparkSession, data_dir: str, version: int = 2) -
 
 
 def _filled_store(spark: SparkSession, data_dir: str) -> tuple[FeatureStore, int]:
-    """A store that holds every day up to the last on which something happened, and that day."""
+    """A store with every day on which something happened or became known, and the present day."""
     store = FeatureStore(Warehouse.scratch(spark))
     messages = read_messages(spark, data_dir, "sent_at", *SHORT_ORDER)
     reviews = read_table(spark, data_dir, "label_reviews")
     with temporary_results():
         ledger = materialize(knowledge_ledger(read_raw(spark, data_dir), messages, reviews))
-        last_day = ledger.agg(F.max("elapsed_day")).first()[0] or 0
-        store.publish(ledger, last_day, last_day)
-        store.publish(ledger, 0, last_day - 1)
-    return store, last_day
+        last_day, present = ledger_days(ledger)
+        store.publish(ledger, present, last_day)
+        store.publish(ledger, 0, present - 1)
+    return store, present

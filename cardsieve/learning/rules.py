@@ -38,13 +38,18 @@ def extreme_patterns(
     """Sets of extreme components that recur among frauds, with their lift.
 
     A row's extremes are the bits of one number, two per component, so rows with the same
-    extremes are counted together before any subsets are formed.
+    extremes are counted together before any subsets are formed. An extreme that is too rare among
+    frauds to be in any pattern is masked out first.
     """
     labelled = transactions.where(is_labelled())
     census = take_census(labelled, COMPONENTS)
     names = [f"{name}_{side}" for name in COMPONENTS for side in ("low", "high")]
     bits = " + ".join(_extreme_bit(s, 2 * n, deviations) for n, s in enumerate(census.scales))
-    sets = labelled.groupBy(F.expr(bits).alias("extremes")).agg(
+    least_frauds = max(2, -(-least_percent * census.frauds // 100))
+    frauds = labelled.where(is_fraud()).select(F.expr(bits).alias("extremes"))
+    single = frauds.select(F.explode(_set_bits("extremes")).alias("bit")).groupBy("bit").count()
+    frequent = sum(1 << bit for bit, count in single.collect() if count >= least_frauds)
+    sets = labelled.groupBy(F.expr(f"({bits}) & {frequent}L").alias("extremes")).agg(
         F.count_if(is_fraud()).alias("frauds"), F.count("*").alias("total")
     )
 
@@ -54,7 +59,7 @@ def extreme_patterns(
         _with_subsets(sets, "extremes", longest)
         .groupBy("subset")
         .agg(F.sum("frauds").alias("fraud_rows"), F.sum("total").alias("all_rows"))
-        .where(f"fraud_rows >= 2 AND 100 * fraud_rows >= {least_percent * census.frauds}")
+        .where(F.col("fraud_rows") >= least_frauds)
         .select(
             F.array_join(pattern, ",").alias("pattern"),
             "fraud_rows",

@@ -60,12 +60,21 @@ _PRICE_POINT_HISTORY = f"""
         SELECT message_id, sent_at, amount, class_label, {DAY} AS elapsed_day
         FROM (FROM raw_transactions UNION ALL BY NAME FROM {MESSAGES})
         WHERE time_s >= 0 AND amount IS NOT NULL),
+    news AS (
+        SELECT DISTINCT amount, elapsed_day, known_day, greatest(elapsed_day, known_day) AS day
+        FROM (SELECT *, CAST(coalesce(CAST(greatest(sent_at, reviewed_at) AS DATE)
+                                      - DATE '2025-03-03', elapsed_day) AS INTEGER) AS known_day
+              FROM (FROM events UNION ALL BY NAME
+                    FROM events JOIN label_reviews USING (message_id) WHERE verdict IN (0, 1)))),
     in_window AS (
         SELECT *, TIMESTAMP '2025-03-03' + to_days(as_of_day + 1) AS day_end
         FROM (SELECT *, 1 AS feature_version, 3 AS ttl, elapsed_day AS as_of_day FROM events
               UNION ALL
-              SELECT *, 2, 2, CAST(elapsed_day + unnest(range(7)) AS INTEGER) FROM events)
-        WHERE as_of_day <= (SELECT max(elapsed_day) FROM events)),
+              SELECT *, 2, 2, CAST(elapsed_day + unnest(range(7)) AS INTEGER) FROM events
+              UNION ALL
+              SELECT events.*, 3, 90, day
+              FROM events JOIN (SELECT DISTINCT amount, day FROM news) USING (amount)
+              WHERE day >= elapsed_day)),
     history AS (
         SELECT feature_version, amount, as_of_day, as_of_day + ttl AS expires_after_day,
                count(*) AS transactions, {LABELLED} AS labelled, {FRAUD_CASES} AS fraud_cases,
@@ -77,8 +86,14 @@ _PRICE_POINT_HISTORY = f"""
               FROM in_window AS e WHERE sent_at IS NULL OR sent_at < day_end)
         GROUP BY 1, 2, 3, 4)"""
 
-SERVED_FEATURES = f"""{_PRICE_POINT_HISTORY}
-    SELECT * FROM history WHERE expires_after_day > (SELECT max(elapsed_day) FROM events)
+SERVED_FEATURES = f"""{_PRICE_POINT_HISTORY},
+    days AS (
+        SELECT day, count(*) AS entries, lead(day) OVER (ORDER BY day) - day AS silence
+        FROM news GROUP BY day)
+    SELECT * FROM history
+    WHERE (SELECT min(day) + 1 FROM days
+           WHERE day >= (SELECT first(day ORDER BY entries DESC, day) FROM days)
+               AND coalesce(silence > 30, true)) BETWEEN as_of_day + 1 AND expires_after_day
     QUALIFY as_of_day = max(as_of_day) OVER (PARTITION BY feature_version, amount)"""
 
 FEATURES_AS_SERVED = f"""{_PRICE_POINT_HISTORY}
