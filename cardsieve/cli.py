@@ -5,14 +5,15 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.investigation import queries as investigation_queries
 from cardsieve.learning import queries as learning_queries
 from cardsieve.learning import scorecard
-from cardsieve.plans import ingest, models, refresh
+from cardsieve.plans import dictionary, incremental, ingest, labels, migration, models, refresh
 from cardsieve.plans import queries as plan_queries
 from cardsieve.quality import queries as quality_queries
 from cardsieve.quality import suites
@@ -21,7 +22,7 @@ from cardsieve.quality.preload import ExtractRefused
 from cardsieve.relations import RAW
 from cardsieve.reports import queries as report_queries
 from cardsieve.session import session_builder
-from cardsieve.sources.database import Database
+from cardsieve.sources.database import RAW_TABLE, Database
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import read_table, stream_table
 from cardsieve.sources.warehouse import Warehouse
@@ -40,6 +41,8 @@ _QUERY_MODULES = (
     stream_queries,
 )
 
+_VERDICTS = (ExtractRefused, ChecksFailed, refresh.RefreshSuperseded, migration.MigrationFailed)
+
 _FEED_JOBS = {
     "ingest-feed": stream_ingest.ingest_feed,
     "facts": marts.maintain_facts,
@@ -59,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cardsieve").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ExtractRefused, ChecksFailed, refresh.RefreshSuperseded) as failure:
+    except _VERDICTS as failure:
         log.error("%s", failure)
         return 1
     except refresh.RefreshStopped as stop:
@@ -99,6 +102,9 @@ def _refresh(options: argparse.Namespace) -> None:
         options.retries,
         options.retry_wait,
         options.stop_after,
+        _database(options) if options.database_table else None,
+        options.database_table or RAW_TABLE,
+        options.document,
     ).run()
     print(result.outcome)
     if result.failure:
@@ -107,10 +113,40 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     """Refresh a table of the database that CARDSIEVE_JDBC_URL, _USER and _PASSWORD name."""
-    login = {key: os.environ.get(f"CARDSIEVE_JDBC_{key.upper()}") for key in ("user", "password")}
-    given = {key: value for key, value in login.items() if value}
-    database = Database(os.environ["CARDSIEVE_JDBC_URL"], given, options.connections)
-    print(database.replace_table(options.target, _warehouse(options).read(options.table)))
+    print(_database(options).replace_table(options.target, _warehouse(options).read(options.table)))
+
+
+def _check_database(options: argparse.Namespace) -> None:
+    """Run the raw checks on a table of that database, without loading it."""
+    database = _database(options)
+    _conclude(suites.check_database(_session(), database, options.target, _bounds(options)))
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge the feed into the gold tables day by day, then run the model checks."""
+    warehouse = _warehouse(options)
+    feed = read_table(warehouse.spark, options.tables, "transaction_feed")
+    incremental.merge_feed(warehouse, feed, options.since)
+    _conclude(suites.check_models(warehouse))
+
+
+def _merge_reviews(options: argparse.Namespace) -> None:
+    """Store the feed's new messages, and merge the investigators' verdicts into their labels."""
+    warehouse = _warehouse(options)
+    table = partial(read_table, warehouse.spark, options.tables)
+    labels.store_messages(warehouse, table("transaction_feed"))
+    labels.merge_reviews(warehouse, table("label_reviews"))
+
+
+def _document(options: argparse.Namespace) -> None:
+    """Publish the data dictionary of the raw table and the four models."""
+    dictionary.publish_dictionary(_warehouse(options))
+
+
+def _migrate(options: argparse.Namespace) -> None:
+    """Copy the warehouse to another folder through an export, and compare all rows."""
+    target = Warehouse.open(_session(), options.target, options.target_prefix)
+    _deliver(migration.migrate(_warehouse(options), options.export, target), options)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -171,8 +207,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=handler)
         return added
 
-    house, extract, bounds, tables, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    house, extract, bounds, tables, output, jdbc = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     house.add_argument("--warehouse", required=True, help="folder of the raw, silver, gold layers")
     house.add_argument("--prefix", default="", help="put before the layer names in the catalog")
@@ -189,21 +225,33 @@ def _parser() -> argparse.ArgumentParser:
     )
     tables.add_argument("--tables", required=True, help="folder of the input tables")
     output.add_argument("--output", help="write the whole result here as Parquet; else show it")
+    jdbc.add_argument("--connections", type=int, default=Database.connections)
 
     command(_ingest, house, extract).add_argument("--table", default=RAW)
     command(_check_raw, house, bounds)
     command(_build_models, house)
     command(_check_models, house)
-    daily = command(_refresh, house, extract, bounds)
+    daily = command(_refresh, house, extract, bounds, jdbc)
     daily.add_argument("--retries", type=int, default=refresh.DailyRefresh.retries)
     daily.add_argument(
         "--retry-wait", type=float, default=refresh.DailyRefresh.retry_wait_seconds, help="seconds"
     )
-    daily.add_argument("--stop-after", choices=refresh.STEPS)
-    export = command(_export, house)
+    daily.add_argument("--stop-after", choices=refresh.STEPS + refresh.OPTIONAL_STEPS)
+    daily.add_argument("--database-table", help="also load and check this table of the database")
+    daily.add_argument("--document", action="store_true", help="end with the data dictionary")
+    export = command(_export, house, jdbc)
     export.add_argument("target", help="the table in the database")
     export.add_argument("--table", default=RAW)
-    export.add_argument("--connections", type=int, default=Database.connections)
+    command(_check_database, bounds, jdbc).add_argument("target", help="the table in the database")
+    command(_merge, house, tables).add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="the first day of sending"
+    )
+    command(_merge_reviews, house, tables)
+    command(_document, house)
+    migrate = command(_migrate, house, output)
+    migrate.add_argument("export", help="the folder for the export")
+    migrate.add_argument("target", help="the folder of the new warehouse")
+    migrate.add_argument("--target-prefix", default="migrated_")
     command(_train, house)
     stream = command(_stream, house, tables)
     stream.add_argument("job", choices=[*_FEED_JOBS, "ingest-lines", "verdicts"])
@@ -232,6 +280,12 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return models.open_warehouse(_session(), options.warehouse, options.prefix)
 
 
+def _database(options: argparse.Namespace) -> Database:
+    login = {key: os.environ.get(f"CARDSIEVE_JDBC_{key.upper()}") for key in ("user", "password")}
+    given = {key: value for key, value in login.items() if value}
+    return Database(os.environ["CARDSIEVE_JDBC_URL"], given, options.connections)
+
+
 def _bound(text: str) -> int | None:
     return None if text == "none" else int(text)
 

@@ -5,31 +5,37 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.investigation import leads, lookalikes
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.schema import KEY_COMPONENTS, KEY_FEATURES
+from cardsieve.sources.scratch import stores_result
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 
 
+@stores_result
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest HIGH-risk transactions of every hour."""
     return leads.largest_high_risk(read_raw(spark, data_dir))
 
 
+@stores_result
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether investigators keep up: HIGH-risk messages opened, closed and still open, by hour."""
     messages = read_messages(spark, data_dir, "sent_at", *SHORT_ORDER)
     return leads.open_cases(messages, read_table(spark, data_dir, "label_reviews"))
 
 
+@stores_result
 def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same charge posted several times in quick succession: double billing, or a replay."""
     return leads.charge_chains(read_raw(spark, data_dir))
 
 
+@stores_result
 def similar_known_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three confirmed frauds that most resemble each message of the feed."""
     messages = read_messages(spark, data_dir, *KEY_COMPONENTS)
     return lookalikes.nearest_frauds(messages, read_raw(spark, data_dir))
 
 
+@stores_result
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of look-alike messages around known frauds, grouped into cases."""
     messages = read_messages(spark, data_dir, "time_s", *KEY_FEATURES, "class_label")
@@ -37,6 +43,7 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("message_id", "ring_id", "ring_size", "ring_frauds", "ring_volume")
 
 
+@stores_result
 def suspicion_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probably missed frauds: messages that a chain of look-alikes ties to a confirmed one."""
     messages = read_messages(spark, data_dir, "time_s", *KEY_FEATURES, "class_label")

@@ -29,7 +29,11 @@ def ranked_verdict(*more: str) -> Column:
 
 
 def store_messages(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Store whole days of distinct messages, as yet without a verdict, by the day of sending."""
+    """Add the messages that are not stored yet, without a verdict, under their day of sending.
+
+    Stored messages keep their verdicts, so a late, repeated or interrupted call is safe.
+    """
+    _apply_pending(warehouse)
     no_review = "struct<reviewed_at:timestamp_ntz,review_id:bigint,verdict:smallint,remark:string>"
     rows = messages.selectExpr(
         "message_id",
@@ -39,7 +43,9 @@ def store_messages(warehouse: Warehouse, messages: DataFrame) -> None:
         f"CAST(NULL AS {no_review}) AS review",
         "CAST(sent_at AS DATE) AS sent_on",
     )
-    warehouse.overwrite_partitions(LABELLED_MESSAGES, rows, ["sent_on"])
+    warehouse.create_if_absent(LABELLED_MESSAGES, rows.schema, ["sent_on"])
+    stored = where_in(warehouse.read(LABELLED_MESSAGES), "sent_on", rows)
+    warehouse.append(LABELLED_MESSAGES, rows.distinct().join(stored, "message_id", "left_anti"))
 
 
 def merge_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:

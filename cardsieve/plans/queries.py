@@ -5,6 +5,7 @@ Each runs in a scratch warehouse of its own and returns what it stored there.
 
 from collections.abc import Iterator
 from contextlib import suppress
+from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,17 @@ from cardsieve.functions.measures import decimals_as_doubles, total
 from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.operators.hourly import report_from_transactions
 from cardsieve.operators.velocity import SHORT_ORDER, with_risk, with_velocity
-from cardsieve.plans import extract_history, incremental, ingest, labels, models
+from cardsieve.plans import extract_history, incremental, ingest, labels, migration, models
+from cardsieve.plans.dictionary import DICTIONARY, publish_dictionary
 from cardsieve.plans.refresh import DailyRefresh, RefreshStopped
 from cardsieve.quality import suites
 from cardsieve.quality.preload import ExtractRefused
 from cardsieve.relations import FACTS, FEATURE_TABLE, RAW, REPORT, STAGING
 from cardsieve.schema import RAW_SCHEMA, VALUE_COLUMNS
-from cardsieve.sources.database import Database, range_slices
+from cardsieve.sources.database import RAW_TABLE, Database
 from cardsieve.sources.extracts import Extract
 from cardsieve.sources.landing import Delivery, Landing
-from cardsieve.sources.scratch import scratch_path, temporary_results
+from cardsieve.sources.scratch import scratch_path, stores_result, temporary_results
 from cardsieve.sources.tables import local_table, read_messages, read_raw, read_table, table_path
 from cardsieve.sources.warehouse import Warehouse
 
@@ -59,8 +61,10 @@ def ingest_stamp(
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a raw table that already holds a load; the new rows take the old ones' place."""
-    return _warehouse_over_raw(spark, data_dir).replace(RAW, read_raw(spark, data_dir))
+    """Replace a raw table that holds another load, the feed's; none of the old rows is left."""
+    warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "transaction_feed")
+    warehouse.replace(RAW, feed.selectExpr(*VALUE_COLUMNS, "sent_at AS ingested_at"))
+    return warehouse.replace(RAW, read_raw(spark, data_dir))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,17 +209,15 @@ def database_load(
     spark: SparkSession,
     data_dir: str,
     database: Database | None = None,
-    table: str = "raw_transactions",
+    table: str = RAW_TABLE,
 ) -> DataFrame:
     """Refresh a database table twice, and total by hour what a SQL query reads back from it."""
     database = database or Database.embedded(spark)
     raw = read_raw(spark, data_dir)
     database.replace_table(table, raw)
     database.replace_table(table, raw)
-    shares = [part / database.connections for part in range(1, database.connections)]
-    slices = range_slices('"time_s"', raw.approxQuantile("time_s", shares, 0.01))
     return (
-        database.query(spark, f"SELECT * FROM {table}", slices)
+        database.read_table(spark, table, "time_s")
         .groupBy(elapsed_hour())
         .agg(
             F.count("*").alias("row_count"),
@@ -226,31 +228,65 @@ def database_load(
     )
 
 
+def database_gate(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    table: str = RAW_TABLE,
+    bounds: suites.RowBounds = suites.ANY_ROWS,
+) -> DataFrame:
+    """Load each accepted extract into a database table, and run the raw checks on that table."""
+    database, rows = database or Database.embedded(spark), []
+    for delivery in _deliveries(spark, data_dir):
+        with suppress(ExtractRefused):
+            ingest.load_database(spark, database, table, delivery.path, delivery.run_at)
+            report = suites.check_database(spark, database, table, bounds)
+            passed = not report.failures
+            rows += [(delivery.file_id, *astuple(result)[1:], passed) for result in report.results]
+    return local_table(
+        spark,
+        rows,
+        "file_id bigint, check_name string, column_name string, observed double, passed boolean, "
+        "suite_passed boolean",
+    )
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and publish the data dictionary of all its layers."""
+    warehouse = _built_warehouse(spark, data_dir)
+    publish_dictionary(warehouse)
+    return warehouse.read(DICTIONARY)
+
+
+def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, move it through an export, and compare both copies day by day."""
+    source = _built_warehouse(spark, data_dir)
+    return migration.migrate(source, scratch_path(spark, "export"), Warehouse.scratch(spark))
+
+
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the gold tables of the raw load, merge in the feed day by day, return the report."""
-    warehouse = Warehouse.scratch(spark)
-    incremental.merge_batch(warehouse, "initial", read_raw(spark, data_dir))
-    sent_on = F.col("sent_at").cast("date").alias("sent_on")
-    days = read_table(spark, data_dir, "transaction_feed").select(sent_on).distinct()
-    messages = read_messages(spark, data_dir, "sent_at", *VALUE_COLUMNS)
-    for (day,) in days.orderBy("sent_on").toLocalIterator():
-        batch = messages.where(sent_on == day).selectExpr(*VALUE_COLUMNS, "sent_at AS ingested_at")
-        incremental.merge_batch(warehouse, day.isoformat(), batch)
-    return decimals_as_doubles(warehouse.read(incremental.CURRENT_REPORT))
+    """Build the gold tables of the raw load, merge in the feed day by day, return the report."""
+    warehouse = _warehouse_over_raw(spark, data_dir)
+    models.build_all(warehouse)
+    incremental.merge_feed(warehouse, read_table(spark, data_dir, "transaction_feed"))
+    return decimals_as_doubles(warehouse.read(REPORT))
 
 
+@stores_result
 def late_row_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published velocities and risk levels that change once the feed is counted too."""
     late = read_messages(spark, data_dir, *SHORT_ORDER)
     return incremental.risk_changes(read_raw(spark, data_dir), late)
 
 
+@stores_result
 def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each full refresh adds, removes and relabels."""
     extracts = extract_history.ParsedExtracts.of(Landing.read(spark, data_dir))
     return extract_history.diff_extracts(extracts)
 
 
+@stores_result
 def extract_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each transaction was present in the successful extracts, and with which label."""
     extracts = extract_history.ParsedExtracts.of(Landing.read(spark, data_dir))
@@ -265,12 +301,13 @@ def extract_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_review_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Store the feed's messages, merge in the verdicts batch by batch, and return the labels."""
     warehouse = Warehouse.scratch(spark)
-    labels.store_messages(warehouse, read_messages(spark, data_dir, "sent_at", *SHORT_ORDER))
+    labels.store_messages(warehouse, read_table(spark, data_dir, "transaction_feed"))
     for batch in labels.in_periods(read_table(spark, data_dir, "label_reviews"), batches):
         labels.merge_reviews(warehouse, batch)
     return labels.current_labels(warehouse)
 
 
+@stores_result
 def fraud_rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's fraud figures mature as verdicts arrive."""
     messages = read_messages(spark, data_dir, "sent_at", *SHORT_ORDER)
@@ -308,6 +345,13 @@ def _warehouse_over_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace(RAW, read_raw(spark, data_dir))
+    models.build_all(warehouse)
+    return warehouse
+
+
 def _warehouse_with_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     with temporary_results():

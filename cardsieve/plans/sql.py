@@ -220,3 +220,43 @@ FRAUD_BY_AGE = f"""
           QUALIFY row_number() OVER (
               PARTITION BY m.message_id, age_days ORDER BY reviewed_at DESC, review_id DESC) = 1)
     GROUP BY 1, 2"""
+
+DATABASE_CHECKS = f"""{_RUNS},
+    counted AS (
+        SELECT file_id, count(line_id) AS n,
+               [{", ".join(f"count(line_id) - count({name})" for name in VALUE_COLUMNS)}] AS nulls,
+               [count(*) FILTER (class_label NOT IN (0, 1)), count(*) FILTER (amount < 0),
+                count(*) FILTER (time_s < 0)] AS offences
+        FROM runs LEFT JOIN loaded USING (file_id) WHERE verdict = 'accepted' GROUP BY file_id)
+    SELECT *, (observed = 0) <> (check_name = 'row_count') AS passed,
+           bool_and(passed) OVER (PARTITION BY file_id) AS suite_passed
+    FROM (SELECT file_id,
+                 unnest({["row_count", *["not_null"] * 31, "accepted_values", "range", "range"]})
+                     AS check_name,
+                 unnest({["*", *VALUE_COLUMNS, "class_label", "amount", "time_s"]}) AS column_name,
+                 CAST(unnest([n] || nulls || offences) AS DOUBLE) AS observed
+          FROM counted)"""
+
+_MIGRATED = (
+    ("raw.transactions", RAW_ROWS, "time_s / 86400", "amount"),
+    *(
+        (relation, rows, "transaction_time_seconds / 86400", "transaction_amount")
+        for relation, rows in (
+            ("silver.stg_transactions", STAGED_ROWS),
+            ("silver.int_fraud_features", FEATURE_ROWS),
+            ("gold.fraud_mart", FACT_ROWS),
+        )
+    ),
+    ("gold.reporting_mart", HOURLY_REPORT, "transaction_hour / 24", "total_transaction_volume"),
+)
+
+MIGRATED_DAYS = " UNION ALL ".join(
+    f"""
+    SELECT '{relation}' AS relation_name, CAST(floor({days}) AS INTEGER) AS elapsed_day,
+           count(*) AS source_rows, count(*) AS target_rows,
+           CAST(sum(len(cells) - list_count(cells)) AS BIGINT) AS null_cells,
+           coalesce(sum({money}), 0) AS volume, CAST(0 AS BIGINT) AS mismatched_rows
+    FROM (SELECT *, json_extract_string(to_json(stored), '$.*') AS cells FROM ({rows}) AS stored)
+    GROUP BY 2"""
+    for relation, rows, days, money in _MIGRATED
+)

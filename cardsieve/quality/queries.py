@@ -9,7 +9,7 @@ from cardsieve.quality import checks, declared, preload, profiles, quarantine, s
 from cardsieve.quality.checks import Check
 from cardsieve.schema import FEATURES, VALUE_COLUMNS
 from cardsieve.sources.landing import Landing
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.scratch import materialize, stores_result
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 from cardsieve.sources.warehouse import Warehouse
 
@@ -77,9 +77,12 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the hourly report has each hour once."""
-    report = report_from_transactions(read_raw(spark, data_dir))
-    return _report(report, checks.unique("transaction_hour"))
+    """Whether the hourly report has each hour once, and the feed each message."""
+    hours = _report(
+        report_from_transactions(read_raw(spark, data_dir)), checks.unique("transaction_hour")
+    )
+    feed = read_table(spark, data_dir, "transaction_feed")
+    return hours.union(_report(feed, checks.unique("message_id")))
 
 
 def check_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +113,7 @@ def check_failure_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace(declared.FAILURE_VALUES, offenders)
 
 
+@stores_result
 def learned_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range checks learned from the raw load, and how many feed messages each would object to."""
     rules = materialize(declared.suggest_ranges(read_raw(spark, data_dir)))
@@ -136,6 +140,7 @@ def hourly_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.score_hours(read_raw(spark, data_dir))
 
 
+@stores_result
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every input column, as a basis for check limits."""
     return profiles.profile_columns(read_raw(spark, data_dir))
@@ -146,6 +151,7 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.find_duplicates(read_raw(spark, data_dir))
 
 
+@stores_result
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution has moved, day by day, from the first day."""
     return profiles.population_stability(read_raw(spark, data_dir))

@@ -71,6 +71,13 @@ UNIQUE_HOUR_CHECK = violations(
     f"(SELECT count(transaction_hour) AS n FROM ({HOURLY_REPORT}) GROUP BY transaction_hour)",
 )
 
+UNIQUENESS_CHECKS = f"{UNIQUE_HOUR_CHECK} UNION ALL " + violations(
+    "unique",
+    "message_id",
+    "n > 1",
+    "(SELECT count(*) AS n FROM transaction_feed GROUP BY message_id)",
+)
+
 OVERALL_FRAUD_RATE = f"""
     SELECT count(*) AS transactions, count(class_label) AS labelled, {FRAUD_RATE} AS fraud_rate_pct,
            coalesce(fraud_rate_pct < 5, true) AS passed

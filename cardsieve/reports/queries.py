@@ -8,6 +8,7 @@ from cardsieve.functions.measures import decimals_as_doubles
 from cardsieve.functions.risk import DEFAULT_TIERS
 from cardsieve.operators.hourly import hourly_totals, report_from_transactions
 from cardsieve.reports import risk, sketches, traffic
+from cardsieve.sources.scratch import stores_result
 from cardsieve.sources.tables import read_raw, read_table
 from cardsieve.sources.warehouse import Warehouse
 
@@ -64,6 +65,7 @@ def first_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(traffic.earliest_hours(read_raw(spark, data_dir)))
 
 
+@stores_result
 def hourly_dense_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free hourly series that shows outages, with rolling and cumulative fraud figures."""
     return traffic.dense_trend(read_raw(spark, data_dir))
@@ -74,11 +76,13 @@ def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_rhythm(read_raw(spark, data_dir))
 
 
+@stores_result
 def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact hourly medians and tail amounts, which the report's mean hides."""
     return traffic.hourly_percentiles(read_raw(spark, data_dir))
 
 
+@stores_result
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes whose traffic far exceeds the hour before: attacks, or batch postings."""
     return traffic.find_spikes(read_raw(spark, data_dir))
@@ -104,16 +108,19 @@ def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.record_reasons(Warehouse.scratch(spark), read_raw(spark, data_dir))
 
 
+@stores_result
 def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate set of thresholds replayed on the labelled history."""
     return risk.backtest(read_raw(spark, data_dir), read_table(spark, data_dir, "risk_rules"))
 
 
+@stores_result
 def amount_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the HIGH level for every possible amount threshold."""
     return risk.threshold_curve(read_raw(spark, data_dir))
 
 
+@stores_result
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of 100 transactions per risk level, for a compliance audit."""
     return risk.sample_levels(read_raw(spark, data_dir), seed=seed)

@@ -1,15 +1,19 @@
 """Incremental merges end in the same tables however they are split, repeated or interrupted."""
 
+from dataclasses import astuple
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve import cli
 from cardsieve.functions.measures import decimals_as_doubles
 from cardsieve.operators.velocity import SHORT_ORDER
-from cardsieve.plans import incremental, labels, sql
+from cardsieve.plans import incremental, labels, models, sql
 from cardsieve.plans.extract_history import LabelHistory, ParsedExtracts
+from cardsieve.quality import suites
+from cardsieve.relations import FACTS, RAW, REPORT
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 from tests.support import (
@@ -22,6 +26,7 @@ from tests.support import (
     reopened,
     run_sql,
     transaction,
+    write_tables,
 )
 
 
@@ -30,35 +35,76 @@ def rewritten(before, after):
     return {path.split("/")[-2] for path in set(before) ^ set(after)}
 
 
+def build(warehouse, raw):
+    warehouse.replace(RAW, raw)
+    models.build_all(warehouse)
+
+
+def timed(spark, times, amount=1.0):
+    return frame(spark, "raw_transactions", (transaction(time, amount) for time in times))
+
+
 def test_batches_end_in_a_full_rebuild(spark, warehouse, awkward_dir):
     raw = read_raw(spark, awkward_dir)
-    incremental.merge_batch(warehouse, "initial", raw.where("v2 < -1"))
+    build(warehouse, raw.where("v2 < -1"))
     first, second = raw.where("v2 >= -1 AND v2 < 0"), raw.where("v2 >= 0")
     incremental.merge_batch(warehouse, "first", first)
     for writes in (1, 2):
         with failing_after(warehouse, writes), pytest.raises(Outage):
             incremental.merge_batch(warehouse, "second", second)
+    warehouse = reopened(warehouse)
     incremental.merge_batch(warehouse, "second", second)
     incremental.merge_batch(warehouse, "first", first)
 
-    columns = run_sql(sql.FACT_ROWS, awkward_dir).schema.names
-    facts = warehouse.read(incremental.CURRENT_FACTS).select(columns)
-    assert_matches_sql(facts, sql.FACT_ROWS, awkward_dir)
-    report = decimals_as_doubles(warehouse.read(incremental.CURRENT_REPORT))
-    assert_matches_sql(report, sql.HOURLY_REPORT, awkward_dir)
+    assert_matches_sql(warehouse.read(FACTS), sql.FACT_ROWS, awkward_dir)
+    assert_matches_sql(decimals_as_doubles(warehouse.read(REPORT)), sql.HOURLY_REPORT, awkward_dir)
+
+
+def test_merge_extends_the_built_marts_until_the_next_build(spark, warehouse, tmp_path):
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    tables = write_tables(tmp_path, transaction_feed=[message(1, 50, 900.0)] * 2)
+    build(warehouse, timed(spark, range(12)))
+    assert cli.main(["merge", *place, "--tables", tables]) == 0
+    merged = warehouse.read(FACTS).where("transaction_amount = 900")
+    assert merged.select("velocity_1h", "risk_score").collect() == [(13, "HIGH")]
+    assert warehouse.read(REPORT).first().total_transactions == 13
+
+    build(warehouse, timed(spark, range(3)))
+    incremental.merge_batch(warehouse, "another", timed(spark, [60]))
+    assert warehouse.read(REPORT).first().total_transactions == 4
+    assert cli.main(["merge-reviews", *place, "--tables", tables]) == 0
+    assert labels.current_labels(warehouse).count() == 1
 
 
 def test_batch_leaves_untouched_hours_alone(spark, warehouse):
     def merge(batch, *times):
-        rows = frame(spark, "raw_transactions", map(transaction, times))
-        incremental.merge_batch(warehouse, batch, rows)
-        return warehouse.read(incremental.CURRENT_FACTS).inputFiles()
+        incremental.merge_batch(warehouse, batch, timed(spark, times))
+        return warehouse.read(FACTS).inputFiles()
 
-    merge("initial", 7200)
-    assert rewritten(merge("a", 5, 3605, None), merge("b", 3600)) == {"transaction_hour=1"}
+    build(warehouse, timed(spark, [7200]))
+    assert rewritten(merge("a", 5, 3605, None), merge("b", 3600)) == {"part=1"}
     scattered = range(1, 120, 2)
     files = merge("c"), merge("d", *(3600 * hour for hour in scattered))
-    assert rewritten(*files) == {f"transaction_hour={hour}" for hour in scattered}
+    assert rewritten(*files) == {f"part={hour}" for hour in scattered}
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_large_null_hour_is_built_merged_into_and_reported(spark, warehouse):
+    build(warehouse, timed(spark, [None] * 60))
+    incremental.merge_batch(warehouse, "late", timed(spark, [None], 0.5))
+    facts = warehouse.read(FACTS).select("velocity_1h", "transaction_amount")
+    assert sorted(facts.collect()) == list(enumerate([0.5] + [1.0] * 60, 1))
+    failures = suites.check_models(warehouse).failures
+    assert ("fraud_mart", "not_null", "transaction_time_seconds", 61, False) in map(astuple, failures)
+
+
+def test_late_message_keeps_the_rows_and_verdicts_of_its_day(spark, warehouse):
+    labels.store_messages(warehouse, frame(spark, "transaction_feed", map(message, (1, 2))))
+    review = {"review_id": 1, "message_id": 2, "reviewed_at": ORIGIN, "verdict": 1}
+    labels.merge_reviews(warehouse, frame(spark, "label_reviews", [review]))
+    labels.store_messages(warehouse, frame(spark, "transaction_feed", map(message, (2, 3, 3))))
+    found = labels.current_labels(warehouse).select("message_id", "is_fraud")
+    assert sorted(found.collect()) == [(1, 0), (2, 1), (3, 0)]
 
 
 def test_reviews_may_come_in_any_order_and_twice(spark, warehouse, awkward_dir):

@@ -3,18 +3,20 @@
 import subprocess
 import sys
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from cardsieve import cli
 from cardsieve.plans import models
+from cardsieve.plans.dictionary import DICTIONARY
 from cardsieve.plans.refresh import STEPS, DailyRefresh, RefreshStopped, RefreshSuperseded
 from cardsieve.quality.checks import ChecksFailed
 from cardsieve.quality.preload import ExtractRefused
 from cardsieve.quality.suites import ANY_ROWS
 from cardsieve.relations import FACTS, FEATURE_TABLE, RAW, REPORT, STAGING
-from cardsieve.sources.database import Database
+from cardsieve.sources.database import RAW_TABLE, Database
 from tests.support import HEADER, LOADED_AT, csv_line, reopened
 
 SOUND = [csv_line(second, 600) for second in range(30)]
@@ -110,6 +112,28 @@ def test_run_does_not_resume_on_the_load_of_another(job, extract):
         job.run()
 
 
+def test_outside_database_is_a_gate_too_and_the_dictionary_comes_last(spark, job, monkeypatch):
+    database = Database.embedded(spark)
+    job = replace(job, database=database, document=True)
+    assert job.run().outcome == "success"
+    assert job.warehouse.read(DICTIONARY).count() == 124
+    built = snapshots(job.warehouse)[1:]
+
+    monkeypatch.setenv("CARDSIEVE_JDBC_URL", database.url)
+    check = ["check-database", RAW_TABLE, "--min-rows", "30"]
+    assert cli.main(check) == 0
+    database.execute(spark, f'INSERT INTO {RAW_TABLE} ("time_s") VALUES (1)')
+    assert cli.main(check) == 1
+    assert database.read_table(spark, RAW_TABLE, "time_s").where("ingested_at IS NULL").isEmpty()
+
+    spoil = f'FOR EACH STATEMENT UPDATE {RAW_TABLE} SET "amount" = -1'
+    database.execute(spark, f"CREATE TRIGGER spoil AFTER INSERT ON {RAW_TABLE} {spoil}")
+    one_by_one = replace(database, connections=1)
+    next_day = replace(job, loaded_at=LOADED_AT + timedelta(days=1), database=one_by_one)
+    assert next_day.run().outcome == "database_checks_failed"
+    assert snapshots(job.warehouse)[1:] == built
+
+
 def test_commands_exit_by_the_verdict(spark, warehouse, extract, tmp_path, monkeypatch):
     def run(*arguments):
         return cli.main([*arguments, "--warehouse", warehouse.root, "--prefix", warehouse.prefix])
@@ -118,7 +142,7 @@ def test_commands_exit_by_the_verdict(spark, warehouse, extract, tmp_path, monke
     assert run("ingest", extract([*SOUND, csv_line(class_label=1)])) == 0
     assert run("check-raw") == 1
     assert run("check-raw", "--min-rows", "31", "--max-rows", "none") == 0
-    assert run("build-models") == run("check-models") == run("train") == 0
+    assert run("build-models") == run("check-models") == run("train") == run("document") == 0
 
     database = Database.embedded(spark)
     monkeypatch.setenv("CARDSIEVE_JDBC_URL", database.url)

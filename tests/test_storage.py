@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.literals import sql_literal
 from cardsieve.sources.database import Database, range_slices
 from cardsieve.sources.journal import Journal
-from cardsieve.sources.scratch import materialize, temporary_results
+from cardsieve.sources.scratch import materialize, stores_result, temporary_results
 from cardsieve.sources.tables import local_table, read_raw
 from cardsieve.sources.warehouse import Warehouse
 from tests.support import LOADED_AT, assert_same_rows, reopened
@@ -115,6 +115,22 @@ def test_intermediate_results_live_in_the_shared_folder_until_freed(spark):
     assert not Path(urlparse(path).path).exists() and kept.count() == 3
 
 
+def test_step_frees_all_but_its_result(spark):
+    paths = []
+
+    @stores_result
+    def doubled():
+        numbers = materialize(spark.range(3))
+        paths.append(numbers.inputFiles()[0])
+        return numbers.union(numbers)
+
+    with temporary_results():
+        paths.append((result := doubled()).inputFiles()[0])
+        assert result.count() == 6
+        assert [Path(urlparse(path).path).exists() for path in paths] == [False, True]
+    assert not Path(urlparse(paths[1]).path).exists()
+
+
 @pytest.mark.parametrize(
     "value", ["it's \\n ${env:HOME}", -(2**63), 5e-324, float("-inf"), LOADED_AT, LOADED_AT.date()]
 )
