@@ -24,6 +24,8 @@ from cardsieve.sources.scratch import temporary_results
 
 DISCOUNT = 0.75
 _MIN_TOXIC_TEXTS = 3
+# Toxic texts may just be longer, or more often in one language; that explains no larger factor.
+_HARMLESS_FACTOR = 2
 _CALIBRATION_ONE_IN = 4
 
 
@@ -112,7 +114,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             "doc_id": batch["doc_id"],
             "n_words": n_words,
             "log_ratio": ratio,
-            "score": sigmoid(model.slope * ratio + model.intercept) * (n_words > 0),
+            "score": sigmoid(model.slope * _damped(ratio) + model.intercept) * (n_words > 0),
         }
 
     schema = "doc_id long, n_words long, log_ratio double, score double"
@@ -158,7 +160,7 @@ def _fit_models(sample: DataFrame, order: int) -> ToxicityModel:
 
 
 def _telling_words(sample: DataFrame) -> pd.Index:
-    """The words that are significantly more common in toxic texts, alone or as one of a pair.
+    """The words that are clearly far more common in toxic texts, alone or as one of a pair.
 
     It is a G-test on numbers of texts, at a level that the most telling of all tested expressions
     would hardly reach by chance. A pair counts only if neither of its words tells by itself.
@@ -172,7 +174,8 @@ def _telling_words(sample: DataFrame) -> pd.Index:
         return pd.Index([], np.uint64)
 
     observed = np.array([ordinary, tested.texts])
-    expected = np.outer([sizes[0], sizes[1]], observed.sum(axis=0)) / (sizes[0] + sizes[1])
+    exposure = np.array([sizes[0], _HARMLESS_FACTOR * sizes[1]])
+    expected = np.outer(exposure / exposure.sum(), observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     telling = tested[(observed[1] > expected[1]) & (evidence > np.log(len(tested)))]
     alone = telling.second[telling.before == 0]
@@ -199,11 +202,15 @@ def _expression_counts(texts: DataFrame, among: pd.Index | None = None) -> DataF
     return rows.groupBy("key", "before", "second").agg(F.count("*").alias("texts"))
 
 
+def _damped(ratios: np.ndarray) -> np.ndarray:
+    """Logarithmic beyond a hundredth of a nat, so that short rants do not flatten the curve."""
+    return np.arcsinh(100 * ratios)
+
+
 def _logistic_curve(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt's method, whose soft targets keep them finite."""
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    scale = max(ratios.std(), 1e-3) if len(ratios) else 1.0
-    inputs = np.column_stack([ratios / scale, np.ones(len(ratios))])
+    inputs = np.column_stack([_damped(ratios), np.ones(len(ratios))])
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
         logits = inputs @ curve
@@ -211,4 +218,4 @@ def _logistic_curve(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, fl
         return loss, (sigmoid(logits) - targets) @ inputs
 
     slope, intercept = minimise(objective, np.array([1.0, 0.0]), steps=100)
-    return float(slope / scale), float(intercept)
+    return float(slope), float(intercept)

@@ -1,16 +1,20 @@
 """What the classifiers share: a bounded training sample and a minimiser for their losses."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.text import ids_and_texts
+from cardsieve.llm.text import Columns, Words, combine, ids_and_texts, map_slices, spread
 from cardsieve.sources.scratch import materialize, stores_result
 
+_SHINGLE_WORDS = 5
+_MARKS = 8
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -27,8 +31,8 @@ def training_sample(
     """Whole documents, drawn by a hash of their id until the bound is reached.
 
     Given ``labels`` (``doc_id``, ``label``), only labelled documents are drawn and the result has
-    their ``label``; of several labels the highest counts. A null id or label is no label. Equal
-    texts count once, so that a crowd of copies does not outvote the rest.
+    their ``label``; of several labels the highest counts. A null id or label is no label. Of
+    copies and near copies with one label only one stays, so that a crowd cannot outvote the rest.
     """
     drawn = documents.select("doc_id").dropna().distinct()
     if labels is not None:
@@ -42,8 +46,8 @@ def training_sample(
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), bound.text_bytes, "right")
     if fitting < len(sizes):
         texts = texts.where(F.col("draw") < sizes[fitting].draw)
-    others = [name for name in drawn.columns if name != "draw"]
-    return texts.groupBy("text").agg(*(F.max(name).alias(name) for name in others))
+    originals = _originals(texts, [] if labels is None else ["label"])
+    return texts.join(originals, "doc_id", "left_semi").drop("draw").dropDuplicates(["doc_id"])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -80,3 +84,29 @@ def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
     for move, change in history:
         vector = vector + (shares.pop() - change @ vector / (move @ change)) * move
     return vector
+
+
+def _originals(texts: DataFrame, within: list[str]) -> DataFrame:
+    """The ids of the texts that are the first to have most of their own least shingle hashes."""
+    keys = [*within, "doc_id"]
+
+    def sketch(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = Words.of(batch["text"])
+        hashes, (_, position) = words.hashes(), spread(words.per_text)
+        shingles = hashes
+        for back in range(1, _SHINGLE_WORDS):
+            shingles = combine(shingles, np.roll(hashes, back) * (position >= back))
+        by_text = np.split(shingles.view(np.int64), np.cumsum(words.per_text)[:-1])
+        marks = [np.unique(own)[:_MARKS] if len(own) else [0] for own in by_text]
+        yield {name: batch[name] for name in keys} | {"marks": marks}
+
+    schema = texts.selectExpr(*keys, "CAST(NULL AS array<long>) AS marks").schema
+    return (
+        map_slices(texts, sketch, schema)
+        .select(*keys, F.size("marks").alias("size"), F.explode("marks").alias("mark"))
+        .groupBy(*within, "mark")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
+        .groupBy("doc_id", "size")
+        .count()
+        .where("2 * count > size")
+    )
