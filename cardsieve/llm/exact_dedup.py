@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.literals import sql_name
 from cardsieve.operators.joins import lookup_join, salted_join, where_in
-from cardsieve.session import DISK_STATE, defaults
+from cardsieve.session import defaults
 from cardsieve.sources import files
 from cardsieve.sources.scratch import materialize, stores_result, temporary_path, temporary_results
 
@@ -29,6 +29,16 @@ _LOCATOR = ["file", "row"]
 # ``variant`` is empty if the bytes are those of the digest's first document, and else holds them.
 _LEDGER = "doc_id long, digest string, variant string, code_points int, file string, row long"
 
+# Streaming state that grows with the data belongs on disk, under one memory limit per executor.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def sha256(text: Column) -> Column:
     """The digest of a text's UTF-8 bytes, in lower-case hex."""
@@ -80,7 +90,7 @@ def start_deduplication(
             ).parquet(f"{folder}/ledger", mode="overwrite")
 
     files.make_folder(spark, f"{folder}/ledger")
-    with defaults(spark, DISK_STATE):
+    with defaults(spark, _DISK_STATE):
         return (
             arrivals.unionByName(state, allowMissingColumns=True)
             .writeStream.outputMode("update")
