@@ -8,16 +8,6 @@ from pyspark.sql import SparkSession
 MAX_TASK_ROWS = "spark.cardsieve.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.cardsieve.maxBroadcastRows"
 
-# Streaming state that grows with the data belongs on disk, under one memory limit per executor.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
 
 def session_builder(app_name: str = "cardsieve") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for; master and sizes are the caller's."""
