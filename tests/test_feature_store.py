@@ -26,12 +26,13 @@ TABLES = {
 
 def test_verdict_after_two_weeks_is_served_whatever_strays_lie_ahead(spark, tmp_path):
     served = (3, 5.0, 15, 105, 2, 2, 1, 0.5)
-    assert feature_store_publish(spark, write_tables(tmp_path / "a", **TABLES)).collect() == [served]
+    data_dir = write_tables(tmp_path / "a", **TABLES)
+    assert feature_store_publish(spark, data_dir).collect() == [served]
 
     strays = [*TABLES["raw_transactions"], transaction(30 * DAY, 7.0), transaction(900 * DAY, 8.0)]
     data_dir = write_tables(tmp_path / "b", **TABLES | {"raw_transactions": strays})
-    expected = [served] + [(n, 7.0, 30, end, 1, 1, 0, 0.0) for n, end in enumerate((33, 32, 120), 1)]
-    assert_same_rows(feature_store_publish(spark, data_dir).collect(), expected)
+    of_day_30 = [(n, 7.0, 30, end, 1, 1, 0, 0.0) for n, end in enumerate((33, 32, 120), 1)]
+    assert_same_rows(feature_store_publish(spark, data_dir).collect(), [served, *of_day_30])
 
 
 def test_backfill_shows_only_what_was_known_and_values_expire(spark, warehouse):
@@ -57,8 +58,9 @@ def test_backfill_shows_only_what_was_known_and_values_expire(spark, warehouse):
 
 def test_lookup_sees_nothing_from_its_own_day_or_later(spark, tmp_path):
     feed = [message(n, n * DAY, 5.0) for n in range(4)]
-    data_dir = write_tables(tmp_path, transaction_feed=feed, label_reviews=[review(1, 0, 1, days=2)])
-    found = feature_store_lookup(spark, data_dir).select("message_id", "transactions", "fraud_cases")
+    tables = {"transaction_feed": feed, "label_reviews": [review(1, 0, 1, days=2)]}
+    served = feature_store_lookup(spark, write_tables(tmp_path, **tables))
+    found = served.select("message_id", "transactions", "fraud_cases")
     assert_same_rows(found.collect(), [(0, None, None), (1, 1, 0), (2, 2, 0), (3, 3, 1)])
 
 
@@ -66,7 +68,8 @@ def test_backlog_opens_with_a_message_and_closes_with_its_first_verdict(spark, t
     feed = [message(n, n, 600.0 + n) for n in range(1, 14)]
     reviews = [review(1, 11, None, hours=1), review(2, 11, 0, hours=2), review(3, 11, 1, hours=5)]
     reviews += [review(4, 12, 1, hours=-3), review(5, 1, 1, hours=2)]
-    found = review_backlog(spark, write_tables(tmp_path, transaction_feed=feed, label_reviews=reviews))
+    data_dir = write_tables(tmp_path, transaction_feed=feed, label_reviews=reviews)
+    found = review_backlog(spark, data_dir)
     expected = [(ORIGIN, 3, 1, 2, 611.0 + 613.0), (ORIGIN + timedelta(hours=2), 0, 1, 1, 613.0)]
     assert_same_rows(found.collect(), expected)
 

@@ -24,7 +24,6 @@ from tests.support import (
     frame,
     message,
     reopened,
-    run_sql,
     transaction,
     write_tables,
 )
@@ -94,8 +93,8 @@ def test_large_null_hour_is_built_merged_into_and_reported(spark, warehouse):
     incremental.merge_batch(warehouse, "late", timed(spark, [None], 0.5))
     facts = warehouse.read(FACTS).select("velocity_1h", "transaction_amount")
     assert sorted(facts.collect()) == list(enumerate([0.5] + [1.0] * 60, 1))
-    failures = suites.check_models(warehouse).failures
-    assert ("fraud_mart", "not_null", "transaction_time_seconds", 61, False) in map(astuple, failures)
+    failures = map(astuple, suites.check_models(warehouse).failures)
+    assert ("fraud_mart", "not_null", "transaction_time_seconds", 61, False) in failures
 
 
 def test_late_message_keeps_the_rows_and_verdicts_of_its_day(spark, warehouse):
