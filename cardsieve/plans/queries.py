@@ -60,13 +60,6 @@ def ingest_stamp(
     return read_raw(spark, data_dir).withColumn("ingested_at", moment(loaded_at or newest))
 
 
-def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a raw table that holds another load, the feed's; none of the old rows is left."""
-    warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "transaction_feed")
-    warehouse.replace(RAW, feed.selectExpr(*VALUE_COLUMNS, "sent_at AS ingested_at"))
-    return warehouse.replace(RAW, read_raw(spark, data_dir))
-
-
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, read from the catalog by name."""
     return _warehouse_over_raw(spark, data_dir).read(RAW)
