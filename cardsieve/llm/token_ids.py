@@ -2,12 +2,15 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from cardsieve.llm.text import bounds_of, bytes_and_bounds, cut, join_lists
@@ -15,6 +18,14 @@ from cardsieve.llm.text import bounds_of, bytes_and_bounds, cut, join_lists
 # In UTF-8, every white-space character starts with one of these bytes.
 _WHITE_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 200
+_LONGEST_PLAIN_TEXT = 20_000
+
+# Byte-level BPE splits text by this pattern. Its vocabulary spells these bytes as themselves, and
+# the others, in order, as the characters from U+0100 on.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Latin, Greek, Cyrillic and common punctuation, which every recent Unicode version classes alike.
+_SETTLED_CHARACTERS = r"\x{0}-\x{52F}\x{2010}-\x{2027}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,6 +43,7 @@ class TextEncoder:
     definition: str
     vocabulary_size: int
     splits_at_words: bool
+    merges_by_id: bool
 
     @classmethod
     def load(cls, path: str) -> "TextEncoder":
@@ -46,7 +58,9 @@ class TextEncoder:
             and plain.items() <= (steps["pre_tokenizer"] or {}).items()
             and not any(t["rstrip"] or " " in t["content"] for t in steps["added_tokens"])
         )
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1, splits_at_words)
+        size = max(tokenizer.get_vocab().values()) + 1
+        merges_by_id = splits_at_words and _merges_by_id(tokenizer, steps["model"])
+        return cls(definition, size, splits_at_words, merges_by_id)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text.
@@ -75,11 +89,18 @@ class TextEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(covered, bounds), ids)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [
-            np.array(encode([text], add_special_tokens=False)[0].ids, np.int32)
-            for text in texts.cast(pa.string()).to_pylist()
-        ]
+        """Plain text goes to ``tiktoken`` if that must give the same ids; it is much faster."""
+        texts = texts.cast(pa.string())
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        unusual = [f"[^{_SETTLED_CHARACTERS}]", *(re.escape(token.content) for token in added)]
+        are_unusual = pc.match_substring_regex(texts, "|".join(unusual)).to_pylist()
+
+        def encode(text: str, is_unusual: bool) -> list[int]:
+            if self.merges_by_id and not is_unusual and len(text) < _LONGEST_PLAIN_TEXT:
+                return self._ranked.encode_ordinary(text)
+            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        ids = [np.array(own, np.int32) for own in map(encode, texts.to_pylist(), are_unusual)]
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
@@ -92,6 +113,15 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self.definition)
 
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        others = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {token.translate(others).encode("latin-1"): n for token, n in vocabulary.items()}
+        return tiktoken.Encoding(
+            "own", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
     @cached_property
     def _is_visible(self) -> np.ndarray:
         """By first byte: whether a character is surely neither white space nor an added token."""
@@ -107,3 +137,19 @@ class TextEncoder:
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(token.content.encode())
         return sizes
+
+
+def _merges_by_id(tokenizer: Tokenizer, model: dict) -> bool:
+    """Whether always merging into the token with the least id is just what the model does.
+
+    That holds if the merges make ascending ids, and every token comes out of its own text whole.
+    """
+    if model["type"] != "BPE" or model["dropout"] or model["ignore_merges"]:
+        return False
+    ids, added = model["vocab"], tokenizer.get_added_tokens_decoder()
+    merged = [ids.get("".join(pair), -1) for pair in model["merges"]]
+    return (
+        merged == sorted(set(merged))
+        and sum(len(token) == 1 for token in ids) == 256
+        and all(n in added or len(tokenizer.model.tokenize(token)) == 1 for token, n in ids.items())
+    )

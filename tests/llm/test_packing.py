@@ -33,7 +33,8 @@ def encoder():
 
 
 def test_pieces_hold_every_id_once_and_fill_their_sequences(spark, corpus):
-    ids = {key: [*ids_of(text), 1] for key, text in read_rows(corpus, "documents", "doc_id", "text")}
+    rows = read_rows(corpus, "documents", "doc_id", "text")
+    ids = {key: [*ids_of(text), 1] for key, text in rows}
     pieces = queries.hilbert_packing(spark, corpus).orderBy("sequence_id", "offset").collect()
     position, done = 0, Counter()
     for piece in pieces:
@@ -54,6 +55,13 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert LOCAL_ENCODER.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
 
+def test_every_character_of_the_fast_path_is_classed_like_the_tokenizer_does():
+    characters = map(chr, [*range(0x530), *range(0x2010, 0x2028)])
+    texts = [f"a{c}b {c}1{c} .{c}{c} {c}" for c in characters]
+    assert LOCAL_ENCODER.merges_by_id
+    assert LOCAL_ENCODER.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
 def test_tokenizer_of_another_kind_gets_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ODD_TEXTS[1:]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
