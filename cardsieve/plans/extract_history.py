@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import moment
 from cardsieve.functions.measures import total
 from cardsieve.operators.joins import broadcast_if_small, union_all
-from cardsieve.operators.ordering import with_running
+from cardsieve.operators.positions import with_position
 from cardsieve.quality.checks import FRAUD_RATE_CEILING_PCT
 from cardsieve.quality.preload import judge_files
 from cardsieve.schema import FEATURES, VALUE_COLUMNS
@@ -67,12 +67,11 @@ def diff_extracts(extracts: ParsedExtracts) -> DataFrame:
     All extracts are compared in one pass. Copies are counted first, so a transaction brings at
     most one row per extract into its window.
     """
-    accepted = extracts.accepted().selectExpr("file_id", "run_at", "row_count", "1 AS loads")
-    turns = broadcast_if_small(
-        with_running(accepted, [], ["run_at", "file_id"], ["loads"]).selectExpr(
-            "file_id", "row_count", "loads_so_far AS turn"
-        )
+    accepted = extracts.accepted().selectExpr(
+        "file_id", "run_at", "row_count", "0 AS series", "double(unix_date(date(run_at))) AS day"
     )
+    turns = with_position(materialize(accepted), "series", ["day", "run_at", "file_id"], "turn")
+    turns = broadcast_if_small(turns.select("file_id", "row_count", "turn"))
     holdings = (
         extracts.lines.join(turns, "file_id")
         .groupBy(*_IDENTITY, "turn")

@@ -9,6 +9,9 @@ from cardsieve.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# Thousands of tiny jobs never repay the optimising compiler.
+_MANY_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         session_builder("cardsieve-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _MANY_SHORT_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
