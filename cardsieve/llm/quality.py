@@ -21,6 +21,7 @@ from cardsieve.llm.text import (
     SLICE_BYTES,
     Columns,
     Words,
+    bounds_of,
     bytes_and_bounds,
     combine,
     cut,
@@ -33,6 +34,8 @@ from cardsieve.llm.text import (
 from cardsieve.llm.training import SampleBound, minimise, sigmoid, training_sample
 from cardsieve.sources.scratch import temporary_results
 
+_DOCUMENTS_PER_BLOCK = 2000
+
 # By byte: capitals, small letters and digits stand for their kind, and all beyond ASCII is small.
 _SHAPE_OF = np.arange(256, dtype=np.uint8)
 _SHAPE_OF[ord("A") : ord("Z") + 1] = ord("A")
@@ -83,30 +86,10 @@ def fit_quality(
     schema = "doc_id long, grade double, features array<int>, values array<float>"
     ratings = ratings.selectExpr("doc_id", "nanvl(double(label), NULL) AS label")
     with temporary_results():
-        sample = map_slices(training_sample(documents, bound, ratings), extract, schema).toArrow()
-    sample = sample.sort_by("doc_id")
-    grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return QualityModel(grades, np.empty(0), np.zeros(features))
-
-    sizes = pc.list_value_length(sample["features"]).to_numpy()
-    feature, value = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    starts, has_words = (np.cumsum(sizes) - sizes)[sizes > 0], sizes > 0
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = point[:features], point[features:]
-        if (np.diff(thresholds) <= 0).any():
-            return np.inf, point
-        merit = np.zeros(len(sizes))
-        merit[has_words] = np.add.reduceat(weights[feature] * value, starts)
-        loss, by_merit, by_threshold = cumulative_link_loss(merit, thresholds, ranks)
-        by_weight = np.bincount(feature, np.repeat(by_merit, sizes) * value, features)
-        gradient = np.append(by_weight + penalty * weights, by_threshold)
-        return (loss + penalty / 2 * weights @ weights) / len(sizes), gradient / len(sizes)
-
-    below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    fitted = minimise(objective, np.append(np.zeros(features), np.log(below / (1 - below))), steps)
-    return QualityModel(grades, fitted[features:], fitted[:features])
+        sample = map_slices(training_sample(documents, bound, ratings), extract, schema)
+        model = _fit(sample.toArrow().sort_by("doc_id"), features, penalty, steps)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def grade_documents(
@@ -164,6 +147,36 @@ def hashed_features(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndar
     return text, feature, np.sqrt(counts / words.per_text[text])
 
 
+def _fit(sample: pa.Table, features: int, penalty: float, steps: int) -> QualityModel:
+    """The loss is summed block by block, so that no temporary is as large as the sample."""
+    grades, counts = np.unique(sample["grade"].to_numpy(), return_counts=True)
+    if len(grades) < 2:
+        return QualityModel(grades, np.empty(0), np.zeros(features))
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = point[:features], point[features:]
+        if (np.diff(thresholds) <= 0).any():
+            return np.inf, point
+        total = penalty / 2 * (weights**2).sum()
+        gradient = np.append(penalty * weights, np.zeros(len(thresholds)))
+        for block in sample.to_batches(_DOCUMENTS_PER_BLOCK):
+            sizes = block["features"].value_lengths().to_numpy()
+            feature = block["features"].flatten().to_numpy().astype(np.intp)
+            value = block["values"].flatten().to_numpy()
+            merit, starts = np.zeros(len(block)), bounds_of(sizes)[:-1][sizes > 0]
+            merit[sizes > 0] = np.add.reduceat(weights.take(feature) * value, starts)
+            ranks = grades.searchsorted(block["grade"].to_numpy())
+            loss, by_merit, by_threshold = cumulative_link_loss(merit, thresholds, ranks)
+            gradient += np.bincount(feature, np.repeat(by_merit, sizes) * value, len(point))
+            gradient[features:] += by_threshold
+            total += loss
+        return total / len(sample), gradient / len(sample)
+
+    below = np.cumsum(counts)[:-1] / len(sample)
+    fitted = minimise(objective, np.append(np.zeros(features), np.log(below / (1 - below))), steps)
+    return QualityModel(grades, fitted[features:], fitted[:features])
+
+
 def _assessment(model: QualityModel, min_grade: float) -> Column:
     @F.arrow_udf("expected_grade double, tail_probability double")
     def assess(texts: pa.Array) -> pa.Array:
@@ -188,7 +201,7 @@ def _shape_hashes(words: pa.Array) -> np.ndarray:
     kinds = _SHAPE_OF[data]
     starts_run = kinds != np.roll(kinds, 1)
     starts_run[bounds[:-1]] = True
-    shapes = cut(kinds[starts_run], np.append(0, np.cumsum(starts_run))[bounds]).dictionary_encode()
+    shapes = cut(kinds[starts_run], bounds_of(starts_run)[bounds]).dictionary_encode()
     return hash_strings(shapes.dictionary)[shapes.indices.to_numpy()]
 
 

@@ -60,32 +60,37 @@ def minimise(
 ) -> np.ndarray:
     """Descend from ``point`` by L-BFGS. ``objective`` gives a smooth loss and its gradient."""
     loss, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=10)
     for _ in range(steps):
         move = -_inverse_hessian_times(gradient, history)
-        while not (trial := objective(point + move))[0] <= loss + 1e-4 * (gradient @ move):
+        while not (trial := objective(point + move))[0] <= loss + 1e-4 * _dot(gradient, move):
             move /= 2
-        if loss - trial[0] < 1e-10:
+        if loss - trial[0] < 1e-6 * loss:
             break
-        if move @ (change := trial[1] - gradient) > 0:
-            history.append((move, change))
+        if (curvature := _dot(move, change := trial[1] - gradient)) > 0:
+            history.append((move, change, curvature))
         point, (loss, gradient) = point + move, trial
     return point
 
 
 def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
     shares = []
-    for move, change in reversed(history):
-        shares.append(move @ vector / (move @ change))
+    for move, change, curvature in reversed(history):
+        shares.append(_dot(move, vector) / curvature)
         vector = vector - shares[-1] * change
     if history:
-        move, change = history[-1]
-        vector = vector * (move @ change / (change @ change))
-    for move, change in history:
-        vector = vector + (shares.pop() - change @ vector / (move @ change)) * move
+        _, change, curvature = history[-1]
+        vector = vector * (curvature / _dot(change, change))
+    for move, change, curvature in history:
+        vector = vector + (shares.pop() - _dot(change, vector) / curvature) * move
     return vector
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads stall on a machine that is busy with Spark tasks."""
+    return np.einsum("i,i", left, right)
+
+
 def _originals(texts: DataFrame, within: list[str]) -> DataFrame:
     """The ids of the texts that are the first to have most of their own least shingle hashes."""
     keys = [*within, "doc_id"]
