@@ -89,7 +89,8 @@ def test_each_pair_that_meets_counts_once_and_recall_is_high(spark, part_size):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_threshold_repeated_rows_null_ids_and_clashing_columns(spark):
-    just_in, just_out = ([c, s * np.sqrt(1 - c**2)] for c, s in ((0.95 + 1e-9, 1), (0.95 - 1e-9, -1)))
+    limit = np.arccos(0.95)
+    just_in, just_out = ([np.cos(angle), np.sin(angle)] for angle in (limit - 1e-9, -limit - 1e-9))
     rows = [(1, [1e300, 0.0]), (2, just_in), (3, just_out), (None, [-1.0, 0.0])]
     rows += [(4, [0.0, 1.0])] * 60
     found = near_copy_vectors(with_clashing_columns(local_table(spark, rows, SCHEMA))).collect()

@@ -1,8 +1,8 @@
 """Batched Viterbi against SentencePiece's own encoder, and the way back to the text."""
 
 import random
-import struct
 from itertools import product
+from struct import pack
 
 import pyarrow as pa
 import pytest
@@ -27,7 +27,7 @@ FRAGMENTS = [*" \n\taeinst=-.1é日😀▁", " " * 7, "the", "ing", "====", "<s>
 def write_unigram_model(path, pieces):
     """A model file with these (text, score, kind), and default settings otherwise."""
     entries = (
-        b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        b"\x0a%c%b\x15%b\x18%c" % (len(spelt := text.encode()), spelt, pack("<f", score), kind)
         for text, score, kind in [("<unk>", 0, 2), *pieces]
     )
     path.write_bytes(b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in entries))

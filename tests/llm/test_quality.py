@@ -47,7 +47,8 @@ def test_every_document_is_graded(spark, corpus):
 
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     labels, texts = (read_corpus(spark, sample_dir, name) for name in ("labels", "documents"))
-    fitted = fit_quality(texts, labels.where("doc_id % 3 > 0").withColumnRenamed("quality", "label"))
+    ratings = labels.withColumnRenamed("quality", "label")
+    fitted = fit_quality(texts, ratings.where("doc_id % 3 > 0"))
     unseen = grade_documents(texts, fitted, 1).join(labels.where("doc_id % 3 = 0"), "doc_id")
     assert np.mean([row.kept == row.quality for row in unseen.collect()]) > 0.97
 

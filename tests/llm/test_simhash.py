@@ -37,7 +37,7 @@ def test_fingerprints_and_groups(spark, corpus):
     ids = [doc_id for doc_id, _ in rows]
     marks = np.array([fingerprint_of(text) for _, text in rows], np.uint64)
     groups = least_reachable(ids, np.bitwise_count(marks[:, None] ^ marks) <= 3)
-    expected = [(n, f"{mark:016x}", least, n == least) for n, mark, least in zip(ids, marks, groups)]
+    expected = zip(ids, (f"{mark:016x}" for mark in marks), groups, np.equal(ids, groups))
     assert_same_rows(queries.simhash_near_copies(spark, corpus).collect(), expected)
 
 

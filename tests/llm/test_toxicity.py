@@ -30,7 +30,8 @@ def text_of(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(600)] + [(None, 1), (1, None), (2, 7), (5, 1)]
-    return fit_toxicity(documents(spark, map(text_of, range(600))), local_table(spark, labels, LABELS))
+    texts = documents(spark, map(text_of, range(600)))
+    return fit_toxicity(texts, local_table(spark, labels, LABELS))
 
 
 def scores_of(spark, model, texts):
