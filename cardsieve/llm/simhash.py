@@ -29,6 +29,7 @@ from cardsieve.llm.text import (
     map_slices,
     split_words,
     spread,
+    with_row_key,
 )
 from cardsieve.operators.components import unite
 from cardsieve.operators.joins import lookup_join, salted_join
@@ -74,13 +75,23 @@ def near_copy_groups(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """The document with the least id of each of the :func:`near_copy_groups`, with all columns.
+    """One row of each of the :func:`near_copy_groups`, with all its columns.
 
-    One row stays for each such id, so repeated rows go, and so do rows without an id.
+    The least id stays, a null id last, and in a tie the first stored. So repeated rows go, while
+    unrelated texts under one id all stay. Texts are shuffled only if the keys of the dropped rows
+    are too many to broadcast.
     """
-    groups = near_copy_groups(documents, shingle_words, max_distance)
-    staying = documents.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    return staying.dropDuplicates(["doc_id"]).select(*map(sql_name, documents.columns))
+    whole = F.struct(*map(sql_name, documents.columns)).alias("document")
+    rows = with_row_key(documents.select(F.col("doc_id").cast("long"), whole))
+    texts = rows.selectExpr("row AS doc_id", "document.text")
+    groups = near_copy_groups(texts, shingle_words, max_distance).withColumnRenamed("doc_id", "row")
+    staying = (
+        groups.join(rows.select("row", "doc_id"), "row")
+        .groupBy("component_id")
+        .agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row"))
+    )
+    dropped = materialize(groups.join(staying, "row", "anti").selectExpr("row", "true AS dropped"))
+    return lookup_join(rows, dropped, ["row"], "left").where("dropped IS NULL").select("document.*")
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int, part_size: int) -> DataFrame:

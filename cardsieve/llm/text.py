@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cardsieve.sources.scratch import materialize
+
 SLICE_BYTES = 4 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -28,6 +30,16 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``row``, a number that no other row has and that a retried task reproduces.
+
+    That is the ``doc_id`` unless one is null or repeated; then the rows are numbered and stored.
+    """
+    if rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return rows.withColumn("row", F.col("doc_id"))
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "zstd")
+
+
 def map_slices(
     rows: DataFrame,
     kernel: Callable[[pa.RecordBatch], Iterable[Columns]],

@@ -13,7 +13,16 @@ from cardsieve.llm.simhash import (
     near_copy_groups,
 )
 from cardsieve.sources.tables import local_table
-from tests.llm.support import LONG_TEXT, documents, least_reachable, prose, read_rows, words_of
+from tests.llm.support import (
+    LONG_TEXT,
+    documents,
+    least_reachable,
+    plan_of,
+    prose,
+    read_rows,
+    rows_of,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 
@@ -81,4 +90,18 @@ def test_repeated_rows_null_ids_and_clashing_columns(unruly):
     assert_same_rows(groups.collect(), [(1, 1), (1, 1), (None, None), (3, 3)])
     staying = drop_near_copies(unruly)
     assert staying.columns == unruly.columns
-    assert_same_rows(staying.select("doc_id", "text").collect(), [(1, prose(1)), (3, None)])
+    expected = [(1, prose(1)), (None, prose(2)), (3, None)]
+    assert_same_rows(staying.select("doc_id", "text").collect(), expected)
+
+
+@pytest.mark.usefixtures("either_limits")
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    staying = [(1, prose(1)), (1, prose(2)), (4, prose(3)), (None, prose(4)), (None, prose(5))]
+    going = [(None, prose(1)), (9, prose(3).replace(" ", "\n"))] + [(1, prose(2))] * 40
+    assert_same_rows(drop_near_copies(rows_of(spark, going + staying)).collect(), staying)
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark):
+    staying = drop_near_copies(documents(spark, [prose(1), prose(2), prose(1)]))
+    assert sorted(row.doc_id for row in staying.collect()) == [0, 1]
+    assert "hashpartitioning" not in plan_of(staying)
