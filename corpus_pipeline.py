@@ -46,8 +46,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints of whole texts, keep the least id.
 
-    One of repeated rows stays, and one of all null or blank texts; a row without an id goes. All
-    columns pass; no rows give no rows.
+    One of repeated rows stays, and one of all null or blank texts; a null id counts as the
+    greatest. All columns pass; no rows give no rows.
     """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
