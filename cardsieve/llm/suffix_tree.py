@@ -33,6 +33,7 @@ from cardsieve.llm.text import (
     hash_strings,
     ids_and_texts,
     map_slices,
+    with_row_key,
 )
 from cardsieve.session import defaults
 from cardsieve.sources.scratch import materialize, temporary_path, temporary_results
@@ -125,15 +126,15 @@ def fit_suffix_tree(
 def score_documents(
     documents: DataFrame, tree: SuffixTree, local_entries: int = 1_500_000
 ) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens``, ``n_known`` from training, and two log10 probabilities.
+    """Each row's ``doc_id``, ``n_tokens``, ``n_known`` from training, and two log10 probabilities.
 
     ``score`` is the tree's and ``base_score`` that of its root alone. The most frequent entries, at
     most ``local_entries`` of 16 bytes each, are looked up inside the tasks. The join gets all the
     others, and so none of the hot keys; the scores do not depend on that split.
 
-    Whole texts of any length are scored, a null or blank one as the end mark alone. Rows that
-    share an id, null included, add up to one result. Other columns are ignored, and no rows give
-    no rows. A tree that has seen nothing scores everything as zero.
+    Whole texts of any length are scored, a null or blank one as the end mark alone. Every row comes
+    back, also a repeated one or one without an id. Other columns are ignored, and no rows give no
+    rows. A tree that has seen nothing scores everything as zero.
     """
     contexts = tree.contexts
     is_common = F.col("count") > _highest_count_beyond(tree.gains, local_entries)
@@ -155,31 +156,32 @@ def score_documents(
         own = {"n_tokens": lengths, "n_known": known, "base": sums[0], "score": sum(sums)}
         owners = np.concatenate(rare_owners)
         yield {
-            "doc_id": batch["doc_id"],
-            "own": pa.StructArray.from_arrays(own.values(), list(own)),
+            "row": batch["row"],
+            "own": pa.StructArray.from_arrays([batch["doc_id"], *own.values()], ["doc_id", *own]),
             "keys": pa.ListArray.from_arrays(
                 bounds_of(np.bincount(owners, minlength=len(batch))),
                 np.concatenate(rare_keys)[np.argsort(owners, kind="stable")],
             ),
         }
 
-    own = "struct<n_tokens long, n_known long, base double, score double>"
-    partial = map_slices(
-        ids_and_texts(documents), look_up, f"doc_id long, own {own}, keys array<long>"
-    )
+    own = "struct<doc_id long, n_tokens long, n_known long, base double, score double>"
+    rows = with_row_key(ids_and_texts(documents))
+    partial = map_slices(rows, look_up, f"row long, own {own}, keys array<long>")
     # A document's own sums ride on one more key, which matches nothing and is spread like any.
     wanted = partial.selectExpr(
-        "doc_id", "own", "posexplode(array_prepend(keys, xxhash64('own', doc_id))) AS (pos, key)"
-    ).selectExpr("doc_id", "key", "IF(pos = 0, own, NULL) AS own")
+        "row", "own", "posexplode(array_prepend(keys, xxhash64('own', row))) AS (pos, key)"
+    ).selectExpr("row", "key", "IF(pos = 0, own, NULL) AS own")
     return (
         wanted.join(tree.gains.where(~is_common), "key", "left")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(
+            F.expr("max(own.doc_id) AS doc_id"),
             F.expr("sum(own.n_tokens) AS n_tokens"),
             F.expr("sum(coalesce(own.n_known, int(at_root))) AS n_known"),
             F.expr("sum(coalesce(own.base, IF(at_root, gain, 0))) AS base_score"),
             F.expr("sum(coalesce(own.score, gain)) AS score"),
         )
+        .drop("row")
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from cardsieve.llm import queries
 from cardsieve.llm.suffix_tree import fit_suffix_tree, score_documents
-from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, read_rows, words_of
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, read_rows, rows_of, words_of
 from tests.support import assert_same_rows
 
 END = " "
@@ -118,6 +118,14 @@ def test_very_long_text_counts_whole(spark):
     assert row.n_tokens == row.n_known == tree.train_tokens == 900_001
 
 
-def test_rows_with_one_id_add_up_and_an_untrained_tree_scores_zero(unruly):
+def test_every_row_comes_back_and_an_untrained_tree_scores_zero(unruly):
     found = score_documents(unruly, fit_suffix_tree(unruly.limit(0))).collect()
-    assert_same_rows(found, [(1, 162, 0, 0.0, 0.0), (None, 81, 0, 0.0, 0.0), (3, 1, 0, 0.0, 0.0)])
+    lengths = [(1, 81), (1, 81), (None, 81), (3, 1)]
+    assert_same_rows(found, [(doc_id, tokens, 0, 0.0, 0.0) for doc_id, tokens in lengths])
+
+
+def test_texts_under_one_id_are_scored_apart(spark):
+    texts, ids = list(map(with_phrases, range(1, 7))), [5, 5, 5, None, None, 6]
+    rows, plain = rows_of(spark, zip(ids, texts)), PlainTree(texts, 2, 0.002, 0.1)
+    found = score_documents(rows, fit_suffix_tree(rows, 2, 0.002, 0.1), local_entries=10)
+    assert_same_rows(found.select("doc_id", "score").collect(), zip(ids, map(plain.score, texts)))
