@@ -23,28 +23,24 @@ def largest_high_risk(
 
     Only an hour's opening rows can be large without being HIGH, so a shortlist that much longer
     than the queue contains it. A shortlisted row's velocity is then found by counting the rows
-    ahead of it, and the table is neither sorted nor shuffled as a whole.
+    in the gaps ahead of it, and the table is neither sorted, shuffled nor multiplied.
     """
     rows = transactions.select("*", elapsed_hour())
     large = rows.where(F.col("amount") > rule.high_amount)
     largest_first = [F.desc("amount"), *ascending(FULL_ORDER)]
     shown = (*SHORT_ORDER, "v14", "v17")
+    longest = per_hour + rule.opening_size
     shortlist = materialize(
-        first_per_group(large, [_HOUR], largest_first, per_hour + rule.opening_size, "place")
+        first_per_group(large, [_HOUR], largest_first, longest, "place")
         .select(_HOUR, "place", *shown)
     )
 
-    marks = shortlist.selectExpr(_HOUR, "place", "time_s AS mark_time", "amount AS mark_amount")
-    ahead = (
-        join_null_safe(rows, broadcast_if_small(marks), [_HOUR])
-        .where("time_s < mark_time OR (time_s <=> mark_time AND amount < mark_amount)")
-        .groupBy(_HOUR, "place")
-        .agg(F.count("*").alias("ahead"))
-    )
+    in_time = Window.partitionBy(_HOUR).orderBy("time_s", "amount", "place")
     among_ties = F.row_number().over(Window.partitionBy(_HOUR, "time_s", "amount").orderBy("place"))
     high = (
-        join_null_safe(shortlist, ahead, [_HOUR, "place"], "left")
-        .withColumn("velocity_1h", F.zeroifnull("ahead") + among_ties)
+        shortlist.withColumn("gap", F.row_number().over(in_time) - 1)
+        .transform(join_null_safe, _gap_sizes(rows, shortlist, longest), [_HOUR, "gap"], "left")
+        .withColumn("velocity_1h", F.zeroifnull(F.sum("count").over(in_time)) + among_ties)
         .where(F.col("velocity_1h") > rule.high_velocity)
     )
     queue = first_per_group(high, [_HOUR], ["place"], per_hour, "queue_position")
@@ -119,3 +115,22 @@ def charge_chains(transactions: DataFrame, gap_seconds: int = 60) -> DataFrame:
         .drop("opens")
         .withColumn("surplus_amount", F.col("amount") * (F.col("postings") - 1))
     )
+
+
+def _gap_sizes(rows: DataFrame, shortlist: DataFrame, longest: int) -> DataFrame:
+    """The ``count`` of rows in each ``gap`` between an hour's shortlisted rows, in time order.
+
+    Gap 0 is ahead of them all. A row finds its gap by bisecting its hour's marks, of which there
+    are at most ``longest``.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("time_s", "amount")))
+    marks = broadcast_if_small(shortlist.groupBy(_HOUR).agg(in_order.alias("marks")))
+    time, amount = F.col("time_s"), F.col("amount")
+    placed = join_null_safe(rows.select(_HOUR, time, amount, F.lit(0).alias("gap")), marks, [_HOUR])
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col("gap") + (1 << bit)
+        mark = F.get("marks", further - 1)
+        ahead = (time < mark.time_s) | (time.eqNullSafe(mark.time_s) & (amount < mark.amount))
+        gap = F.when(mark.isNull() | ahead, F.col("gap")).otherwise(further)
+        placed = placed.withColumn("gap", gap)
+    return placed.groupBy(_HOUR, "gap").count()
