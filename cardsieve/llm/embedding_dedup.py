@@ -3,10 +3,12 @@
 Copies are folded into one vector first. Cell keys are shuffled without their vectors, which follow
 only to the cells where they meet another. A crowded cell is cut into parts, and each pair of parts
 is a tile that one task multiplies out. A tile reports a count and a root per vector, never the
-pairs; a pair that meets in several tables counts in the first.
+pairs; a pair that meets in several tables counts in the first. The keys of all tables outweigh a
+short vector, so the tables are searched in passes, each of which frees its keys for the next.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from cardsieve.llm.lattice import TABLE_BITS, LatticeHash
 from cardsieve.llm.links import name_components
 from cardsieve.llm.text import Columns, map_slices
 from cardsieve.operators.components import unite
-from cardsieve.operators.joins import salted_join
+from cardsieve.operators.joins import lookup_join, union_all
 from cardsieve.session import shuffle_partitions
 from cardsieve.sources.scratch import materialize, stores_result
 
@@ -33,11 +35,13 @@ def near_copy_vectors(
     min_cosine: float = 0.95,
     hashing: LatticeHash = LatticeHash(),
     part_size: int = 512,
+    tables_per_pass: int = 4,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if the cosine of their ``embedding``, in double precision, is ``min_cosine`` or
     more. ``component_id`` is the least id that links reach, and the row with that id is kept.
+    ``part_size`` bounds a task's memory and ``tables_per_pass`` the disk; neither affects results.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths link. Every row comes back, and repeated rows link like any
@@ -50,22 +54,44 @@ def near_copy_vectors(
     )
     vectors = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(vectors, min_cosine, hashing, part_size)
-    found = materialize(_verify(tiles, min_cosine, hashing))
+    found = union_all(
+        _search(vectors, min_cosine, hashing, tables, part_size)
+        for tables in batched(range(hashing.tables), tables_per_pass)
+    )
     links = found.where("node <> root").selectExpr("node AS a", "root AS b")
-    facts = (
-        name_components(vectors.select("node", "least_id"), links)
+    facts = materialize(
+        name_components(vectors.drop("embedding"), links)
         .join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
-        .join(vectors, "node")
-        .selectExpr("embedding", "copies - 1 + zeroifnull(partners) AS n_links", "component_id")
+        .withColumn("n_links", F.expr("copies - 1 + zeroifnull(partners)"))
     )
-    linked = salted_join(usable, facts, ["embedding"]).drop("embedding")
+    # Only copies have to be matched by value; any other row is its vector's least id.
+    copied = materialize(vectors.where("copies > 1").select("embedding", "node"))
+    members = lookup_join(usable, copied, ["embedding"]).select("vec_id", "node")
+    members = members.union(vectors.where("copies = 1").select("least_id", "node"))
+    linked = lookup_join(materialize(members), facts, ["node"])
+    linked = linked.select("vec_id", "n_links", "component_id")
     alone = rows.where(f"NOT {_HAS_DIRECTION}").selectExpr("vec_id", "0L", "vec_id")
     return linked.union(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
+@stores_result
+def _search(
+    vectors: DataFrame,
+    min_cosine: float,
+    hashing: LatticeHash,
+    tables: Sequence[int],
+    part_size: int,
+) -> DataFrame:
+    """What :func:`_verify` finds in some of the tables."""
+    return _verify(_tiles(vectors, min_cosine, hashing, tables, part_size), min_cosine, hashing)
+
+
 def _tiles(
-    vectors: DataFrame, min_cosine: float, hashing: LatticeHash, part_size: int
+    vectors: DataFrame,
+    min_cosine: float,
+    hashing: LatticeHash,
+    tables: Sequence[int],
+    part_size: int,
 ) -> DataFrame:
     """One row per cell and pair of its parts, with the ``members`` of both."""
 
@@ -74,7 +100,7 @@ def _tiles(
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
             units = _unit_vectors(alike["embedding"])
-            for table in range(hashing.tables):
+            for table in tables:
                 cells = hashing.cells(units, min_cosine, table)
                 yield {
                     "node": np.repeat(alike["node"].to_numpy(), cells.shape[1]),
@@ -93,7 +119,7 @@ def _tiles(
     )
     tile = ["cell", "low", "high"]
     return (
-        salted_join(visits, materialize(shared), ["cell"])
+        lookup_join(visits, materialize(shared), ["cell"])
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .join(vectors, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -65,8 +65,8 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not(dimensions):
     assert share_meeting(across) < 0.005
 
 
-@pytest.mark.parametrize("part_size", [512, 30])
-def test_each_pair_that_meets_counts_once_and_recall_is_high(spark, part_size):
+@pytest.mark.parametrize("part_size, tables_per_pass", [(512, 12), (30, 5)])
+def test_each_pair_that_meets_counts_once_and_recall_is_high(spark, part_size, tables_per_pass):
     draw, hashing = np.random.default_rng(2), LatticeHash()
     centres = draw.standard_normal((3, 32))
     crowd, cloud = (centres[n] + draw.normal(0, s, (120, 32)) for n, s in enumerate((0.02, 0.24)))
@@ -83,7 +83,7 @@ def test_each_pair_that_meets_counts_once_and_recall_is_high(spark, part_size):
 
     ids = draw.permutation(len(vectors)).tolist()
     rows = local_table(spark, zip(ids, vectors.tolist()), SCHEMA)
-    found = near_copy_vectors(rows, part_size=part_size).collect()
+    found = near_copy_vectors(rows, part_size=part_size, tables_per_pass=tables_per_pass).collect()
     assert_same_rows(found, outcome(ids, linked))
 
 
