@@ -27,6 +27,8 @@ _HAS_DIRECTION = """coalesce(
     forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0), false)"""
 _HASHED_COMPONENTS = 1 << 17
 _VERIFIED_VECTORS = 4096
+_SMALL_TILE = 16
+_ROUNDING_MARGIN = 1e-9
 
 
 @stores_result
@@ -117,11 +119,12 @@ def _tiles(
         .where("inhabited AND size > 1")
         .select("cell", F.ceil(F.col("size") / part_size).alias("parts"))
     )
-    tile = ["cell", "low", "high"]
+    # Cell keys are hashes, so vectors of different lengths may share one by chance.
+    tile = ["cell", "low", "high", "length"]
     return (
         lookup_join(visits, materialize(shared), ["cell"])
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .join(vectors, "node")
+        .join(vectors.withColumn("length", F.size("embedding")), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .repartition(shuffle_partitions(vectors.sparkSession), *tile)
@@ -134,8 +137,8 @@ def _verify(tiles: DataFrame, min_cosine: float, hashing: LatticeHash) -> DataFr
     """Per tile and linked ``node``: the rows that it newly links with, and its ``root`` there."""
 
     def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
-        found = []
-        for cell, low, high, members in zip(*batch.select(["cell", "low", "high", "members"])):
+        found, likely = [], batch.filter(_may_link(batch, min_cosine))
+        for cell, low, high, members in zip(*likely.select(["cell", "low", "high", "members"])):
             table = cell.as_py() % (1 << TABLE_BITS)
             a, b = _new_links(members.values, table, low == high, min_cosine, hashing)
             if len(a):
@@ -151,6 +154,19 @@ def _verify(tiles: DataFrame, min_cosine: float, hashing: LatticeHash) -> DataFr
     return map_slices(tiles, verify, schema, "members", _VERIFIED_VECTORS)
 
 
+def _may_link(tiles: pa.RecordBatch, min_cosine: float) -> np.ndarray:
+    """False for the many small tiles that hold no close pair; those of one shape go together."""
+    sizes, lengths = tiles["members"].value_lengths().to_numpy(), tiles["length"].to_numpy()
+    possible = sizes > _SMALL_TILE
+    for size, length in set(zip(sizes[~possible], lengths[~possible])):
+        alike = (sizes == size) & (lengths == length)
+        members = tiles["members"].filter(alike).flatten()
+        units = _unit_vectors(members.field("embedding")).reshape(-1, size, length)
+        close = units @ units.mT >= min_cosine - _ROUNDING_MARGIN
+        possible[alike] = np.triu(close, 1).any(axis=(1, 2))
+    return possible
+
+
 def _new_links(
     members: pa.StructArray, table: int, one_part: bool, min_cosine: float, hashing: LatticeHash
 ) -> tuple[np.ndarray, np.ndarray]:
