@@ -1,13 +1,15 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree (Ron, Singer and Tishby, "The power of amnesia", 1996) has a node for each context that is
-frequent and predicts the next token differently from its own shorter suffix. A token is scored in
+The tree (Ron, Singer and Tishby, "The power of amnesia", 1996) has a node for each context, however
+rare, that predicts the next token differently from its own shorter suffix. A token is scored in
 the state of the longest context before it that the tree has. The root is the add-half unigram
 model, and each node is smoothed towards its parent by Witten-Bell interpolation.
 
-The frequency test bounds the number of nodes, so every task holds the tree's shape. The next-token
-counts grow with the corpus and stay in a table. A log probability is a sum of one term per node on
-the path to the state, so scoring is a join on (context, token) and a sum per document.
+The nodes and their next-token counts grow with the corpus and stay in a table. Tasks hold only the
+hot contexts, which are too frequent to be gathered in one place. Every other context lies on a cold
+branch below a hot one, and a branch is rare enough to be counted and tested within one bucket. The
+model does not depend on that split. A log probability is a sum of one term per node on the path to
+the state, so scoring is a join on (context, token) and a sum per document.
 
 Tokens are the words of a text, with A-Z in lower case, and one end mark. They are known by their
 64-bit hashes.
@@ -15,7 +17,8 @@ Tokens are the words of a text, with A-Z in lower case, and one end mark. They a
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.llm.buckets import (
+    BLOCKS,
+    PROBE,
+    SETTLED,
+    TABLE,
+    deal,
+    join_buckets,
+    map_buckets,
+    records,
+    reduce_buckets,
+    unpack,
+)
 from cardsieve.llm.text import (
     SLICE_BYTES,
     Columns,
@@ -36,18 +51,43 @@ from cardsieve.llm.text import (
     with_row_key,
 )
 from cardsieve.session import defaults
-from cardsieve.sources.scratch import materialize, temporary_path, temporary_results
+from cardsieve.sources.scratch import FREE_SHUFFLES, materialize, temporary_path, temporary_results
 
 _END = np.uint64(1)
-_GAINS = "key long, at_root boolean, count long, gain double"
+# A cold context's escape is filed among the gains, as if this token had followed it.
+_ESCAPE = np.uint64(2)
+_GAINS = "key long, at_root boolean, is_escape boolean, count long, gain double"
 _COUNTS_AT_ONCE = 1 << 18
+# To save scratch space, cold contexts are fitted in passes and joined in parts, both by the
+# remainder of their newest token. The hot ones are a part of their own.
+_COLD_PARTS, _HOT_PART = 2, -1
+_PASSES_PER_PART = 3
+_BATCHES_AT_ONCE = 32
+_BUCKET_RECORDS = 400_000
+_BUCKET_TEXT_BYTES = 8 << 20
+_LOCAL_ENTRIES = 1_500_000
+_MAX_SCREEN_WORDS = 1 << 21
 # Counting fills the executors' heaps, so little text may wait beside them.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
+_COUNT = np.dtype([("token", "u8"), ("node", "i4"), ("count", "i8")])
+_VALUE = np.dtype([("key", "u8"), ("value", "f8"), ("at_root", "?")])
+_WANTED = np.dtype([("key", "u8"), ("row", "i8")])
+_SUMS = np.dtype(
+    [(name, "i8") for name in ("row", "doc_id", "n_tokens", "n_known")]
+    + [("base_score", "f8"), ("score", "f8"), ("has_id", "?")]
+)
+# A token after a cold context. ``level`` counts from the top of the branch, and only there is the
+# parent's probability of the token, ``inherited``, filled in.
+_COLD_ENTRY = np.dtype(
+    [(name, "u8") for name in ("context", "parent", "token")]
+    + [("count", "i8"), ("inherited", "f8"), ("level", "i2")]
+)
+
 
 @dataclass(frozen=True)
 class Contexts:
-    """The nodes of a suffix tree, the root first. A parent lacks its child's oldest token."""
+    """The hot nodes of a suffix tree, the root first. A parent lacks its child's oldest token."""
 
     keys: np.ndarray
     parent_keys: np.ndarray
@@ -79,52 +119,96 @@ class Contexts:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``gains`` has a row for each token seen after each of the ``contexts``."""
+    """A fitted model, of which only the ``hot`` contexts are in memory.
 
-    contexts: Contexts
+    ``gains`` has a row for each token seen after each context, and one for each cold one's escape.
+    """
+
+    hot: Contexts
     gains: DataFrame
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
-        return int(self.contexts.tokens[0])
+        return int(self.hot.tokens[0])
+
+    def count_contexts(self) -> int:
+        return len(self.hot.keys) + self.gains.where("is_escape").count()
+
+
+@dataclass(frozen=True)
+class _Criterion:
+    """What a context has to pass to be retained for its own sake."""
+
+    train_tokens: int
+    min_share: float
+    min_divergence: float
+
+    def passes(self, tokens: np.ndarray, nats: np.ndarray) -> np.ndarray:
+        beyond_chance = nats - np.log1p(self.train_tokens)
+        frequent = tokens >= max(self.min_share * self.train_tokens, 1)
+        return frequent & (beyond_chance >= self.min_divergence * tokens)
 
 
 def fit_suffix_tree(
-    documents: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_divergence: float = 0.1
+    documents: DataFrame,
+    max_depth: int = 3,
+    min_share: float = 0.0,
+    min_divergence: float = 0.1,
+    hot_share: float = 1e-4,
+    local_entries: int = _LOCAL_ENTRIES,
 ) -> SuffixTree:
     """Learn from every token of every row; a null or blank text is the end mark alone.
 
-    A context of up to ``max_depth`` tokens is retained, with its suffixes, if it precedes at least
-    ``min_share`` of all tokens and diverges from its parent by ``min_divergence`` nats. The
-    Kullback-Leibler divergence is estimated leave-one-out, since sparse counts always look
-    divergent otherwise, and its sum is docked by the log of the corpus size, which the luckiest of
-    so many contexts gains by chance. At most ``2 * max_depth / min_share`` contexts are ever held
-    in memory.
+    A context of up to ``max_depth`` tokens is retained, with its suffixes, if it diverges from its
+    parent by ``min_divergence`` nats. The Kullback-Leibler divergence is estimated leave-one-out,
+    since sparse counts always look divergent otherwise, and its sum is docked by the log of the
+    corpus size, which the luckiest of so many contexts gains by chance. No context is too rare,
+    unless the caller asks that it precede ``min_share`` of all tokens.
+
+    Tasks hold the contexts with ``hot_share`` of the tokens, at most ``2 * max_depth / hot_share``,
+    and ``local_entries`` of their probabilities. Neither setting changes the model.
     """
     spark, texts = documents.sparkSession, ids_and_texts(documents).select("text")
     path = temporary_path(spark, "gains")
+
+    def store(gains: DataFrame, part: int) -> None:
+        writer = gains.withColumn("part", F.lit(part)).write.mode("append")
+        with defaults(spark, FREE_SHUFFLES):
+            writer.option("parquet.enable.dictionary#key", False).parquet(path, compression="zstd")
+
     with temporary_results(), defaults(spark, _SMALL_BATCHES):
-        candidates = _frequent_contexts(texts, max_depth, min_share)
-        counts = materialize(_count_next_tokens(texts, candidates))
+        corpus = materialize(_tokenize(texts), "zstd")
+        buckets = 1 + (corpus.agg(F.sum("tokens")).first()[0] or 0) // _BUCKET_RECORDS
+        hot = _frequent_contexts(corpus, max_depth, hot_share)
+        counts = materialize(_count_next_tokens(corpus, hot, buckets))
 
         entries = counts.select(F.inline("after"))
-        tokens, distinct = _per_node(entries, candidates, F.sum("count"), F.count("*"))
-        candidates = replace(candidates, tokens=tokens, distinct_tokens=distinct)
-        retained = tokens >= max(min_share * tokens[0], 1)
-        beyond_chance = _divergence_sums(counts, candidates) - np.log1p(tokens[0])
-        retained &= beyond_chance >= min_divergence * tokens
-        retained[0] = True
+        tokens, distinct = _per_node(entries, hot, F.sum("count"), F.count("*"))
+        hot = replace(hot, tokens=tokens, distinct_tokens=distinct)
+        criterion = _Criterion(int(tokens[0]), min_share, min_divergence)
+        inherited = materialize(_probabilities(counts, hot, local_entries, buckets))
+        passes = _COLD_PARTS * min(_PASSES_PER_PART, 1 + buckets // 16)
+        for turn in range(passes):
+            events = _cold_events(corpus, hot, max_depth, buckets, turn, passes)
+            with temporary_results():
+                gains = _cold_gains(events, inherited, hot, max_depth, criterion, buckets)
+                store(gains, turn % _COLD_PARTS)
+
+        retained = criterion.passes(tokens, _divergence_sums(counts, hot))
+        stems = spark.read.schema("stem long").parquet(path).where("stem >= 0").distinct()
+        retained[np.append(0, stems.toArrow()["stem"].to_numpy())] = True
         for _ in range(max_depth):
-            retained[candidates.parents[retained]] = True
-        _gains(counts, candidates, retained).write.parquet(path, compression="zstd")
+            retained[hot.parents[retained]] = True
+        store(_gains(counts, hot, retained), _HOT_PART)
 
-    nodes = (candidates.keys, candidates.parent_keys, candidates.depths, tokens, distinct)
-    contexts = Contexts(*(values[retained] for values in nodes))
-    return SuffixTree(contexts, spark.read.schema(_GAINS).parquet(path))
+    nodes = (hot.keys, hot.parent_keys, hot.depths, tokens, distinct)
+    hot = Contexts(*(values[retained] for values in nodes))
+    return SuffixTree(hot, spark.read.schema(f"{_GAINS}, part int").parquet(path), max_depth)
 
 
 def score_documents(
-    documents: DataFrame, tree: SuffixTree, local_entries: int = 1_500_000
+    documents: DataFrame, tree: SuffixTree, local_entries: int = _LOCAL_ENTRIES
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` from training, and two log10 probabilities.
 
@@ -136,53 +220,81 @@ def score_documents(
     back, also a repeated one or one without an id. Other columns are ignored, and no rows give no
     rows. A tree that has seen nothing scores everything as zero.
     """
-    contexts = tree.contexts
+    hot, max_depth, rows = tree.hot, tree.max_depth, with_row_key(ids_and_texts(documents))
+    text_bytes = rows.agg(F.sum(F.octet_length("text") + _SUMS.itemsize)).first()[0] or 0
+    buckets = 1 + max(text_bytes // _BUCKET_TEXT_BYTES, tree.gains.count() // _BUCKET_RECORDS)
     is_common = F.col("count") > _highest_count_beyond(tree.gains, local_entries)
     common = tree.gains.where(is_common).select("key", "gain").toArrow()
-    common_keys, gains = pd.Index(common["key"].to_numpy()), np.append(common["gain"], 0)
-    escapes = np.log10(contexts.escapes)
-
-    def look_up(batch: pa.RecordBatch) -> Iterator[Columns]:
+    common_keys = pd.Index(common["key"].to_numpy().view(np.uint64))
+    gains, escapes, cold = np.append(common["gain"], 0), np.log10(hot.escapes), len(hot.keys)
+    may_be_cold = _screen(tree.gains.where("is_escape"))
+
+    def find(contexts: np.ndarray) -> np.ndarray:
+        nodes = hot.index.get_indexer(contexts)
+        return np.where((nodes < 0) & may_be_cold(combine(contexts, _ESCAPE)), cold, nodes)
+
+    def terms(part: int, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Positions, the keys of their gains, and the escapes that need no lookup."""
+        if part == _HOT_PART:
+            for at, nodes in hot.paths(tokens):
+                yield at, combine(hot.keys[nodes], tokens[at]), escapes[nodes]
+            return
+        own = _positions(tokens, part, _COLD_PARTS)
+        for at, _, contexts, nodes in _walk(tokens, max_depth, find, own):
+            at, contexts = at[nodes == cold], contexts[nodes == cold]
+            yield at, combine(contexts, tokens[at]), 0
+            yield at, combine(contexts, _ESCAPE), 0
+
+    def look_up(part: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         vocabulary, index, lengths = _tokens(batch["text"])
-        tokens, owners = vocabulary[index], np.repeat(np.arange(len(batch)), lengths)
+        row, owners = batch["row"].to_numpy(), np.repeat(np.arange(len(batch)), lengths)
         sums, rare_owners, rare_keys = [], [], []
-        for at, nodes in contexts.paths(tokens):
-            keys = combine(contexts.keys[nodes], tokens[at]).view(np.int64)
+        for at, keys, escape in terms(part, vocabulary[index]):
             found = common_keys.get_indexer(keys)
-            sums.append(np.bincount(owners[at], escapes[nodes] + gains[found], len(batch)))
+            sums.append(np.bincount(owners[at], escape + gains[found], len(batch)))
             rare_owners.append(owners[at[found < 0]])
             rare_keys.append(keys[found < 0])
-        known = lengths - np.bincount(rare_owners[0], minlength=len(batch))
-        own = {"n_tokens": lengths, "n_known": known, "base": sums[0], "score": sum(sums)}
-        owners = np.concatenate(rare_owners)
-        yield {
-            "row": batch["row"],
-            "own": pa.StructArray.from_arrays([batch["doc_id"], *own.values()], ["doc_id", *own]),
-            "keys": pa.ListArray.from_arrays(
-                bounds_of(np.bincount(owners, minlength=len(batch))),
-                np.concatenate(rare_keys)[np.argsort(owners, kind="stable")],
-            ),
-        }
-
-    own = "struct<doc_id long, n_tokens long, n_known long, base double, score double>"
-    rows = with_row_key(ids_and_texts(documents))
-    partial = map_slices(rows, look_up, f"row long, own {own}, keys array<long>")
-    # A document's own sums ride on one more key, which matches nothing and is spread like any.
-    wanted = partial.selectExpr(
-        "row", "own", "posexplode(array_prepend(keys, xxhash64('own', row))) AS (pos, key)"
-    ).selectExpr("row", "key", "IF(pos = 0, own, NULL) AS own")
-    return (
-        wanted.join(tree.gains.where(~is_common), "key", "left")
-        .groupBy("row")
-        .agg(
-            F.expr("max(own.doc_id) AS doc_id"),
-            F.expr("sum(own.n_tokens) AS n_tokens"),
-            F.expr("sum(coalesce(own.n_known, int(at_root))) AS n_known"),
-            F.expr("sum(coalesce(own.base, IF(at_root, gain, 0))) AS base_score"),
-            F.expr("sum(coalesce(own.score, gain)) AS score"),
+        keys = np.concatenate(rare_keys)
+        wanted = records(_WANTED, key=keys, row=row[np.concatenate(rare_owners)])
+        yield deal(wanted, keys, buckets, PROBE)
+        if part != _HOT_PART:
+            yield deal(records(_SUMS, row=row, score=sum(sums)), row, buckets)
+            return
+        own = records(
+            _SUMS,
+            row=row,
+            doc_id=batch["doc_id"].fill_null(0).to_numpy(),
+            has_id=batch["doc_id"].is_valid().to_numpy(zero_copy_only=False),
+            n_tokens=lengths,
+            n_known=lengths - np.bincount(rare_owners[0], minlength=len(batch)),
+            base_score=sums[0],
+            score=sum(sums),
         )
-        .drop("row")
-    )
+        yield deal(own, row, buckets)
+
+    def answer(table: np.ndarray, index: pd.Index, wanted: np.ndarray) -> Columns:
+        found = index.get_indexer(wanted["key"])
+        (owners, row), found = pd.factorize(wanted["row"][found >= 0]), found[found >= 0]
+        gain, at_root = table["value"][found], table["at_root"][found]
+        parts = {"n_known": at_root, "base_score": gain * at_root, "score": gain}
+        sums = {name: np.bincount(owners, values) for name, values in parts.items()}
+        return deal(records(_SUMS, row=row, **sums), row, buckets)
+
+    def add_up(parts: np.ndarray) -> Iterator[Columns]:
+        sums = pd.DataFrame(parts).groupby("row").sum()
+        ids = pa.array(sums.pop("doc_id").to_numpy(), mask=sums.pop("has_id").to_numpy() == 0)
+        yield {"doc_id": ids} | {name: values.to_numpy() for name, values in sums.items()}
+
+    def sums_of(part: int) -> DataFrame:
+        table = _as_table(tree.gains.where(~is_common & (F.col("part") == part)), buckets)
+        blocks = map_slices(rows, partial(look_up, part), BLOCKS).union(table)
+        return materialize(join_buckets(blocks, _VALUE, _WANTED, answer))
+
+    parts = [_HOT_PART, *range(_COLD_PARTS if max_depth else 0)]
+    with defaults(documents.sparkSession, _SMALL_BATCHES):
+        sums = reduce(DataFrame.union, map(sums_of, parts))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return map_buckets(sums, _SUMS, add_up, schema)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,15 +304,47 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hash_strings(words.vocabulary), _END), index, words.per_text + 1
 
 
+def _tokenize(texts: DataFrame) -> DataFrame:
+    """A row per slice of the texts, with its :func:`_tokens`, for the many passes of a fit."""
+
+    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+        vocabulary, index, _ = _tokens(batch["text"])
+        packed = {"vocabulary": [vocabulary.tobytes()], "index": [index.astype("i4").tobytes()]}
+        yield packed | {"tokens": [len(index)]}
+
+    return map_slices(texts, pack, "vocabulary binary, index binary, tokens long")
+
+
+def _map_tokens(
+    corpus: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Run ``kernel`` on the vocabulary and index of every slice from :func:`_tokenize`."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for vocabulary, index in zip(batch["vocabulary"].to_pylist(), batch["index"].to_pylist()):
+            yield from kernel(np.frombuffer(vocabulary, "u8"), np.frombuffer(index, "i4"))
+
+    return map_slices(corpus, run, schema, "index")
+
+
+def _positions(tokens: np.ndarray, remainder: int, divisor: int) -> np.ndarray:
+    """A share of the positions, by the token before them, so that no context is in two shares."""
+    return np.flatnonzero(np.roll(tokens, 1) % divisor == remainder)
+
+
 def _walk(
-    tokens: np.ndarray, max_depth: int, find: Callable[[np.ndarray], np.ndarray]
+    tokens: np.ndarray,
+    max_depth: int,
+    find: Callable[[np.ndarray], np.ndarray],
+    at: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Lengthen all contexts token by token, while ``find`` gives their keys a number from 0.
 
     Each depth yields positions, parent keys, keys and numbers. The end mark before a text, which
     wraps around for the first, stands for its start; no context reaches beyond it.
     """
-    at, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    at = np.arange(len(tokens)) if at is None else at
+    keys = np.zeros(len(at), np.uint64)
     for depth in range(1, max_depth + 1):
         longer = combine(keys, tokens[at - depth])
         numbers = find(longer)
@@ -210,16 +354,14 @@ def _walk(
         at, keys = at[inside], keys[inside]
 
 
-def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> Contexts:
+def _frequent_contexts(corpus: DataFrame, max_depth: int, min_share: float) -> Contexts:
     """All contexts with ``min_share`` of the tokens, and none with less than half of that.
 
     A slice reports only the contexts with over half that share of its own tokens. What the slices
     leave out of a count is therefore at most the other half.
     """
 
-    def report(batch: pa.RecordBatch) -> Iterator[Columns]:
-        vocabulary, index, _ = _tokens(batch["text"])
-
+    def report(vocabulary: np.ndarray, index: np.ndarray) -> Iterator[Columns]:
         def frequent(keys: np.ndarray) -> np.ndarray:
             numbers, _ = pd.factorize(keys)
             return np.where(np.bincount(numbers)[numbers] > min_share / 2 * len(index), numbers, -1)
@@ -235,7 +377,7 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> Co
                 "count": np.bincount(numbers)[numbers[first]],
             }
 
-    reports = map_slices(texts, report, "key long, parent long, depth long, count long")
+    reports = _map_tokens(corpus, report, "key long, parent long, depth long, count long")
     sums = materialize(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")))
     total = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     found = sums.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * total))
@@ -244,24 +386,31 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> Co
     return Contexts(keys.view(np.uint64), parents.view(np.uint64), depths)
 
 
-def _count_next_tokens(texts: DataFrame, contexts: Contexts) -> DataFrame:
+def _count_next_tokens(corpus: DataFrame, contexts: Contexts, buckets: int) -> DataFrame:
     """Per distinct ``token``: how often it comes ``after`` each node, so one entry each at most."""
 
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        vocabulary, index, _ = _tokens(batch["text"])
-        for at, nodes in contexts.paths(vocabulary[index]):
-            pairs, counts = np.unique(nodes * len(vocabulary) + index[at], return_counts=True)
-            node, token = np.divmod(pairs, len(vocabulary))
-            yield {"token": vocabulary[token].view(np.int64), "node": node, "count": counts}
+    def count(vocabulary: np.ndarray, index: np.ndarray) -> Iterator[Columns]:
+        pairs = [n * len(vocabulary) + index[at] for at, n in contexts.paths(vocabulary[index])]
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        node, token = np.divmod(pairs, len(vocabulary))
+        entries = records(_COUNT, token=vocabulary[token], node=node, count=counts)
+        yield deal(entries, entries["token"], buckets)
+
+    def merge(entries: np.ndarray) -> np.ndarray:
+        index, vocabulary = pd.factorize(entries["token"])
+        pairs, at = np.unique(index * len(contexts.keys) + entries["node"], return_inverse=True)
+        (token, node), counts = np.divmod(pairs, len(contexts.keys)), entries["count"]
+        return records(_COUNT, token=vocabulary[token], node=node, count=np.bincount(at, counts))
 
-    return (
-        map_slices(texts, count, "token long, node long, count long")
-        .groupBy("token", "node")
-        .agg(F.sum("count").alias("count"))
-        .repartition("token")
-        .groupBy("token")
-        .agg(F.sort_array(F.collect_list(F.struct("node", "count"))).alias("after"))
-    )
+    def per_token(entries: np.ndarray) -> Columns:
+        index, tokens = pd.factorize(entries["token"])
+        after = pa.StructArray.from_arrays([entries["node"], entries["count"]], ["node", "count"])
+        after = after.cast(pa.struct({"node": pa.int64(), "count": pa.int64()}))
+        after = pa.ListArray.from_arrays(bounds_of(np.bincount(index)), after)
+        return {"token": tokens.view(np.int64), "after": after}
+
+    schema = "token long, after array<struct<node long, count long>>"
+    return reduce_buckets(_map_tokens(corpus, count, BLOCKS), _COUNT, merge, per_token, schema)
 
 
 def _per_node(rows: DataFrame, contexts: Contexts, *aggregates: Column) -> list[np.ndarray]:
@@ -284,14 +433,21 @@ def _entries(batch: pa.RecordBatch, contexts: Contexts) -> tuple[np.ndarray, ...
     return rows, nodes, counts, smoothed[parent_entry]
 
 
+def _left_out_nats(
+    count: np.ndarray, tokens: np.ndarray, distinct: np.ndarray, inherited: np.ndarray
+) -> np.ndarray:
+    """Each entry's part of the divergence of its context, which has so many (distinct) tokens."""
+    left_out = (count - 1 + distinct * inherited) / (tokens - 1 + distinct)
+    return count * np.log(left_out / inherited)
+
+
 def _divergence_sums(counts: DataFrame, contexts: Contexts) -> np.ndarray:
     """Per node: how much likelier than in its parent its tokens are, each left out in turn."""
 
     def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
         _, nodes, count, inherited = _entries(batch, contexts)
-        distinct = contexts.distinct_tokens[nodes]
-        left_out = (count - 1 + distinct * inherited) / (contexts.tokens[nodes] - 1 + distinct)
-        sums = np.bincount(nodes, count * np.log(left_out / inherited))
+        tokens, distinct = contexts.tokens[nodes], contexts.distinct_tokens[nodes]
+        sums = np.bincount(nodes, _left_out_nats(count, tokens, distinct, inherited))
         yield {"node": np.flatnonzero(sums), "nats": sums[sums != 0]}
 
     sums = map_slices(counts, measure, "node long, nats double", "after", _COUNTS_AT_ONCE)
@@ -309,6 +465,7 @@ def _gains(counts: DataFrame, contexts: Contexts, retained: np.ndarray) -> DataF
         yield {
             "key": combine(contexts.keys[nodes], tokens).view(np.int64),
             "at_root": nodes == 0,
+            "is_escape": np.zeros(len(nodes), bool),
             "count": count,
             "gain": np.log10(1 + count / prior),
         }
@@ -316,6 +473,185 @@ def _gains(counts: DataFrame, contexts: Contexts, retained: np.ndarray) -> DataF
     return map_slices(counts, weigh, _GAINS, "after", _COUNTS_AT_ONCE)
 
 
+def _probabilities(counts: DataFrame, hot: Contexts, local_entries: int, buckets: int) -> DataFrame:
+    """Blocks of each entry's smoothed probability: the common ones settled, the rest a table."""
+    rare_up_to = _highest_count_beyond(counts.select(F.inline("after")), local_entries)
+
+    def smooth(batch: pa.RecordBatch) -> Iterator[Columns]:
+        rows, nodes, count, inherited = _entries(batch, hot)
+        keys = combine(hot.keys[nodes], batch["token"].to_numpy().view(np.uint64)[rows])
+        weight = np.where(nodes == 0, 1 + 2 * count, count / hot.distinct_tokens[nodes] + inherited)
+        values = records(_VALUE, key=keys, value=hot.escapes[nodes] * weight)
+        rare = count <= rare_up_to
+        yield deal(values[rare], keys[rare], buckets, TABLE)
+        yield deal(values[~rare], keys[~rare], 1)
+
+    return map_slices(counts, smooth, BLOCKS, "after", _COUNTS_AT_ONCE)
+
+
+def _cold_gains(
+    events: DataFrame,
+    probabilities: DataFrame,
+    hot: Contexts,
+    max_depth: int,
+    criterion: _Criterion,
+    buckets: int,
+) -> DataFrame:
+    """The gains and escapes of the retained cold contexts, and as ``stem`` their hot parents.
+
+    A branch inherits probabilities from its stem, and the rarer ones take a join. So it is tested
+    first with lower bounds for those, which can only overstate a divergence, and what passes is
+    tested again with the true ones.
+    """
+    common = unpack(probabilities.where(F.col("role") == SETTLED).collect(), _VALUE)
+    common_keys, common = pd.Index(common["key"].copy()), common["value"].copy()
+
+    def shortlist(events: np.ndarray) -> Iterator[Columns]:
+        entries, branches = _cold_entries(events, hot, criterion)
+        top = np.flatnonzero(entries["level"] == 0)
+        keys = combine(entries["parent"], entries["token"])
+        found, is_open = common_keys.get_indexer(keys[top]), np.zeros(len(entries), bool)
+        entries["inherited"][top[found >= 0]] = common[found[found >= 0]]
+        is_open[top[found < 0]] = True
+        retained = _test_branches(entries, criterion)[0]
+        yield deal(entries[retained & is_open], keys[retained & is_open], buckets, PROBE)
+        yield deal(entries[retained & ~is_open], branches[retained & ~is_open], buckets)
+
+    def inherit(table: np.ndarray, index: pd.Index, entries: np.ndarray) -> Columns:
+        found = index.get_indexer(combine(entries["parent"], entries["token"]))
+        entries["inherited"] = table["value"][found]
+        return deal(entries, entries["context"], buckets)
+
+    def weigh(entries: np.ndarray) -> Iterator[Columns]:
+        retained, *figures = _test_branches(entries, criterion)
+        entries, tokens, distinct, inherited = (x[retained] for x in (entries, *figures))
+        first = ~pd.Index(entries["context"]).duplicated()
+        yield {
+            "key": combine(entries["context"], entries["token"]).view(np.int64),
+            "at_root": np.zeros(len(entries), bool),
+            "is_escape": np.zeros(len(entries), bool),
+            "count": entries["count"].copy(),
+            "gain": np.log10(1 + entries["count"] / (distinct * inherited)),
+            "stem": np.full(len(entries), -1),
+        }
+        yield {
+            "key": combine(entries["context"][first], _ESCAPE).view(np.int64),
+            "at_root": np.zeros(first.sum(), bool),
+            "is_escape": np.ones(first.sum(), bool),
+            "count": tokens[first].astype(np.int64),
+            "gain": np.log10(distinct[first] / (tokens[first] + distinct[first])),
+            "stem": hot.index.get_indexer(entries["parent"][first]),
+        }
+
+    candidates = materialize(map_buckets(events, _event_layout(max_depth), shortlist, BLOCKS))
+    table = probabilities.where(F.col("role") == TABLE)
+    entries = join_buckets(candidates.union(table), _VALUE, _COLD_ENTRY, inherit)
+    return map_buckets(entries, _COLD_ENTRY, weigh, f"{_GAINS}, stem long")
+
+
+def _event_layout(max_depth: int) -> np.dtype:
+    """A ``token`` after a cold context: its longest hot ``stem``, and ``older`` tokens or 0."""
+    return np.dtype([("stem", "i4"), ("token", "u8"), ("older", "u8", (max(max_depth, 1),))])
+
+
+def _cold_events(
+    corpus: DataFrame, hot: Contexts, max_depth: int, buckets: int, turn: int, passes: int
+) -> DataFrame:
+    """Blocks of one pass's tokens after cold contexts, dealt by branch."""
+
+    def gather(vocabulary: np.ndarray, index: np.ndarray) -> Iterator[Columns]:
+        tokens, stems = vocabulary[index], np.zeros(len(index), np.int64)
+        own = _positions(tokens, turn, passes)
+        for at, _, _, nodes in _walk(tokens, max_depth, hot.index.get_indexer, own):
+            stems[at] = nodes
+        events = records(_event_layout(max_depth), stem=stems[own], token=tokens[own])
+        at, depths = np.arange(len(own)), hot.depths[stems[own]]
+        for level in range(max_depth):
+            inside = (depths < max_depth) & ((depths == 0) | (tokens[own[at] - depths] != _END))
+            at, depths = at[inside], depths[inside] + 1
+            events["older"][at, level] = tokens[own[at] - depths]
+        events = events.take(np.flatnonzero(events["older"][:, 0]))
+        branches = combine(hot.keys[events["stem"]], events["older"][:, 0])
+        yield deal(events, branches, 1 + buckets // passes)
+
+    return _map_tokens(corpus, gather, BLOCKS)
+
+
+def _cold_entries(
+    events: np.ndarray, hot: Contexts, criterion: _Criterion
+) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of whole branches, with the least that they can inherit, and each one's branch."""
+    at, contexts = np.arange(len(events)), hot.keys[events["stem"]]
+    branches, levels, origins = combine(contexts, events["older"][:, 0]), [], []
+    # Left out, a context's only occurrence diverges by nothing.
+    min_tokens = 1 if criterion.passes(1, 0.0) else 2
+    for level, older in enumerate(events["older"].T):
+        at, parents = (x[older[at] != 0] for x in (at, contexts))
+        contexts = combine(parents, older[at])
+        nodes, _ = pd.factorize(contexts)
+        can_pass = np.bincount(nodes)[nodes] >= min_tokens
+        at, parents, contexts = (x[can_pass] for x in (at, parents, contexts))
+        numbers, keys = pd.factorize(combine(contexts, events["token"][at]))
+        one = np.zeros(len(keys), np.int64)
+        one[numbers] = np.arange(len(at))
+        stems, count = events["stem"][at[one]], np.bincount(numbers)
+        entries = records(
+            _COLD_ENTRY,
+            context=contexts[one],
+            parent=parents[one],
+            token=events["token"][at[one]],
+            count=count,
+            inherited=(level == 0) * count / (hot.tokens[stems] + hot.distinct_tokens[stems]),
+            level=level,
+        )
+        levels.append(entries)
+        origins.append(branches[at[one]])
+    return np.concatenate(levels), np.concatenate(origins)
+
+
+def _test_branches(entries: np.ndarray, criterion: _Criterion) -> tuple[np.ndarray, ...]:
+    """Per entry: whether its context is retained, its (distinct) tokens, and what it inherits."""
+    nodes, contexts = pd.factorize(entries["context"])
+    count, inherited, levels = (entries[name].copy() for name in ("count", "inherited", "level"))
+    totals = np.bincount(nodes, count)
+    tokens, distinct = totals[nodes], np.bincount(nodes)[nodes]
+    parents, height = np.arange(len(contexts)), levels.max(initial=0)
+    for level in range(height):
+        above, at = np.flatnonzero(levels == level), np.flatnonzero(levels == level + 1)
+        index = pd.Index(combine(entries["context"][above], entries["token"][above]))
+        up = above[index.get_indexer(combine(entries["parent"][at], entries["token"][at]))]
+        inherited[at] = (count[up] + distinct[up] * inherited[up]) / (tokens[up] + distinct[up])
+        parents[nodes[at]] = nodes[up]
+    nats = np.bincount(nodes, _left_out_nats(count, tokens, distinct, inherited))
+    retained = criterion.passes(totals, nats)
+    for _ in range(height):
+        retained[parents[retained]] = True
+    return retained[nodes], tokens, distinct, inherited
+
+
+def _as_table(gains: DataFrame, buckets: int) -> DataFrame:
+    """The gains as the table blocks of a join."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            table = pa.Table.from_batches(some)
+            rows = records(_VALUE, **{name: table[name].to_numpy() for name in _VALUE.names})
+            yield pa.RecordBatch.from_pydict(deal(rows, rows["key"], buckets, TABLE))
+
+    return gains.selectExpr("key", "gain AS value", "at_root").mapInArrow(pack, BLOCKS)
+
+
+def _screen(entries: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A bitmap test that all keys of the entries pass. Others that do only cost a vain lookup."""
+    size = min(1 << (entries.count() // 4).bit_length(), _MAX_SCREEN_WORDS)
+    word = F.shiftright("key", 6).bitwiseAND(size - 1).alias("word")
+    used = entries.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits"))
+    words, bits = (column.to_numpy() for column in used.toArrow())
+    bitmap = np.zeros(size, np.uint64)
+    bitmap[words] = bits.view(np.uint64)
+    return lambda keys: (bitmap[(keys >> 6) & (size - 1)] >> (keys & 63)) & 1 == 1
+
+
 def _highest_count_beyond(gains: DataFrame, entries: int) -> int:
     """A count that at most so many entries exceed, from a histogram with eight bins an octave."""
     bins = gains.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))

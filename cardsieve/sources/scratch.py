@@ -13,7 +13,7 @@ from cardsieve.session import defaults
 from cardsieve.sources import files
 
 # Once a result is stored, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = temporary_path(spark, "rows")
-    with defaults(spark, _FREE_SHUFFLES):
+    with defaults(spark, FREE_SHUFFLES):
         rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 

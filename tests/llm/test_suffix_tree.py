@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cardsieve.llm import queries
+from cardsieve.llm import queries, suffix_tree
 from cardsieve.llm.suffix_tree import fit_suffix_tree, score_documents
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, read_rows, rows_of, words_of
 from tests.support import assert_same_rows
@@ -89,7 +89,7 @@ def test_scores_equal_those_of_the_plain_tree(spark, settings):
     scored = [*map(with_phrases, range(110, 140)), *ODD_TEXTS, "never seen before"]
     plain = PlainTree(training, *settings)
     tree = fit_suffix_tree(documents(spark, training), *settings)
-    assert len(tree.contexts.keys) == len(plain.states)
+    assert tree.count_contexts() == len(plain.states)
     for local_entries in (0, 100, 10**6):
         found = score_documents(documents(spark, scored), tree, local_entries)
         expected = enumerate(map(plain.score, scored))
@@ -111,6 +111,34 @@ def test_long_context_is_retained_only_where_it_tells(spark):
     assert right.score > wrong.score + 1
 
 
+def test_rare_context_that_tells_is_retained_in_a_large_corpus(spark):
+    training = [LONG_TEXT, *["red in the sky", "blue in the sea"] * 4]
+    tree = fit_suffix_tree(documents(spark, training))
+    pair = documents(spark, ["in the", "the in"])
+    seen, unseen = sorted(score_documents(pair, tree).collect())
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 3
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize(
+    ("hot_share", "local_entries", "min_divergence"),
+    [(2.0, 0, 0.1), (0.02, 100, 0.1), (0.004, 10**6, 0.1), (0.02, 0, -9.0)],
+)
+def test_model_does_not_depend_on_what_tasks_hold(
+    spark, monkeypatch, hot_share, local_entries, min_divergence
+):
+    monkeypatch.setattr(suffix_tree, "_BUCKET_RECORDS", 200)
+    training = [*map(with_phrases, [*range(1, 120), *range(1, 30), *range(1, 20)]), *ODD_TEXTS]
+    scored = [*map(with_phrases, range(10, 140, 3)), *ODD_TEXTS, "never seen before"]
+    plain = PlainTree(training, 3, 0, min_divergence)
+    rows = documents(spark, training)
+    tree = fit_suffix_tree(rows, 3, 0, min_divergence, hot_share, local_entries)
+    assert len(tree.hot.keys) < tree.count_contexts() == len(plain.states)
+    found = score_documents(documents(spark, scored), tree, local_entries)
+    assert_same_rows(found.select("doc_id", "score").collect(), enumerate(map(plain.score, scored)))
+
+
 def test_very_long_text_counts_whole(spark):
     long = documents(spark, [LONG_TEXT])
     tree = fit_suffix_tree(long, max_depth=1)
