@@ -164,6 +164,9 @@ def _telling_words(sample: DataFrame) -> pd.Index:
 
     It is a G-test on numbers of texts, at a level that the most telling of all tested expressions
     would hardly reach by chance. A pair counts only if neither of its words tells by itself.
+
+    A rare word, as in a language with few labels, has too few texts to prove so wide a margin. It
+    is kept if it shows that margin and is clearly more common in toxic texts at all.
     """
     toxic = _expression_counts(sample.where("label = 1")).where(F.col("texts") >= _MIN_TOXIC_TEXTS)
     tested = toxic.toArrow().to_pandas().set_index("key")
@@ -174,13 +177,21 @@ def _telling_words(sample: DataFrame) -> pd.Index:
         return pd.Index([], np.uint64)
 
     observed = np.array([ordinary, tested.texts])
-    exposure = np.array([sizes[0], _HARMLESS_FACTOR * sizes[1]])
-    expected = np.outer(exposure / exposure.sum(), observed.sum(axis=0))
-    evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    telling = tested[(observed[1] > expected[1]) & (evidence > np.log(len(tested)))]
+    far_more = _evidence(observed, np.array([sizes[0], _HARMLESS_FACTOR * sizes[1]]))
+    telling = tested[far_more > np.log(len(tested))]
     alone = telling.second[telling.before == 0]
     pairs = telling[~telling.before.isin(alone) & ~telling.second.isin(alone)]
-    return pd.Index(np.unique(np.concatenate([alone, pairs.before, pairs.second])).view(np.uint64))
+    more, is_word = _evidence(observed, np.array([sizes[0], sizes[1]])), tested.before == 0
+    leaning = tested.second[is_word & (far_more > 0) & (more > np.log(is_word.sum()))]
+    words = np.concatenate([alone, leaning, pairs.before, pairs.second])
+    return pd.Index(np.unique(words).view(np.uint64))
+
+
+def _evidence(observed: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """Half the G statistic of ordinary and toxic counts; zero unless the toxic one is in excess."""
+    expected = np.outer(exposure / exposure.sum(), observed.sum(axis=0))
+    nats = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
+    return np.where(observed[1] > expected[1], nats, 0)
 
 
 def _expression_counts(texts: DataFrame, among: pd.Index | None = None) -> DataFrame:

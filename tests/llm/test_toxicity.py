@@ -56,6 +56,22 @@ def test_unseen_texts_are_told_apart_even_by_a_phrase(spark, model):
     assert [score >= 0.3 for score in scores] == [n % 5 == 0 for n in range(400)]
 
 
+def test_unseen_texts_are_told_apart_in_a_language_with_few_labels(spark):
+    # This language and its insults are made up for the test. Each is in five training texts.
+    def foreign(seed):
+        words = [f"{word}ix" for word in prose(seed, 20).split()]
+        if seed % 5 == 0:
+            words.insert(10, ["zorblax", "quibnog", "frumdle"][seed % 3])
+        return " ".join(words)
+
+    texts = documents(spark, [*map(text_of, range(600)), *map(foreign, range(600, 675))])
+    labels = local_table(spark, [(n, int(n % 5 == 0)) for n in range(675)], LABELS)
+    bilingual = fit_toxicity(texts, labels)
+    for language in (text_of, foreign):
+        scores = scores_of(spark, bilingual, map(language, range(1000, 1150)))
+        assert [score >= 0.3 for score in scores] == [n % 5 == 0 for n in range(150)]
+
+
 def test_case_punctuation_and_length_do_not_matter(spark, model):
     plain = f"{prose(7, 20)} grimblet {prose(8, 20)} "
     texts = [plain, plain.replace("grimblet", "“GRIMBLET!!”"), plain * 500]
