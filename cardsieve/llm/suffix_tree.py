@@ -17,14 +17,14 @@ Tokens are the words of a text, with A-Z in lower case, and one end mark. They a
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardsieve.llm.buckets import (
@@ -48,35 +48,43 @@ from cardsieve.llm.text import (
     hash_strings,
     ids_and_texts,
     map_slices,
+    mix,
     with_row_key,
 )
+from cardsieve.operators.joins import union_all
 from cardsieve.session import defaults
-from cardsieve.sources.scratch import FREE_SHUFFLES, materialize, temporary_path, temporary_results
+from cardsieve.sources.scratch import (
+    FREE_SHUFFLES,
+    materialize,
+    stores_result,
+    temporary_path,
+    temporary_results,
+)
 
 _END = np.uint64(1)
 # A cold context's escape is filed among the gains, as if this token had followed it.
 _ESCAPE = np.uint64(2)
 _GAINS = "key long, at_root boolean, is_escape boolean, count long, gain double"
 _COUNTS_AT_ONCE = 1 << 18
-# To save scratch space, cold contexts are fitted in passes and joined in parts, both by the
-# remainder of their newest token. The hot ones are a part of their own.
-_COLD_PARTS, _HOT_PART = 2, -1
-_PASSES_PER_PART = 3
+# To save scratch space, contexts are fitted and joined in parts, by their newest token.
+_LEAST_PARTS, _MOST_PARTS, _EVERY_PART = 2, 6, -1
+_BUCKETS_PER_PART = 8
 _BATCHES_AT_ONCE = 32
 _BUCKET_RECORDS = 400_000
-_BUCKET_TEXT_BYTES = 8 << 20
 _LOCAL_ENTRIES = 1_500_000
 _MAX_SCREEN_WORDS = 1 << 21
 # Counting fills the executors' heaps, so little text may wait beside them.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
+_PACKED = {"vocabulary": "u8", "index": "i4", "row": "i8"}
 _COUNT = np.dtype([("token", "u8"), ("node", "i4"), ("count", "i8")])
 _VALUE = np.dtype([("key", "u8"), ("value", "f8"), ("at_root", "?")])
 _WANTED = np.dtype([("key", "u8"), ("row", "i8")])
 _SUMS = np.dtype(
-    [(name, "i8") for name in ("row", "doc_id", "n_tokens", "n_known")]
-    + [("base_score", "f8"), ("score", "f8"), ("has_id", "?")]
+    [(name, "i8") for name in ("row", "n_tokens", "n_known")]
+    + [("base_score", "f8"), ("score", "f8")]
 )
+_SUMMED = _SUMS.names[1:]
 # A token after a cold context. ``level`` counts from the top of the branch, and only there is the
 # parent's probability of the token, ``inherited``, filled in.
 _COLD_ENTRY = np.dtype(
@@ -110,6 +118,13 @@ class Contexts:
         escapes[0] = 0.5 / (self.tokens[0] + 0.5 * (self.distinct_tokens[0] + 1))
         return escapes
 
+    def parts_of(self, nodes: np.ndarray, tokens: np.ndarray, parts: int) -> np.ndarray:
+        """The part of each entry, which agrees with that of its :func:`_positions`."""
+        shortest = np.arange(len(self.keys))
+        for _ in range(1, self.depths.max()):
+            shortest = np.where(self.depths[shortest] > 1, self.parents[shortest], shortest)
+        return (np.where(nodes == 0, mix(tokens), self.keys[shortest][nodes]) % parts).astype("i4")
+
     def paths(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Depth by depth: the positions whose context is in the tree, and their nodes."""
         yield np.arange(len(tokens)), np.zeros(len(tokens), np.int64)
@@ -122,11 +137,13 @@ class SuffixTree:
     """A fitted model, of which only the ``hot`` contexts are in memory.
 
     ``gains`` has a row for each token seen after each context, and one for each cold one's escape.
+    Each row is in one of the ``parts``: that of its context, or at the root that of its token.
     """
 
     hot: Contexts
     gains: DataFrame
     max_depth: int
+    parts: int
 
     @property
     def train_tokens(self) -> int:
@@ -172,10 +189,10 @@ def fit_suffix_tree(
     spark, texts = documents.sparkSession, ids_and_texts(documents).select("text")
     path = temporary_path(spark, "gains")
 
-    def store(gains: DataFrame, part: int) -> None:
-        writer = gains.withColumn("part", F.lit(part)).write.mode("append")
+    def store(gains: DataFrameWriter, folder: str) -> None:
+        writer = gains.mode("append").option("parquet.enable.dictionary#key", False)
         with defaults(spark, FREE_SHUFFLES):
-            writer.option("parquet.enable.dictionary#key", False).parquet(path, compression="zstd")
+            writer.parquet(folder, compression="zstd")
 
     with temporary_results(), defaults(spark, _SMALL_BATCHES):
         corpus = materialize(_tokenize(texts), "zstd")
@@ -187,26 +204,29 @@ def fit_suffix_tree(
         tokens, distinct = _per_node(entries, hot, F.sum("count"), F.count("*"))
         hot = replace(hot, tokens=tokens, distinct_tokens=distinct)
         criterion = _Criterion(int(tokens[0]), min_share, min_divergence)
-        inherited = materialize(_probabilities(counts, hot, local_entries, buckets))
-        passes = _COLD_PARTS * min(_PASSES_PER_PART, 1 + buckets // 16)
-        for turn in range(passes):
-            events = _cold_events(corpus, hot, max_depth, buckets, turn, passes)
+        parts = min(_LEAST_PARTS + buckets // _BUCKETS_PER_PART, _MOST_PARTS)
+        buckets = 1 + buckets // parts
+        inherited = materialize(_probabilities(counts, hot, local_entries, buckets, parts))
+        for part in range(parts):
+            events = _cold_events(corpus, hot, max_depth, buckets, part, parts)
+            own = inherited.where(F.col("part").isin(part, _EVERY_PART)).drop("part")
             with temporary_results():
-                gains = _cold_gains(events, inherited, hot, max_depth, criterion, buckets)
-                store(gains, turn % _COLD_PARTS)
+                gains = _cold_gains(events, own, hot, max_depth, criterion, buckets)
+                store(gains.write, f"{path}/part={part}")
 
         retained = criterion.passes(tokens, _divergence_sums(counts, hot))
         stems = spark.read.schema("stem long").parquet(path).where("stem >= 0").distinct()
         retained[np.append(0, stems.toArrow()["stem"].to_numpy())] = True
         for _ in range(max_depth):
             retained[hot.parents[retained]] = True
-        store(_gains(counts, hot, retained), _HOT_PART)
+        store(_gains(counts, hot, retained, parts).write.partitionBy("part"), path)
 
     nodes = (hot.keys, hot.parent_keys, hot.depths, tokens, distinct)
     hot = Contexts(*(values[retained] for values in nodes))
-    return SuffixTree(hot, spark.read.schema(f"{_GAINS}, part int").parquet(path), max_depth)
+    return SuffixTree(hot, spark.read.schema(f"{_GAINS}, part int").parquet(path), max_depth, parts)
 
 
+@stores_result
 def score_documents(
     documents: DataFrame, tree: SuffixTree, local_entries: int = _LOCAL_ENTRIES
 ) -> DataFrame:
@@ -220,81 +240,73 @@ def score_documents(
     back, also a repeated one or one without an id. Other columns are ignored, and no rows give no
     rows. A tree that has seen nothing scores everything as zero.
     """
-    hot, max_depth, rows = tree.hot, tree.max_depth, with_row_key(ids_and_texts(documents))
-    text_bytes = rows.agg(F.sum(F.octet_length("text") + _SUMS.itemsize)).first()[0] or 0
-    buckets = 1 + max(text_bytes // _BUCKET_TEXT_BYTES, tree.gains.count() // _BUCKET_RECORDS)
+    hot, max_depth, parts = tree.hot, tree.max_depth, tree.parts
+    with defaults(documents.sparkSession, _SMALL_BATCHES):
+        rows = with_row_key(ids_and_texts(documents))
+        corpus = materialize(_tokenize(rows.select("text", "row")), "zstd")
+    size = max(corpus.agg(F.sum("tokens")).first()[0] or 0, tree.gains.count())
+    buckets = 1 + size // parts // _BUCKET_RECORDS
     is_common = F.col("count") > _highest_count_beyond(tree.gains, local_entries)
-    common = tree.gains.where(is_common).select("key", "gain").toArrow()
-    common_keys = pd.Index(common["key"].to_numpy().view(np.uint64))
-    gains, escapes, cold = np.append(common["gain"], 0), np.log10(hot.escapes), len(hot.keys)
-    may_be_cold = _screen(tree.gains.where("is_escape"))
-
-    def find(contexts: np.ndarray) -> np.ndarray:
-        nodes = hot.index.get_indexer(contexts)
-        return np.where((nodes < 0) & may_be_cold(combine(contexts, _ESCAPE)), cold, nodes)
-
-    def terms(part: int, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Positions, the keys of their gains, and the escapes that need no lookup."""
-        if part == _HOT_PART:
-            for at, nodes in hot.paths(tokens):
-                yield at, combine(hot.keys[nodes], tokens[at]), escapes[nodes]
-            return
-        own = _positions(tokens, part, _COLD_PARTS)
-        for at, _, contexts, nodes in _walk(tokens, max_depth, find, own):
-            at, contexts = at[nodes == cold], contexts[nodes == cold]
-            yield at, combine(contexts, tokens[at]), 0
-            yield at, combine(contexts, _ESCAPE), 0
-
-    def look_up(part: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-        vocabulary, index, lengths = _tokens(batch["text"])
-        row, owners = batch["row"].to_numpy(), np.repeat(np.arange(len(batch)), lengths)
-        sums, rare_owners, rare_keys = [], [], []
-        for at, keys, escape in terms(part, vocabulary[index]):
-            found = common_keys.get_indexer(keys)
-            sums.append(np.bincount(owners[at], escape + gains[found], len(batch)))
-            rare_owners.append(owners[at[found < 0]])
-            rare_keys.append(keys[found < 0])
+    escapes, cold = np.append(np.log10(hot.escapes), 0), len(hot.keys)
+
+    def look_up(
+        part: int, common: Callable, may_be_cold: Callable, *piece: np.ndarray
+    ) -> Iterator[Columns]:
+        def find(contexts: np.ndarray) -> np.ndarray:
+            nodes = hot.index.get_indexer(contexts)
+            return np.where((nodes < 0) & may_be_cold(combine(contexts, _ESCAPE)), cold, nodes)
+
+        def add(at: np.ndarray, keys: np.ndarray, escape: np.ndarray | float = 0) -> np.ndarray:
+            """Per text, the sum of the common terms. The others are noted for the join."""
+            gains, rare = common(keys)
+            rare_owners.append(owners[at[rare]])
+            rare_keys.append(keys[rare])
+            return np.bincount(owners[at], escape + gains, len(row))
+
+        vocabulary, index, row = piece
+        tokens, rare_owners, rare_keys = vocabulary[index], [], []
+        owners = np.repeat(np.arange(len(row)), np.diff(np.flatnonzero(tokens == _END), prepend=-1))
+        own, following = _positions(vocabulary, index, part, parts)
+        score = base_score = add(own, mix(tokens[own]), escapes[0])
+        for at, _, contexts, nodes in _walk(tokens, max_depth, find, following):
+            score = score + add(at, combine(contexts, tokens[at]), escapes[nodes])
+            is_cold = np.flatnonzero(nodes == cold)
+            score = score + add(at[is_cold], combine(contexts[is_cold], _ESCAPE))
         keys = np.concatenate(rare_keys)
         wanted = records(_WANTED, key=keys, row=row[np.concatenate(rare_owners)])
         yield deal(wanted, keys, buckets, PROBE)
-        if part != _HOT_PART:
-            yield deal(records(_SUMS, row=row, score=sum(sums)), row, buckets)
-            return
-        own = records(
-            _SUMS,
-            row=row,
-            doc_id=batch["doc_id"].fill_null(0).to_numpy(),
-            has_id=batch["doc_id"].is_valid().to_numpy(zero_copy_only=False),
-            n_tokens=lengths,
-            n_known=lengths - np.bincount(rare_owners[0], minlength=len(batch)),
-            base_score=sums[0],
-            score=sum(sums),
-        )
-        yield deal(own, row, buckets)
+        n_tokens = np.bincount(owners[own], minlength=len(row))
+        n_known = n_tokens - np.bincount(rare_owners[0], minlength=len(row))
+        sums = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score}
+        yield deal(records(_SUMS, row=row, **sums), row, buckets)
 
     def answer(table: np.ndarray, index: pd.Index, wanted: np.ndarray) -> Columns:
         found = index.get_indexer(wanted["key"])
         (owners, row), found = pd.factorize(wanted["row"][found >= 0]), found[found >= 0]
         gain, at_root = table["value"][found], table["at_root"][found]
-        parts = {"n_known": at_root, "base_score": gain * at_root, "score": gain}
-        sums = {name: np.bincount(owners, values) for name, values in parts.items()}
+        terms = {"n_known": at_root, "base_score": gain * at_root, "score": gain}
+        sums = {name: np.bincount(owners, values) for name, values in terms.items()}
         return deal(records(_SUMS, row=row, **sums), row, buckets)
 
-    def add_up(parts: np.ndarray) -> Iterator[Columns]:
-        sums = pd.DataFrame(parts).groupby("row").sum()
-        ids = pa.array(sums.pop("doc_id").to_numpy(), mask=sums.pop("has_id").to_numpy() == 0)
-        yield {"doc_id": ids} | {name: values.to_numpy() for name, values in sums.items()}
+    def add_up(terms: np.ndarray) -> Iterator[Columns]:
+        owners, row = pd.factorize(terms["row"])
+        sums = {name: np.bincount(owners, terms[name]).astype(_SUMS[name]) for name in _SUMMED}
+        yield {"row": row} | sums
 
     def sums_of(part: int) -> DataFrame:
-        table = _as_table(tree.gains.where(~is_common & (F.col("part") == part)), buckets)
-        blocks = map_slices(rows, partial(look_up, part), BLOCKS).union(table)
-        return materialize(join_buckets(blocks, _VALUE, _WANTED, answer))
+        """One stored row per text, so that nothing else of this part's join is left on disk."""
+        gains = tree.gains.where(F.col("part") == part)
+        held = _as_lookup(gains.where(is_common)), _screen(gains.where("is_escape"))
+        blocks = _map_tokens(corpus, partial(look_up, part, *held), BLOCKS)
+        table = _as_table(gains.where(~is_common), buckets)
+        terms = join_buckets(blocks.union(table), _VALUE, _WANTED, answer)
+        schema = "row long, n_tokens long, n_known long, base_score double, score double"
+        return materialize(map_buckets(terms, _SUMS, add_up, schema))
 
-    parts = [_HOT_PART, *range(_COLD_PARTS if max_depth else 0)]
     with defaults(documents.sparkSession, _SMALL_BATCHES):
-        sums = reduce(DataFrame.union, map(sums_of, parts))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return map_buckets(sums, _SUMS, add_up, schema)
+        sums = union_all([rows.select("row", "doc_id"), *map(sums_of, range(parts))])
+    totals = (F.sum(name).alias(name) for name in _SUMMED)
+    return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals).drop("row")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -305,31 +317,38 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _tokenize(texts: DataFrame) -> DataFrame:
-    """A row per slice of the texts, with its :func:`_tokens`, for the many passes of a fit."""
+    """A row per slice of the texts, with its :func:`_tokens` and any row keys, for many passes."""
+    keys = [name for name in texts.columns if name == "row"]
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         vocabulary, index, _ = _tokens(batch["text"])
         packed = {"vocabulary": [vocabulary.tobytes()], "index": [index.astype("i4").tobytes()]}
+        packed |= {name: [batch[name].to_numpy().tobytes()] for name in keys}
         yield packed | {"tokens": [len(index)]}
 
-    return map_slices(texts, pack, "vocabulary binary, index binary, tokens long")
+    columns = ", ".join(f"{name} binary" for name in ("vocabulary", "index", *keys))
+    return map_slices(texts, pack, f"{columns}, tokens long")
 
 
 def _map_tokens(
-    corpus: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], Iterator[Columns]], schema: str
+    corpus: DataFrame, kernel: Callable[..., Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``kernel`` on the vocabulary and index of every slice from :func:`_tokenize`."""
+    """Run ``kernel`` on the vocabulary, index and any row keys of each :func:`_tokenize` slice."""
+    layouts = {name: _PACKED[name] for name in corpus.columns if name in _PACKED}
 
     def run(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for vocabulary, index in zip(batch["vocabulary"].to_pylist(), batch["index"].to_pylist()):
-            yield from kernel(np.frombuffer(vocabulary, "u8"), np.frombuffer(index, "i4"))
+        for piece in batch.to_pylist():
+            yield from kernel(*(np.frombuffer(piece[name], layouts[name]) for name in layouts))
 
     return map_slices(corpus, run, schema, "index")
 
 
-def _positions(tokens: np.ndarray, remainder: int, divisor: int) -> np.ndarray:
-    """A share of the positions, by the token before them, so that no context is in two shares."""
-    return np.flatnonzero(np.roll(tokens, 1) % divisor == remainder)
+def _positions(
+    vocabulary: np.ndarray, index: np.ndarray, part: int, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of one part's tokens, and the next ones, whose contexts are in that part."""
+    own = np.flatnonzero((mix(vocabulary) % parts == part).take(index))
+    return own, np.where(own + 1 < len(index), own + 1, 0)
 
 
 def _walk(
@@ -348,7 +367,8 @@ def _walk(
     for depth in range(1, max_depth + 1):
         longer = combine(keys, tokens[at - depth])
         numbers = find(longer)
-        at, parents, keys, numbers = (x[numbers >= 0] for x in (at, keys, longer, numbers))
+        found = np.flatnonzero(numbers >= 0)
+        at, parents, keys, numbers = (x[found] for x in (at, keys, longer, numbers))
         yield at, parents, keys, numbers
         inside = tokens[at - depth] != _END
         at, keys = at[inside], keys[inside]
@@ -454,7 +474,7 @@ def _divergence_sums(counts: DataFrame, contexts: Contexts) -> np.ndarray:
     return _per_node(sums, contexts, F.sum("nats"))[0]
 
 
-def _gains(counts: DataFrame, contexts: Contexts, retained: np.ndarray) -> DataFrame:
+def _gains(counts: DataFrame, contexts: Contexts, retained: np.ndarray, parts: int) -> DataFrame:
     """The log10 factor by which having seen a token at a node raises it above an unseen one."""
 
     def weigh(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -468,25 +488,36 @@ def _gains(counts: DataFrame, contexts: Contexts, retained: np.ndarray) -> DataF
             "is_escape": np.zeros(len(nodes), bool),
             "count": count,
             "gain": np.log10(1 + count / prior),
+            "part": contexts.parts_of(nodes, tokens, parts),
         }
 
-    return map_slices(counts, weigh, _GAINS, "after", _COUNTS_AT_ONCE)
+    return map_slices(counts, weigh, f"{_GAINS}, part int", "after", _COUNTS_AT_ONCE)
+
 
+def _probabilities(
+    counts: DataFrame, hot: Contexts, local_entries: int, buckets: int, parts: int
+) -> DataFrame:
+    """Blocks of each entry's smoothed probability: the common ones settled, the rest a table.
 
-def _probabilities(counts: DataFrame, hot: Contexts, local_entries: int, buckets: int) -> DataFrame:
-    """Blocks of each entry's smoothed probability: the common ones settled, the rest a table."""
+    ``part`` says which branches can inherit from a block. Those of every part can from the root.
+    """
     rare_up_to = _highest_count_beyond(counts.select(F.inline("after")), local_entries)
 
     def smooth(batch: pa.RecordBatch) -> Iterator[Columns]:
         rows, nodes, count, inherited = _entries(batch, hot)
-        keys = combine(hot.keys[nodes], batch["token"].to_numpy().view(np.uint64)[rows])
+        tokens = batch["token"].to_numpy().view(np.uint64)[rows]
+        keys = combine(hot.keys[nodes], tokens)
         weight = np.where(nodes == 0, 1 + 2 * count, count / hot.distinct_tokens[nodes] + inherited)
         values = records(_VALUE, key=keys, value=hot.escapes[nodes] * weight)
         rare = count <= rare_up_to
-        yield deal(values[rare], keys[rare], buckets, TABLE)
-        yield deal(values[~rare], keys[~rare], 1)
+        heirs = np.where(nodes == 0, _EVERY_PART, hot.parts_of(nodes, tokens, parts))
+        for part in (_EVERY_PART, *range(parts)):
+            for chosen, ways, role in (rare, buckets, TABLE), (~rare, 1, SETTLED):
+                at = np.flatnonzero(chosen & (heirs == part))
+                blocks = deal(values.take(at), keys[at], ways, role)
+                yield blocks | {"part": [part] * len(blocks["data"])}
 
-    return map_slices(counts, smooth, BLOCKS, "after", _COUNTS_AT_ONCE)
+    return map_slices(counts, smooth, f"{BLOCKS}, part int", "after", _COUNTS_AT_ONCE)
 
 
 def _cold_gains(
@@ -514,8 +545,9 @@ def _cold_gains(
         entries["inherited"][top[found >= 0]] = common[found[found >= 0]]
         is_open[top[found < 0]] = True
         retained = _test_branches(entries, criterion)[0]
-        yield deal(entries[retained & is_open], keys[retained & is_open], buckets, PROBE)
-        yield deal(entries[retained & ~is_open], branches[retained & ~is_open], buckets)
+        waiting, settled = np.flatnonzero(retained & is_open), np.flatnonzero(retained & ~is_open)
+        yield deal(entries.take(waiting), keys[waiting], buckets, PROBE)
+        yield deal(entries.take(settled), branches[settled], buckets)
 
     def inherit(table: np.ndarray, index: pd.Index, entries: np.ndarray) -> Columns:
         found = index.get_indexer(combine(entries["parent"], entries["token"]))
@@ -524,7 +556,7 @@ def _cold_gains(
 
     def weigh(entries: np.ndarray) -> Iterator[Columns]:
         retained, *figures = _test_branches(entries, criterion)
-        entries, tokens, distinct, inherited = (x[retained] for x in (entries, *figures))
+        entries, tokens, distinct, inherited = (x.compress(retained) for x in (entries, *figures))
         first = ~pd.Index(entries["context"]).duplicated()
         yield {
             "key": combine(entries["context"], entries["token"]).view(np.int64),
@@ -555,13 +587,13 @@ def _event_layout(max_depth: int) -> np.dtype:
 
 
 def _cold_events(
-    corpus: DataFrame, hot: Contexts, max_depth: int, buckets: int, turn: int, passes: int
+    corpus: DataFrame, hot: Contexts, max_depth: int, buckets: int, part: int, parts: int
 ) -> DataFrame:
-    """Blocks of one pass's tokens after cold contexts, dealt by branch."""
+    """Blocks of one part's tokens after cold contexts, dealt by branch."""
 
     def gather(vocabulary: np.ndarray, index: np.ndarray) -> Iterator[Columns]:
         tokens, stems = vocabulary[index], np.zeros(len(index), np.int64)
-        own = _positions(tokens, turn, passes)
+        _, own = _positions(vocabulary, index, part, parts)
         for at, _, _, nodes in _walk(tokens, max_depth, hot.index.get_indexer, own):
             stems[at] = nodes
         events = records(_event_layout(max_depth), stem=stems[own], token=tokens[own])
@@ -572,7 +604,7 @@ def _cold_events(
             events["older"][at, level] = tokens[own[at] - depths]
         events = events.take(np.flatnonzero(events["older"][:, 0]))
         branches = combine(hot.keys[events["stem"]], events["older"][:, 0])
-        yield deal(events, branches, 1 + buckets // passes)
+        yield deal(events, branches, buckets)
 
     return _map_tokens(corpus, gather, BLOCKS)
 
@@ -641,6 +673,18 @@ def _as_table(gains: DataFrame, buckets: int) -> DataFrame:
     return gains.selectExpr("key", "gain AS value", "at_root").mapInArrow(pack, BLOCKS)
 
 
+def _as_lookup(gains: DataFrame) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A lookup for tasks to hold. It gives each key's gain or 0, and where keys are missing."""
+    held = gains.select("key", "gain").toArrow()
+    index, values = pd.Index(held["key"].to_numpy().view(np.uint64)), np.append(held["gain"], 0)
+
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = index.get_indexer(keys)
+        return values[found], np.flatnonzero(found < 0)
+
+    return look_up
+
+
 def _screen(entries: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A bitmap test that all keys of the entries pass. Others that do only cost a vain lookup."""
     size = min(1 << (entries.count() // 4).bit_length(), _MAX_SCREEN_WORDS)

@@ -139,6 +139,24 @@ def test_model_does_not_depend_on_what_tasks_hold(
     assert_same_rows(found.select("doc_id", "score").collect(), enumerate(map(plain.score, scored)))
 
 
+def test_each_scoring_join_leaves_only_a_sum_per_text(spark, monkeypatch):
+    texts = list(map(with_phrases, range(1, 60)))
+    rows, plain = documents(spark, texts), PlainTree(texts, 3, 0, 0.1)
+    tree, materialize, stored = fit_suffix_tree(rows, hot_share=0.02), suffix_tree.materialize, []
+
+    def noting_sizes(*arguments):
+        result = materialize(*arguments)
+        if "vocabulary" not in result.columns:
+            stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(suffix_tree, "materialize", noting_sizes)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_RECORDS", 50)
+    found = score_documents(rows, tree, local_entries=0)
+    assert set(stored) == {len(texts)}
+    assert_same_rows(found.select("doc_id", "score").collect(), enumerate(map(plain.score, texts)))
+
+
 def test_very_long_text_counts_whole(spark):
     long = documents(spark, [LONG_TEXT])
     tree = fit_suffix_tree(long, max_depth=1)
