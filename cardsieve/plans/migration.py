@@ -7,11 +7,12 @@ manifest is written last, so an export that broke off leaves the one before it i
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import DAY, HOURS_PER_DAY
 from cardsieve.functions.faults import null_count
+from cardsieve.functions.literals import sql_name
 from cardsieve.functions.measures import total
 from cardsieve.operators.joins import union_all
 from cardsieve.plans.models import publish_staging
@@ -30,6 +31,17 @@ _MEASURED_BY = {
     REPORT: ("transaction_hour", HOURS_PER_DAY, "total_transaction_volume"),
 }
 
+# A changed row keeps this much of its SHA-256 once in 2**128 times.
+_DIGEST_BYTES = 16
+# Where a plain cast would not do: -0.0 equals 0.0, local times repeat, and a text can hold commas.
+_SPELLINGS = {
+    "double": "{} + 0D",
+    "float": "{} + 0D",
+    "timestamp": "unix_micros({})",
+    "string": "hex({})",
+    "binary": "hex({})",
+}
+
 
 class MigrationFailed(Exception):
     """An export disagrees with its manifest, or the restored rows with those of the source."""
@@ -87,22 +99,33 @@ def _verified(spark: SparkSession, path: str, entry: dict) -> DataFrame:
 
 
 def _compared(relation: str, source: DataFrame, target: DataFrame) -> DataFrame:
-    """Equal rows are counted on each side, so a crowd of copies is shuffled as one row per task."""
+    """Rows are paired by their digests, and a crowd of copies is shuffled as one per task."""
     time, per_day, money = _MEASURED_BY[relation]
-    sides = source.withColumn("arrived", F.lit(False)), target.withColumn("arrived", F.lit(True))
-    there, here = F.col("in_source"), F.col("in_target")
+    day = F.floor(F.col(time) / per_day).cast("int").alias("elapsed_day")
+    both = source.withColumn("side", F.lit(-1)).unionByName(target.withColumn("side", F.lit(1)))
+    unpaired = (
+        both.select(day, _digest(both.drop("side")).alias("digest"), "side")
+        .groupBy("elapsed_day", "digest")
+        .agg(F.sum("side").alias("surplus"))
+        .where("surplus != 0")
+    )
+    arrived = target.select(day, null_count(source.columns).alias("nulls"), money)
     return (
-        sides[0]
-        .unionByName(sides[1])
-        .groupBy(*source.columns)
-        .agg(F.expr("count_if(NOT arrived) AS in_source"), F.expr("count_if(arrived) AS in_target"))
-        .groupBy(F.floor(F.col(time) / per_day).cast("int").alias("elapsed_day"))
+        union_all([arrived, unpaired])
+        .groupBy("elapsed_day")
         .agg(
-            F.sum(there).alias("source_rows"),
-            F.sum(here).alias("target_rows"),
-            F.sum(here * null_count(source.columns)).alias("null_cells"),
-            total(here * F.col(money)).cast("double").alias("volume"),
-            F.sum(F.abs(there - here)).alias("mismatched_rows"),
+            (F.count("nulls") - total("surplus")).alias("source_rows"),
+            F.count("nulls").alias("target_rows"),
+            total("nulls").alias("null_cells"),
+            total(money).cast("double").alias("volume"),
+            total(F.abs("surplus")).alias("mismatched_rows"),
         )
         .select(F.lit(relation).alias("relation_name"), "*")
     )
+
+
+def _digest(rows: DataFrame) -> Column:
+    """A SHA-256 digest of all of a row's values, spelled out so that only equal rows read the same."""
+    values = (_SPELLINGS.get(kind, "{}").format(sql_name(name)) for name, kind in rows.dtypes)
+    spelled = (F.expr(f"coalesce(string({value}), 'null')") for value in values)
+    return F.unhex(F.sha2(F.concat_ws(",", *spelled), 256)).substr(1, _DIGEST_BYTES)

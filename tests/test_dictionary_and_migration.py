@@ -1,6 +1,7 @@
 """Descriptions and defaults in the catalog, the data dictionary, and moving a warehouse."""
 
 import json
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -77,6 +78,36 @@ def test_migrating_again_doubles_nothing_and_a_changed_row_is_noticed(source, wa
     assert sorted(differing) == [(RAW, 0, 2, 1, 0, 1.0, 1), (STAGING, 0, 2, 1, 0, 1.0, 1)]
 
 
+def test_comparison_shuffles_no_whole_rows(source):
+    plan = migration.compare(source, source)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles and not any(re.search(r"\bv1#|pca_feature", keys) for keys in shuffles)
+
+
+def test_rows_pair_only_if_equal_in_every_value(spark):
+    stamp, nan = "TIMESTAMP_NTZ'2024-01-01 00:00:00.00000{}'".format, "double('NaN')"
+    pairs = [
+        (f"0D, {nan}, NULL, '', NULL", f"-0D, {nan}, NULL, '', NULL"),
+        ("1D, NULL, '', '', NULL", "NULL, 1D, '', '', NULL"),
+        ("0.3D, 0D, '', '', NULL", "0.1D + 0.2D, 0D, '', '', NULL"),
+        ("0D, 0D, 'a,b', 'c', NULL", "0D, 0D, 'a', 'b,c', NULL"),
+        ("0D, 0D, 'null', '', NULL", "0D, 0D, NULL, '', NULL"),
+        (f"0D, 0D, '', '', {stamp(1)}", f"0D, 0D, '', '', {stamp(2)}"),
+    ]
+
+    def one_a_day(rows):
+        values = ", ".join(f"({day * 86_400}D, 2D, {row})" for day, row in enumerate(rows))
+        return spark.sql(f"VALUES {values} AS t(time_s, amount, v1, v2, a, b, ingested_at)")
+
+    before, after = zip(*pairs)
+    found = migration._compared(RAW, one_a_day([*before, before[0]]), one_a_day(after))
+    assert sorted(row[1:] for row in found.collect()) == [
+        (0, 1, 1, 2, 2.0, 0),
+        *((day, 1, 1, nulls, 2.0, 2) for day, nulls in enumerate([2, 1, 1, 2, 0], start=1)),
+        (6, 1, 0, 0, 0.0, 1),
+    ]
+
+
 @pytest.mark.parametrize("entry, value", [("rows", 9), ("schema", "struct<>"), ("files", {})])
 def test_export_that_disagrees_with_its_manifest_is_refused(
     source, warehouse, tmp_path, entry, value
