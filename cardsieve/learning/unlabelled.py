@@ -13,6 +13,8 @@ from cardsieve.functions.faults import has_null
 from cardsieve.functions.measures import fraud_cases
 from cardsieve.operators.moments import pair_moments
 from cardsieve.schema import COMPONENTS
+from cardsieve.session import defaults
+from cardsieve.sources.scratch import materialize, temporary_results
 from cardsieve.sources.tables import local_table
 
 # A direction in which the history never varies is given this share of the widest variance.
@@ -21,6 +23,11 @@ _LEAST_VARIANCE_SHARE = 1e-9
 # Centres are final once moving them to their means would gain less than this share of the error.
 _SETTLED_SHARE = 0.005
 
+# MLlib caches about 300 bytes a transaction, several times what its share of a file suggests.
+_MOST_ROWS_PER_TASK = 250_000
+# Spark gives a task no second file that is this costly to open.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1t"}
+
 
 def score_anomalies(
     messages: DataFrame, history: DataFrame, columns: Sequence[str] = COMPONENTS
@@ -73,11 +80,23 @@ def segment(
 def _best_centres(
     rows: DataFrame, columns: Sequence[str], segments: int, starts: int
 ) -> list[np.ndarray]:
-    vectors = rows.select(array_to_vector(F.array(*columns)).alias("features"))
-    # Unlike the block solver, the row solver copes with fewer distinct points than centres.
-    learner = KMeans(k=segments, tol=0.01, solver="row")
-    models = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
-    return list(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
+    """If any task has too many rows, all are first copied to files of one task's size each."""
+
+    def fit(points: DataFrame) -> list[np.ndarray]:
+        vectors = points.select(array_to_vector(F.array(*columns)).alias("features"))
+        # Unlike the block solver, the row solver copes with fewer distinct points than centres.
+        learner = KMeans(k=segments, tol=0.01, solver="row")
+        models = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
+        return list(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
+
+    spark, sizes = rows.sparkSession, rows.groupBy(F.spark_partition_id()).count()
+    if sizes.where(F.col("count") > _MOST_ROWS_PER_TASK).isEmpty():
+        return fit(rows)
+    with temporary_results():
+        with defaults(spark, {"spark.sql.files.maxRecordsPerFile": str(_MOST_ROWS_PER_TASK)}):
+            stored = materialize(rows.select(*columns))
+        with defaults(spark, _ONE_FILE_PER_TASK):
+            return fit(stored)
 
 
 def _settle(

@@ -260,6 +260,20 @@ def test_poor_and_unused_centres_are_mended(spark, tmp_path, monkeypatch):
     assert [(row.transactions, row.squared_error) for row in found.collect()] == [(2, 0.5)] * 8
 
 
+def test_no_task_clusters_more_rows_as_the_table_grows(spark, monkeypatch):
+    fit, sizes = unlabelled.KMeans.fit, []
+
+    def noting_sizes(learner, vectors):
+        sizes.extend(vectors.selectExpr("spark_partition_id()").toPandas().value_counts())
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(unlabelled.KMeans, "fit", noting_sizes)
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("double(id % 2) AS v1", "0 AS class_label")
+    found = unlabelled.segment(rows, segments=2, starts=1, columns=["v1"]).collect()
+    assert sorted(row[1:] for row in found) == [([0.0], 300_000, 0, 0), ([1.0], 300_000, 0, 0)]
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000
+
+
 def test_forecast_is_no_worse_than_the_same_hours_mean(spark, sample_dir):
     times = read_pandas(sample_dir, "raw_transactions").time_s
     counts = np.bincount((times[times >= 0] // 3600).astype(int))
