@@ -1,7 +1,8 @@
-"""Shuffles of very many small records, which travel as compressed blocks instead of as rows."""
+"""Shuffles of very many small records, which travel as packed blocks instead of as rows."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from functools import cache
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cardsieve.llm.text import SLICE_BYTES, Columns, mix
+from cardsieve.llm.text import SLICE_BYTES, Columns, bounds_of, cut, mix
 
-BLOCKS = "bucket long, role long, size long, data binary"
+BLOCKS = "bucket long, role long, size long, widths binary, bases binary, data binary"
 TABLE, PROBE, SETTLED = range(3)
+_BLOCK_COLUMNS = BLOCKS.split()[::2]
 
-Block = tuple[int, int, int, bytes]
+Block = tuple[int, int, int, bytes, bytes, bytes]
 
 
 def records(layout: np.dtype, **columns: np.ndarray) -> np.ndarray:
@@ -28,25 +30,49 @@ def records(layout: np.dtype, **columns: np.ndarray) -> np.ndarray:
 
 
 def deal(rows: np.ndarray, keys: np.ndarray, buckets: int, role: int = SETTLED) -> Columns:
-    """The records as ``BLOCKS``, one for each bucket that their keys fall in."""
-    targets = (mix(keys) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    used, starts = np.unique(targets[order], return_index=True)
-    rows, codec = rows.take(order), pa.Codec("zstd", 1)
-    parts = [rows[start:end].view(np.uint8) for start, end in pairwise([*starts, len(rows)])]
+    """The records as ``BLOCKS``, one for each bucket that their keys fall in.
+
+    Hashes hardly repay compression. Instead, each signed integer field is stored as the distance
+    from its least value, in as few bytes as hold that.
+    """
+    targets = ((mix(keys) >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order, lengths = np.argsort(targets, kind="stable"), np.bincount(targets)
+    columns, widths, bases = {name: rows[name] for name in rows.dtype.names}, [], []
+    for name in _signed_fields(rows.dtype):
+        values = columns[name].copy()
+        least, most = (int(values.min()), int(values.max())) if len(rows) else (0, 0)
+        columns[name] = (values - least).astype(np.min_scalar_type(most - least))
+        widths.append(columns[name].itemsize)
+        bases.append(least)
+    packed = np.empty(len(rows), _narrowed(rows.dtype, bytes(widths)))
+    for name, values in columns.items():
+        packed[name] = values.take(order, axis=0)
+    used = np.flatnonzero(lengths)
     return {
-        "bucket": used.astype(np.int64),
-        "role": [role] * len(parts),
-        "size": [len(part) for part in parts],
-        "data": [codec.compress(part, asbytes=True) for part in parts],
+        "bucket": used,
+        "role": np.full(len(used), role),
+        "size": lengths[used] * rows.itemsize,
+        "widths": pa.repeat(bytes(widths), len(used)),
+        "bases": pa.repeat(np.array(bases, np.int64).tobytes(), len(used)),
+        "data": cut(packed.view(np.uint8), bounds_of(lengths[used]) * packed.itemsize),
     }
 
 
 def unpack(blocks: Iterable[Block], layout: np.dtype) -> np.ndarray:
     """The records of the blocks, end to end."""
-    codec = pa.Codec("zstd")
-    parts = [codec.decompress(data, size, asbytes=True) for _, _, size, data in blocks]
-    return np.frombuffer(bytearray().join(parts), layout)
+    blocks, signed = list(blocks), _signed_fields(layout)
+    lengths = np.array([block[2] for block in blocks], np.int64) // layout.itemsize
+    rows, start = np.empty(lengths.sum(), layout), 0
+    for widths, alike in groupby(blocks, itemgetter(3)):
+        data = b"".join(map(itemgetter(5), alike))
+        packed = np.frombuffer(data, _narrowed(layout, bytes(widths)))
+        rows[start : start + len(packed)] = packed
+        start += len(packed)
+    bases = np.frombuffer(b"".join(map(itemgetter(4), blocks)), np.int64)
+    for number, name in enumerate(signed):
+        if (least := bases[number :: len(signed)]).any():
+            rows[name] += np.repeat(least.astype(layout[name]), lengths)
+    return rows
 
 
 def map_buckets(
@@ -54,9 +80,10 @@ def map_buckets(
     layout: np.dtype,
     kernel: Callable[[np.ndarray], Iterable[Columns]],
     schema: str,
+    tasks: int,
 ) -> DataFrame:
     """Run ``kernel`` on all records of each bucket. It yields its results by column name."""
-    return _per_bucket(blocks, lambda bucket: kernel(unpack(bucket, layout)), schema)
+    return _per_bucket(blocks, lambda bucket: kernel(unpack(bucket, layout)), schema, tasks)
 
 
 def reduce_buckets(
@@ -65,16 +92,17 @@ def reduce_buckets(
     merge: Callable[[np.ndarray], np.ndarray],
     finish: Callable[[np.ndarray], Columns],
     schema: str,
+    tasks: int,
 ) -> DataFrame:
     """``merge`` each bucket's records as they come, so that a hot key takes no more memory."""
 
     def reduce(bucket: Iterator[Block]) -> Iterator[Columns]:
         merged = np.zeros(0, layout)
-        for run in _runs(bucket):
+        for run in _runs(bucket, 4 * SLICE_BYTES):
             merged = merge(np.concatenate([merged, unpack(run, layout)]))
         yield finish(merged)
 
-    return _per_bucket(blocks, reduce, schema)
+    return _per_bucket(blocks, reduce, schema, tasks)
 
 
 def join_buckets(
@@ -82,6 +110,7 @@ def join_buckets(
     table_layout: np.dtype,
     probe_layout: np.dtype,
     kernel: Callable[[np.ndarray, pd.Index, np.ndarray], Columns],
+    tasks: int,
 ) -> DataFrame:
     """Replace the ``PROBE`` blocks by what ``kernel`` deals, and pass on the ``SETTLED`` ones.
 
@@ -99,13 +128,27 @@ def join_buckets(
                 yield from (kernel(table, index, unpack(run, probe_layout)) for run in _runs(own))
             else:
                 for run in _runs(own):
-                    yield dict(zip(("bucket", "role", "size", "data"), map(list, zip(*run))))
+                    yield dict(zip(_BLOCK_COLUMNS, map(list, zip(*run))))
+
+    return _per_bucket(blocks, join, BLOCKS, tasks)
 
-    return _per_bucket(blocks, join, BLOCKS)
+
+def _signed_fields(layout: np.dtype) -> list[str]:
+    return [name for name in layout.names if layout[name].kind == "i"]
+
+
+@cache
+def _narrowed(layout: np.dtype, widths: bytes) -> np.dtype:
+    """The layout with unsigned integers of so many bytes in place of its signed ones."""
+    narrow = {name: f"u{width}" for name, width in zip(_signed_fields(layout), widths)}
+    return np.dtype([(name, narrow.get(name, layout[name])) for name in layout.names])
 
 
 def _per_bucket(
-    blocks: DataFrame, kernel: Callable[[Iterator[Block]], Iterable[Columns]], schema: str
+    blocks: DataFrame,
+    kernel: Callable[[Iterator[Block]], Iterable[Columns]],
+    schema: str,
+    tasks: int,
 ) -> DataFrame:
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
@@ -115,16 +158,16 @@ def _per_bucket(
             for columns in kernel(bucket):
                 yield pa.RecordBatch.from_pydict(dict(columns), fields)
 
-    in_order = blocks.repartition("bucket").sortWithinPartitions("bucket", "role")
+    in_order = blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket", "role")
     return in_order.mapInArrow(run, schema)
 
 
-def _runs(blocks: Iterable[Block]) -> Iterator[list[Block]]:
-    """Consecutive blocks that hold about ``SLICE_BYTES`` of records together."""
+def _runs(blocks: Iterable[Block], run_bytes: int = SLICE_BYTES) -> Iterator[list[Block]]:
+    """Consecutive blocks that hold about ``run_bytes`` of records together."""
     run, size = [], 0
     for block in blocks:
         run.append(block)
-        if (size := size + block[2]) >= SLICE_BYTES:
+        if (size := size + block[2]) >= run_bytes:
             yield run
             run, size = [], 0
     if run:

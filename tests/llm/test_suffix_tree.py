@@ -157,6 +157,16 @@ def test_each_scoring_join_leaves_only_a_sum_per_text(spark, monkeypatch):
     assert_same_rows(found.select("doc_id", "score").collect(), enumerate(map(plain.score, texts)))
 
 
+def test_spark_handles_far_fewer_rows_than_the_model_has_entries(spark):
+    texts = list(map(with_phrases, range(1, 120)))
+    plain = PlainTree(texts, 2, 0, -99.0)
+    tree = fit_suffix_tree(documents(spark, texts), 2, 0, -99.0, hot_share=0.02)
+    escapes = len(plain.states) - len(tree.hot.keys)
+    entries = escapes + sum(len(plain.counts[state]) for state in plain.states)
+    assert tree.gains.count() < entries / 10
+    assert sum(row.entries for row in tree.gains.collect()) == entries
+
+
 def test_very_long_text_counts_whole(spark):
     long = documents(spark, [LONG_TEXT])
     tree = fit_suffix_tree(long, max_depth=1)
