warehouse_migration: compare each table in one scan

Symptom: Proving that a migration arrived cost about as much as building, exporting and restoring the warehouse, and shuffled a digest for every row of both copies.
Evidence: On 1 million transactions the comparison read 12.0 million of the job's 28.0 million rows and shuffled 166 MB. It scanned each target table twice, and digested the raw table again through the staging view.
Fix: One scan per side now gives each day's totals and the exact sums of its row digests; only days whose sums differ are read again and paired one to one. The staging view reuses the raw table's figures while it only renames that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2004 -> 1686 s, shuffle 3.02 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 7.12 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8592 -> 6971 s, shuffle 18.03 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 57.32 -> 40.62 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1817 -> 1650 s, shuffle 3.02 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 6.63 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -6,19 +6,21 @@ manifest is written last, so an export that broke off leaves the one before it i
 
 import json
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import DAY, HOURS_PER_DAY
-from cardsieve.functions.faults import null_count
+from cardsieve.functions.faults import has_null, null_count
 from cardsieve.functions.literals import sql_name
 from cardsieve.functions.measures import total
-from cardsieve.operators.joins import union_all
-from cardsieve.plans.models import publish_staging
+from cardsieve.operators.joins import union_all, where_in
+from cardsieve.plans.models import publish_staging, staging_mirrors_raw
 from cardsieve.relations import FACTS, FEATURE_TABLE, RAW, REPORT, STAGING
 from cardsieve.sources import files
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.scratch import materialize, stores_result
 from cardsieve.sources.warehouse import Warehouse
 
 TABLES = (RAW, FEATURE_TABLE, FACTS, REPORT)
@@ -51,7 +53,7 @@ def migrate(source: Warehouse, export_path: str, target: Warehouse) -> DataFrame
     """Export, restore and compare; return the comparison, or raise if any row differs."""
     export(source, export_path)
     restore(export_path, target)
-    comparison = materialize(compare(source, target))
+    comparison = stores_result(compare)(source, target)
     if mismatched := comparison.agg(total("mismatched_rows")).first()[0]:
         raise MigrationFailed(f"{mismatched} rows differ between {source.root} and {target.root}")
     return comparison
@@ -85,7 +87,12 @@ def restore(path: str, target: Warehouse) -> None:
 
 def compare(source: Warehouse, target: Warehouse) -> DataFrame:
     """Per relation and elapsed day: both row counts, the target's totals and the unpaired rows."""
-    return union_all(_compared(name, source.read(name), target.read(name)) for name in _MEASURED_BY)
+    days = {name: _compared(name, source.read(name), target.read(name)) for name in TABLES}
+    if staging_mirrors_raw(source) and staging_mirrors_raw(target):
+        days[STAGING] = days[RAW].withColumn("relation_name", F.lit(STAGING))
+    else:
+        days[STAGING] = _compared(STAGING, source.read(STAGING), target.read(STAGING))
+    return union_all(days[name] for name in _MEASURED_BY)
 
 
 def _verified(spark: SparkSession, path: str, entry: dict) -> DataFrame:
@@ -99,31 +106,54 @@ def _verified(spark: SparkSession, path: str, entry: dict) -> DataFrame:
 
 
 def _compared(relation: str, source: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows are paired by their digests, and a crowd of copies is shuffled as one per task."""
+    """One scan of either side gives each day's totals, and shows whether all its rows pair up.
+
+    Only a day on which they do not is read again, to count the rows that are left over.
+    """
     time, per_day, money = _MEASURED_BY[relation]
     day = F.floor(F.col(time) / per_day).cast("int").alias("elapsed_day")
     both = source.withColumn("side", F.lit(-1)).unionByName(target.withColumn("side", F.lit(1)))
-    unpaired = (
-        both.select(day, _digest(both.drop("side")).alias("digest"), "side")
-        .groupBy("elapsed_day", "digest")
-        .agg(F.sum("side").alias("surplus"))
-        .where("surplus != 0")
+    arrived = F.col("side") == 1
+    nulls = F.when(arrived & has_null(source.columns), null_count(source.columns)).alias("nulls")
+    rows = both.select(day, _digest(both.drop("side")).alias("digest"), "side", nulls, money)
+    sums = rows.groupBy("elapsed_day").agg(
+        F.count_if(~arrived).alias("source_rows"),
+        F.count_if(arrived).alias("target_rows"),
+        total("nulls").alias("null_cells"),
+        total(F.when(arrived, F.col(money))).cast("double").alias("volume"),
+        F.lit(0).cast("long").alias("mismatched_rows"),
+        _sides_differ().alias("differs"),
     )
-    arrived = target.select(day, null_count(source.columns).alias("nulls"), money)
+    differing = Observation()
+    days = materialize(sums.observe(differing, F.count_if("differs").alias("days")))
+    if differing.get["days"]:
+        days = union_all([days, _unpaired(where_in(rows, "elapsed_day", days.where("differs")))])
+    measures = sums.drop("elapsed_day", "differs").columns
     return (
-        union_all([arrived, unpaired])
-        .groupBy("elapsed_day")
-        .agg(
-            (F.count("nulls") - total("surplus")).alias("source_rows"),
-            F.count("nulls").alias("target_rows"),
-            total("nulls").alias("null_cells"),
-            total(money).cast("double").alias("volume"),
-            total(F.abs("surplus")).alias("mismatched_rows"),
-        )
+        days.groupBy("elapsed_day")
+        .agg(*(total(name).alias(name) for name in measures))
         .select(F.lit(relation).alias("relation_name"), "*")
     )
 
 
+def _sides_differ() -> Column:
+    """An aggregate that is false if the rows, and the exact sums of their digests, cancel out.
+
+    Unequal bags of rows have equal sums as rarely as two unequal rows have the same digest. A sum
+    that overflows proves nothing, and counts as a difference.
+    """
+    # On four bytes CRC-32 is one to one, so it turns them into a number without losing a bit.
+    words = (F.crc32(F.substring("digest", start, 4)) for start in range(1, _DIGEST_BYTES, 4))
+    balances = [F.sum("side"), *(F.try_sum(F.col("side") * word) for word in words)]
+    return reduce(or_, (~balance.eqNullSafe(0) for balance in balances))
+
+
+def _unpaired(rows: DataFrame) -> DataFrame:
+    """Rows are paired by their digests, and a crowd of copies is shuffled as one per task."""
+    surplus = F.abs(F.sum("side")).alias("mismatched_rows")
+    return rows.groupBy("elapsed_day", "digest").agg(surplus).where("mismatched_rows > 0")
+
+
 def _digest(rows: DataFrame) -> Column:
     """A SHA-256 digest of all of a row's values, spelled out so that only equal rows read the same."""
     values = (_SPELLINGS.get(kind, "{}").format(sql_name(name)) for name, kind in rows.dtypes)

@@ -59,6 +59,12 @@ def restore_staging(warehouse: Warehouse) -> None:
         publish_staging(warehouse)
 
 
+def staging_mirrors_raw(warehouse: Warehouse) -> bool:
+    """Whether the view only renames the raw table, so that one scan measures both."""
+    raw, view = warehouse.read(RAW), warehouse.read(STAGING)
+    return set(raw.columns) == set(STAGED_NAMES) and view.sameSemantics(stage(raw))
+
+
 def open_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
     """Open a warehouse with its tables, its staging view and the tier function ready for SQL."""
     warehouse = Warehouse.open(spark, root, prefix)

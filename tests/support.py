@@ -3,6 +3,7 @@
 import itertools
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -94,6 +95,27 @@ def failing_after(warehouse: Warehouse, writes: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, how many rows its jobs have ``read``, ``shuffled`` and ``written``."""
+    context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield rows
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(number):
+            stage = inner.statusStore().lastStageAttempt(number)
+            rows["read"] += stage.inputRecords()
+            rows["shuffled"] += stage.shuffleWriteRecords()
+            rows["written"] += stage.outputRecords()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:

@@ -11,9 +11,10 @@ from cardsieve import cli
 from cardsieve.plans import migration, models
 from cardsieve.plans.queries import warehouse_catalog
 from cardsieve.relations import FACTS, FEATURE_TABLE, RAW, REPORT, STAGING
+from cardsieve.schema import STAGED_NAMES
 from cardsieve.sources import files
 from cardsieve.sources.warehouse import Warehouse
-from tests.support import frame, read_pandas, reopened, transaction
+from tests.support import assert_same_rows, counting_rows, frame, read_pandas, reopened, transaction
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,13 @@ def source(spark):
     return built
 
 
+def built_from(spark, rows):
+    built = Warehouse.scratch(spark)
+    built.replace(RAW, frame(spark, "raw_transactions", rows))
+    models.build_all(built)
+    return built
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_dictionary_describes_every_column(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -84,6 +92,36 @@ def test_comparison_shuffles_no_whole_rows(source):
     assert shuffles and not any(re.search(r"\bv1#|pca_feature", keys) for keys in shuffles)
 
 
+def test_equal_warehouses_are_read_once_and_only_daily_sums_are_shuffled(spark):
+    built = built_from(spark, map(transaction, range(1000)))
+    with counting_rows(spark) as rows:
+        days = migration.compare(built, built).collect()
+    assert [day.target_rows for day in days] == [1000, 1000, 1000, 1000, 1]
+    assert 6000 < rows["read"] < 6100 and rows["shuffled"] < 100
+
+
+def test_redefined_staging_view_is_compared_on_its_own(source):
+    other = reopened(source)
+    staged = ", ".join(f"{raw} AS {name}" for raw, name in STAGED_NAMES.items())
+    other.publish_view(STAGING, f"SELECT {staged} FROM {other.name(RAW)} WHERE time_s IS NOT NULL")
+    differing = migration.compare(source, other).where("mismatched_rows > 0").collect()
+    assert differing == [(STAGING, None, 1, 0, 0, 0.0, 1)]
+
+
+@pytest.mark.usefixtures("either_limits")
+def test_copies_and_nulls_are_paired_one_to_one_where_all_totals_agree(spark):
+    def daily(*components):
+        times = [None, *range(0, 5 * 86_400, 86_400)]
+        rows = [transaction(time, None, v1=v1) for time in times for v1 in components]
+        return frame(spark, "raw_transactions", rows + [transaction(-1, 3.0)] * 2)
+
+    found = migration._compared(RAW, daily(1, 1, 1, 2), daily(1, 2, 2, 2))
+    assert_same_rows(
+        found.drop("relation_name").collect(),
+        [(None, 4, 4, 8, 0.0, 4), (-1, 2, 2, 0, 6.0, 0), *((d, 4, 4, 4, 0.0, 4) for d in range(5))],
+    )
+
+
 def test_rows_pair_only_if_equal_in_every_value(spark):
     stamp, nan = "TIMESTAMP_NTZ'2024-01-01 00:00:00.00000{}'".format, "double('NaN')"
     pairs = [
