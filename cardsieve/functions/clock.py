incremental_mart_refresh: read only the hours a batch touches

Symptom: Merging a day of the feed read the whole feature and fact tables, so a batch cost more the longer the history grew.
Evidence: On 1 million transactions, a batch that rescored 419,832 rows read 1.16 million rows four times: its list of hours skipped nothing in Parquet, and the upsert computed the changed report rows twice. The list itself was scanned and shuffled four times.
Fix: The hours are listed once. They reach the feature table as ranges that Parquet can skip by, and the fact table as a filter on its hourly folders. The changed report rows are stored once before the upsert.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1058 -> 1043 s, shuffle 3.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3200 -> 2699 s, shuffle 19.57 -> 19.57 GB, spill 0.00 -> 0.00 GB, read 27.41 -> 16.93 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1028 -> 981 s, shuffle 3.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.44 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -39,19 +39,19 @@ def elapsed_day(time: str = "time_s") -> Column:
     return elapsed_periods(DAY, time).cast("int").alias("elapsed_day")
 
 
-def within_periods(periods: Sequence[int | None], seconds: int) -> Column:
+def within_periods(periods: Sequence[int | None], seconds: int, time: str = "time_s") -> Column:
     """True for a transaction in one of the elapsed periods; None stands for a missing time.
 
-    The periods are also spelt as a few ranges of ``time_s``, with which Parquet can skip data.
+    The periods are also spelt as a few ranges of ``time``, with which Parquet can skip data.
     The ranges leave out the widest gaps.
     """
     known = sorted({period for period in periods if period is not None})
     gaps = [(before + 1, after) for before, after in pairwise(known) if after > before + 1]
     widest = nlargest(_MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
     edges = sorted(chain([known[0], known[-1] + 1], *widest)) if known else []
-    ranges = [f"time_s >= {a * seconds}D AND time_s < {b * seconds}D" for a, b in batched(edges, 2)]
-    in_ranges = " OR ".join([*ranges, "time_s IS NULL" if None in periods else "false"])
-    return F.expr(f"({in_ranges}) AND {is_one_of(f'floor(time_s / {seconds})', periods)}")
+    ranges = [f"{time} >= {a * seconds}D AND {time} < {b * seconds}D" for a, b in batched(edges, 2)]
+    in_ranges = " OR ".join([*ranges, f"{time} IS NULL" if None in periods else "false"])
+    return F.expr(f"({in_ranges}) AND {is_one_of(f'floor({time} / {seconds})', periods)}")
 
 
 def moment(when: datetime | None = None) -> Column:

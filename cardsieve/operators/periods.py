@@ -7,16 +7,18 @@ from cardsieve.functions.clock import elapsed_periods, within_periods
 from cardsieve.operators.joins import join_null_safe, short_list
 
 
-def where_in_periods(transactions: DataFrame, periods: DataFrame, seconds: int) -> DataFrame:
+def where_in_periods(
+    transactions: DataFrame, periods: DataFrame, seconds: int, time: str = "time_s"
+) -> DataFrame:
     """The transactions in the elapsed periods, so many seconds long, that the one column lists.
 
-    Null stands for a missing time. A short list becomes ranges of ``time_s``; a long one becomes
-    a semi-join behind one range over all of it.
+    Null stands for a missing time. A short list becomes ranges of ``time``; a long one becomes a
+    semi-join behind one range over all of it. If ``time`` counts whole periods, their length is 1.
     """
     periods = periods.toDF("_period").distinct()
     if (listed := short_list(periods)) is not None:
-        return transactions.where(within_periods(listed, seconds))
+        return transactions.where(within_periods(listed, seconds, time))
     first, last = periods.agg(F.min("_period"), F.max("_period")).fillna(0).first()
-    in_span = F.col("time_s").between(first * seconds, (last + 1) * seconds) | F.isnull("time_s")
-    numbered = transactions.where(in_span).withColumn("_period", elapsed_periods(seconds))
+    in_span = F.col(time).between(first * seconds, (last + 1) * seconds) | F.isnull(time)
+    numbered = transactions.where(in_span).withColumn("_period", elapsed_periods(seconds, time))
     return join_null_safe(numbered, periods, ["_period"], "left_semi").drop("_period")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import DAY, HOUR, elapsed_day, elapsed_hour
 from cardsieve.functions.risk import DEFAULT_RULE, RiskRule
 from cardsieve.operators.hourly import report_from_facts
-from cardsieve.operators.joins import union_all, where_in
+from cardsieve.operators.joins import short_list, union_all, where_in
 from cardsieve.operators.periods import where_in_periods
 from cardsieve.operators.positions import with_position
 from cardsieve.operators.velocity import SHORT_ORDER
@@ -23,6 +23,7 @@ from cardsieve.plans import models
 from cardsieve.relations import FACTS, FEATURE_TABLE, REPORT
 from cardsieve.schema import RAW_SCHEMA, STAGED_NAMES
 from cardsieve.sources.scratch import materialize, temporary_results
+from cardsieve.sources.tables import local_table
 from cardsieve.sources.warehouse import Warehouse
 
 MERGED_TRANSACTIONS = "raw.merged_transactions"
@@ -70,12 +71,13 @@ def merge_batch(warehouse: Warehouse, batch: str, transactions: DataFrame) -> No
     log = BatchLog(warehouse, MERGED_TRANSACTIONS, generation=warehouse.split(FACTS, _HOUR))
     filed = log.file(batch, transactions.to(RAW_SCHEMA))
     with temporary_results():
-        hours = materialize(filed.select(elapsed_hour()).distinct())
-        loaded = where_in(warehouse.read(FEATURE_TABLE), _HOUR, hours)
+        hours = _hours_of(filed)
+        loaded = where_in_periods(warehouse.read(FEATURE_TABLE), hours, 1, _HOUR)
         staged = loaded.select(*STAGED_NAMES.values()).unionByName(models.stage(log.read(hours)))
         warehouse.overwrite_parts(FACTS, models.to_facts(models.add_features(staged)), _HOUR)
-        rescored = where_in(warehouse.read(FACTS), _HOUR, hours)
-        warehouse.upsert(REPORT, report_from_facts(rescored), _HOUR)
+        rescored = where_in(warehouse.read_parts(FACTS, _HOUR), _HOUR, hours)
+        # An upsert reads its changes twice, for their keys and for their rows.
+        warehouse.upsert(REPORT, materialize(report_from_facts(rescored)), _HOUR)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame, since: date = date.min) -> None:
@@ -106,3 +108,11 @@ def risk_changes(published: DataFrame, late: DataFrame, rule: RiskRule = DEFAULT
         )
         .agg(F.count("*").alias("transactions"), F.max(new - old).alias("max_shift"))
     )
+
+
+def _hours_of(transactions: DataFrame) -> DataFrame:
+    """The hours that have rows. Filtering by a short list of them costs no scan or shuffle."""
+    hours = transactions.select(elapsed_hour()).distinct()
+    if (listed := short_list(hours)) is None:
+        return materialize(hours)
+    return local_table(hours.sparkSession, zip(listed), f"{_HOUR} int").coalesce(1)

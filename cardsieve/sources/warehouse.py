@@ -128,6 +128,13 @@ class Warehouse:
             files.write_text(self.spark, f"{snapshot}/{_SPLIT_SCHEMA}", rows.schema.json())
         return _number_of(snapshot)
 
+    def read_parts(self, relation: str, key: str) -> DataFrame:
+        """The rows of a table split by ``key``; a filter on that column skips whole folders."""
+        snapshot = self.current_snapshot(relation)
+        schema = self._schema_of(snapshot)
+        parts = self.spark.read.schema(schema.add("part", schema[key].dataType)).parquet(snapshot)
+        return parts.withColumn(key, F.col("part")).drop("part")
+
     def overwrite_parts(self, relation: str, rows: DataFrame, key: str) -> None:
         """Replace just the rows that have one of the ``key`` values of ``rows``."""
         self.split(relation, key)

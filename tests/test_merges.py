@@ -14,12 +14,15 @@ from cardsieve.plans import incremental, labels, models, sql
 from cardsieve.plans.extract_history import LabelHistory, ParsedExtracts
 from cardsieve.quality import suites
 from cardsieve.relations import FACTS, RAW, REPORT
+from cardsieve.session import defaults
 from cardsieve.sources.landing import Landing
 from cardsieve.sources.tables import read_messages, read_raw, read_table
 from tests.support import (
     ORIGIN,
     Outage,
     assert_matches_sql,
+    assert_same_rows,
+    counting_rows,
     failing_after,
     frame,
     message,
@@ -87,6 +90,30 @@ def test_batch_leaves_untouched_hours_alone(spark, warehouse):
     assert rewritten(*files) == {f"part={hour}" for hour in scattered}
 
 
+def test_batch_reads_little_more_than_its_own_hours(spark, warehouse):
+    # Small pages give the hours of this table pages of their own, as they have in a large one.
+    with defaults(spark, {"parquet.page.row.count.limit": "100"}):
+        build(warehouse, timed(spark, range(0, 30 * 3600, 18)))
+    warehouse.split(FACTS, "transaction_hour")
+    with counting_rows(spark) as rows:
+        incremental.merge_batch(warehouse, "late", timed(spark, [5, 29 * 3600, None]))
+    # The 400 rows of those hours are counted, scored and reported.
+    assert 3 * 400 < rows["read"] < 4 * 400
+    assert warehouse.read(REPORT).agg(F.sum("total_transactions")).first()[0] == 6003
+
+
+@pytest.mark.usefixtures("either_limits")
+def test_merge_keeps_copies_and_rows_with_odd_times(spark, warehouse):
+    build(warehouse, timed(spark, [float("nan"), -0.0, None, None, -1, 7200, 90_000]))
+    late = [1, 1, None, -3600, 3600, 7200, 10_800]
+    incremental.merge_batch(warehouse, "late", timed(spark, late, None))
+    incremental.merge_batch(warehouse, "empty", timed(spark, []))
+    expected = [(0, 4), (None, 3), (-1, 2), (1, 1), (2, 2), (3, 1), (25, 1)]
+    velocities = warehouse.read(FACTS).groupBy("transaction_hour").max("velocity_1h")
+    assert_same_rows(velocities.collect(), expected)
+    assert_same_rows((row[:2] for row in warehouse.read(REPORT).collect()), expected)
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_large_null_hour_is_built_merged_into_and_reported(spark, warehouse):
     build(warehouse, timed(spark, [None] * 60))
