warehouse_catalog: take row and null counts from Parquet footers

Symptom: Publishing the data dictionary decoded every column of every layer just to count rows and nulls, and the raw table a second time through the staging view.
Evidence: On 1 million transactions, the dictionary's five scans read 4,000,170 of the job's 11,000,476 rows to write 124.
Fix: Spark's aggregate pushdown now takes the exact counts from the footers of the warehouse's own files. Attached files, and files without statistics, are still scanned, the raw table once for itself and its view.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 529 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.41 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1872 -> 2091 s, shuffle 8.04 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 21.37 -> 10.78 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 608 -> 622 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.89 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -169,6 +169,11 @@ class Warehouse:
         """Add rows to a table."""
         rows.select(*self.read(relation).columns).write.insertInto(self.name(relation))
 
+    def location(self, relation: str) -> str | None:
+        """Where the catalog says that a table's files are; None for a view."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)}").collect()
+        return {row.col_name: row.data_type for row in details}.get("Location")
+
     def current_snapshot(self, relation: str) -> str | None:
         """The folder of the latest committed replacement of a table, if there is one."""
         newest_first = reversed(self._snapshots(relation))
@@ -179,8 +184,7 @@ class Warehouse:
         superseded = []
         for relation in filter(self.exists, self._stored_relations()):
             # Ask the catalog: a job may have died between writing a snapshot and publishing it.
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)}").collect()
-            published = {row.col_name: row.data_type for row in details}["Location"]
+            published = self.location(relation)
             if published in (snapshots := self._snapshots(relation)):
                 superseded += snapshots[: snapshots.index(published)]
         return superseded

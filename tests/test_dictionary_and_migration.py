@@ -8,10 +8,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from cardsieve import cli
-from cardsieve.plans import migration, models
+from cardsieve.plans import incremental, migration, models
+from cardsieve.plans.dictionary import DICTIONARY, publish_dictionary
 from cardsieve.plans.queries import warehouse_catalog
 from cardsieve.relations import FACTS, FEATURE_TABLE, RAW, REPORT, STAGING
-from cardsieve.schema import STAGED_NAMES
+from cardsieve.schema import RAW_SCHEMA, STAGED_NAMES
+from cardsieve.session import defaults
 from cardsieve.sources import files
 from cardsieve.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, counting_rows, frame, read_pandas, reopened, transaction
@@ -55,6 +57,54 @@ def test_dictionary_describes_every_column(spark, request, tables):
     }
 
 
+def test_dictionary_is_counted_without_reading_the_rows(spark):
+    rows = [transaction(time, None if time % 4 else float("nan")) for time in range(3000)]
+    # Small row groups and splits, so that several tasks share a file.
+    with defaults(spark, {"parquet.block.size": "1", "spark.sql.files.maxPartitionBytes": "32k"}):
+        built = built_from(spark, rows)
+        with counting_rows(spark) as counted:
+            publish_dictionary(built)
+    assert counted["read"] < 500
+    amounts = built.read(DICTIONARY).where("column_name IN ('amount', 'transaction_amount')")
+    assert amounts.select("row_count", "null_count").collect() == [(3000, 2250)] * 4
+
+
+def test_attached_raw_files_are_scanned_once_for_the_table_and_its_view(spark, warehouse, tmp_path):
+    outside = str(tmp_path / "outside")
+    frame(spark, "raw_transactions", map(transaction, range(1000))).write.parquet(outside)
+    warehouse.attach(RAW, outside, RAW_SCHEMA)
+    models.build_all(warehouse)
+    with counting_rows(spark) as rows:
+        publish_dictionary(warehouse)
+    assert 1000 <= rows["read"] < 1100
+
+
+def test_dictionary_counts_what_is_stored_however_it_got_there(spark, tmp_path):
+    rows = [transaction(None, None, v1=None, v2=float("nan"))] * 2 + [transaction(v1=None)]
+    built, raw = built_from(spark, rows), frame(spark, "raw_transactions", rows)
+
+    def assert_counted(*relations):
+        publish_dictionary(built)
+        found = {row[:2]: row[-2:] for row in built.read(DICTIONARY).collect()}
+        for relation in relations:
+            stored = built.read(relation).toArrow()
+            for name in stored.column_names:
+                assert found[relation, name] == (len(stored), stored[name].null_count)
+
+    incremental.merge_batch(built, "late", raw)
+    spark.sql(f"INSERT INTO {built.name(RAW)} (amount) VALUES (1)")
+    assert_counted(RAW, *models.BUILD_ORDER)
+
+    raw.select(*reversed(raw.columns)).write.parquet(reordered := str(tmp_path / "reordered"))
+    built.attach(RAW, reordered, RAW_SCHEMA)
+    built.publish_view(STAGING, f"SELECT * FROM {built.name(RAW)} WHERE time_s IS NULL")
+    assert_counted(RAW, STAGING)
+
+    with defaults(spark, {"parquet.column.statistics.enabled": "false"}):
+        built.replace(RAW, raw)
+    assert_counted(RAW)
+
+
 def test_descriptions_and_the_default_survive_a_reload_and_a_new_process(spark, warehouse):
     for _ in range(2):
         warehouse.replace(RAW, frame(spark, "raw_transactions", [transaction()]))
