@@ -65,8 +65,8 @@ class BatchLog:
 def merge_batch(warehouse: Warehouse, batch: str, transactions: DataFrame) -> None:
     """Merge a named batch of raw rows into the built fact table and hourly report.
 
-    The first merge after a build files the fact table by hour, so that later ones rewrite only
-    their hours. The next build starts from its own load, and with it a new log.
+    Unless the build has filed the fact table by hour, the first merge does, so that each rewrites
+    only its hours. The next build starts from its own load, and with it a new log.
     """
     log = BatchLog(warehouse, MERGED_TRANSACTIONS, generation=warehouse.split(FACTS, _HOUR))
     filed = log.file(batch, transactions.to(RAW_SCHEMA))

@@ -1,5 +1,7 @@
 """The four models: a staging view, the feature table, the fact table and the hourly report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +81,13 @@ def build_features(warehouse: Warehouse) -> None:
         warehouse.replace(FEATURE_TABLE, add_features(warehouse.read(STAGING)))
 
 
-def build_facts(warehouse: Warehouse) -> None:
-    """Rebuild the fact table from the feature table."""
-    warehouse.replace(FACTS, to_facts(warehouse.read(FEATURE_TABLE)))
+def build_facts(warehouse: Warehouse, by_hour: bool = False) -> None:
+    """Rebuild the fact table from the feature table, with ``by_hour`` in one folder per hour."""
+    facts = to_facts(warehouse.read(FEATURE_TABLE))
+    if by_hour:
+        warehouse.replace_split(FACTS, facts, "transaction_hour")
+    else:
+        warehouse.replace(FACTS, facts)
 
 
 def build_report(warehouse: Warehouse) -> None:
@@ -97,9 +103,13 @@ BUILD_ORDER = {
 }
 
 
-def build_all(warehouse: Warehouse) -> None:
-    """Rebuild every model from the raw table, each from the one before."""
-    for build in BUILD_ORDER.values():
+def build_all(warehouse: Warehouse, facts_by_hour: bool = False) -> None:
+    """Rebuild every model from the raw table, each from the one before.
+
+    Ask for ``facts_by_hour`` if merges will follow; the first one then need not copy that table.
+    """
+    steps = BUILD_ORDER | {FACTS: partial(build_facts, by_hour=facts_by_hour)}
+    for build in steps.values():
         build(warehouse)
 
 

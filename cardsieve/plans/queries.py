@@ -260,7 +260,7 @@ def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold tables of the raw load, merge in the feed day by day, return the report."""
     warehouse = _warehouse_over_raw(spark, data_dir)
-    models.build_all(warehouse)
+    models.build_all(warehouse, facts_by_hour=True)
     incremental.merge_feed(warehouse, read_table(spark, data_dir, "transaction_feed"))
     return decimals_as_doubles(warehouse.read(REPORT))
 

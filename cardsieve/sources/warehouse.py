@@ -115,6 +115,12 @@ class Warehouse:
         self._write_snapshot(relation, rows.write, rows.schema)
         return self.read(relation)
 
+    def replace_split(self, relation: str, rows: DataFrame, key: str) -> str:
+        """Swap in new contents in one folder per value of ``key``, and give their snapshot."""
+        snapshot = self._write_snapshot(relation, _by_part(rows, key), rows.schema)
+        files.write_text(self.spark, f"{snapshot}/{_SPLIT_SCHEMA}", rows.schema.json())
+        return snapshot
+
     def split(self, relation: str, key: str) -> int:
         """Have a table's files in one folder per value of ``key``, and give the snapshot's number.
 
@@ -123,9 +129,7 @@ class Warehouse:
         """
         snapshot = self.current_snapshot(relation)
         if not snapshot or not files.exists(self.spark, f"{snapshot}/{_SPLIT_SCHEMA}"):
-            rows = self.read(relation)
-            snapshot = self._write_snapshot(relation, _by_part(rows, key), rows.schema)
-            files.write_text(self.spark, f"{snapshot}/{_SPLIT_SCHEMA}", rows.schema.json())
+            snapshot = self.replace_split(relation, self.read(relation), key)
         return _number_of(snapshot)
 
     def read_parts(self, relation: str, key: str) -> DataFrame:

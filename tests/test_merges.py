@@ -12,6 +12,7 @@ from cardsieve.functions.measures import decimals_as_doubles
 from cardsieve.operators.velocity import SHORT_ORDER
 from cardsieve.plans import incremental, labels, models, sql
 from cardsieve.plans.extract_history import LabelHistory, ParsedExtracts
+from cardsieve.plans.queries import incremental_mart_refresh
 from cardsieve.quality import suites
 from cardsieve.relations import FACTS, RAW, REPORT
 from cardsieve.session import defaults
@@ -90,6 +91,26 @@ def test_batch_leaves_untouched_hours_alone(spark, warehouse):
     assert rewritten(*files) == {f"part={hour}" for hour in scattered}
 
 
+def test_refresh_writes_the_initial_fact_table_once(spark, tmp_path):
+    raw = [transaction(time) for time in range(1000)]
+    tables = write_tables(tmp_path, raw_transactions=raw, transaction_feed=[message(1, 7200)])
+    with counting_rows(spark) as rows:
+        incremental_mart_refresh(spark, tables)
+    # Each transaction goes into the feature table and into the fact table.
+    assert 2000 < rows["written"] < 2100
+
+
+def test_build_by_hour_keeps_odd_rows_and_starts_a_new_log(spark, warehouse):
+    warehouse.replace(RAW, timed(spark, [None, None, -1, 5]))
+    for batch in ("before", "after"):
+        models.build_all(warehouse, facts_by_hour=True)
+        warehouse = reopened(warehouse)
+        incremental.merge_batch(warehouse, batch, timed(spark, [None, 5]))
+    expected = [(None, 3), (-1, 1), (0, 2)]
+    assert_same_rows(warehouse.read(FACTS).groupBy("transaction_hour").count().collect(), expected)
+    assert_same_rows((row[:2] for row in warehouse.read(REPORT).collect()), expected)
+
+
 def test_batch_reads_little_more_than_its_own_hours(spark, warehouse):
     # Small pages give the hours of this table pages of their own, as they have in a large one.
     with defaults(spark, {"parquet.page.row.count.limit": "100"}):
